@@ -3,7 +3,7 @@
 An envelope keeps a record's transport columns and adds these:
 
 * ``event_name``, ``bpi_id`` (the process id) and ``payload_timestamp``: null unless they are text.
-* ``event_json``: the whole event, free of its schema.
+* ``event_json``: the whole event, free of its schema. An archive also has it typed, as ``payload``.
 * ``event_ms``: ``event_time`` in epoch milliseconds, the precision at which events pair.
 * ``is_start``: whether the event starts a process. Never null.
 * ``reject_reason``: why the record cannot be processed, or null.
@@ -21,6 +21,7 @@ from eventloom.settings import Settings
 RECORD = ("partition_no", "msg_offset")
 EVENT_ORDER = ("event_ms", *RECORD)
 ARRIVAL_ORDER = ("received_at", *RECORD)
+MATCHES = ("name_match", "id_match", "timestamp_match")
 
 
 def starts_process(name: Column, process_id: Column, start_name: str) -> Column:
@@ -40,7 +41,7 @@ def classify(rows: DataFrame, settings: Settings) -> DataFrame:
     A ``reject_reason`` that is already set stays. A start's timestamp is never used, so only the
     other events are rejected for one that is not text.
     """
-    name, process_id, timestamp = map(F.col, ("name_match", "id_match", "timestamp_match"))
+    name, process_id, timestamp = map(F.col, MATCHES)
     wrong_type = F.when(is_non_text(process_id), "id_not_text").when(
         is_non_text(timestamp) & ~F.col("is_start"), "timestamp_not_text"
     )
@@ -54,7 +55,7 @@ def classify(rows: DataFrame, settings: Settings) -> DataFrame:
         )
         .transform(_with_branch, settings)
         .withColumn("reject_reason", F.coalesce("reject_reason", wrong_type))
-        .drop("name_match", "id_match", "timestamp_match")
+        .drop(*MATCHES)
     )
 
 
@@ -63,9 +64,7 @@ def payload_envelopes(rows: DataFrame, settings: Settings) -> DataFrame:
     payload, schema = F.col("payload"), rows.schema["payload"].dataType
     looked_up = rows.withColumns(
         {
-            "name_match": find_field(payload, schema, settings.name_field),
-            "id_match": find_field(payload, schema, settings.id_field),
-            "timestamp_match": find_field(payload, schema, settings.timestamp_field),
+            **{c: find_field(payload, schema, field) for c, field in zip(MATCHES, settings.fields)},
             "event_json": json_form(payload, schema),
             "reject_reason": F.when(payload.isNull(), "null_payload"),
         }
@@ -75,7 +74,7 @@ def payload_envelopes(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def flat_envelopes(rows: DataFrame, settings: Settings) -> DataFrame:
     """Envelopes of the flat archive, whose columns already hold the three fields as text."""
-    event = F.struct(
+    payload = F.struct(
         F.col("event_name").alias(settings.name_field),
         F.col("bpi_id").alias(settings.id_field),
         F.col("payload_timestamp").alias(settings.timestamp_field),
@@ -86,7 +85,11 @@ def flat_envelopes(rows: DataFrame, settings: Settings) -> DataFrame:
         "note",
     )
     return _with_branch(rows, settings).withColumns(
-        {"event_json": F.to_json(event, KEEP_NULLS), "reject_reason": F.lit(None).cast("string")}
+        {
+            "payload": payload,
+            "event_json": F.to_json(payload, KEEP_NULLS),
+            "reject_reason": F.lit(None).cast("string"),
+        }
     )
 
 

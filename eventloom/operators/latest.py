@@ -10,19 +10,19 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Each key's greatest row by ``order``, with nulls lowest.
 
     This is an aggregate and not a window, so a hot key shrinks to one row per task before the
-    shuffle. The remaining columns break ties, which makes the choice repeatable.
+    shuffle. Rows that tie in ``order`` should be copies of each other.
     """
-    return _pick(rows, keys, order, F.max)
+    return _pick(rows, keys, order, F.max_by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``; see :func:`last_per_key`."""
-    return _pick(rows, keys, order, F.min)
+    return _pick(rows, keys, order, F.min_by)
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[..., Column]
 ) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
+    rest = [name for name in rows.columns if name not in keys]
+    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*rest), F.struct(*order)).alias("_row"))
     return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -1,35 +1,45 @@
 """The interval join between the events of a process and its starts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.times import floor_div
-from eventloom.operators.skew import many_to_many_join
+from eventloom.operators.skew import lookup_join, many_to_many_join
 
 
-def pair_events(
-    others: DataFrame, starts: DataFrame, window_ms: int, distinct: bool = False
-) -> DataFrame:
+def pair_events(others: DataFrame, starts: DataFrame, window_ms: int) -> DataFrame:
     """Pair each event with every start of its id at most ``window_ms`` away, on either side.
 
     Both inputs need ``bpi_id`` and ``event_ms``. The result has ``bpi_id`` and the structs
-    ``other`` and ``start``, which hold the remaining columns. With ``distinct``, repeated input
-    rows count once.
+    ``other`` and ``start``, which hold the remaining columns. Repeated rows count once.
 
     Time is part of the join key: an event lies in one slot as long as a whole window, and a start
     visits the two slots that its window touches. So the work follows the number of pairs, and not
     the product of an id's events and starts. Crowded slots are split further.
     """
-    slot_ms = 2 * max(window_ms, 0) + 1
-    time = F.col("event_ms")
-    slots = F.array(floor_div(time - window_ms, slot_ms), floor_div(time + window_ms, slot_ms))
-    candidates = many_to_many_join(
-        _side(others, "other", floor_div(time, slot_ms)),
-        _side(starts, "start", F.explode(F.array_distinct(slots))),
-        ["bpi_id", "slot"],
-        distinct,
-    )
-    return candidates.where(F.abs(delay_ms()) <= window_ms).drop("slot")
+    return _pair(others, starts, window_ms, partial(many_to_many_join, distinct=True))
+
+
+def pair_with_few_starts(others: DataFrame, starts: DataFrame, window_ms: int) -> DataFrame:
+    """:func:`pair_events` for starts that were cut down to a few per id and day.
+
+    Only the events have to be measured for hot ids then. Repeated rows give repeated pairs.
+    """
+    return _pair(others, starts, window_ms, lookup_join)
+
+
+def slot_of_event(window_ms: int, shift_ms: int = 0) -> Column:
+    """The number of the slot that ``event_ms`` lies in. A slot is as long as a whole window."""
+    return floor_div(F.col("event_ms") + shift_ms, 2 * window_ms + 1)
+
+
+def slots_of_start(window_ms: int) -> Column:
+    """The one or two slots that the window around ``event_ms`` touches."""
+    ends = (slot_of_event(window_ms, shift_ms) for shift_ms in (-window_ms, window_ms))
+    return F.array_distinct(F.array(*ends))
 
 
 def delay_ms() -> Column:
@@ -53,6 +63,17 @@ def as_member(events: DataFrame, role: str) -> Column:
     return F.struct(*(name for name in events.columns if name != "bpi_id")).alias(role)
 
 
+def _pair(
+    others: DataFrame, starts: DataFrame, window_ms: int, join: Callable[..., DataFrame]
+) -> DataFrame:
+    candidates = join(
+        _side(others, "other", slot_of_event(window_ms)),
+        _side(starts, "start", F.explode(slots_of_start(window_ms))),
+        ["bpi_id", "slot"],
+    )
+    return candidates.where(F.abs(delay_ms()) <= window_ms).drop("slot")
+
+
 def _side(events: DataFrame, role: str, slot: Column) -> DataFrame:
     with_id = events.where("bpi_id IS NOT NULL")
     return with_id.select("bpi_id", slot.alias("slot"), as_member(events, role))

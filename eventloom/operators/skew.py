@@ -5,18 +5,25 @@ which shuffles only pre-aggregated hashes. If no key is hot, it leaves Spark's p
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = "spark.eventloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# An input that Spark sizes at no more than one task's rows of this many bytes is not counted.
+# Files no larger than one task's rows at this many bytes each are not worth measuring.
 _BYTES_PER_ROW = 40
+# Spark gives no task less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+# Several small pieces per shuffle partition even out better than one large one.
+_PIECES_PER_PARTITION = 4
+_MOST_PIECES = 16_384
 
 
 @dataclass(frozen=True)
@@ -36,18 +43,17 @@ def hot_keys(
 
     A key's work is its number of rows, times its number of ``partners`` if those are given.
 
-    The list has at most two entries per shuffle partition, and they have at most four pieces per
-    shuffle partition between them, whatever the size of the data. A key that misses the list has
-    that many keys ahead of it, so it holds less than half of an average partition's work.
+    With ``n`` being four per shuffle partition and at most 16,384, the list has at most ``n`` keys
+    with at most ``2 * n`` pieces between them, whatever the size of the data. A key that misses the
+    list has ``n`` keys ahead of it, so it holds less than one ``n``-th of the work.
     """
     conf = rows.sparkSession.conf
     budget = int(conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    most = 2 * int(conf.get("spark.sql.shuffle.partitions"))
-
     inputs = [rows] if partners is None else [rows, partners]
-    if sum(map(_estimated_bytes, inputs)) <= budget * _BYTES_PER_ROW:
+    if max(map(_input_bytes, inputs)) <= budget * _BYTES_PER_ROW:
         return []
 
+    most = min(_PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MOST_PIECES)
     hashed = _key_hash(keys).alias("key_hash")
     sides = rows.select(hashed, F.lit(False).alias("is_partner"))
     if partners is not None:
@@ -64,7 +70,7 @@ def hot_keys(
         .limit(most)
         .collect()
     )
-    per_piece = max(budget, sum(key.work for key in heaviest) / most)
+    per_piece = max(budget / _PIECES_PER_PARTITION, sum(key.work for key in heaviest) / most)
     return [
         HotKey(key.key_hash, key.own, key.partners, math.ceil(key.work / per_piece))
         for key in heaviest
@@ -128,15 +134,34 @@ def distinct_rows(rows: DataFrame, keys: Sequence[str], has_hot_keys: bool) -> D
     return rows.distinct() if has_hot_keys else rows.repartition(*keys).distinct()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself goes by when it chooses a join. It takes no job to find."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def on_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out a table whose files are too small to keep all cores busy with costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _input_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` is computed from. It takes no job to find."""
+    tables = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return max(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def _hashable_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """The columns and struct fields that hold no map, which Spark refuses to hash."""
+    for field in schema:
+        path = f"{prefix}`{field.name.replace('`', '``')}`"
+        if "map<" not in field.dataType.simpleString():
+            yield path
+        elif isinstance(field.dataType, StructType) and not prefix:
+            yield from _hashable_columns(field.dataType, f"{path}.")
+
+
 def _join_in_lanes(
     left: DataFrame,
     right: DataFrame,
@@ -150,7 +175,8 @@ def _join_in_lanes(
 
     def in_lanes(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         # The lane follows from the row's content, so a repeated task deals its rows the same way.
-        lane = F.pmod(F.xxhash64(*rows.columns), F.expr(f"nvl(_{own}_lanes, 1)"))
+        content = F.xxhash64(*_hashable_columns(rows.schema))
+        lane = F.coalesce(F.pmod(content, F.col(f"_{own}_lanes")), F.lit(0))
         every_lane = F.expr(f"explode(sequence(0L, nvl(_{opposite}_lanes, 1) - 1))")
         return with_hot_columns(rows, keys, grid).select(
             *rows.columns, lane.alias(f"_{own}_lane"), every_lane.alias(f"_{opposite}_lane")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.times import floor_div
 from eventloom.operators.envelopes import RECORD
+from eventloom.operators.pairs import slot_of_event
 from eventloom.operators.sequences import Running, Sequences, after, before, following, previous
 
 START = "is_start"
@@ -117,7 +118,7 @@ def covered_spans(events: DataFrame, keys: Sequence[str], window_ms: int) -> Dat
     The result has ``keys``, ``from_ms`` and ``to_ms``, both inclusive. The events of one slot cover
     one span between them, so a key is reduced to a row per slot before anything is sorted.
     """
-    slots = events.groupBy(*keys, floor_div(F.col("event_ms"), 2 * window_ms + 1).alias("slot")).agg(
+    slots = events.groupBy(*keys, slot_of_event(window_ms).alias("slot")).agg(
         (F.min("event_ms") - window_ms).alias("from_ms"),
         (F.max("event_ms") + window_ms).alias("to_ms"),
     )

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from eventloom.functions.nested import json_form
 from eventloom.functions.times import calendar_day
 from eventloom.operators.envelopes import RECORD, arrived_on_time, branches, keyed
 from eventloom.operators.latest import last_per_key
-from eventloom.operators.pairs import as_member, pair_events
+from eventloom.operators.pairs import as_member, pair_events, pair_with_few_starts
 from eventloom.operators.timelines import with_least_paired_start
 from eventloom.settings import Settings
 
@@ -24,7 +26,7 @@ DOCUMENT_KEY = ("index_name", "doc_id")
 
 # What each side of the join has to carry. A start gives a follow-up document nothing but its id.
 START_SIDE = ("bpi_id", "event_ms", "position")
-OTHER_SIDE = (*START_SIDE, "payload_timestamp", "event_json")
+OTHER_SIDE = (*START_SIDE, "payload_timestamp", "content")
 
 
 def index_name(instant: Column | str, settings: Settings) -> Column:
@@ -38,55 +40,76 @@ def routed(documents: DataFrame, settings: Settings) -> DataFrame:
     return documents.withColumn("index_name", index_name("written_at", settings))
 
 
-def positioned(envelopes: DataFrame, clock: str = "event_time") -> DataFrame:
-    """Add ``position``, which names each record and orders all of them by ``clock``."""
+def positioned(envelopes: DataFrame, clock: str = "event_time", typed: bool = False) -> DataFrame:
+    """Add ``position``, which names each record and orders all by ``clock``, and ``content``.
+
+    The content is the event's JSON. With ``typed`` it is the payload instead, where there is one,
+    and :func:`surviving` converts it. That spares the JSON of all the events that get replaced.
+    """
     source = F.col("source_table") if "source_table" in envelopes.columns else F.lit("")
     position = F.struct(F.col(clock).alias("time"), source.alias("source_table"), *RECORD)
-    return envelopes.withColumn("position", position)
+    content = "payload" if typed and "payload" in envelopes.columns else "event_json"
+    return envelopes.withColumns({"position": position, "content": F.col(content)})
 
 
-def start_writes(starts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The document that each positioned start writes, without waiting for anything."""
-    return _writes(
-        starts,
-        scope,
-        kind="start",
-        record="position",
-        start="position",
-        trigger="position",
-        earlier="nullif(position, position)",
-        timestamp="string(NULL)",
-        event="event_json",
-    )
+def without_content(envelopes: DataFrame) -> DataFrame:
+    """Envelopes for a job that asks only when and where writes happen, so events stay unread."""
+    return envelopes.drop("payload").withColumn("event_json", F.lit(None).cast("string"))
+
 
+def pair_writes(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The document that each pair writes. Columns in ``scope`` are taken from its start.
 
-def followup_writes(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The document that each pair writes. Columns in ``scope`` are taken from its start."""
-    return _writes(
-        pairs,
-        [f"start.{name}" for name in scope],
-        kind="followup",
-        record="other.position",
-        start="start.position",
-        trigger="greatest(other.position, start.position)",
-        earlier="least(other.position, start.position)",
-        timestamp="other.payload_timestamp",
-        event="other.event_json",
+    A start that is paired with itself stands for the start's own write.
+    """
+    is_own = "other.position = start.position"
+    trigger = "greatest(other.position, start.position)"
+    earlier = f"if({is_own}, NULL, least(other.position, start.position))"
+    return pairs.selectExpr(
+        *(f"start.{name}" for name in scope),
+        "bpi_id AS doc_id",
+        f"{trigger}.time AS written_at",
+        f"if({is_own}, NULL, other.payload_timestamp) AS latest_update_timestamp",
+        "false AS start_event_added",
+        "array(other.content) AS related_events",
+        f"if({is_own}, 'start', 'followup') AS write_kind",
+        "other.position.source_table",
+        "other.position.partition_no",
+        "other.position.msg_offset",
+        "start.position.partition_no AS start_partition",
+        "start.position.msg_offset AS start_offset",
+        f"named_struct('trigger', {trigger}, 'earlier', {earlier}) AS write_order",
     )
 
 
+def start_writes(starts: DataFrame) -> DataFrame:
+    """The document that each positioned start writes, without waiting for anything."""
+    as_other = as_member(starts.select(*OTHER_SIDE), "other")
+    return pair_writes(starts.select("bpi_id", as_other, F.struct("position").alias("start")))
+
+
+def as_documents(writes: DataFrame, settings: Settings) -> DataFrame:
+    """Give writes their index and, if the settings ask for it, flag those that hold a start."""
+    if settings.flag_starts:
+        writes = writes.withColumn("start_event_added", F.expr("write_kind = 'start'"))
+    return routed(writes, settings)
+
+
 def all_writes(envelopes: DataFrame, settings: Settings) -> DataFrame:
     """Every write by event time, in no particular order. Repeated rows count once."""
     starts, others = branches(positioned(envelopes))
-    pairs = pair_events(
-        others.select(*OTHER_SIDE), starts.select(*START_SIDE), settings.window_ms, distinct=True
-    )
-    return routed(start_writes(starts).distinct().unionByName(followup_writes(pairs)), settings)
+    pairs = pair_events(others.select(*OTHER_SIDE), starts.select(*START_SIDE), settings.window_ms)
+    return as_documents(start_writes(starts).distinct().union(pair_writes(pairs)), settings)
 
 
 def surviving(writes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """What readers see after routed ``writes``: the last document of each index and id."""
-    return last_per_key(writes, [*scope, *DOCUMENT_KEY], ["write_order"])
+    documents = last_per_key(writes, [*scope, *DOCUMENT_KEY], ["write_order"])
+    content_type = writes.schema["related_events"].dataType.elementType
+    if not isinstance(content_type, StructType):
+        return documents
+    event_json = json_form(F.col("related_events")[0], content_type)
+    return documents.withColumn("related_events", F.array(event_json))
 
 
 def closing_starts(starts: DataFrame, time_zone: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -102,10 +125,12 @@ def final_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
     day's last write always involves the last start of some day, and only those starts are joined.
     An event then meets one or two starts, however often its process restarts.
     """
-    starts, others = branches(positioned(envelopes))
-    closing = closing_starts(starts.select(*START_SIDE, "event_json"), settings.time_zone)
-    pairs = pair_events(others.select(*OTHER_SIDE), closing.select(*START_SIDE), settings.window_ms)
-    return surviving(routed(start_writes(closing).unionByName(followup_writes(pairs)), settings))
+    events = positioned(envelopes, typed=True)
+    closing = closing_starts(events.where("is_start").select(*START_SIDE), settings.time_zone)
+    # Starts travel with the other events and meet themselves, so the content is read only once.
+    pairs = pair_with_few_starts(events.select(*OTHER_SIDE, "is_start"), closing, settings.window_ms)
+    writes = pair_writes(pairs.where("NOT other.is_start OR other.position = start.position"))
+    return surviving(as_documents(writes, settings))
 
 
 def live_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
@@ -118,12 +143,12 @@ def live_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
         positioned(envelopes, "received_at"),
         "position",
         "payload_timestamp",
-        "event_json",
+        "content",
         arrived_on_time(settings).alias("on_time"),
     )
     closing = closing_starts(events.where("is_start"), settings.time_zone)
     on_time = events.where("on_time")
-    with_closing = pair_events(
+    with_closing = pair_with_few_starts(
         on_time.where("NOT is_start").select(*OTHER_SIDE),
         closing.where("on_time").select(*START_SIDE),
         settings.window_ms,
@@ -137,34 +162,5 @@ def live_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
             F.struct(F.col("least_start").alias("position")).alias("start"),
         )
     )
-    followups = followup_writes(with_closing).unionByName(followup_writes(with_first))
-    return surviving(routed(start_writes(closing).unionByName(followups), settings))
-
-
-def _writes(
-    rows: DataFrame,
-    scope: Sequence[str],
-    *,
-    kind: str,
-    record: str,
-    start: str,
-    trigger: str,
-    earlier: str,
-    timestamp: str,
-    event: str,
-) -> DataFrame:
-    return rows.selectExpr(
-        *scope,
-        "bpi_id AS doc_id",
-        f"({trigger}).time AS written_at",
-        f"{timestamp} AS latest_update_timestamp",
-        "false AS start_event_added",
-        f"array({event}) AS related_events",
-        f"'{kind}' AS write_kind",
-        f"{record}.source_table",
-        f"{record}.partition_no",
-        f"{record}.msg_offset",
-        f"{start}.partition_no AS start_partition",
-        f"{start}.msg_offset AS start_offset",
-        f"named_struct('trigger', {trigger}, 'earlier', {earlier}) AS write_order",
-    )
+    writes = start_writes(closing).union(pair_writes(with_closing)).union(pair_writes(with_first))
+    return surviving(as_documents(writes, settings))

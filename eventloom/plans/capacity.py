@@ -206,7 +206,7 @@ def approx_followup_delay_quantiles(
     """
     starts, others = branches(keyed(read_events(spark, data_dir, settings), "event_name"))
     return (
-        pair_events(others, starts.drop("event_name"), settings.window_ms, distinct=True)
+        pair_events(others, starts.drop("event_name"), settings.window_ms)
         .groupBy("other.event_name")
         .agg(
             F.count("*").alias("pair_count"),

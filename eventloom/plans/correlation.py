@@ -9,26 +9,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.catalog import job
-from eventloom.operators.documents import as_pieces, opening_page, session_pages, session_summaries
+from eventloom.operators.documents import (
+    DOCUMENT_FIELDS,
+    as_pieces,
+    opening_page,
+    session_pages,
+    session_summaries,
+)
 from eventloom.operators.envelopes import RECORD, accepted, audit_trail, rejected, starts_process
-from eventloom.operators.pairs import delay_ms, pair_events
+from eventloom.operators.pairs import pair_with_few_starts
 from eventloom.operators.sequences import Sequences
 from eventloom.operators.writes import (
     DOCUMENT_KEY,
     OTHER_SIDE,
     START_SIDE,
     all_writes,
+    as_documents,
     closing_starts,
     final_documents,
-    followup_writes,
-    index_name,
+    pair_writes,
     positioned,
     routed,
-    start_writes,
     surviving,
 )
 from eventloom.settings import Settings
-from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import ARCHIVES, pooled, read_dataset, read_events
 from eventloom.sources.frames import intake, quarantined
@@ -135,14 +139,9 @@ def correlate_sessions_to_index(
     the first page of them; if its ``page_count`` is above 1, the rest is in that table.
     """
     output = Target(spark, target)
-    writes = all_writes(read_events(spark, data_dir, settings), settings).selectExpr(
-        "doc_id",
-        "written_at",
-        "write_order",
-        *RECORD,
-        "latest_update_timestamp",
-        "write_kind = 'start' AS start_event_added",
-        "related_events",
+    events = read_events(spark, data_dir, settings)
+    writes = all_writes(events, replace(settings, flag_starts=True)).select(
+        "doc_id", "written_at", "write_order", *RECORD, *DOCUMENT_FIELDS
     )
     pieces = Sequences.of(as_pieces(materialize(writes)), ["doc_id"], ["window_start", "write_order"])
     last_record = F.max_by(F.struct(*RECORD), "write_order").alias("last_record")
@@ -187,7 +186,7 @@ def correlate_per_application(
         )
         for row in read_dataset(spark, data_dir, "app_settings").drop("started_at").toLocalIterator()
     )
-    indexes: Table = Target(spark, target).table("indexes", ["application_id", "index_name"])
+    indexes = Target(spark, target).table("indexes", ["application_id", "index_name"])
     for group in batched(deployments, _DEPLOYMENTS_PER_PASS):
         documents = documents_per_deployment(events, group)
         indexes.overwrite(
@@ -206,21 +205,22 @@ def documents_per_deployment(envelopes: DataFrame, deployments: Sequence[Setting
     """
     common = replace(deployments[0], index_prefix="")
     scope = ["application_id", "index_prefix"]
-    events = positioned(envelopes).withColumn(
+    events = positioned(envelopes, typed=True).withColumn(
         "starts_for", F.array_compact(F.array(*map(_deployment_if_start, deployments)))
     )
-    starts = events.select(*START_SIDE, "event_json", F.inline("starts_for"))
-    closing = closing_starts(starts, common.time_zone, scope)
-    pairs = pair_events(
+    starts = events.select(*START_SIDE, F.inline("starts_for"))
+    pairs = pair_with_few_starts(
         events.select(*OTHER_SIDE, F.col("starts_for.application_id").alias("starts_for")),
-        closing.drop("event_json"),
-        max(deployment.window_ms for deployment in deployments),
-    ).where(
-        (F.abs(delay_ms()) <= F.col("start.window_ms"))
-        & ~F.array_contains("other.starts_for", F.col("start.application_id"))
+        closing_starts(starts, common.time_zone, scope),
+        max(0, *(deployment.window_ms for deployment in deployments)),
     )
-    writes = start_writes(closing, scope).unionByName(followup_writes(pairs, scope))
-    named = writes.withColumn("index_name", F.concat("index_prefix", index_name("written_at", common)))
+    is_write = """
+        other.position = start.position
+        OR NOT array_contains(other.starts_for, start.application_id)
+           AND abs(other.event_ms - start.event_ms) <= start.window_ms
+    """
+    documents = as_documents(pair_writes(pairs.where(is_write), scope), common)
+    named = documents.withColumn("index_name", F.concat("index_prefix", "index_name"))
     return surviving(named.drop("index_prefix"), ["application_id"])
 
 

@@ -184,7 +184,7 @@ def suggest_ids_for_unkeyed_events(
                 *RECORD, "bpi_id", "suggested_id", "confidence", "clue"
             ),
             RECORD,
-            ["confidence"],
+            ["confidence", "clue", "suggested_id"],
         )
     )
     output.publish(

@@ -18,7 +18,7 @@ from eventloom.operators.timelines import (
     timeline,
     with_start_distance,
 )
-from eventloom.operators.writes import OTHER_SIDE, START_SIDE, followup_writes, positioned
+from eventloom.operators.writes import OTHER_SIDE, START_SIDE, pair_writes, positioned
 from eventloom.settings import Settings
 from eventloom.sources.datasets import read_events
 from eventloom.workspace import materialize
@@ -30,7 +30,7 @@ def interval_join_pairs(
 ) -> DataFrame:
     """Pair every event with each start of its process within the window, before or after."""
     starts, others = branches(keyed(read_events(spark, data_dir, settings)))
-    pairs = pair_events(others, starts, settings.window_ms, distinct=True)
+    pairs = pair_events(others, starts, settings.window_ms)
     return pairs.select(*pair_key(), delay_ms().alias("delay_ms"))
 
 
@@ -43,10 +43,8 @@ def followup_documents(
 ) -> DataFrame:
     """Build one document per pair, holding the follow-up event and its own timestamp text."""
     starts, others = branches(positioned(accepted(read_events(spark, data_dir, settings, archive))))
-    pairs = pair_events(
-        others.select(*OTHER_SIDE), starts.select(*START_SIDE), settings.window_ms, distinct=True
-    )
-    return followup_writes(pairs).selectExpr(
+    pairs = pair_events(others.select(*OTHER_SIDE), starts.select(*START_SIDE), settings.window_ms)
+    return pair_writes(pairs).selectExpr(
         *RECORD,
         "start_partition",
         "start_offset",

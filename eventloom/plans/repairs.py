@@ -12,7 +12,12 @@ from eventloom.operators.envelopes import ARRIVAL_ORDER, RECORD, accepted, branc
 from eventloom.operators.pairs import pair_events, pair_key
 from eventloom.operators.sequences import Sequences, before
 from eventloom.operators.skew import lookup_join
-from eventloom.operators.writes import DOCUMENT_KEY, final_documents, live_documents
+from eventloom.operators.writes import (
+    DOCUMENT_KEY,
+    final_documents,
+    live_documents,
+    without_content,
+)
 from eventloom.plans.correlation import replay_topic
 from eventloom.settings import Settings
 from eventloom.sinks.daily_index import index_names
@@ -134,10 +139,8 @@ def index_reconciliation(
 ) -> DataFrame:
     """Check the stored indexes against the archive for missing, stale and unexplained documents."""
     stored = read_dataset(spark, data_dir, "index_documents").select(*DOCUMENT_KEY, "written_at")
-    # Only the times of the writes matter here, so the events' content is never read.
-    no_content = dict.fromkeys(["event_json", "payload_timestamp"], F.lit(None).cast("string"))
     due = (
-        final_documents(read_events(spark, data_dir, settings).withColumns(no_content), settings)
+        final_documents(without_content(read_events(spark, data_dir, settings)), settings)
         .where(F.col("index_name").isin(sorted(index_names(stored))))
         .selectExpr(*DOCUMENT_KEY, "written_at AS due_at")
     )
@@ -187,8 +190,8 @@ def pairs_lost_to_expired_state(
             )
         )
 
-    start_first = pair_events(others_behind, starts, settings.window_ms, distinct=True)
-    other_first = pair_events(others, starts_behind, settings.window_ms, distinct=True)
+    start_first = pair_events(others_behind, starts, settings.window_ms)
+    other_first = pair_events(others, starts_behind, settings.window_ms)
     return lost(start_first, "start", "other").union(lost(other_first, "other", "start"))
 
 

@@ -100,7 +100,7 @@ def quarantine_bad_frames(
 ) -> DataFrame:
     """Set aside, with a reason and their original bytes, the frames that cannot be processed."""
     frames, registry = stored_topic(spark, data_dir)
-    rejects = quarantined(decode_envelopes(frames, registry, settings), frames)
+    rejects = quarantined(decode_envelopes(frames, registry, settings, with_json=False), frames)
     held = Target(spark, target).quarantine(rejects)
     return held.selectExpr(*RECORD, "reject_reason AS reason", "schema_id")
 
@@ -147,7 +147,7 @@ def rekey_by_process_id(
 def stage_counts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Account for every frame at each stage of the job, hour by hour."""
     envelopes = materialize(
-        decode_envelopes(*stored_topic(spark, data_dir), settings).select(
+        decode_envelopes(*stored_topic(spark, data_dir), settings, with_json=False).select(
             *RECORD,
             "event_ms",
             "bpi_id",

@@ -8,7 +8,7 @@ from eventloom.functions.times import calendar_day
 from eventloom.operators.envelopes import RECORD, keyed
 from eventloom.operators.sequences import Sequences, before, following, previous
 from eventloom.operators.timelines import OTHER, START, Mark, at, open_count, timeline
-from eventloom.operators.writes import all_writes
+from eventloom.operators.writes import all_writes, without_content
 from eventloom.settings import Settings
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_events
@@ -29,7 +29,7 @@ def write_log(
         "start_offset",
         "latest_update_timestamp",
     ]
-    events = read_events(spark, data_dir, settings).withColumn("event_json", F.lit(""))
+    events = without_content(read_events(spark, data_dir, settings))
     writes = materialize(
         all_writes(events, settings)
         .withColumnRenamed("written_at", "trigger_time")

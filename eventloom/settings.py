@@ -18,6 +18,7 @@ class Settings:
         session_gap: The longest silence inside one session.
         index_prefix: What stands before the date in the name of a daily index.
         time_zone: The zone whose calendar days name the indexes.
+        flag_starts: Whether a start's document has ``start_event_added`` set.
         name_field: The payload field that holds the event's name, at any depth.
         id_field: The payload field that holds the process id, at any depth.
         timestamp_field: The payload field that holds the producer's timestamp, at any depth.
@@ -30,6 +31,7 @@ class Settings:
     session_gap: timedelta = timedelta(minutes=40)
     index_prefix: str = "aggregated-info"
     time_zone: str = "UTC"
+    flag_starts: bool = False
     name_field: str = "name"
     id_field: str = "bpiId"
     timestamp_field: str = "timestamp"

@@ -5,6 +5,7 @@ import sys
 import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +20,7 @@ from eventloom.operators.documents import events_or_empty
 cloudpickle.register_pickle_by_value(endpoint)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_REFUSALS_PER_BATCH = 1000
 _UNREACHABLE = 503
 _WORTH_RETRYING = (429, 502, _UNREACHABLE, 504)
 
@@ -56,7 +58,7 @@ def write_request_files(requests: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class BulkWriter:
-    """Sends documents from the executors, many per request.
+    """Sends documents to a search cluster, many per request.
 
     Saving a document twice leaves the same state, so a repeated task or batch does no harm.
 
@@ -72,24 +74,12 @@ class BulkWriter:
     attempts: int = 6
     backoff_seconds: float = 1.0
 
-    def save(self, documents: DataFrame) -> DataFrame:
-        """Send one document per index and id, as soon as the result is computed.
+    def send(self, operations: Iterable[str]) -> Iterator[dict[str, str]]:
+        """Send operations of two lines each, and yield those that the cluster refuses for good."""
+        for request in self._requests(operations):
+            yield from self._send_request(request)
 
-        The result holds the ``operation`` and the ``error`` of each document that the cluster
-        refuses for good, such as one that contradicts the index's mapping. Any other failure fails
-        the task, so that nothing is lost silently.
-        """
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            operations = (text for batch in batches for text in batch["operation"].to_pylist())
-            for request in self._requests(operations):
-                if refused := self.send(request):
-                    yield pa.RecordBatch.from_pylist(refused)
-
-        operations = _operations(with_bulk_lines(documents))
-        return operations.mapInArrow(send, "operation string, error string")
-
-    def send(self, operations: list[str]) -> list[dict[str, str]]:
+    def _send_request(self, operations: list[str]) -> list[dict[str, str]]:
         """Send one request, repeat what the cluster was too busy for, and return the refusals."""
         refused = []
         for attempt in range(self.attempts):
@@ -137,5 +127,22 @@ class BulkWriter:
             yield request
 
 
+def save_documents(documents: DataFrame, writer: BulkWriter) -> DataFrame:
+    """Send one document per index and id from the executors, as the result is computed.
+
+    The result holds the ``operation`` and the ``error``, as JSON, of each document that the cluster
+    refuses for good, such as one that contradicts the index's mapping. Any other failure fails the
+    task, so that nothing is lost silently.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        operations = (text for batch in batches for text in batch["operation"].to_pylist())
+        for refusals in batched(writer.send(operations), _REFUSALS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(refusals))
+
+    operations = _operations(with_bulk_lines(documents))
+    return operations.mapInArrow(send, "operation string, error string")
+
+
 def _operations(requests: DataFrame) -> DataFrame:
     return requests.select(F.concat_ws("\n", "action_line", "source_line").alias("operation"))

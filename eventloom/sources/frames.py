@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from eventloom.operators.envelopes import classify
-from eventloom.operators.skew import lookup_join
+from eventloom.operators.envelopes import MATCHES, RECORD, classify
+from eventloom.operators.skew import lookup_join, on_all_cores
 from eventloom.settings import Settings
 from eventloom.sources import avro_binary, record_views
 from eventloom.sources.avro_binary import InvalidBody, InvalidSchema, Record, record_reader
@@ -50,7 +50,7 @@ AS_NODES = View(_list_of_texts("kind", "value", "path", "plain_path"), record_vi
 
 def as_matches(names: Sequence[str]) -> View:
     """One ``struct<kind, value, path>`` per name, or null where the lookup finds nothing."""
-    return View(_list_of_texts("kind", "value", "path"), partial(record_views.matches, names=names))
+    return View(_list_of_texts("kind", "value", "path"), partial(record_views.matches, names))
 
 
 def with_schema_id(frames: DataFrame) -> DataFrame:
@@ -66,11 +66,12 @@ def decode(frames: DataFrame, registry: DataFrame, **views: View) -> DataFrame:
     A frame that cannot be decoded never fails the job. Its reason is the first of ``null_value``,
     ``bad_header``, ``unknown_schema``, ``not_a_record`` and ``bad_body`` that applies.
     """
-    identified = with_schema_id(frames)
+    identified = with_schema_id(on_all_cores(frames, RECORD))
     shipped = _shippable(registry)
     if shipped is None:
         join = DataFrame.join if frames.isStreaming else lookup_join
-        described = join(identified, registry.select("schema_id", "schema_json"), ["schema_id"], "left")
+        schemas = registry.select("schema_id", "schema_json")
+        described = join(identified, schemas, ["schema_id"], "left")
     else:
         described = identified.withColumn("schema_json", F.lit(None).cast("string"))
 
@@ -85,16 +86,14 @@ def decode(frames: DataFrame, registry: DataFrame, **views: View) -> DataFrame:
     ).select(*identified.columns, F.expr(reason), *(f"decoded.{name}" for name in views))
 
 
-def decode_envelopes(frames: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
-    """The envelope of every frame, rejected or not."""
-    decoded = decode(frames, registry, event_json=AS_JSON, matches=as_matches(settings.fields))
-    looked_up = decoded.selectExpr(
-        "* EXCEPT (matches)",
-        "matches[0] AS name_match",
-        "matches[1] AS id_match",
-        "matches[2] AS timestamp_match",
-    )
-    return classify(looked_up, settings)
+def decode_envelopes(
+    frames: DataFrame, registry: DataFrame, settings: Settings, with_json: bool = True
+) -> DataFrame:
+    """The envelope of every frame, rejected or not. Leave ``event_json`` out where it is not used."""
+    content = {"event_json": AS_JSON} if with_json else {}
+    decoded = decode(frames, registry, matches=as_matches(settings.fields), **content)
+    matches = {column: F.col("matches")[place] for place, column in enumerate(MATCHES)}
+    return classify(decoded.withColumns(matches).drop("matches"), settings)
 
 
 def intake(frames: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
@@ -145,7 +144,8 @@ def _body_decoder(shipped: dict[str, str], views: dict[str, View]) -> Callable[.
         decoders: dict[str | None, Callable[[bytes], tuple]] = {}
         for batch in batches:
             results = []
-            for schema_id, joined_schema, body in zip(*(column.to_pylist() for column in batch)):
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch)
+            for schema_id, joined_schema, body in zip(*columns, strict=True):
                 if schema_id not in decoders:
                     decoders[schema_id] = decoder_for(shipped.get(schema_id, joined_schema))
                 results.append(decoders[schema_id](body))

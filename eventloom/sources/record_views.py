@@ -18,17 +18,20 @@ _KINDS = {
     dict: "object",
     list: "list",
 }
+# The values that a lookup looks into, and what that adds to the path.
+_SEARCHED = {Record: ".", list: "[]."}
+_ENCODER = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
 
 
 def as_json(record: Record) -> str:
-    return json.dumps(record, ensure_ascii=False, check_circular=False, separators=(",", ":"))
+    return _ENCODER.encode(record)
 
 
-def matches(record: Record, names: Sequence[str]) -> list[tuple | None]:
+def matches(names: Sequence[str], record: Record) -> list[tuple | None]:
     """Kind, value and path of the first match of each name, by the rules of ``find_field``."""
-    found: dict[str, tuple] = {}
-    _visit(record, frozenset(names), "", found)
-    return [found.get(name) for name in names]
+    found = dict.fromkeys(names)
+    _visit(record, set(names), "", found)
+    return [found[name] for name in names]
 
 
 def nodes(record: Record) -> list[tuple]:
@@ -36,18 +39,20 @@ def nodes(record: Record) -> list[tuple]:
     return [node for key, value in record.items() for node in _walk(value, key, key)]
 
 
-def _visit(record: Record, wanted: frozenset[str], prefix: str, found: dict[str, tuple]) -> None:
+def _visit(record: Record, wanted: set[str], prefix: str, found: dict[str, tuple | None]) -> None:
     """Look for all names in one pass. A name is no longer wanted once its own field has passed."""
     for key, value in record.items():
         if key in wanted:
-            wanted -= {key}
-            if value is not None and key not in found:
-                found[key] = (*_describe(value), prefix + key)
-        if isinstance(value, (Record, list)):
-            children, step = (value, "[].") if isinstance(value, list) else ([value], ".")
-            for child in children:
-                if wanted and isinstance(child, Record):
-                    _visit(child, wanted, prefix + key + step, found)
+            wanted.remove(key)
+            if value is not None and found[key] is None:
+                found[key] = _describe(value, prefix + key)
+            if not wanted:
+                return
+        if type(value) in _SEARCHED:
+            step = _SEARCHED[type(value)]
+            for child in value if type(value) is list else [value]:
+                if type(child) is Record:
+                    _visit(child, wanted.copy(), prefix + key + step, found)
 
 
 def _walk(value: Any, path: str, plain_path: str) -> Iterator[tuple]:
@@ -55,12 +60,11 @@ def _walk(value: Any, path: str, plain_path: str) -> Iterator[tuple]:
         for place, item in enumerate(value):
             yield from _walk(item, f"{path}[{place}]", plain_path)
         return
-    yield (*_describe(value), path, plain_path)
+    yield (*_describe(value, path), plain_path)
     if isinstance(value, dict):
         for key, item in value.items():
             yield from _walk(item, f"{path}.{key}", f"{plain_path}.{key}")
 
 
-def _describe(value: Any) -> tuple[str, str | None]:
-    is_scalar = isinstance(value, (str, int, float))
-    return _KINDS[type(value)], str(value) if is_scalar else None
+def _describe(value: Any, path: str) -> tuple[str, str | None, str]:
+    return _KINDS[type(value)], str(value) if isinstance(value, (str, int, float)) else None, path

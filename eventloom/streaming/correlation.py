@@ -19,16 +19,16 @@ from eventloom.operators.envelopes import (
 )
 from eventloom.operators.writes import (
     DOCUMENT_KEY,
-    followup_writes,
+    as_documents,
+    pair_writes,
     positioned,
-    routed,
     start_writes,
     surviving,
 )
 from eventloom.plans.correlation import index_content
 from eventloom.plans.topic import stored_topic
 from eventloom.settings import Settings
-from eventloom.sinks.search import BulkWriter
+from eventloom.sinks.search import BulkWriter, save_documents
 from eventloom.sinks.table import BatchId, Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
@@ -63,21 +63,21 @@ def start_indexing(
     cluster, in which case the documents that it refuses are kept in the table ``refused``.
     """
     checkpoint = target.checkpoint(settings, "indexing")
-    events = positioned(envelopes, clock)
+    events = positioned(envelopes, clock, typed=True)
     # A repeated row only repeats a write, so the join need not remember what it has seen.
     pairs = pair_stream(
         events,
         settings,
         lanes.pinned(target.spark, checkpoint),
-        other_columns=("position", "payload_timestamp", "event_json"),
+        other_columns=("position", "payload_timestamp", "content"),
         start_columns=("position",),
         distinct=False,
     )
-    writes = routed(start_writes(events.where("is_start")).unionByName(followup_writes(pairs)), settings)
+    writes = as_documents(start_writes(events.where("is_start")).union(pair_writes(pairs)), settings)
 
     save: Callable[[DataFrame, BatchId], object]
     if search is None:
-        save = partial(upsert_batch, target.index().declare(writes.schema))
+        save = partial(upsert_batch, target.index().declare(surviving(writes).schema))
     else:
         save = partial(_save_in_cluster, search, target.table("refused"))
     return for_each_batch(writes, lambda rows, batch: save(surviving(rows), batch), checkpoint, trigger)
@@ -95,10 +95,16 @@ def start_correlation(
     """Run the whole job on a stream of frames, and return its queries from source to sink.
 
     The first query reads and decodes each frame once, into the folder ``intake``. Three more follow
-    that folder, and write ``audit``, ``quarantine`` and the documents.
+    that folder, and write ``audit``, ``quarantine`` and the documents. The first query's progress
+    reports carry the observed metric ``stages``, which counts read, rejected and start records.
     """
     checkpoint = partial(target.checkpoint, settings)
-    decoded = intake(frames, registry, settings)
+    decoded = intake(frames, registry, settings).observe(
+        "stages",
+        F.expr("count(*) AS read_count"),
+        F.expr("count(reject_reason) AS rejected_count"),
+        F.expr("count_if(is_start) AS start_count"),
+    )
     queries = [to_folder(decoded, target.path("intake"), checkpoint("intake"), trigger)]
     try:
         envelopes = follow_folder(decoded, target.path("intake"))
@@ -122,7 +128,7 @@ def correlate_and_index_stream(
     """Run the live job over the stored topic in arrival order, and return the daily indexes."""
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
-    lanes = Lanes.measure(frames, lambda sample: decode_envelopes(sample, registry, settings))
+    lanes = Lanes.measure(frames, partial(decode_envelopes, registry=registry, settings=settings))
     arriving = replay(frames, ARRIVAL_ORDER, output.path("replay"))
     drain(*start_correlation(arriving, registry, output, settings, lanes, trigger=timedelta(0)))
     return index_content(output.index().read())
@@ -152,14 +158,14 @@ def correlate_resume_after_stop(
     return output.index().read().select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
 
 
-def start_documents(envelopes: DataFrame) -> DataFrame:
+def start_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
     """One document per start of a stream, in the micro-batch that first brings the start."""
     starts = envelopes.where("is_start").selectExpr(*RECORD, "bpi_id AS doc_id", "event_json")
     return first_deliveries(starts).selectExpr(
         *RECORD,
         "doc_id",
         "string(NULL) AS latest_update_timestamp",
-        "false AS start_event_added",
+        f"{settings.flag_starts} AS start_event_added",
         "1L AS event_count",
         "event_json",
     )
@@ -175,10 +181,11 @@ def start_documents_stream(
 ) -> DataFrame:
     """Publish a document for each process start at once, without waiting for any other event."""
     output = Target(spark, target)
-    documents = start_documents(payload_envelopes(stream_dataset(spark, data_dir, archive), settings))
+    events = payload_envelopes(stream_dataset(spark, data_dir, archive), settings)
+    documents = start_documents(events, settings)
     to_folder(documents, output.path("documents"), output.checkpoint(settings)).awaitTermination()
     return read_folder(documents, output.path("documents"))
 
 
 def _save_in_cluster(search: BulkWriter, refused: Table, documents: DataFrame, batch: BatchId) -> None:
-    refused.append(search.save(documents), batch)
+    refused.append(save_documents(documents, search), batch)

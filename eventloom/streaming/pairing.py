@@ -10,13 +10,14 @@ from eventloom.catalog import job
 from eventloom.functions.times import floor_div
 from eventloom.operators.envelopes import (
     ARRIVAL_ORDER,
+    EVENT_ORDER,
     RECORD,
     arrived_on_time,
     branches,
     flat_envelopes,
     keyed,
 )
-from eventloom.operators.pairs import delay_ms, pair_key
+from eventloom.operators.pairs import delay_ms, pair_key, slot_of_event, slots_of_start
 from eventloom.operators.sequences import following
 from eventloom.operators.timelines import OTHER, START, Mark, at, timeline
 from eventloom.settings import Settings
@@ -28,7 +29,6 @@ from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.runtime import carried_state, read_folder, to_folder, with_carried_state
 
-_MEMBER = ("event_ms", *RECORD)
 _WAITING = "bpi_id STRING, event_ms BIGINT, partition_no BIGINT, msg_offset BIGINT, is_start BOOLEAN"
 
 
@@ -36,8 +36,8 @@ def pair_stream(
     envelopes: DataFrame,
     settings: Settings,
     lanes: Lanes,
-    other_columns: tuple[str, ...] = _MEMBER,
-    start_columns: tuple[str, ...] = _MEMBER,
+    other_columns: tuple[str, ...] = EVENT_ORDER,
+    start_columns: tuple[str, ...] = EVENT_ORDER,
     distinct: bool = True,
     only: Column | None = None,
 ) -> DataFrame:
@@ -51,21 +51,25 @@ def pair_stream(
     pairable = envelopes.where(arrived_on_time(settings) & F.col("bpi_id").isNotNull())
     starts, others = branches(with_event_watermark(pairable, settings))
 
-    def side(events: DataFrame, role: str, columns: tuple[str, ...], lane: Column) -> DataFrame:
-        slim = events.select("bpi_id", *RECORD, "event_time", F.struct(*columns).alias(role))
+    def side(
+        events: DataFrame, role: str, columns: tuple[str, ...], slot: Column, lane: Column
+    ) -> DataFrame:
+        slim = events.select("bpi_id", *EVENT_ORDER, "event_time", F.struct(*columns).alias(role))
         if distinct:
             slim = slim.dropDuplicates([*RECORD, "event_time"])
-        return slim.select("bpi_id", lane.alias("lane"), "event_time", role).alias(f"{role}s")
+        placed = slim.withColumn("slot", slot).withColumn("lane", lane)
+        return placed.drop(*EVENT_ORDER).alias(f"{role}s")
 
-    window = f"INTERVAL {settings.window_ms} MILLISECONDS"
+    window_ms = settings.window_ms
+    others = side(others, "other", other_columns, slot_of_event(window_ms), lanes.of_event())
+    start_slots = F.explode(slots_of_start(window_ms))
+    starts = side(starts, "start", start_columns, start_slots, lanes.of_start())
     meet = F.expr(f"""
-        others.bpi_id = starts.bpi_id AND others.lane = starts.lane
-        AND others.event_time >= starts.event_time - {window}
-        AND others.event_time <= starts.event_time + {window}
+        others.bpi_id = starts.bpi_id AND others.slot = starts.slot AND others.lane = starts.lane
+        AND others.event_time >= starts.event_time - INTERVAL {window_ms} MILLISECONDS
+        AND others.event_time <= starts.event_time + INTERVAL {window_ms} MILLISECONDS
     """)
-    pairs = side(others, "other", other_columns, lanes.of_event()).join(
-        side(starts, "start", start_columns, lanes.of_start()), meet if only is None else meet & only
-    )
+    pairs = others.join(starts, meet if only is None else meet & only)
     return paced_by_arrival(pairs.select("others.bpi_id", "other", "start"), envelopes, settings)
 
 
@@ -80,7 +84,7 @@ def interval_join_stream(
     events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
     lanes = Lanes.measure(rows).pinned(spark, checkpoint)
 
-    columns = (*_MEMBER, "received_at")
+    columns = (*EVENT_ORDER, "received_at")
     pairs = pair_stream(events, settings, lanes, columns, columns).select(
         *pair_key(),
         delay_ms().alias("delay_ms"),
@@ -117,7 +121,7 @@ def stream_cutover_from_archive(
     events = flat_envelopes(live.unionByName(seed), settings).withColumn("archived", is_archived)
     lanes = Lanes.measure(rows).pinned(spark, checkpoint)
 
-    columns = (*_MEMBER, "archived")
+    columns = (*EVENT_ORDER, "archived")
     is_new = F.expr("NOT (other.archived AND start.archived)")
     member = "CASE WHEN start.archived THEN 'start' WHEN other.archived THEN 'other' ELSE 'none' END"
     pairs = pair_stream(events, settings, lanes, columns, columns, only=is_new).select(

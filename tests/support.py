@@ -4,12 +4,17 @@ import json
 import math
 from collections import Counter
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from eventloom.sources.datasets import SCHEMAS
 
 JSON_COLUMNS = {"event_json", "action_line", "source_line"}
 
@@ -34,6 +39,31 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def flat_event(offset, clock, process_id, name, received=None, **columns):
+    """A row of the flat archive. Times are hours, minutes and maybe seconds into 2024-01-01."""
+
+    def instant(text):
+        parts = dict(zip(("hours", "minutes", "seconds"), map(float, text.split(":"))))
+        return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(**parts)
+
+    return {
+        "partition_no": 0,
+        "msg_offset": offset,
+        "event_time": instant(clock),
+        "received_at": instant(received or clock),
+        "bpi_id": process_id,
+        "event_name": name,
+        "payload_timestamp": clock,
+        **columns,
+    }
+
+
+def write_rows(file, table, rows):
+    """Write rows with the schema of a stored table. Needs a running Spark session."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+
+
 def sql_rows(data_dir, statement):
     """The result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as database:

@@ -7,6 +7,7 @@ one ended.
 
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ from eventloom.sinks.table import BatchId, Table, empty_rows
 # Spark counts a row that lies exactly on the watermark as late, so watermarks trail by this much.
 WATERMARK_MARGIN = timedelta(seconds=1)
 
+_STARTING = Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -135,15 +137,16 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(trigger))
-    defaults = _stream_defaults(spark)
-    try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
-        # A query copies the session's settings as it starts.
-        return writer.option("checkpointLocation", f"{checkpoint}/progress").start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+    with _STARTING:
+        defaults = _stream_defaults(spark)
+        try:
+            for key, value in defaults.items():
+                spark.conf.set(key, value)
+            # A query copies the session's settings as it starts.
+            return writer.option("checkpointLocation", f"{checkpoint}/progress").start()
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:

@@ -4,12 +4,9 @@ import os
 
 import pytest
 
-from eventloom.operators.documents import PAGE_BYTES
-from eventloom.operators.skew import ROWS_PER_TASK
 from eventloom.session import build_session
-from eventloom.sources.replay import MIN_REPLAY_BATCHES
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_conf
+from tests.support import STRAIN, session_conf
 
 
 @pytest.fixture(scope="session")
@@ -48,15 +45,7 @@ def awkward_dir(tmp_path_factory, sample_dir):
 
 @pytest.fixture
 def strained(spark):
-    """Make small tables take the paths of large ones, in a session that is far from UTC."""
-    conf = {
-        ROWS_PER_TASK: "15",
-        PAGE_BYTES: "300",
-        MIN_REPLAY_BATCHES: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    with session_conf(spark, conf):
+    with session_conf(spark, STRAIN):
         yield
 
 

@@ -14,7 +14,19 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventloom.operators.documents import PAGE_BYTES
+from eventloom.operators.skew import ROWS_PER_TASK
 from eventloom.sources.datasets import SCHEMAS
+from eventloom.sources.replay import MIN_REPLAY_BATCHES
+
+# Makes small tables take the paths of large ones, in a session whose time zone is far from UTC.
+STRAIN = {
+    ROWS_PER_TASK: "15",
+    PAGE_BYTES: "300",
+    MIN_REPLAY_BATCHES: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
 
 JSON_COLUMNS = {"event_json", "action_line", "source_line"}
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventloom.catalog import all_jobs
@@ -22,7 +24,7 @@ from eventloom.streaming import correlation_sql as stream_correlation_sql
 from eventloom.streaming import hygiene_sql, monitoring_sql
 from eventloom.streaming import indexing_sql as stream_indexing_sql
 from eventloom.streaming import pairing_sql as stream_pairing_sql
-from tests.support import assert_same_rows, sql_rows
+from tests.support import STRAIN, assert_same_rows, rows_of, session_conf, sql_rows
 
 STATEMENTS = {
     "correlate_into_existing_index": correlation_sql.BACKFILLED_INDEXES,
@@ -81,8 +83,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """Starts the jobs of all selected tests, a few at a time, since none can fill the machine."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        data_dir = sample_dir if tables == "sample" else awkward_dir
+        with session_conf(session, {} if tables == "sample" else STRAIN):
+            return rows_of(jobs[name](session, data_dir)), sql_rows(data_dir, STATEMENTS[name])
+
+    jobs = all_jobs()
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_statement_says(spark, data_dir, name):
-    expected = sql_rows(data_dir, STATEMENTS[name])
+def test_job_returns_what_its_statement_says(results, name, tables):
+    actual, expected = results[name, tables].result()
     assert expected, "the tables should give the job something to do"
-    assert_same_rows(all_jobs()[name](spark, data_dir), expected)
+    assert_same_rows(actual, expected)

@@ -53,7 +53,7 @@ def parse_instant_ms(text: Column) -> Column:
     wall_clock = F.concat(text.substr(1, 23), F.lit("Z")).try_cast("timestamp")
     sign = F.when(text.substr(24, 1) == "-", -1).otherwise(1)
     minutes = text.substr(25, 2).try_cast("long") * 60 + text.substr(28, 2).try_cast("long")
-    offset_ms = F.coalesce(sign * minutes * MINUTE_MS, F.lit(0))
+    offset_ms = F.when(text.endswith("Z"), 0).otherwise(sign * minutes * MINUTE_MS)
     return F.when(text.rlike(iso_form), F.unix_millis(wall_clock) - offset_ms).when(
         text.rlike(r"\A\d{13}\z"), text.try_cast("long")
     )

@@ -5,12 +5,12 @@ Every pass is written to the shared folder, so a lost executor repeats at most p
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.operators.sequences import Sequences, overall
 from eventloom.operators.skew import lookup_join
-from eventloom.workspace import materialize
+from eventloom.workspace import materialize, materialize_and_count
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     step, next_step = _large_star, _small_star
     quiet_steps = 0
     while quiet_steps < 2:
-        edges, moved = _materialize_and_count(step(edges.select("node", "neighbour")), "moved")
+        edges, moved = materialize_and_count(step(edges.select("node", "neighbour")), "moved")
         quiet_steps = 0 if moved else quiet_steps + 1
         step, next_step = next_step, step
     return edges.selectExpr("node", "neighbour AS leader")
@@ -57,7 +57,7 @@ def roots(parents: DataFrame) -> DataFrame:
         climbed = lookup_join(climbing.drop("done"), known, ["root"]).selectExpr(
             "node", "above AS root", "depth + further AS depth", "done"
         )
-        level, arrived = _materialize_and_count(climbed, "done")
+        level, arrived = materialize_and_count(climbed, "done")
         if not arrived:
             return reduce(DataFrame.union, finished).drop("done")
         finished.append(level.where("done"))
@@ -110,9 +110,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     around = Sequences.of(edges, ["node"], ["neighbour"], distinct=True)
     return around.running(lowest=overall("min", "neighbour")).rows
-
-
-def _materialize_and_count(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
-    counter = Observation()
-    written = materialize(rows.observe(counter, F.count_if(flag).alias("flagged")))
-    return written, counter.get["flagged"]

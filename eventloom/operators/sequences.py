@@ -15,14 +15,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.operators.skew import (
-    HotKey,
-    distinct_rows,
-    hot_key_table,
-    hot_keys,
-    with_hot_columns,
-)
-from eventloom.workspace import materialize
+from eventloom.operators.skew import HotKey, hot_key_table, hot_keys, with_hot_columns
+from eventloom.workspace import materialize_and_count
 
 _SAMPLES_PER_RANGE = 20
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -120,14 +114,17 @@ class Sequences:
         """Measure the groups of ``rows`` and cut the hot ones.
 
         ``rows`` is read more than once, so materialize it first if it is costly to compute. With
-        ``distinct``, repeated rows count once.
+        ``distinct``, rows that are equal in keys and order count once.
         """
         hot = hot_keys(rows, keys)
-        cuts = _choose_cuts(rows, keys, order, hot) if hot else None
-        if distinct:
-            rows = distinct_rows(rows, keys, bool(hot))
         if hot:
+            cuts, has_mass_of_copies = _choose_cuts(rows, keys, order, hot)
+            if distinct and has_mass_of_copies:
+                # No cut can part copies, so these have to be merged before they are shuffled.
+                rows = rows.dropDuplicates([*keys, *order])
             rows = _number_ranges(rows, keys, order, cuts, max(key.pieces for key in hot))
+        if distinct:
+            rows = _without_copies(rows, [*keys, "_is_hot", "_range"] if hot else keys, order)
         return cls(rows, tuple(keys), tuple(order), bool(hot))
 
     @property
@@ -149,7 +146,7 @@ class Sequences:
         window_keys = self.keys
         if self.is_cut:
             rows = self._with_carried(rows, columns)
-            window_keys = (*self.keys, "_range")
+            window_keys = (*self.keys, "_is_hot", "_range")
         results = {
             name: spec.combine(
                 spec.over(name, window_keys, self.order),
@@ -181,10 +178,17 @@ class Sequences:
         return placed.join(F.broadcast(carried), "_place", "left")
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop copies where the sort that is needed anyway has put them side by side."""
+    position = F.struct(*order)
+    before_it = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_is_copy", position.eqNullSafe(before_it)).where("NOT _is_copy").drop("_is_copy")
+
+
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Sequence[HotKey]
-) -> DataFrame:
-    """For each hot key, the sorted positions at which its ranges begin.
+) -> tuple[DataFrame, bool]:
+    """The sorted positions at which each hot key's ranges begin, and whether copies fill a range.
 
     The positions are quantiles of a small sample of the whole order, so a burst within one
     millisecond is cut as evenly as steady traffic. The sample decides only where the cuts fall.
@@ -198,13 +202,16 @@ def _choose_cuts(
     quantiles = """
         transform(sequence(1, _pieces - 1), n -> _sample[int(n * size(_sample) DIV _pieces)])
     """
-    return materialize(
+    crowded = f"size(filter(_sample, (it, n) -> it = get(_sample, n + {_SAMPLES_PER_RANGE}))) > 0"
+    cuts, crowded_keys = materialize_and_count(
         with_hot_columns(rows, keys, plan)
         .where("_rate IS NOT NULL AND rand(0) < _rate")
         .groupBy("_key_hash", "_pieces")
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
-        .select("_key_hash", F.expr(quantiles).alias("_cuts"))
+        .selectExpr("_key_hash", f"{quantiles} AS _cuts", f"{crowded} AS _crowded"),
+        "_crowded",
     )
+    return cuts.drop("_crowded"), crowded_keys > 0
 
 
 def _number_ranges(

@@ -117,7 +117,8 @@ def many_to_many_join(
     """
     hot = hot_keys(left, keys, partners=right)
     if distinct:
-        left, right = (distinct_rows(side, keys, bool(hot)) for side in (left, right))
+        # Without hot keys this shares the join's shuffle. With them, copies merge before a shuffle.
+        left, right = ((s if hot else s.repartition(*keys)).distinct() for s in (left, right))
     if not hot:
         return left.join(right, list(keys))
     left_lanes = [
@@ -126,14 +127,6 @@ def many_to_many_join(
     return _join_in_lanes(left, right, keys, "inner", hot, left_lanes)
 
 
-def distinct_rows(rows: DataFrame, keys: Sequence[str], has_hot_keys: bool) -> DataFrame:
-    """Drop repeated rows ahead of an operator that shuffles by ``keys``.
-
-    Without hot keys both share one shuffle. Otherwise the copies are merged before any shuffle.
-    """
-    return rows.distinct() if has_hot_keys else rows.repartition(*keys).distinct()
-
-
 def on_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out a table whose files are too small to keep all cores busy with costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

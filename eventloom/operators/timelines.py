@@ -28,9 +28,12 @@ class Mark(NamedTuple):
 
 
 def timeline(
-    events: DataFrame, marks: Mapping[str, Mark], keys: Sequence[str] = ("bpi_id",)
+    events: DataFrame,
+    marks: Mapping[str, Mark],
+    keys: Sequence[str] = ("bpi_id",),
+    identity: Sequence[str] = RECORD,
 ) -> Sequences:
-    """Each key's marks in order of time. Repeated rows count once.
+    """Each key's marks in order of time. Events of equal time and ``identity`` count once.
 
     A row is the event that set the mark, with the mark's name in the column ``mark``. Marks at the
     same instant come in the order in which they are given, which decides whether bounds include it.
@@ -49,7 +52,7 @@ def timeline(
             f"event_ms + array({shifts})[mark_rank] AS mark_ms",
         )
     )
-    return Sequences.of(marked, keys, ["mark_ms", "mark_rank", *RECORD], distinct=True)
+    return Sequences.of(marked, keys, ["mark_ms", "mark_rank", *identity], distinct=True)
 
 
 def at(mark: str, value: Column | str) -> Column:

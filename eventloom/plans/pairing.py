@@ -135,8 +135,9 @@ def start_window_summary(
         "closes": Mark(START, window_ms),
         "name_closes": Mark("NOT span_opens"),
     }
+    both = events.unionByName(span_ends, allowMissingColumns=True)
     return (
-        timeline(events.unionByName(span_ends, allowMissingColumns=True), marks)
+        timeline(both, marks, identity=[*RECORD, "event_name"])
         .running(
             others_so_far=before("sum", at("other", F.lit(1))),
             open_names=open_count("name_opens", "name_closes"),

@@ -3,11 +3,11 @@
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.catalog import job
-from eventloom.functions.times import millis
+from eventloom.functions.times import calendar_day, millis
 from eventloom.operators.envelopes import ARRIVAL_ORDER, RECORD, accepted, branches, keyed
 from eventloom.operators.pairs import pair_events, pair_key
 from eventloom.operators.sequences import Sequences, before
@@ -168,13 +168,9 @@ def pairs_lost_to_expired_state(
     only the few records that far behind are joined.
     """
     events = read_events(spark, data_dir, settings)
-    arrivals = events.selectExpr("0 AS whole_topic", *ARRIVAL_ORDER, "bpi_id", "event_ms", "is_start")
-    behind = materialize(
-        Sequences.of(arrivals, ["whole_topic"], ARRIVAL_ORDER, distinct=True)
-        .running(seen_ms=before("max", "event_ms"))
-        .rows.selectExpr("* EXCEPT (whole_topic, seen_ms)", "greatest(seen_ms, event_ms) AS stream_ms")
-        .where(f"stream_ms - event_ms > {millis(memory) - settings.window_ms}")
-    )
+    far_behind = F.expr("stream_ms - event_ms") > millis(memory) - settings.window_ms
+    arrivals = events.select(*ARRIVAL_ORDER, "bpi_id", "event_ms", "is_start")
+    behind = materialize(_with_stream_time(arrivals).where(far_behind))
     starts, others = branches(keyed(events, "received_at"))
     starts_behind, others_behind = branches(behind)
 
@@ -195,6 +191,26 @@ def pairs_lost_to_expired_state(
     return lost(start_first, "start", "other").union(lost(other_first, "other", "start"))
 
 
+def _with_stream_time(arrivals: DataFrame) -> DataFrame:
+    """Add ``stream_ms``, the greatest event time among the records that have arrived so far."""
+    by_day = arrivals.withColumn("day", calendar_day("received_at"))
+    # This window has no partitions, but only one row per day.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    at_midnight = (
+        by_day.groupBy("day")
+        .agg(F.max("event_ms").alias("event_ms"))
+        .select("day", F.max("event_ms").over(earlier_days).alias("event_ms"))
+    )
+    # Without an arrival time, that row leads its day.
+    seeded = by_day.unionByName(materialize(at_midnight), allowMissingColumns=True)
+    return (
+        Sequences.of(seeded, ["day"], ARRIVAL_ORDER, distinct=True)
+        .running(seen_ms=before("max", "event_ms"))
+        .rows.where("received_at IS NOT NULL")
+        .selectExpr(*arrivals.columns, "greatest(seen_ms, event_ms) AS stream_ms")
+    )
+
+
 def _differences(due: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Due documents beside the record that is stored in their place, where the two differ."""
     held = stored.selectExpr(*DOCUMENT_KEY, "partition_no AS old_partition", "msg_offset AS old_offset")

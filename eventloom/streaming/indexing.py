@@ -14,6 +14,7 @@ from eventloom.operators.documents import (
     SESSION_KEY,
     as_pieces,
     merged_document,
+    merged_header,
     opening_page,
     session_pages,
     session_summaries,
@@ -29,7 +30,7 @@ from eventloom.operators.envelopes import (
 )
 from eventloom.operators.latest import last_per_key
 from eventloom.operators.sequences import Sequences
-from eventloom.operators.writes import DOCUMENT_KEY, routed
+from eventloom.operators.writes import DOCUMENT_KEY, index_name, routed
 from eventloom.plans.indexing import SAVED_COLUMNS, savable, without_id
 from eventloom.settings import Settings
 from eventloom.sinks.daily_index import newest
@@ -183,7 +184,12 @@ def start_wall_clock_flush(
     def flush(rows: DataFrame, batch: BatchId) -> None:
         if buffer.has_applied(batch):
             return
-        flush_time = F.timestamp_millis(F.lit(rows.first().flush_ms)).alias("written_at")
+        flush_time = F.timestamp_millis(F.lit(rows.select("flush_ms").first()[0]))
+        this_flush = {
+            "flush_no": F.lit(batch.number + 1).cast("long"),
+            "written_at": flush_time,
+            "index_name": index_name(flush_time, settings),
+        }
         arrived = rows.where("write_id IS NOT NULL").drop("flush_ms")
         quarantine.append(without_id(arrived).distinct(), batch)
         buffered = with_processed_marks(
@@ -191,10 +197,10 @@ def start_wall_clock_flush(
         )
         due = as_pieces(buffered.where("NOT processed"))
         pieces = Sequences.of(due, ["doc_id"], ["window_start", "write_id"], distinct=True)
-        pages = session_pages(pieces, settings.session_gap).select("*", flush_time).persist()
+        pages = session_pages(pieces, settings.session_gap).persist()
         try:
-            sessions.append(pages, batch)
-            merged = routed(session_summaries(pages, *opening_page()).select("*", flush_time), settings)
+            sessions.append(pages.withColumns(this_flush), batch)
+            merged = session_summaries(pages, *opening_page()).withColumns(this_flush)
             upsert_batch(index, last_per_key(merged, DOCUMENT_KEY, ["window_end"]), batch)
         finally:
             pages.unpersist()
@@ -236,11 +242,11 @@ def wall_clock_flush_stream(
     return (
         output.table("sessions")
         .read()
-        .transform(routed, settings)
-        .groupBy(F.col("written_at").alias("flush_time"), "index_name", *SESSION_KEY)
+        .groupBy("flush_no", "index_name", *SESSION_KEY)
         .agg(
             F.max("window_end").alias("window_end"),
             F.sum("document_count").alias("document_count"),
             F.sum("event_count").alias("event_count"),
+            *merged_header(["page_no"]),
         )
     )

@@ -8,7 +8,8 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.filesystem import SharedPath
 
@@ -50,3 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_scratch_folders[root]}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_count(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, counting on the way the rows in which the column ``flag`` is true."""
+    counter = Observation()
+    written = materialize(rows.observe(counter, F.count_if(flag).alias("flagged")))
+    return written, counter.get["flagged"]

@@ -18,7 +18,7 @@ from eventloom.settings import Settings
 from eventloom.sinks.search import BulkWriter
 from eventloom.sinks.target import Target
 from eventloom.sources.kafka import Topic, read_topic
-from eventloom.sources.registry import fetch_registry
+from eventloom.sources.registry import LiveRegistry
 from eventloom.streaming.correlation import start_correlation
 from eventloom.streaming.lanes import Lanes
 
@@ -67,15 +67,17 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
         password = os.environ.get(f"EVENTLOOM_{service}_PASSWORD", "")
         return Endpoint(url, user, password, options.ca_file)
 
+    registry = LiveRegistry(endpoint("REGISTRY", options.registry_url))
     kafka_options = dict(pair.split("=", 1) for pair in options.kafka_option)
     start_correlation(
         read_topic(spark, Topic(options.bootstrap_servers, options.topic, options=kafka_options)),
-        fetch_registry(spark, endpoint("REGISTRY", options.registry_url)),
+        registry.table(spark),
         Target(spark, options.target),
         _value("settings", Settings(), options),
         Lanes(options.lanes, dict.fromkeys(options.busy_id, spark.sparkContext.defaultParallelism)),
         BulkWriter(endpoint("SEARCH", options.search_url)) if options.search_url else None,
         options.trigger,
+        registry.schema_of,
     )
     spark.streams.awaitAnyTermination()
 

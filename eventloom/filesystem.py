@@ -28,6 +28,11 @@ class SharedPath:
         found = self._fs.globStatus((self / pattern)._path) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches ``pattern``."""
+        found = self._fs.globStatus((self / pattern)._path)
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

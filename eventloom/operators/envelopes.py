@@ -101,6 +101,11 @@ def rejected(envelopes: DataFrame) -> DataFrame:
     return envelopes.where("reject_reason IS NOT NULL")
 
 
+def branch_name(default: str, **conditions: Column) -> Column:
+    """The name of the first condition that is true, or ``default``. A null condition is not true."""
+    return F.coalesce(*(F.when(test, name) for name, test in conditions.items()), F.lit(default))
+
+
 def branches(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The starts and all the other events. Each event is in exactly one of the two."""
     return envelopes.where("is_start"), envelopes.where("NOT is_start")

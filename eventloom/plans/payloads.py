@@ -14,7 +14,7 @@ from eventloom.functions.nested import (
     text_of,
 )
 from eventloom.functions.text import utf8_text
-from eventloom.operators.envelopes import RECORD, payload_envelopes
+from eventloom.operators.envelopes import RECORD, branch_name, payload_envelopes
 from eventloom.settings import Settings
 from eventloom.sinks.target import Target
 from eventloom.sources.avro_files import read_avro_archive
@@ -130,10 +130,10 @@ def split_branches(
     empty = envelopes.where("payload IS NULL").select(*rows.columns, "reject_reason")
     output.quarantine(empty.dropDuplicates(list(RECORD)))
 
-    branch = "if(is_start, 'start', 'other') AS branch"
+    branch = branch_name("other", start=F.col("is_start")).alias("branch")
     labelled = (
         envelopes.where("payload IS NOT NULL")
-        .selectExpr(*rows.columns, branch, "event_name", "bpi_id")
+        .select(*rows.columns, branch, "event_name", "bpi_id")
         .dropDuplicates(list(RECORD))
     )
     written = output.publish("branches", labelled, partition_by=["branch"])

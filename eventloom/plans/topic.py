@@ -21,6 +21,7 @@ from eventloom.sources.frames import (
     decode,
     decode_envelopes,
     quarantined,
+    raw_only_if_rejected,
     with_schema_id,
 )
 from eventloom.workspace import materialize
@@ -49,18 +50,14 @@ def decode_frames(spark: SparkSession, data_dir: str, target: str | None = None)
     """Decode frames of any mix of schemas into JSON events, stored by subject."""
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
-    decoded = materialize(
-        decode(frames, registry, event_json=AS_JSON).withColumn(
-            "msg_value", F.expr("if(reject_reason IS NULL, NULL, msg_value)")
-        )
-    )
-    output.quarantine(quarantined(decoded, frames))
-    records = (
-        accepted(decoded)
-        .join(registry, "schema_id")
-        .select(*RECORD, "schema_id", "subject", "version_no", "event_json")
+    decoded = (
+        raw_only_if_rejected(decode(frames, registry, event_json=AS_JSON))
+        .join(registry.select("schema_id", "subject", "version_no"), "schema_id", "left")
+        .fillna({"subject": ""})
     )
-    return output.publish("records", records, partition_by=["subject"])
+    records, rejects = output.publish_checked("records", decoded, partition_by=["subject"])
+    output.quarantine(quarantined(rejects, frames))
+    return records.select(*RECORD, "schema_id", "subject", "version_no", "event_json")
 
 
 @job
@@ -125,22 +122,16 @@ def rekey_by_process_id(
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
     process_id = F.col("matches")[0]
-    checked = materialize(
+    reason = F.coalesce("reject_reason", F.when(is_non_text(process_id), "id_not_text"))
+    checked = (
         decode(frames, registry, matches=as_matches([settings.id_field]))
-        .withColumns(
-            {
-                "new_key": text_of(process_id),
-                "reject_reason": F.coalesce(
-                    "reject_reason", F.when(is_non_text(process_id), "id_not_text")
-                ),
-            }
-        )
+        .withColumns({"new_key": text_of(process_id), "reject_reason": reason})
         .drop("matches")
     )
-    output.quarantine(quarantined(checked, frames))
+    rekeyed, rejects = output.publish_checked("rekeyed_topic", checked)
+    output.quarantine(quarantined(rejects, frames))
     old_key = utf8_text(F.col("msg_key")).alias("old_key")
-    rekeyed = accepted(checked).select(*RECORD, "new_key", old_key, "event_time", "msg_value")
-    return output.publish("rekeyed_topic", rekeyed)
+    return rekeyed.select(*RECORD, "new_key", old_key, "event_time", "msg_value")
 
 
 @job

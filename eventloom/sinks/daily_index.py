@@ -1,15 +1,13 @@
 """Daily indexes: one folder of documents per day, with one document per id."""
 
-from __future__ import annotations
-
-from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators.latest import last_per_key
 from eventloom.operators.writes import DOCUMENT_KEY
-from eventloom.sinks.table import BatchId, Table
+from eventloom.sinks.table import Table
 
 # What makes one document newer than another, as far as the documents have these columns.
 _RECENCY = ("written_at", "write_id", "write_order", "commit")
@@ -34,27 +32,23 @@ class DailyIndex(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, partition_by=["index_name"], merge=newest)
 
-    def overwrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        batch: BatchId | None = None,
-    ) -> DailyIndex:
-        # Rebalancing gives each index few files of even size, and splits a busy day over tasks.
-        return super().overwrite(rows.hint("rebalance", "index_name"), partitions, batch)
-
-    def save(self, documents: DataFrame, batch: BatchId | None = None) -> DailyIndex:
+    def save(self, documents: DataFrame) -> Self:
         """Save one document per index and id, whatever the age of the one that it replaces."""
-        return self.amend(documents.withColumn("deleted", F.lit(False)), batch)
+        return self.amend(documents.withColumn("deleted", F.lit(False)))
 
-    def save_if_newer(self, documents: DataFrame, batch: BatchId | None = None) -> DailyIndex:
+    def save_if_newer(self, documents: DataFrame) -> Self:
         """Save documents, but never over a newer one. Order and repetition make no difference."""
-        return self.append(newest(documents), batch)
+        return self.append(newest(documents))
 
-    def amend(self, changes: DataFrame, batch: BatchId | None = None) -> DailyIndex:
+    def amend(self, changes: DataFrame) -> Self:
         """Apply one change per index and id: a removal where ``deleted`` is true, else a save."""
         touched = index_names(changes)
         if self.exists():
+            # A stored document has a null in that column, so it gives way to any change.
             both = self.read(touched).unionByName(changes, allowMissingColumns=True)
             changes = last_per_key(both, DOCUMENT_KEY, ["deleted"])
-        return self.overwrite(changes.where("deleted IS NOT TRUE").drop("deleted"), touched, batch)
+        return self.overwrite(changes.where("deleted IS NOT TRUE").drop("deleted"), touched)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each index few files of even size, and splits a busy day over tasks.
+        return rows.hint("rebalance", "index_name")

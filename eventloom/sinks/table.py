@@ -1,10 +1,9 @@
 """Parquet tables that change atomically.
 
-Plain Parquet folders cannot be changed safely: an overwrite deletes before it writes. Here each
-change is written to a new folder, and then published by one small manifest that lists the folders
-now in force::
+Plain Parquet folders cannot be changed safely: an overwrite deletes before it writes. Here Spark
+writes each change to a new folder, and one small manifest then lists the folders that are in force::
 
-    <path>/data/commit=0000000002-1f3a9c/index_name=.../part-....parquet
+    <path>/data/commit=0000000002-1f3a9c07/index_name=.../part-....parquet
     <path>/manifests/0000000002.json
 
 A change that fails midway is never listed, so readers keep seeing the last complete state, and the
@@ -15,9 +14,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -30,6 +29,9 @@ from eventloom.filesystem import SharedPath
 # How Spark names the partition folder of an empty text.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A folder's tier counts how often its rows were merged. One that holds a whole partition is on top.
+_TOP_TIER = 64
+
 
 class BatchId(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -38,21 +40,12 @@ class BatchId(NamedTuple):
     number: int
 
 
-def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*")
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    """A schema in which everything may be null, as it is when read from Parquet."""
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-
-
 @dataclass(frozen=True)
 class _Manifest:
     number: int = 0
     columns: list[dict] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    folder_tiers: dict[str, int] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -65,7 +58,7 @@ class Table:
             ``partitions``, it means values of the first one, as text.
         merge: Turns several rows of one key into one, for a table with keys. It also gets the
             column ``commit``, which rises with every change. Appending to such a table is an upsert
-            that costs only the new rows: reading merges them in, until ``compact`` does so for good.
+            that costs only the new rows. Reading merges them in, until a compaction has done so.
     """
 
     def __init__(
@@ -76,13 +69,11 @@ class Table:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
-        self._data = SharedPath(spark, f"{path}/data")
-        self._manifests = SharedPath(spark, f"{path}/manifests")
+        self._root = SharedPath(spark, path)
         self._partition_by = list(partition_by)
         self._merge = merge
-        self._own_commits: list[str] = []
-        published = self._manifests.glob("*.json")
-        self._manifest = self._load(self._manifests / published[-1]) if published else _Manifest()
+        self._manifest = _Manifest()
+        self._own_changes: list[tuple[int, str]] = []
 
     def version(self) -> int:
         """How many changes have been published."""
@@ -92,122 +83,168 @@ class Table:
         return self.version() > 0
 
     def partitions(self) -> set[str]:
-        return set(map(self._partition_of, self._current().folders))
+        return set(map(_first_value, self._folders()))
 
     def has_applied(self, batch: BatchId | None) -> bool:
         """Whether a micro-batch has changed the table already."""
-        return batch is not None and self._current().batches.get(batch.query, -1) >= batch.number
+        return bool(batch) and self._current().last_batches.get(batch.query, -1) >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
-        manifest = self._current()
-        if not manifest.number:
-            raise FileNotFoundError(f"nothing has been published in {self._manifests.location}")
-        folders = [
-            folder
-            for folder in manifest.folders
-            if partitions is None or self._partition_of(folder) in partitions
-        ]
-        layered = self._layered(folders, 1) if self._merge else []
-        settled = self._scan(sorted(set(folders) - set(layered))).drop("commit")
-        if not layered:
-            return settled
-        return settled.unionByName(self._merge(self._scan(layered)).drop("commit"))
+        folders = self._folders(partitions)
+        if not self._manifest.number:
+            raise FileNotFoundError(f"there is no table at {self._root.location}")
+        return self._read(folders)
+
+    def declare(self, schema: StructType | str) -> Self:
+        """Make sure that the table exists and has these columns, which are null in earlier rows."""
+        old = self._current()
+        columns = _widened(old.columns, schema)
+        if columns != old.columns:
+            self._publish(replace(old, number=old.number + 1, columns=columns))
+        return self
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> Table:
+    def create_if_missing(self, rows: DataFrame) -> Self:
+        """Begin with ``rows``, unless an earlier run has created the table."""
+        return self if self.exists() else self.overwrite(rows)
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> Self:
         """Add rows, at most one per key. A ``batch`` that was applied before is skipped."""
-        return self.overwrite(rows, partitions=(), batch=batch)
+        return self._change(rows, [], 0, batch)
 
     def overwrite(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         batch: BatchId | None = None,
-    ) -> Table:
+    ) -> Self:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
-        if self.has_applied(batch):
-            return self
-        old = self._current()
-        commit = f"commit={old.number + 1:010d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data.location}/{commit}")
-        self._own_commits.append(commit)
-
-        kept = [
-            folder
-            for folder in old.folders
-            if partitions is not None and self._partition_of(folder) not in partitions
-        ]
-        added = self._data.glob("/".join([commit, *(f"{name}=*" for name in self._partition_by)]))
-        columns = self._widened([] if partitions is None else old.columns, rows.schema)
-        batches = {**old.batches, batch.query: batch.number} if batch else old.batches
-        return self._publish(_Manifest(old.number + 1, columns, kept + added, batches))
-
-    def declare(self, schema: StructType | str) -> Table:
-        """Make sure that the table exists and has these columns, which are null in earlier rows."""
-        old = self._current()
-        columns = self._widened(old.columns, schema)
-        if columns == old.columns:
-            return self
-        return self._publish(replace(old, number=old.number + 1, columns=columns))
+        return self._change(rows, self._folders(partitions), _TOP_TIER, batch)
 
-    def create_if_missing(self, rows: DataFrame) -> Table:
-        """Begin with ``rows``, unless an earlier run has created the table."""
-        return self if self.exists() else self.overwrite(rows)
+    def compact(self) -> Self:
+        """Rewrite each partition that lies in several folders as one."""
+        layered = _sharing_a_partition(self._folders(), 2)
+        return self._change(self._read(layered), layered, _TOP_TIER) if layered else self
 
-    def compact(self, max_layers: int = 1) -> Table:
-        """Rewrite the partitions that more than ``max_layers`` changes have contributed to."""
-        crowded = set(map(self._partition_of, self._layered(self._current().folders, max_layers)))
-        return self.overwrite(self.read(crowded), crowded) if crowded else self
-
-    def prune(self, keep: int) -> None:
-        """Remove superseded folders that this object wrote, except for its last ``keep`` changes.
+    def compact_recent(self, fan_in: int) -> Self:
+        """Merge a partition's latest folders whenever ``fan_in`` of them are of the same tier.
 
-        A stream calls this to keep its storage bounded. Folders of earlier runs are left alone.
+        Called after every append, this keeps both the number of folders and the number of times
+        that a row is rewritten logarithmic in the number of appends.
         """
-        in_force = {folder.split("/")[0] for folder in self._current().folders}
-        recent = self._own_commits[len(self._own_commits) - keep :] if keep else []
-        for commit in set(self._own_commits) - in_force - set(recent):
-            (self._data / commit).remove()
-            self._own_commits.remove(commit)
+        for tier in range(_TOP_TIER):
+            recent = {f: own for f, own in self._current().folder_tiers.items() if own <= tier}
+            full = _sharing_a_partition((f for f in recent if recent[f] == tier), fan_in)
+            if not full:
+                break
+            crowded = set(map(_partition, full))
+            merged = [folder for folder in recent if _partition(folder) in crowded]
+            self._change(self._read(merged), merged, tier + 1)
+        return self
 
-    def _current(self) -> _Manifest:
-        while (newer := self._manifest_file(self._manifest.number + 1)).exists():
-            self._manifest = self._load(newer)
-        return self._manifest
+    def prune(self, keep: int) -> None:
+        """Remove what this object wrote and none of the last ``keep`` versions needs.
 
-    def _publish(self, manifest: _Manifest) -> Table:
-        self._manifest_file(manifest.number).publish_text(json.dumps(asdict(manifest)))
-        self._manifest = manifest
+        A stream calls this to keep its storage bounded. Files of earlier runs are left alone.
+        """
+        oldest = self.version() - keep + 1
+        expired = [change for change in self._own_changes if change[0] < oldest]
+        if not expired:
+            return
+        needed = {folder.split("/")[0] for folder in self._load(oldest).folder_tiers}
+        for number, commit in expired:
+            if commit not in needed:
+                self._manifest_file(number).remove()
+                (self._root / f"data/{commit}").remove()
+                self._own_changes.remove((number, commit))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they should be spread over tasks, and so over files."""
+        return rows
+
+    def _change(
+        self, rows: DataFrame, replaced: Iterable[str], tier: int, batch: BatchId | None = None
+    ) -> Self:
+        if self.has_applied(batch):
+            return self
+        old = self._current()
+        number, data = old.number + 1, self._root / "data"
+        commit = f"commit={number:010d}-{uuid4().hex[:8]}"
+        writer = self._arrange(rows).write.partitionBy(*self._partition_by)
+        writer.parquet(f"{data.location}/{commit}")
+
+        gone = set(replaced)
+        kept = {folder: own for folder, own in old.folder_tiers.items() if folder not in gone}
+        added = data.glob("/".join([commit, *(f"{name}=*" for name in self._partition_by)]))
+        columns = _widened(old.columns if kept or not gone else [], rows.schema)
+        batches = old.last_batches | ({batch.query: batch.number} if batch else {})
+        self._publish(_Manifest(number, columns, kept | dict.fromkeys(added, tier), batches))
+        self._own_changes.append((number, commit))
         return self
 
-    def _manifest_file(self, number: int) -> SharedPath:
-        return self._manifests / f"{number:010d}.json"
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        in_force = self._current().folder_tiers
+        return [f for f in in_force if partitions is None or _first_value(f) in partitions]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        layered = _sharing_a_partition(folders, 2) if self._merge else []
+        settled = self._scan(sorted(set(folders) - set(layered))).drop("commit")
+        if not layered:
+            return settled
+        return settled.unionByName(self._merge(self._scan(layered)).drop("commit"))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson({"fields": self._manifest.columns}).add("commit", "string")
         if not folders:
             return empty_rows(self._spark, schema)
-        root = self._data.location
-        reader = self._spark.read.schema(schema).option("basePath", root)
-        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+        data = f"{self._root.location}/data"
+        reader = self._spark.read.schema(schema).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
         has_empty_text = any(_EMPTY_PARTITION in folder for folder in folders)
         return rows.fillna("", self._partition_by) if has_empty_text else rows
 
-    @staticmethod
-    def _load(file: SharedPath) -> _Manifest:
-        return _Manifest(**json.loads(file.read_text()))
+    def _current(self) -> _Manifest:
+        latest = (self._root / "manifests").last("*.json")
+        number = int(latest.removesuffix(".json")) if latest else 0
+        if number > self._manifest.number:
+            self._manifest = self._load(number)
+        return self._manifest
+
+    def _load(self, number: int) -> _Manifest:
+        return _Manifest(**json.loads(self._manifest_file(number).read_text()))
+
+    def _publish(self, manifest: _Manifest) -> None:
+        self._manifest_file(manifest.number).publish_text(json.dumps(asdict(manifest)))
+        self._manifest = manifest
+
+    def _manifest_file(self, number: int) -> SharedPath:
+        return self._root / f"manifests/{number:010d}.json"
+
+
+def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*")
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    """A schema in which everything may be null, as it is when read from Parquet."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
+def _widened(columns: list[dict], schema: StructType | str) -> list[dict]:
+    added = [{**column.jsonValue(), "metadata": {}} for column in _as_struct(schema)]
+    return list({column["name"]: column for column in columns + added}.values())
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
 
-    @staticmethod
-    def _widened(columns: list[dict], schema: StructType | str) -> list[dict]:
-        added = [{**column.jsonValue(), "metadata": {}} for column in _as_struct(schema)]
-        return list({column["name"]: column for column in columns + added}.values())
+def _first_value(folder: str) -> str:
+    value = _partition(folder).split("/")[0].partition("=")[2]
+    return "" if value == _EMPTY_PARTITION else unquote(value)
 
-    @staticmethod
-    def _layered(folders: Sequence[str], max_layers: int) -> list[str]:
-        layers = Counter(folder.partition("/")[2] for folder in folders)
-        return [folder for folder in folders if layers[folder.partition("/")[2]] > max_layers]
 
-    @staticmethod
-    def _partition_of(folder: str) -> str:
-        value = f"{folder}/".split("/")[1].partition("=")[2]
-        return "" if value == _EMPTY_PARTITION else unquote(value)
+def _sharing_a_partition(folders: Iterable[str], at_least: int) -> list[str]:
+    listed = list(folders)
+    layers = Counter(map(_partition, listed))
+    return [folder for folder in listed if layers[_partition(folder)] >= at_least]

@@ -24,8 +24,8 @@ class Target:
 
     def export_path(self, name: str) -> str:
         """A folder for plain files. Each run gets its own, so that none is ever overwritten."""
-        earlier = SharedPath(self.spark, self.path(name)).glob("export-*")
-        number = int(earlier[-1].removeprefix("export-")) + 1 if earlier else 1
+        earlier = SharedPath(self.spark, self.path(name)).last("export-*")
+        number = int(earlier.removeprefix("export-")) + 1 if earlier else 1
         return self.path(f"{name}/export-{number:06d}")
 
     def checkpoint(self, settings: Settings, query: str = "main") -> str:
@@ -42,6 +42,18 @@ class Target:
         """Make ``rows`` the content of a table, and return a scan of what was written."""
         return self.table(name, partition_by).overwrite(rows).read()
 
+    def publish_checked(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Publish rows in one pass, with those that have a ``reject_reason`` in folders apart.
+
+        Returns scans of the accepted rows and of the rejected ones.
+        """
+        verdict = "if(reject_reason IS NULL, 'accepted', 'rejected') AS verdict"
+        table = self.table(name, ["verdict", *partition_by])
+        table.overwrite(rows.selectExpr("*", verdict))
+        return table.read({"accepted"}), table.read({"rejected"})
+
     def quarantine(self, rejects: DataFrame) -> DataFrame:
         """Keep the rows that the job could not use, with their ``reject_reason``."""
         return self.publish("quarantine", rejects)

@@ -32,6 +32,9 @@ MAX_SHIPPED_SCHEMA_BYTES = 64 * 1024
 
 _RECURSION_LIMIT = 20_000
 
+# Gives the schema under an id, or None. It is called on executors, once per task and id.
+SchemaLookup = Callable[[str], str | None]
+
 
 class View(NamedTuple):
     """One column to derive from each decoded record."""
@@ -60,11 +63,14 @@ def with_schema_id(frames: DataFrame) -> DataFrame:
     return frames.withColumn("schema_id", F.when(is_framed, number))
 
 
-def decode(frames: DataFrame, registry: DataFrame, **views: View) -> DataFrame:
+def decode(
+    frames: DataFrame, registry: DataFrame, new_schemas: SchemaLookup | None = None, **views: View
+) -> DataFrame:
     """Add ``schema_id``, ``reject_reason`` and one column per view of the decoded record.
 
     A frame that cannot be decoded never fails the job. Its reason is the first of ``null_value``,
-    ``bad_header``, ``unknown_schema``, ``not_a_record`` and ``bad_body`` that applies.
+    ``bad_header``, ``unknown_schema``, ``not_a_record`` and ``bad_body`` that applies. An id that
+    ``registry`` lacks is asked of ``new_schemas`` before it counts as unknown.
     """
     identified = with_schema_id(on_all_cores(frames, RECORD))
     shipped = _shippable(registry)
@@ -75,7 +81,7 @@ def decode(frames: DataFrame, registry: DataFrame, **views: View) -> DataFrame:
     else:
         described = identified.withColumn("schema_json", F.lit(None).cast("string"))
 
-    decoder = _body_decoder(shipped or {}, views)
+    decoder = _body_decoder(shipped or {}, new_schemas, views)
     reason = """
         CASE WHEN msg_value IS NULL THEN 'null_value'
              WHEN schema_id IS NULL THEN 'bad_header'
@@ -87,19 +93,32 @@ def decode(frames: DataFrame, registry: DataFrame, **views: View) -> DataFrame:
 
 
 def decode_envelopes(
-    frames: DataFrame, registry: DataFrame, settings: Settings, with_json: bool = True
+    frames: DataFrame,
+    registry: DataFrame,
+    settings: Settings,
+    new_schemas: SchemaLookup | None = None,
+    with_json: bool = True,
 ) -> DataFrame:
-    """The envelope of every frame, rejected or not. Leave ``event_json`` out where it is not used."""
+    """The envelope of every frame, rejected or not. ``event_json`` can be left out to save time."""
     content = {"event_json": AS_JSON} if with_json else {}
-    decoded = decode(frames, registry, matches=as_matches(settings.fields), **content)
+    decoded = decode(frames, registry, new_schemas, matches=as_matches(settings.fields), **content)
     matches = {column: F.col("matches")[place] for place, column in enumerate(MATCHES)}
     return classify(decoded.withColumns(matches).drop("matches"), settings)
 
 
-def intake(frames: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
-    """Envelopes to be stored: only the rejected ones keep their raw value."""
-    raw_if_rejected = F.expr("if(reject_reason IS NULL, NULL, msg_value)")
-    return decode_envelopes(frames, registry, settings).withColumn("msg_value", raw_if_rejected)
+def intake(
+    frames: DataFrame,
+    registry: DataFrame,
+    settings: Settings,
+    new_schemas: SchemaLookup | None = None,
+) -> DataFrame:
+    """Envelopes as they are stored."""
+    return raw_only_if_rejected(decode_envelopes(frames, registry, settings, new_schemas))
+
+
+def raw_only_if_rejected(decoded: DataFrame) -> DataFrame:
+    """Blank the raw value of each frame that was accepted, so that it is not stored twice."""
+    return decoded.withColumn("msg_value", F.expr("if(reject_reason IS NULL, NULL, msg_value)"))
 
 
 def quarantined(decoded: DataFrame, frames: DataFrame) -> DataFrame:
@@ -115,14 +134,19 @@ def _shippable(registry: DataFrame) -> dict[str, str] | None:
     return {schema_id: text for schema_id, text in rows} if fits else None
 
 
-def _body_decoder(shipped: dict[str, str], views: dict[str, View]) -> Callable[..., Column]:
+def _body_decoder(
+    shipped: dict[str, str], new_schemas: SchemaLookup | None, views: dict[str, View]
+) -> Callable[..., Column]:
     result_type = pa.struct(
         [("reject_reason", pa.string()), *((name, view.arrow_type) for name, view in views.items())]
     )
     derivations = [view.of_record for view in views.values()]
     no_views = (None,) * len(views)
 
-    def decoder_for(schema_json: str | None) -> Callable[[bytes], tuple]:
+    def decoder_for(schema_id: str | None, joined_schema: str | None) -> Callable[[bytes], tuple]:
+        schema_json = shipped.get(schema_id, joined_schema)
+        if schema_json is None and schema_id and new_schemas:
+            schema_json = new_schemas(schema_id)
         if schema_json is None:
             return lambda body: ("unknown_schema", *no_views)
         try:
@@ -147,7 +171,7 @@ def _body_decoder(shipped: dict[str, str], views: dict[str, View]) -> Callable[.
             columns = (column.to_numpy(zero_copy_only=False) for column in batch)
             for schema_id, joined_schema, body in zip(*columns, strict=True):
                 if schema_id not in decoders:
-                    decoders[schema_id] = decoder_for(shipped.get(schema_id, joined_schema))
+                    decoders[schema_id] = decoder_for(schema_id, joined_schema)
                 results.append(decoders[schema_id](body))
             yield pa.array(results, result_type)
 

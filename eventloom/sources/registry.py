@@ -1,29 +1,50 @@
-"""A live schema registry as a table."""
+"""A live schema registry."""
 
 import json
+import sys
+from dataclasses import dataclass
 from itertools import count
+from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.endpoint import Service
+from eventloom import endpoint
 
-PAGE_SIZE = 500
+# These modules travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(endpoint)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fetch_registry(spark: SparkSession, registry: Service) -> DataFrame:
-    """The ``schema_id`` and ``schema_json`` of every schema that the registry knows right now.
+@dataclass(frozen=True)
+class LiveRegistry:
+    """The schemas that a registry serves over HTTP."""
 
-    Schemas of deleted subjects are included, since retained frames may still name them.
-    """
-    schemas: dict[str, str] = {}
-    for offset in count(0, PAGE_SIZE):
-        reply = registry.call(f"/schemas?deleted=true&offset={offset}&limit={PAGE_SIZE}")
-        if reply.status != 200:
+    service: endpoint.Service
+    page_size: int = 500
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The ``schema_id`` and ``schema_json`` of every schema that is known right now.
+
+        Schemas of deleted subjects are included, since retained frames may still name them.
+        """
+        schemas: dict[str, str] = {}
+        for offset in count(0, self.page_size):
+            page = self._get(f"/schemas?deleted=true&offset={offset}&limit={self.page_size}") or []
+            schemas.update((str(entry["id"]), entry["schema"]) for entry in page)
+            if len(page) < self.page_size:
+                break
+        columns = [pa.array(texts, pa.string()) for texts in (schemas.keys(), schemas.values())]
+        return spark.createDataFrame(pa.table(columns, names=["schema_id", "schema_json"]))
+
+    def schema_of(self, schema_id: str) -> str | None:
+        """One schema, or None if there is none under that id."""
+        entry = self._get(f"/schemas/ids/{schema_id}")
+        return entry and entry["schema"]
+
+    def _get(self, path: str) -> Any:
+        reply = self.service.call(path)
+        if reply.status not in (200, 404):
             raise ConnectionError(f"the schema registry answered with status {reply.status}")
-        page = json.loads(reply.body)
-        schemas.update((str(entry["id"]), entry["schema"]) for entry in page)
-        if len(page) < PAGE_SIZE:
-            break
-    columns = {"schema_id": list(schemas), "schema_json": list(schemas.values())}
-    return spark.createDataFrame(pa.table({k: pa.array(v, pa.string()) for k, v in columns.items()}))
+        return json.loads(reply.body) if reply.status == 200 else None

@@ -1,6 +1,5 @@
 """The whole job as a stream: from a topic to daily indexes."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -29,21 +28,21 @@ from eventloom.plans.correlation import index_content
 from eventloom.plans.topic import stored_topic
 from eventloom.settings import Settings
 from eventloom.sinks.search import BulkWriter, save_documents
-from eventloom.sinks.table import BatchId, Table
+from eventloom.sinks.table import BatchId
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
-from eventloom.sources.frames import decode_envelopes, intake, quarantined
+from eventloom.sources.frames import SchemaLookup, decode_envelopes, intake, quarantined
 from eventloom.sources.replay import replay
 from eventloom.streaming.arrival import first_deliveries
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.pairing import pair_stream
 from eventloom.streaming.runtime import (
+    add_batch,
     drain,
     follow_folder,
     for_each_batch,
     read_folder,
     to_folder,
-    upsert_batch,
 )
 
 
@@ -52,9 +51,9 @@ def start_indexing(
     target: Target,
     settings: Settings,
     lanes: Lanes = Lanes(),
-    clock: str = "received_at",
     search: BulkWriter | None = None,
     trigger: timedelta | None = None,
+    clock: str = "received_at",
 ) -> StreamingQuery:
     """Write a document for each start at once, and one for each pair as it forms.
 
@@ -73,14 +72,18 @@ def start_indexing(
         start_columns=("position",),
         distinct=False,
     )
-    writes = as_documents(start_writes(events.where("is_start")).union(pair_writes(pairs)), settings)
-
-    save: Callable[[DataFrame, BatchId], object]
+    writes = start_writes(events.where("is_start")).union(pair_writes(pairs))
+    documents = as_documents(writes, settings)
     if search is None:
-        save = partial(upsert_batch, target.index().declare(surviving(writes).schema))
+        table = target.index().declare(surviving(documents).schema)
     else:
-        save = partial(_save_in_cluster, search, target.table("refused"))
-    return for_each_batch(writes, lambda rows, batch: save(surviving(rows), batch), checkpoint, trigger)
+        table = target.table("refused")
+
+    def save(rows: DataFrame, batch: BatchId) -> None:
+        latest = surviving(rows)
+        add_batch(table, latest if search is None else save_documents(latest, search), batch)
+
+    return for_each_batch(documents, save, checkpoint, trigger)
 
 
 def start_correlation(
@@ -91,15 +94,18 @@ def start_correlation(
     lanes: Lanes = Lanes(),
     search: BulkWriter | None = None,
     trigger: timedelta = timedelta(seconds=10),
+    new_schemas: SchemaLookup | None = None,
 ) -> list[StreamingQuery]:
     """Run the whole job on a stream of frames, and return its queries from source to sink.
 
     The first query reads and decodes each frame once, into the folder ``intake``. Three more follow
     that folder, and write ``audit``, ``quarantine`` and the documents. The first query's progress
     reports carry the observed metric ``stages``, which counts read, rejected and start records.
+
+    ``registry`` is read once. Schemas that are registered later are asked of ``new_schemas``.
     """
     checkpoint = partial(target.checkpoint, settings)
-    decoded = intake(frames, registry, settings).observe(
+    decoded = intake(frames, registry, settings, new_schemas).observe(
         "stages",
         F.expr("count(*) AS read_count"),
         F.expr("count(reject_reason) AS rejected_count"),
@@ -108,12 +114,11 @@ def start_correlation(
     queries = [to_folder(decoded, target.path("intake"), checkpoint("intake"), trigger)]
     try:
         envelopes = follow_folder(decoded, target.path("intake"))
-        side_outputs = {"audit": audit_trail(envelopes), "quarantine": quarantined(envelopes, frames)}
-        for name, rows in side_outputs.items():
+        audit, rejects = audit_trail(envelopes), quarantined(envelopes, frames)
+        for name, rows in (("audit", audit), ("quarantine", rejects)):
             queries.append(to_folder(rows, target.path(name), checkpoint(name), trigger))
-        queries.append(
-            start_indexing(accepted(envelopes), target, settings, lanes, search=search, trigger=trigger)
-        )
+        events = accepted(envelopes)
+        queries.append(start_indexing(events, target, settings, lanes, search, trigger))
     except Exception:
         for query in queries:
             query.stop()
@@ -185,7 +190,3 @@ def start_documents_stream(
     documents = start_documents(events, settings)
     to_folder(documents, output.path("documents"), output.checkpoint(settings)).awaitTermination()
     return read_folder(documents, output.path("documents"))
-
-
-def _save_in_cluster(search: BulkWriter, refused: Table, documents: DataFrame, batch: BatchId) -> None:
-    refused.append(save_documents(documents, search), batch)

@@ -41,11 +41,11 @@ from eventloom.sources.replay import replay, with_end_mark
 from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.runtime import (
     WATERMARK_MARGIN,
+    add_batch,
     carried_state,
     for_each_batch,
     read_folder,
     to_folder,
-    upsert_batch,
 )
 
 FLUSH_PERIOD = timedelta(seconds=30)
@@ -59,8 +59,8 @@ def start_index_upserts(
     quarantine = target.table("quarantine").declare(without_id(documents).schema)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        quarantine.append(without_id(rows).distinct(), batch)
-        upsert_batch(index, newest(savable(rows, settings)), batch)
+        add_batch(quarantine, without_id(rows).distinct(), batch)
+        add_batch(index, newest(savable(rows, settings)), batch)
 
     return for_each_batch(documents, handle, target.checkpoint(settings), trigger)
 
@@ -134,8 +134,8 @@ def start_periodic_flush(
     index, log = (table.declare(flushed.schema) for table in (target.index(), target.table("flushes")))
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        upsert_batch(index, newest(rows), batch)
-        log.append(rows, batch)
+        add_batch(index, newest(rows), batch)
+        add_batch(log, rows, batch)
 
     return for_each_batch(flushed, handle, target.checkpoint(settings), trigger)
 
@@ -191,7 +191,7 @@ def start_wall_clock_flush(
             "index_name": index_name(flush_time, settings),
         }
         arrived = rows.where("write_id IS NOT NULL").drop("flush_ms")
-        quarantine.append(without_id(arrived).distinct(), batch)
+        add_batch(quarantine, without_id(arrived).distinct(), batch)
         buffered = with_processed_marks(
             arrived.where("doc_id IS NOT NULL").unionByName(buffer.read()), read_marks()
         )
@@ -199,9 +199,9 @@ def start_wall_clock_flush(
         pieces = Sequences.of(due, ["doc_id"], ["window_start", "write_id"], distinct=True)
         pages = session_pages(pieces, settings.session_gap).persist()
         try:
-            sessions.append(pages.withColumns(this_flush), batch)
+            add_batch(sessions, pages.withColumns(this_flush), batch)
             merged = session_summaries(pages, *opening_page()).withColumns(this_flush)
-            upsert_batch(index, last_per_key(merged, DOCUMENT_KEY, ["window_end"]), batch)
+            add_batch(index, last_per_key(merged, DOCUMENT_KEY, ["window_end"]), batch)
         finally:
             pages.unpersist()
         buffer.overwrite(buffered.where("processed").drop("processed"), batch=batch).prune(keep=1)

@@ -25,7 +25,7 @@ from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.replay import replay
 from eventloom.streaming.arrival import first_deliveries, with_arrival_watermark
-from eventloom.streaming.runtime import for_each_batch, to_keyed_table, upsert_batch
+from eventloom.streaming.runtime import add_batch, for_each_batch, to_keyed_table
 
 # With this many counters, a count is off by at most about 0.1% of the day's rows.
 _TRACKED_IDS = 3072
@@ -153,7 +153,7 @@ def start_status_updates(
     statuses.declare(singles.schema)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        upsert_batch(statuses, _combine_statuses(rows), batch)
+        add_batch(statuses, _combine_statuses(rows), batch)
 
     return for_each_batch(singles, handle, checkpoint, trigger)
 

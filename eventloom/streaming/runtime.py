@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from eventloom.functions.times import duration_text
 from eventloom.sinks.table import BatchId, Table, empty_rows
+from eventloom.workspace import scratch_scope
 
 # Spark counts a row that lies exactly on the watermark as late, so watermarks trail by this much.
 WATERMARK_MARGIN = timedelta(seconds=1)
@@ -23,10 +24,10 @@ _STARTING = Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A table that a stream upserts into is compacted after this many changes to one partition.
-_MAX_LAYERS = 16
+# How many folders of a table that a stream appends to are merged into one.
+_FAN_IN = 16
 # Superseded files outlive this many changes, for the sake of readers that are still at work.
-_READER_GRACE = 100
+_READER_GRACE = 360
 
 Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
@@ -64,7 +65,8 @@ def for_each_batch(
         try:
             # Counting also saves the query's state, even if ``handle`` skips a batch that it knows.
             if batch.count():
-                handle(batch, BatchId(query or checkpoint, number))
+                with scratch_scope():
+                    handle(batch, BatchId(query or checkpoint, number))
         finally:
             batch.unpersist()
 
@@ -72,9 +74,9 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 
-def upsert_batch(table: Table, rows: DataFrame, batch: BatchId) -> None:
-    """Add one row per key to a keyed table, at a cost that does not grow with the table."""
-    table.append(rows, batch).compact(_MAX_LAYERS).prune(keep=_READER_GRACE)
+def add_batch(table: Table, rows: DataFrame, batch: BatchId) -> None:
+    """Append a micro-batch once, and keep the table tidy. For a table with keys, it is an upsert."""
+    table.append(rows, batch).compact_recent(_FAN_IN).prune(keep=_READER_GRACE)
 
 
 def to_keyed_table(
@@ -83,7 +85,7 @@ def to_keyed_table(
     """Keep a keyed table up to date with the rows that a streaming aggregation changes."""
     table.declare(changes.schema)
     return for_each_batch(
-        changes, lambda rows, batch: upsert_batch(table, rows, batch), checkpoint, trigger, "update"
+        changes, lambda rows, batch: add_batch(table, rows, batch), checkpoint, trigger, "update"
     )
 
 
@@ -112,7 +114,7 @@ def with_carried_state(
             return
         before = state.read() if state.exists() else empty_rows(batch.sparkSession, state_schema)
         emitted, kept = step(batch, before)
-        output.append(emitted, batch_id)
+        add_batch(output, emitted, batch_id)
         state.overwrite(kept, batch=batch_id).prune(keep=1)
 
     return for_each_batch(rows, handle, checkpoint, trigger)

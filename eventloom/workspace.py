@@ -5,6 +5,9 @@ executor loses nothing that was written.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from eventloom.filesystem import SharedPath
 
 _scratch_folders: dict[str, str] = {}
+_made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("made_in_scope", default=None)
 
 
 @cache
@@ -40,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, and later passes read only the columns they need. The table lasts until
-    the application ends.
+    the application ends, or the :func:`scratch_scope` around the call.
     """
     spark = rows.sparkSession
     root = shared_folder(spark)
@@ -50,6 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         _scratch_folders[root] = scratch.location
     path = f"{_scratch_folders[root]}/{uuid4().hex}"
     rows.write.parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(SharedPath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,3 +64,16 @@ def materialize_and_count(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
     counter = Observation()
     written = materialize(rows.observe(counter, F.count_if(flag).alias("flagged")))
     return written, counter.get["flagged"]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made inside, so that a stream does not pile them up."""
+    made: list[SharedPath] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for table in made:
+            table.remove()

@@ -5,11 +5,14 @@ All addresses and logins are made up for the tests.
 
 import json
 import ssl
+import subprocess
+import sys
 import urllib.request
 from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from eventloom.endpoint import Endpoint, Reply
@@ -17,9 +20,10 @@ from eventloom.plans.indexing import bulk_index_requests
 from eventloom.sinks.search import BulkWriter, save_documents
 from eventloom.sinks.table import empty_rows
 from eventloom.sinks.target import Target
-from eventloom.sources import registry
 from eventloom.sources.datasets import SCHEMAS
+from eventloom.sources.frames import AS_JSON, decode
 from eventloom.sources.kafka import Topic, as_frames
+from eventloom.sources.registry import LiveRegistry
 from tests.support import assert_same_rows, table_rows
 
 
@@ -110,14 +114,42 @@ def test_a_login_is_never_sent_in_the_clear():
         Endpoint("http://search.invalid", "user", "made-up")
 
 
-def test_the_registry_is_read_page_by_page(spark, monkeypatch):
-    monkeypatch.setattr(registry, "PAGE_SIZE", 2)
+def test_the_registry_is_read_page_by_page(spark):
     pages = [[{"id": 1, "schema": "a"}, {"id": 2, "schema": "b"}], [{"id": 1, "schema": "a"}]]
     service = Scripted(*(Reply(200, json.dumps(page).encode()) for page in pages))
-    assert registry.fetch_registry(spark, service).collect() == [("1", "a"), ("2", "b")]
+    assert LiveRegistry(service, page_size=2).table(spark).collect() == [("1", "a"), ("2", "b")]
     assert "offset=2" in service.received[1]
 
 
+def test_executors_ask_for_a_schema_that_was_registered_later(spark):
+    class GrownRegistry:
+        def call(self, path, lines=None):
+            schema = json.dumps({"type": "record", "name": "New", "fields": []})
+            answer = json.dumps({"schema": schema}).encode()
+            return Reply(200, answer) if path == "/schemas/ids/5" else Reply(404, b"")
+
+    topic = spark.range(5, 7, numPartitions=1).selectExpr(
+        "0 AS partition_no", "id AS msg_offset", "unhex('000000000' || id) AS msg_value"
+    )
+    registry = LiveRegistry(GrownRegistry())
+    decoded = decode(topic, registry.table(spark), registry.schema_of, event_json=AS_JSON)
+    outcome = decoded.selectExpr("msg_offset", "coalesce(reject_reason, event_json)").collect()
+    assert dict(outcome) == {5: "{}", 6: "unknown_schema"}
+
+
+def test_a_registry_that_is_down_is_not_taken_for_an_unknown_schema():
+    with pytest.raises(ConnectionError):
+        LiveRegistry(Scripted(Reply(500, b""))).schema_of("5")
+
+
+def test_what_travels_to_executors_works_without_the_package(tmp_path):
+    service = Endpoint("https://service.invalid")
+    travellers = cloudpickle.dumps([BulkWriter(service), LiveRegistry(service), AS_JSON.of_record])
+    unpack = "import pickle, sys; pickle.load(sys.stdin.buffer); print('eventloom' in sys.modules)"
+    answer = subprocess.check_output([sys.executable, "-c", unpack], input=travellers, cwd=tmp_path)
+    assert answer.strip() == b"False"
+
+
 def test_a_new_consumer_subscribes_at_the_latest_offset():
     topic = Topic("broker.invalid:9092", "events", options={"kafka.security.protocol": "SSL"})
     wanted = {"subscribe": "events", "startingOffsets": "latest", "kafka.security.protocol": "SSL"}

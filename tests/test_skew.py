@@ -82,6 +82,14 @@ def test_a_burst_within_one_instant_is_cut_too(spark, uncoalesced):
     assert numbered.where("n = id").count() == 6000
 
 
+def test_a_mass_of_copies_is_merged_before_the_shuffle(spark, uncoalesced, capsys):
+    rows = spark.range(3000).selectExpr("'hot' AS key", "if(id % 3 = 0, 0, id) AS n")
+    distinct = Sequences.of(rows, ["key"], ["n"], distinct=True).rows
+    distinct.explain()
+    assert "Aggregate" in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert distinct.count() == 2001
+
+
 def test_the_list_of_hot_keys_is_bounded(spark, uncoalesced):
     many_warm_keys = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
     hot = hot_keys(many_warm_keys, ["key"])

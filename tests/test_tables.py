@@ -1,13 +1,16 @@
 """Tables and daily indexes change atomically, repeatably and only where they must."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
+from eventloom.operators.latest import last_per_key
 from eventloom.sinks.daily_index import DailyIndex
 from eventloom.sinks.table import BatchId, Table
-from eventloom.workspace import materialize, shared_folder
+from eventloom.workspace import materialize, scratch_scope, shared_folder
 
 
 @pytest.fixture
@@ -88,9 +91,21 @@ def test_pruning_removes_only_own_superseded_folders(spark, tmp_path, index, doc
     assert content(table) == [("d1", "a", 2)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    (file,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+def test_many_upserts_leave_few_folders_and_the_last_value(spark, tmp_path):
+    table = Table(spark, str(tmp_path), merge=lambda rows: last_per_key(rows, ["key"], ["commit"]))
+    for step in range(7):
+        rows = spark.sql(f"SELECT explode(array(-1, {step})) AS key, {-step} AS value")
+        table.append(rows).compact_recent(fan_in=2).prune(keep=1)
+    assert content(table) == [(-1, -6), *((step, -step) for step in range(7))]
+    assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("manifests/*.json"))) == 3
+
+
+def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    with scratch_scope():
+        (address,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
+        file = Path(urlsplit(address).path)
+        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not file.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -102,7 +102,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     live.add_argument("--search-url", help="without it, the indexes are kept in the target")
     live.add_argument("--ca-file", help="certificates to trust instead of the system's")
     live.add_argument("--target", required=True, help="the folder for tables and checkpoints")
-    live.add_argument("--busy-id", action="append", default=[], help="an id to spread over all cores")
+    live.add_argument("--busy-id", action="append", default=[], help="gets one lane per core")
     _add_option(live, "lanes", Lanes().usual)
     _add_option(live, "trigger", timedelta(seconds=10))
     _add_option(live, "settings", Settings())

@@ -7,7 +7,7 @@ KEEP_NULLS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Characters that some readers take for line ends. JSON allows them unescaped inside strings.
-_UNICODE_LINE_ENDS = "\u0085  "
+_UNICODE_LINE_ENDS = "\u0085\u2028\u2029"
 
 
 def is_json_object(text: Column) -> Column:
@@ -30,6 +30,6 @@ def on_one_line(text: Column) -> Column:
     return F.regexp_replace(text, r"[\r\n]", " ")
 
 
-def variant_string(value: Column) -> Column:
+def variant_string(column: str) -> Column:
     """The content of a variant that holds a string; null for any other variant."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(F.schema_of_variant(column) == "STRING", F.col(column).cast("string"))

@@ -7,7 +7,7 @@ how Spark represents an Avro union: it stands for its first non-null member.
 
 import re
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column
@@ -69,8 +69,9 @@ def normalize(value: Column, data_type: T.DataType, collapse_unions: bool = Fals
     if collapse_unions and _is_union(data_type):
         return _on_member(value, data_type, as_variant)
     if isinstance(data_type, T.StructType):
-        fields = [convert(child, kind).alias(name) for name, child, kind in _fields(value, data_type)]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        fields = _fields(value, data_type)
+        converted = [convert(child, kind).alias(name) for name, child, kind in fields]
+        return F.when(value.isNotNull(), F.struct(*converted))
     if isinstance(data_type, T.ArrayType):
         return F.transform(value, lambda item: convert(item, data_type.elementType))
     if isinstance(data_type, T.MapType):
@@ -124,7 +125,7 @@ def bytes_values(value: Column, data_type: T.DataType, path: Column | None = Non
     if not _has_part(data_type, _is_bytes):
         return nothing
     if _is_union(data_type):
-        found = _on_member(value, data_type, lambda member, kind: bytes_values(member, kind, path))
+        found = _on_member(value, data_type, partial(bytes_values, path=path))
     elif isinstance(data_type, T.StructType):
         holders = [field for field in _fields(value, data_type) if _has_part(field[2], _is_bytes)]
         found = F.concat(*(bytes_values(c, kind, below(F.lit(name))) for name, c, kind in holders))
@@ -133,7 +134,8 @@ def bytes_values(value: Column, data_type: T.DataType, path: Column | None = Non
     elif isinstance(data_type, T.MapType):
         found = F.flatten(F.transform(F.map_entries(value), in_entry))
     else:
-        found = F.when(value.isNotNull(), F.array(F.struct(path.alias("path"), value.alias("bytes"))))
+        entry = F.struct(path.alias("path"), value.alias("bytes"))
+        found = F.when(value.isNotNull(), F.array(entry))
     return F.coalesce(found, nothing)
 
 
@@ -141,7 +143,7 @@ def _search(value: Column, data_type: T.DataType, name: str, in_list: bool) -> C
     if not _can_match(data_type, name, in_list):
         return F.lit(None).cast(_MATCH)
     if _is_union(data_type):
-        return _on_member(value, data_type, lambda member, kind: _search(member, kind, name, in_list))
+        return _on_member(value, data_type, partial(_search, name=name, in_list=in_list))
     if isinstance(data_type, T.ArrayType):
         matches = F.transform(value, lambda item: _search(item, data_type.elementType, name, True))
         return F.get(F.filter(matches, lambda match: match.isNotNull()), 0)

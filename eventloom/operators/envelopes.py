@@ -102,7 +102,7 @@ def rejected(envelopes: DataFrame) -> DataFrame:
 
 
 def branch_name(default: str, **conditions: Column) -> Column:
-    """The name of the first condition that is true, or ``default``. A null condition is not true."""
+    """The name of the first condition that is true, or ``default``. Null is not true."""
     return F.coalesce(*(F.when(test, name) for name, test in conditions.items()), F.lit(default))
 
 

@@ -91,10 +91,9 @@ def reachable(chains: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     both_ways = edges.union(edges.select("neighbour", "node"))
-    return (
-        _with_least_neighbour(both_ways)
-        .where("neighbour > node")
-        .selectExpr("neighbour AS node", "least(lowest, node) AS neighbour", "lowest < node AS moved")
+    upwards = _with_least_neighbour(both_ways).where("neighbour > node")
+    return upwards.selectExpr(
+        "neighbour AS node", "least(lowest, node) AS neighbour", "lowest < node AS moved"
     )
 
 

@@ -182,7 +182,8 @@ def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Drop copies where the sort that is needed anyway has put them side by side."""
     position = F.struct(*order)
     before_it = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_is_copy", position.eqNullSafe(before_it)).where("NOT _is_copy").drop("_is_copy")
+    compared = rows.withColumn("_is_copy", position.eqNullSafe(before_it))
+    return compared.where("NOT _is_copy").drop("_is_copy")
 
 
 def _choose_cuts(
@@ -219,8 +220,9 @@ def _number_ranges(
 ) -> DataFrame:
     """Add ``_range``, the number of cuts at or before each row, by a binary search in columns."""
     searched = with_hot_columns(rows, keys, cuts).withColumn("_range", F.lit(0))
+    so_far, position = F.col("_range"), F.struct(*order)
     for power in reversed(range((most_ranges - 1).bit_length())):
         step = 1 << power
-        passed = F.get("_cuts", F.col("_range") + (step - 1)) <= F.struct(*order)
-        searched = searched.withColumn("_range", F.col("_range") + F.when(passed, step).otherwise(0))
+        passed = F.get("_cuts", so_far + (step - 1)) <= position
+        searched = searched.withColumn("_range", so_far + F.when(passed, step).otherwise(0))
     return searched.select(*rows.columns, "_range", F.col("_cuts").isNotNull().alias("_is_hot"))

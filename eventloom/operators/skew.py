@@ -128,7 +128,7 @@ def many_to_many_join(
 
 
 def on_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out a table whose files are too small to keep all cores busy with costly work per row."""
+    """Deal out a table whose files are too small to give every core some costly rows to do."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _input_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows

@@ -65,13 +65,25 @@ def open_count(opening: str, closing: str) -> Running:
     return before("sum", F.expr(f"CASE mark WHEN '{opening}' THEN 1 WHEN '{closing}' THEN -1 END"))
 
 
+def with_open_starts(events: DataFrame, window_ms: int, **running: Running) -> Sequences:
+    """Each id's events in order, with ``open_starts``: how many starts have them in their window.
+
+    Further ``running`` values are computed in the same pass. They see the events at the mark
+    ``event``.
+    """
+    marks = {
+        "opens": Mark(START, -window_ms),
+        "event": Mark("true"),
+        "closes": Mark(START, window_ms),
+    }
+    swept = timeline(events, marks).running(open_starts=open_count("opens", "closes"), **running)
+    return swept.where("mark = 'event'")
+
+
 def with_pair_counts(events: DataFrame, window_ms: int) -> DataFrame:
     """Add ``pair_count``: the number of starts that an event pairs with, and 0 for a start."""
-    marks = {"opens": Mark(START, -window_ms), "event": Mark("true"), "closes": Mark(START, window_ms)}
-    swept = timeline(events, marks).running(open_starts=open_count("opens", "closes")).rows
-    return swept.where("mark = 'event'").select(
-        *events.columns, F.expr("if(is_start, 0, open_starts) AS pair_count")
-    )
+    swept = with_open_starts(events, window_ms).rows
+    return swept.selectExpr(*events.columns, "if(is_start, 0, open_starts) AS pair_count")
 
 
 def with_start_distance(events: DataFrame) -> DataFrame:
@@ -100,10 +112,10 @@ def with_least_paired_start(events: DataFrame, value: str, window_ms: int) -> Da
     """
     slot_ms = 2 * window_ms + 1
     anchor = F.expr(f"if(is_start, event_ms, event_ms - {window_ms})")
-    laid_over = events.selectExpr(
-        "*", "explode(if(is_start, array(0, 1), array(0))) AS slots_ahead"
-    ).withColumns(
-        {"slot": floor_div(anchor, slot_ms) - F.col("slots_ahead"), "phase": F.pmod(anchor, slot_ms)}
+    laid_over = (
+        events.selectExpr("*", "explode(if(is_start, array(0, 1), array(0))) AS slots_ahead")
+        .withColumn("slot", floor_div(anchor, slot_ms) - F.col("slots_ahead"))
+        .withColumn("phase", F.pmod(anchor, slot_ms))
     )
     swept = Sequences.of(
         laid_over, ["bpi_id", "slot"], ["phase", "is_start", *RECORD], distinct=True

@@ -128,7 +128,8 @@ def final_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
     events = positioned(envelopes, typed=True)
     closing = closing_starts(events.where("is_start").select(*START_SIDE), settings.time_zone)
     # Starts travel with the other events and meet themselves, so the content is read only once.
-    pairs = pair_with_few_starts(events.select(*OTHER_SIDE, "is_start"), closing, settings.window_ms)
+    everything = events.select(*OTHER_SIDE, "is_start")
+    pairs = pair_with_few_starts(everything, closing, settings.window_ms)
     writes = pair_writes(pairs.where("NOT other.is_start OR other.position = start.position"))
     return surviving(as_documents(writes, settings))
 

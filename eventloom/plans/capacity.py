@@ -23,9 +23,8 @@ from eventloom.settings import Settings
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import ARCHIVES, pooled, read_dataset, read_events
 
-# Sketch sizes, as powers of two. Both give a standard error of about 0.4%.
-_DISTINCT_SKETCH_BITS = 16
-_OVERLAP_SKETCH_BITS = 16
+# The size of a sketch, as a power of two. It gives a standard error of about 0.4%.
+_SKETCH_BITS = 16
 
 
 @job
@@ -152,7 +151,7 @@ def approx_distinct_processes(
     range of them estimates that range, without reading the events again.
     """
     # The sketch would skip an empty id, but not its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("bpi_id"), _DISTINCT_SKETCH_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("bpi_id"), _SKETCH_BITS)
     daily = (
         read_dataset(spark, data_dir, "flat_events")
         .where("bpi_id IS NOT NULL")
@@ -177,10 +176,13 @@ def approx_process_overlap(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Estimate how many processes each two archives share, from one theta sketch per archive."""
-    ids = pooled(ARCHIVES, lambda name: read_events(spark, data_dir, settings, name).select("bpi_id"))
+
+    def ids_in(archive: str) -> DataFrame:
+        return read_events(spark, data_dir, settings, archive).select("bpi_id").dropna()
+
     sketches = [
         F.theta_sketch_agg(
-            F.when(F.col("source_table") == name, F.xxhash64("bpi_id")), _OVERLAP_SKETCH_BITS
+            F.when(F.col("source_table") == name, F.xxhash64("bpi_id")), _SKETCH_BITS
         ).alias(name)
         for name in ARCHIVES
     ]
@@ -188,12 +190,12 @@ def approx_process_overlap(
         F.struct(
             F.lit(left).alias("left_table"),
             F.lit(right).alias("right_table"),
-            F.theta_sketch_estimate(F.theta_union(left, right, _OVERLAP_SKETCH_BITS)).alias("union_ids"),
+            F.theta_sketch_estimate(F.theta_union(left, right, _SKETCH_BITS)).alias("union_ids"),
             F.theta_sketch_estimate(F.theta_intersection(left, right)).alias("shared_ids"),
         )
         for left, right in combinations(sorted(ARCHIVES), 2)
     ]
-    return ids.where("bpi_id IS NOT NULL").agg(*sketches).select(F.inline(F.array(*overlaps)))
+    return pooled(ARCHIVES, ids_in).agg(*sketches).select(F.inline(F.array(*overlaps)))
 
 
 @job

@@ -34,7 +34,8 @@ FROM counted QUALIFY rank_no <= 100
 
 OPEN_WINDOWS = f"""{WITH_RECORDS},
 minutes AS (
-    SELECT bpi_id, t, (t // 60000 + unnest(range(-41, 42))) * 60000 AS ms FROM records WHERE is_start)
+    SELECT bpi_id, t, (t // 60000 + unnest(range(-41, 42))) * 60000 AS ms
+    FROM records WHERE is_start)
 SELECT epoch_ms(ms) AS at_time, count(*) AS open_starts, count(DISTINCT bpi_id) AS open_processes
 FROM minutes WHERE abs(ms - t) <= {WINDOW_MS} GROUP BY ms
 """

@@ -38,6 +38,9 @@ from eventloom.sources.datasets import ARCHIVES, pooled, read_dataset, read_even
 from eventloom.sources.frames import intake, quarantined
 from eventloom.workspace import materialize
 
+# How many deployments share one pass over the events.
+_DEPLOYMENTS_PER_PASS = 32
+
 
 def index_content(documents: DataFrame) -> DataFrame:
     """Documents of one event each, with the record that they hold."""
@@ -143,7 +146,8 @@ def correlate_sessions_to_index(
     writes = all_writes(events, replace(settings, flag_starts=True)).select(
         "doc_id", "written_at", "write_order", *RECORD, *DOCUMENT_FIELDS
     )
-    pieces = Sequences.of(as_pieces(materialize(writes)), ["doc_id"], ["window_start", "write_order"])
+    log = as_pieces(materialize(writes))
+    pieces = Sequences.of(log, ["doc_id"], ["window_start", "write_order"])
     last_record = F.max_by(F.struct(*RECORD), "write_order").alias("last_record")
     pages = output.publish("sessions", session_pages(pieces, settings.session_gap, last_record))
 
@@ -167,9 +171,6 @@ def correlate_sessions_to_index(
     )
 
 
-_DEPLOYMENTS_PER_PASS = 32
-
-
 @job
 def correlate_per_application(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
@@ -184,7 +185,7 @@ def correlate_per_application(
             window=timedelta(minutes=row.window_minutes),
             index_prefix=row.index_prefix,
         )
-        for row in read_dataset(spark, data_dir, "app_settings").drop("started_at").toLocalIterator()
+        for row in read_dataset(spark, data_dir, "app_settings").toLocalIterator()
     )
     indexes = Target(spark, target).table("indexes", ["application_id", "index_name"])
     for group in batched(deployments, _DEPLOYMENTS_PER_PASS):
@@ -194,8 +195,9 @@ def correlate_per_application(
             partitions={deployment.application_id for deployment in group},
         )
     if not indexes.exists():
-        indexes.overwrite(documents_per_deployment(events.limit(0), [settings]))
-    return indexes.read().select("application_id", *DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
+        indexes.declare(documents_per_deployment(events.limit(0), [settings]).schema)
+    documents = indexes.read()
+    return documents.select("application_id", *DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
 
 
 def documents_per_deployment(envelopes: DataFrame, deployments: Sequence[Settings]) -> DataFrame:

@@ -36,7 +36,8 @@ seen AS (
     SELECT *, coalesce(lower(replace(event_name, 'ſ', 's')) = lower(start_name), false) AS starts
     FROM records JOIN app_settings ON bpi_id IS NOT NULL),
 writes AS (
-    SELECT s AS w, false AS followup, by_event AS cause, by_event AS earlier FROM seen s WHERE starts
+    SELECT s AS w, false AS followup, by_event AS cause, by_event AS earlier
+    FROM seen s WHERE starts
     UNION ALL
     SELECT o, true, greatest(o.by_event, s.by_event), least(o.by_event, s.by_event)
     FROM seen o JOIN seen s USING (application_id, bpi_id)

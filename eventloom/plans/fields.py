@@ -74,7 +74,10 @@ def index_mapping_conflicts(
             F.inline(F.expr(kinds_in_frame)),
         )
         .groupBy("index_name", "field_path", "value_kind")
-        .agg(F.count("*").alias("record_count"), F.count_distinct("schema_id").alias("schema_count"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("schema_id").alias("schema_count"),
+        )
         .selectExpr("*", "count(*) OVER (PARTITION BY index_name, field_path) AS kind_count")
         .where("kind_count > 1")
         .drop("kind_count")

@@ -150,7 +150,7 @@ def indexed_events_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     An event's name is its ``name``, or else its ``header.name``, whichever is a string.
     """
     layouts = "name VARIANT, header STRUCT<name: VARIANT>"
-    name = F.coalesce(variant_string(F.col("event.name")), variant_string(F.col("event.header.name")))
+    name = F.coalesce(variant_string("event.name"), variant_string("event.header.name"))
     return (
         read_dataset(spark, data_dir, "index_documents")
         .select(*DOCUMENT_KEY, F.explode("related_events").alias("entry"))

@@ -51,7 +51,8 @@ def learn_join_windows(
     distances = materialize(
         with_start_distance(keyed(read_events(spark, data_dir, settings), "event_name"))
         .where("event_name IS NOT NULL AND distance_ms IS NOT NULL")
-        .select("event_name", F.expr("distance_ms DIV 1000 AS seconds"), _trains("event_ms", train_until))
+        .withColumn("seconds", F.expr("distance_ms DIV 1000"))
+        .select("event_name", "seconds", _trains("event_ms", train_until))
     )
     learned = (
         distances.where("trains")
@@ -62,7 +63,7 @@ def learn_join_windows(
             F.stddev_pop(F.log1p("seconds")).alias("log_sd"),
         )
         .where(F.col("train_count") >= min_train_count)
-        .withColumn("window_seconds", F.expr("try_cast(round(expm1(log_mean + 2 * log_sd)) AS LONG)"))
+        .selectExpr("*", "try_cast(round(expm1(log_mean + 2 * log_sd)) AS LONG) AS window_seconds")
     )
     windows = Target(spark, target).publish("join_windows", learned)
     return (
@@ -84,7 +85,7 @@ def score_unusual_traces(
     settings: Settings = Settings(),
     train_until: datetime = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Learn which event usually follows which, and score later processes by how surprising they are.
+    """Learn which event usually follows which, and score how surprising later processes are.
 
     The model is a Markov chain with add-one smoothing, saved in the table ``transition_counts``.
     Rows without a ``from_name`` count the first events of processes.
@@ -94,7 +95,8 @@ def score_unusual_traces(
         .groupBy("bpi_id", "from_name", "to_name", _trains("first_ms", train_until))
         .agg(F.count("*").alias("times"))
     )
-    learned = transitions.where("trains").groupBy("from_name", "to_name").agg(F.sum("times").alias("seen"))
+    training = transitions.where("trains")
+    learned = training.groupBy("from_name", "to_name").agg(F.sum("times").alias("seen"))
     model = Target(spark, target).publish("transition_counts", learned)
     totals = model.groupBy("from_name").agg(F.sum("seen").alias("seen_from"))
     vocabulary = model.agg(F.count_distinct("to_name")).scalar()
@@ -134,15 +136,16 @@ def predict_unfinished_processes(
     of simply predicting each channel's past share.
     """
     output = Target(spark, target)
-    examples = materialize(_labelled_starts(read_events(spark, data_dir, settings), settings, train_until))
+    events = read_events(spark, data_dir, settings)
+    examples = materialize(_labelled_starts(events, settings, train_until))
     training = examples.where("trains")
 
     model_path = output.export_path("model")
     _fit_classifier(training).save(model_path)
     scored = PipelineModel.load(model_path).transform(examples.where("NOT trains"))
+    probability = vector_to_array("chances")[1].alias("probability")
     predictions = output.publish(
-        "predictions",
-        scored.select("bpi_id", "channel", "unfinished", vector_to_array("chances")[1].alias("probability")),
+        "predictions", scored.select("bpi_id", "channel", "unfinished", probability)
     )
     output.publish("model_error", _errors(training, predictions))
     return predictions.drop("channel")
@@ -165,7 +168,8 @@ def suggest_ids_for_unkeyed_events(
     """
     output = Target(spark, target)
     events = read_events(spark, data_dir, settings)
-    candidates = materialize(_candidates(events, settings).select("*", _trains("event_ms", train_until)))
+    trains = _trains("event_ms", train_until)
+    candidates = materialize(_candidates(events, settings).select("*", trains))
     evidence = ["clue", "side", "gap_class", "looks_like_start"]
     precision = output.publish(
         "clue_precision",
@@ -175,17 +179,12 @@ def suggest_ids_for_unkeyed_events(
     )
     # At most 5 clues, 3 sides, 32 gap classes and 2 kinds of event: always small enough to send.
     rated = candidates.where("bpi_id IS NULL OR NOT trains").join(F.broadcast(precision), evidence)
-    judged = events.select(*RECORD, "bpi_id", _trains("event_ms", train_until)).where(
-        "bpi_id IS NULL OR NOT trains"
-    )
+    # Each event also runs as a blank candidate, so that it gets a row even if it has no other.
+    blanks = events.select(*RECORD, "bpi_id", trains).where("bpi_id IS NULL OR NOT trains")
     best = materialize(
-        last_per_key(
-            rated.unionByName(judged, allowMissingColumns=True).select(
-                *RECORD, "bpi_id", "suggested_id", "confidence", "clue"
-            ),
-            RECORD,
-            ["confidence", "clue", "suggested_id"],
-        )
+        rated.unionByName(blanks, allowMissingColumns=True)
+        .select(*RECORD, "bpi_id", "suggested_id", "confidence", "clue")
+        .transform(last_per_key, RECORD, ["confidence", "clue", "suggested_id"])
     )
     output.publish(
         "held_out_accuracy",
@@ -246,7 +245,10 @@ def _errors(training: DataFrame, predictions: DataFrame) -> DataFrame:
     baseline = F.coalesce("share", training.agg(share).scalar())
     return (
         predictions.groupBy("channel", "unfinished")
-        .agg(F.count("*").alias("cases"), F.expr("sum(pow(probability - int(unfinished), 2)) AS error"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.expr("sum(pow(probability - int(unfinished), 2)) AS error"),
+        )
         .join(training.groupBy("channel").agg(share.alias("share")), "channel", "left")
         .withColumn("baseline", baseline)
         .selectExpr(

@@ -23,14 +23,15 @@ FROM learned LEFT JOIN (FROM distances WHERE NOT trains) USING (event_name) GROU
 TRACE_SURPRISES = f"""{WITH_STEPS},
 training AS (FROM steps WHERE first_ms < {_TRAIN_UNTIL_MS}),
 scored AS (
-    SELECT bpi_id, -ln((coalesce(seen, 0) + 1) / (
-               coalesce(seen_from, 0) + (SELECT count(DISTINCT to_name) FROM training) + 1)) AS surprise
+    SELECT bpi_id, (SELECT count(DISTINCT to_name) FROM training) AS vocabulary,
+           coalesce(seen, 0) AS seen, coalesce(seen_from, 0) AS seen_from
     FROM steps
     LEFT JOIN (SELECT from_name, to_name, count(*) AS seen FROM training GROUP BY ALL)
         USING (from_name, to_name)
     LEFT JOIN (SELECT from_name, count(*) AS seen_from FROM training GROUP BY ALL) USING (from_name)
-    WHERE first_ms >= {_TRAIN_UNTIL_MS} AND from_name IS NOT NULL)
+    WHERE first_ms >= {_TRAIN_UNTIL_MS} AND from_name IS NOT NULL),
+surprises AS (SELECT *, -ln((seen + 1) / (seen_from + vocabulary + 1)) AS surprise FROM scored)
 SELECT bpi_id, count(*) AS transition_count, avg(surprise) AS mean_surprise,
        max(surprise) AS max_surprise
-FROM scored GROUP BY bpi_id
+FROM surprises GROUP BY bpi_id
 """

@@ -4,7 +4,8 @@ _NAMED_IDS = "[ref.bpiId FOR ref IN payload.refs IF ref.bpiId IS NOT NULL]"
 
 
 def _first_id(kind: str) -> str:
-    return f"[ref.bpiId FOR ref IN payload.refs IF ref.kind = '{kind}' AND ref.bpiId IS NOT NULL][1]"
+    fits = f"ref.kind = '{kind}' AND ref.bpiId IS NOT NULL"
+    return f"[ref.bpiId FOR ref IN payload.refs IF {fits}][1]"
 
 
 AMBIGUOUS_EVENTS = f"""

@@ -8,7 +8,8 @@ merged AS (
            bool_or(start_event_added IS TRUE) AS start_event_added,
            flatten(list(coalesce(related_events, []) ORDER BY write_id)) AS entries
     FROM queue GROUP BY doc_id)
-SELECT * EXCLUDE (entries), generate_subscripts(entries, 1) AS entry_no, unnest(entries) AS entry_text
+SELECT * EXCLUDE (entries), generate_subscripts(entries, 1) AS entry_no,
+       unnest(entries) AS entry_text
 FROM merged
 UNION ALL
 SELECT * EXCLUDE (entries), 0, NULL FROM merged WHERE len(entries) = 0

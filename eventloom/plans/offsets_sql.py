@@ -35,7 +35,8 @@ SELECT partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_of
        'repeated' AS finding, sum(copies)::BIGINT AS row_count
 FROM runs GROUP BY partition_no, run
 UNION ALL
-SELECT partition_no, lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) + 1 AS gap,
+SELECT partition_no,
+       lag(msg_offset) OVER (PARTITION BY partition_no ORDER BY msg_offset) + 1 AS gap,
        msg_offset - 1, 'missing', 0
 FROM offsets QUALIFY gap < msg_offset
 """

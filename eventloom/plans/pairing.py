@@ -183,7 +183,7 @@ def near_miss_correlations(
         .where(f"NOT loose_start AND (distance_ms IS NULL OR distance_ms > {settings.window_ms})")
         .transform(keyed, "producer")
     )
-    loose_starts = keyed(events.where("loose_start"), "producer").withColumn("is_start", F.lit(True))
+    loose_starts = keyed(events.withColumn("is_start", loose_start), "producer").where("is_start")
     rescued = (
         with_start_distance(unpaired.unionByName(loose_starts).withColumn("bpi_id", loose_id))
         .where(f"distance_ms <= {settings.window_ms}")

@@ -35,7 +35,7 @@ def steps(envelopes: DataFrame) -> DataFrame:
     Adds ``to_name`` and ``from_name`` in lower case, ``gap_ms`` between the two, and ``first_ms``,
     the time of the process's first step. That step has no ``from_name``.
     """
-    named = keyed(envelopes.where("event_name IS NOT NULL"), lower_ascii("event_name").alias("to_name"))
+    named = keyed(envelopes, lower_ascii("event_name").alias("to_name")).dropna(subset="to_name")
     return (
         Sequences.of(named, ["bpi_id"], EVENT_ORDER, distinct=True)
         .running(
@@ -43,7 +43,8 @@ def steps(envelopes: DataFrame) -> DataFrame:
             from_ms=previous("event_ms"),
             first_ms=overall("min", "event_ms"),
         )
-        .rows.selectExpr("bpi_id", "from_name", "to_name", "event_ms - from_ms AS gap_ms", "first_ms")
+        .rows.withColumn("gap_ms", F.expr("event_ms - from_ms"))
+        .select("bpi_id", "from_name", "to_name", "gap_ms", "first_ms")
     )
 
 
@@ -66,15 +67,19 @@ def process_outcomes_by_day(
         .transform(first_per_key, ["bpi_id"], EVENT_ORDER)
         .selectExpr("bpi_id", "event_name AS ending", "event_ms - start.event_ms AS duration_ms")
     )
+    completion_ms = F.expr("if(ending = 'process_completed', duration_ms, NULL)")
     return (
         started.join(endings, "bpi_id", "left")
         .groupBy("start_day", "channel")
         .agg(
             F.count("*").alias("process_count"),
-            *(F.count_if(F.col("ending") == n).alias(f"{state}_count") for n, state in ENDINGS.items()),
+            *(
+                F.count_if(F.col("ending") == name).alias(f"{state}_count")
+                for name, state in ENDINGS.items()
+            ),
             F.expr("count_if(ending IS NULL) AS open_count"),
             F.expr(f"count_if(duration_ms > {settings.window_ms}) AS beyond_window_count"),
-            F.expr("avg(if(ending = 'process_completed', duration_ms, NULL)) AS mean_completion_ms"),
+            F.avg(completion_ms).alias("mean_completion_ms"),
         )
     )
 
@@ -151,25 +156,10 @@ def debounce_repeated_starts(
     A start that follows a whole window of silence always counts. Each counted start leads on to the
     first start beyond its window, and those chains are followed in parallel.
     """
-    window_ms = settings.window_ms
     starts = keyed(read_events(spark, data_dir, settings)).where("is_start")
-    silence = F.expr(f"(event_ms - previous_ms > {window_ms}) IS NOT FALSE")
-    node = F.struct("bpi_id", *EVENT_ORDER)
-    chains = materialize(
-        timeline(starts, {"start": Mark(START), "closes": Mark(START, window_ms)})
-        .running(
-            previous_ms=previous(at("start", "event_ms")), next_start=following(at("start", node))
-        )
-        .rows.groupBy(node.alias("node"))
-        .agg(
-            F.bool_or(at("start", silence)).alias("reached"),
-            F.max(
-                at("closes", F.expr(f"if(next_start.event_ms - previous_ms <= {window_ms}, next_start, NULL)"))
-            ).alias("successor"),
-        )
-    )
+    chains = materialize(_start_chains(starts, settings.window_ms))
     kept = reachable(chains).withColumn("kept", F.lit(True))
-    judged = chains.select("node").join(kept, "node", "left").selectExpr("node.*", "kept IS TRUE AS kept")
+    judged = chains.join(kept, "node", "left").selectExpr("node.*", "kept IS TRUE AS kept")
     kept_ms = F.expr("if(kept, event_ms, NULL)")
     return (
         Sequences.of(judged, ["bpi_id"], EVENT_ORDER)
@@ -225,3 +215,22 @@ def payload_clock_skew(
             F.max("skew_ms").alias("max_skew_ms"),
         )
     )
+
+
+def _start_chains(starts: DataFrame, window_ms: int) -> DataFrame:
+    """Each start as a ``node``, ``reached`` if it follows a whole window of silence.
+
+    Its ``successor`` is the first start beyond its window, unless that one is reached anyway.
+    """
+    node = F.struct("bpi_id", *EVENT_ORDER)
+    follows_silence = F.expr(f"(event_ms - previous_ms > {window_ms}) IS NOT FALSE")
+    successor = F.expr(f"if(ahead.event_ms - previous_ms <= {window_ms}, ahead, NULL)")
+    return (
+        timeline(starts, {"start": Mark(START), "closes": Mark(START, window_ms)})
+        .running(previous_ms=previous(at("start", "event_ms")), ahead=following(at("start", node)))
+        .rows.groupBy(node.alias("node"))
+        .agg(
+            F.bool_or(at("start", follows_silence)).alias("reached"),
+            F.max(at("closes", successor)).alias("successor"),
+        )
+    )

@@ -3,7 +3,7 @@
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.catalog import job
@@ -94,10 +94,8 @@ def rebuild_index_day(
     """
     stored = read_dataset(spark, data_dir, "index_documents")
     index = Target(spark, target).index().create_if_missing(stored)
-    begin, end = (
-        datetime.combine(day + timedelta(days), time(), ZoneInfo(settings.time_zone)).astimezone(UTC)
-        for days in (0, 1)
-    )
+    midnight = datetime.combine(day, time(), ZoneInfo(settings.time_zone))
+    begin, end = midnight.astimezone(UTC), (midnight + timedelta(days=1)).astimezone(UTC)
     events = read_events(spark, data_dir, settings).where(
         (F.col("event_time") >= begin - settings.window) & (F.col("event_time") < end)
     )
@@ -128,9 +126,8 @@ def repair_live_index(
              WHEN msg_offset IS NULL THEN 'delete'
              ELSE 'replace' END AS repair
     """
-    return corrections.selectExpr(
-        *DOCUMENT_KEY, repair, "old_partition AS live_partition", "old_offset AS live_offset", *RECORD
-    )
+    live_record = ["old_partition AS live_partition", "old_offset AS live_offset"]
+    return corrections.selectExpr(*DOCUMENT_KEY, repair, *live_record, *RECORD)
 
 
 @job
@@ -174,10 +171,12 @@ def pairs_lost_to_expired_state(
     starts, others = branches(keyed(events, "received_at"))
     starts_behind, others_behind = branches(behind)
 
+    def arrival(role: str) -> Column:
+        return F.struct(*(f"{role}.{name}" for name in ARRIVAL_ORDER))
+
     def lost(pairs: DataFrame, first: str, second: str) -> DataFrame:
-        arrival = {role: F.struct(*(f"{role}.{c}" for c in ARRIVAL_ORDER)) for role in (first, second)}
         return (
-            pairs.where(arrival[first] < arrival[second])
+            pairs.where(arrival(first) < arrival(second))
             .where(f"{second}.stream_ms - {first}.event_ms > {millis(memory)}")
             .select(
                 *pair_key(),
@@ -213,6 +212,6 @@ def _with_stream_time(arrivals: DataFrame) -> DataFrame:
 
 def _differences(due: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Due documents beside the record that is stored in their place, where the two differ."""
-    held = stored.selectExpr(*DOCUMENT_KEY, "partition_no AS old_partition", "msg_offset AS old_offset")
-    both = due.join(held, list(DOCUMENT_KEY), how)
+    old_record = ["partition_no AS old_partition", "msg_offset AS old_offset"]
+    both = due.join(stored.selectExpr(*DOCUMENT_KEY, *old_record), list(DOCUMENT_KEY), how)
     return both.where("NOT (partition_no <=> old_partition AND msg_offset <=> old_offset)")

@@ -68,9 +68,11 @@ def extend_stored_sessions(
     output.quarantine(without_id(queue).distinct())
 
     stored = read_dataset(spark, data_dir, "stored_sessions").where("window_start <= window_end")
-    both = stored.unionByName(as_pieces(queue.where("doc_id IS NOT NULL")), allowMissingColumns=True)
+    pending = as_pieces(queue.where("doc_id IS NOT NULL"))
+    both = stored.unionByName(pending, allowMissingColumns=True)
     # A stored session has no write_id, which puts it ahead of the new documents that it ties with.
-    pieces = Sequences.of(both, ["doc_id"], ["window_start", "window_end", "write_id"], distinct=True)
+    order = ["window_start", "window_end", "write_id"]
+    pieces = Sequences.of(both, ["doc_id"], order, distinct=True)
     pages = session_pages(pieces, settings.session_gap, F.count("write_id").alias("pending_count"))
     return session_summaries(
         output.publish("sessions", pages), F.sum("pending_count").alias("pending_count")
@@ -115,7 +117,9 @@ def flush_stored_sessions(
     return index.read().select(*DOCUMENT_KEY, *_SESSION_CONTENT, "sessions_written")
 
 
-def flush(store: Table, marks: Table, index: DailyIndex, clock: datetime, settings: Settings) -> None:
+def flush(
+    store: Table, marks: Table, index: DailyIndex, clock: datetime, settings: Settings
+) -> None:
     """One flush pass. Sessions are written by their end, so each id's last one stays in the index.
 
     The index changes first and the store last, and no true mark is ever touched. A pass that fails

@@ -41,7 +41,8 @@ SELECT * EXCLUDE (entries), len(entries) AS event_count FROM sessions
 """
 
 UNPROCESSED_SESSIONS = """
-SELECT * FROM stored_sessions WHERE doc_id NOT IN (SELECT doc_id FROM processed_keys WHERE processed)
+SELECT * FROM stored_sessions
+WHERE doc_id NOT IN (SELECT doc_id FROM processed_keys WHERE processed)
 """
 
 FLUSHED_INDEX = f"""

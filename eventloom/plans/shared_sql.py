@@ -48,7 +48,8 @@ def writes(order: str = "by_event", source: str = "pairs", prefix: str = "") ->
     return f"""{prefix}writes AS (
         SELECT *, w.bpi_id AS doc_id, {index_of("cause.ms")} AS index_name,
                if(followup, w.payload_timestamp, NULL) AS latest_update_timestamp,
-               row_number() OVER (PARTITION BY w.bpi_id ORDER BY cause, followup, earlier) AS write_no
+               row_number() OVER (PARTITION BY w.bpi_id ORDER BY cause, followup, earlier)
+                   AS write_no
         FROM (SELECT s AS w, s, false AS followup, s.{order} AS cause, s.{order} AS earlier
               FROM records s WHERE is_start
               UNION ALL

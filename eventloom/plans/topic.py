@@ -78,7 +78,8 @@ def typed_records(
     left out by their header, before anything is decoded.
     """
     versions = registry.where(F.col("subject") == subject)
-    own_frames = with_schema_id(frames).join(versions.select("schema_id", "version_no"), "schema_id")
+    numbers = versions.select("schema_id", "version_no")
+    own_frames = with_schema_id(frames).join(numbers, "schema_id")
     layout = ", ".join(f"`{field}` {sql_type}" for field, sql_type in columns.values())
     return (
         accepted(decode(own_frames, versions, event_json=AS_JSON))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from eventloom.catalog import job
 from eventloom.functions.times import calendar_day
-from eventloom.operators.envelopes import RECORD, keyed
+from eventloom.operators.envelopes import EVENT_ORDER, RECORD, keyed
 from eventloom.operators.sequences import Sequences, before, following, previous
-from eventloom.operators.timelines import OTHER, START, Mark, at, open_count, timeline
+from eventloom.operators.timelines import OTHER, START, Mark, at, timeline, with_open_starts
 from eventloom.operators.writes import all_writes, without_content
 from eventloom.settings import Settings
 from eventloom.sinks.target import Target
@@ -54,48 +54,49 @@ def overwritten_events(
     later start within the window. Such a start writes the events before it in order, so only the
     one directly before it can be the last write of that trigger.
     """
+    events = keyed(read_events(spark, data_dir, settings))
+    written = materialize(_written_records(events, settings))
+    record = F.struct(*EVENT_ORDER)
+    as_trigger = F.struct(record.alias("record"), "leaves", "next_trigger_ms")
+    last_trigger = F.greatest("last_start", as_trigger)
+    is_its_last_write = last_trigger["leaves"] == record
+    replaced_ms = F.when(is_its_last_write, last_trigger["next_trigger_ms"]).otherwise(
+        last_trigger["record"]["event_ms"]
+    )
+    visible = written.where("ends_day").select("leaves.partition_no", "leaves.msg_offset")
+    return (
+        timeline(written, {"start": Mark(START), "other": Mark(OTHER, settings.window_ms)})
+        .running(last_start=previous(at("start", as_trigger)))
+        .rows.withColumn("replaced_at", F.timestamp_millis(replaced_ms))
+        .select(*RECORD, "bpi_id", "is_start", "write_count", "replaced_at")
+        .join(visible, list(RECORD), "left_anti")
+    )
+
+
+def _written_records(events: DataFrame, settings: Settings) -> DataFrame:
+    """The starts and paired events, with their ``write_count`` and what each does as a trigger.
+
+    ``leaves`` is the record that a trigger writes last, ``next_trigger_ms`` is the time of the
+    trigger after it, and ``ends_day`` says that no other follows on its day.
+    """
     window_ms = settings.window_ms
-    marks = {"opens": Mark(START, -window_ms), "event": Mark("true"), "closes": Mark(START, window_ms)}
-    record = F.struct("event_ms", *RECORD)
+    record = F.struct(*EVENT_ORDER)
     is_trigger = F.expr(f"is_start OR (event_ms - last_start_ms <= {window_ms}) IS TRUE")
-    trigger_day, next_trigger_day = (
+    writes_earlier_event = F.expr(f"is_start AND event_ms - last_other.event_ms <= {window_ms}")
+    day, next_trigger_day = (
         calendar_day(F.timestamp_millis(ms), settings.time_zone)
         for ms in ("event_ms", "next_trigger_ms")
     )
-    holds_earlier_event = F.expr(f"is_start AND event_ms - last_other.event_ms <= {window_ms}")
-    written = materialize(
-        timeline(keyed(read_events(spark, data_dir, settings)), marks)
-        .running(
-            open_starts=open_count("opens", "closes"),
-            last_start_ms=previous(at("event", F.expr("if(is_start, event_ms, NULL)"))),
-            last_other=previous(F.when(~F.col("is_start"), record)),
-        )
-        .running(next_trigger_ms=following(at("event", F.when(is_trigger, F.col("event_ms")))))
-        .rows.where("mark = 'event' AND open_starts > 0")
-        .transform(
-            keyed,
-            F.expr("if(is_start, 1, open_starts) AS write_count"),
-            "next_trigger_ms",
-            F.when(holds_earlier_event, F.col("last_other")).otherwise(record).alias("leaves"),
-            (is_trigger & ~trigger_day.eqNullSafe(next_trigger_day)).alias("ends_day"),
-        )
+    swept = with_open_starts(
+        events,
+        window_ms,
+        last_start_ms=previous(at("event", F.expr("if(is_start, event_ms, NULL)"))),
+        last_other=previous(F.when(~F.col("is_start"), record)),
+    ).running(next_trigger_ms=following(F.when(is_trigger, F.col("event_ms"))))
+    return keyed(
+        swept.rows.where("open_starts > 0"),
+        F.expr("if(is_start, 1, open_starts) AS write_count"),
+        "next_trigger_ms",
+        F.when(writes_earlier_event, F.col("last_other")).otherwise(record).alias("leaves"),
+        (is_trigger & ~day.eqNullSafe(next_trigger_day)).alias("ends_day"),
     )
-
-    own_trigger = F.struct(record.alias("record"), "leaves", "next_trigger_ms")
-    replaced = (
-        timeline(written, {"start": Mark(START), "other": Mark(OTHER, window_ms)})
-        .running(last_start=previous(at("start", own_trigger)))
-        .rows.withColumn("last_trigger", F.greatest("last_start", own_trigger))
-        .select(
-            *RECORD,
-            "bpi_id",
-            "is_start",
-            "write_count",
-            F.timestamp_millis(
-                F.when(F.col("last_trigger.leaves") == record, F.col("last_trigger.next_trigger_ms"))
-                .otherwise(F.col("last_trigger.record.event_ms"))
-            ).alias("replaced_at"),
-        )
-    )
-    visible = written.where("ends_day").select("leaves.partition_no", "leaves.msg_offset")
-    return replaced.join(visible, list(RECORD), "left_anti")

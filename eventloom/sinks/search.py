@@ -99,8 +99,9 @@ class BulkWriter:
         raise ConnectionError(f"{len(operations)} documents unsaved after {self.attempts} attempts")
 
     def _post(self, operations: list[str]) -> list[dict]:
+        body = "".join(f"{operation}\n" for operation in operations).encode()
         try:
-            reply = self.cluster.call("/_bulk", "".join(f"{text}\n" for text in operations).encode())
+            reply = self.cluster.call("/_bulk", body)
         except OSError:
             return [{"status": _UNREACHABLE}] * len(operations)
         if reply.status in _WORTH_RETRYING:

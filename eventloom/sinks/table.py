@@ -1,7 +1,7 @@
 """Parquet tables that change atomically.
 
 Plain Parquet folders cannot be changed safely: an overwrite deletes before it writes. Here Spark
-writes each change to a new folder, and one small manifest then lists the folders that are in force::
+writes each change to a new folder, and one small manifest then lists the folders in force::
 
     <path>/data/commit=0000000002-1f3a9c07/index_name=.../part-....parquet
     <path>/manifests/0000000002.json

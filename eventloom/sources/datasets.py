@@ -47,7 +47,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, in_steps: bool = True) -> DataFrame:
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, in_steps: bool = True
+) -> DataFrame:
     """A table's files as a stream, in no particular order; ``in_steps`` of one file per core."""
     reader = spark.readStream.schema(read_dataset(spark, data_dir, name).schema)
     if in_steps:

@@ -41,12 +41,14 @@ def paced_by_arrival(result: DataFrame, events: DataFrame, settings: Settings) -
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Drop every record that was delivered before, however long ago and in whatever order.
 
-    The state is one bit per offset, in blocks, so a busy partition spreads over many tasks. The rows
-    pass through pandas: keep them to texts, and to numbers and flags that are never null.
+    The state is one bit per offset, in blocks, so a busy partition spreads over many tasks. The
+    rows pass through pandas: keep them to texts, and to numbers and flags that are never null.
     """
     columns, block_size = records.columns, _OFFSETS_PER_BLOCK
 
-    def unseen(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def unseen(
+        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         saved = state.get[0] if state.exists else bytes(block_size // 8)
         seen = np.unpackbits(np.frombuffer(saved, np.uint8)).astype(bool)
         for chunk in chunks:

@@ -64,7 +64,7 @@ def start_late_record_report(
         advanced = (
             progress.union(batch.select(*RECORD, "event_time"))
             .groupBy("partition_no")
-            .agg(F.max("last_offset").alias("last_offset"), F.max("stream_time").alias("stream_time"))
+            .agg(*(F.max(name).alias(name) for name in ("last_offset", "stream_time")))
         )
         return behind, advanced
 
@@ -80,7 +80,8 @@ def late_records_stream(
     """Set aside the records that arrive too far behind their partition to be paired safely."""
     output = Target(spark, target)
     late = output.table("late_records")
-    records = replay(read_dataset(spark, data_dir, "flat_events"), ["msg_offset"], output.path("replay"))
+    rows = read_dataset(spark, data_dir, "flat_events")
+    records = replay(rows, ["msg_offset"], output.path("replay"))
     query = start_late_record_report(records, late, output.checkpoint(settings), settings.lateness)
     query.awaitTermination()
     return late.read().select(*RECORD, "bpi_id", "stream_time", "behind_ms")
@@ -134,6 +135,7 @@ def drop_producer_retries_stream(
     """Remove redeliveries and producer retries from the stream before they multiply documents."""
     output = Target(spark, target)
     kept = output.table("kept_records")
-    records = replay(read_dataset(spark, data_dir, "flat_events"), ARRIVAL_ORDER, output.path("replay"))
+    rows = read_dataset(spark, data_dir, "flat_events")
+    records = replay(rows, ARRIVAL_ORDER, output.path("replay"))
     start_retry_filter(records, kept, output.checkpoint(settings), memory).awaitTermination()
     return kept.read().select(*RECORD, "event_id", "bpi_id", "event_time")

@@ -120,7 +120,7 @@ def start_periodic_flush(
     """Merge each id's documents per ``period`` of ``written_at``, and index them when it ends.
 
     ``disorder`` is how far ``written_at`` may run backwards in the stream; a flush waits that long.
-    Every flush is also logged in the table ``flushes``.
+    Every flush is also logged in the table ``flushes``. Documents without an id are left out.
     """
     flushed = (
         documents.where("doc_id IS NOT NULL")
@@ -131,7 +131,8 @@ def start_periodic_flush(
         .selectExpr("window.end AS written_at", "* EXCEPT (window)")
         .transform(routed, settings)
     )
-    index, log = (table.declare(flushed.schema) for table in (target.index(), target.table("flushes")))
+    index = target.index().declare(flushed.schema)
+    log = target.table("flushes").declare(flushed.schema)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         add_batch(index, newest(rows), batch)
@@ -179,7 +180,8 @@ def start_wall_clock_flush(
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     ticking = documents.unionByName(ticks.load().select(), allowMissingColumns=True)
     buffer = carried_state(spark, checkpoint).declare(documents.schema)
-    index, sessions, quarantine = target.index(), target.table("sessions"), target.table("quarantine")
+    sessions, quarantine = target.table("sessions"), target.table("quarantine")
+    index = target.index()
 
     def flush(rows: DataFrame, batch: BatchId) -> None:
         if buffer.has_applied(batch):

@@ -25,7 +25,8 @@ FROM numbered GROUP BY bpi_id, n
 
 FLUSHES = f"""{WITH_QUEUE},
 buffered AS (
-    SELECT * EXCLUDE (index_name), (epoch_ms(written_at) // 30000 + 1) * 30000 AS flush_ms FROM queue)
+    SELECT * EXCLUDE (index_name), (epoch_ms(written_at) // 30000 + 1) * 30000 AS flush_ms
+    FROM queue)
 SELECT epoch_ms(flush_ms) AS flush_time, doc_id, {index_of("flush_ms")} AS index_name,
        count(*) AS document_count,
        first(latest_update_timestamp ORDER BY written_at, write_id) AS latest_update_timestamp,

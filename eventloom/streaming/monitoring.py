@@ -72,7 +72,7 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 
 
 def frequent_ids(records: DataFrame) -> DataFrame:
-    """Each day's hundred most frequent ids, from a summary whose size does not grow with the ids."""
+    """Each day's hundred most frequent ids, from a summary of bounded size."""
     return (
         with_arrival_watermark(records.where("bpi_id IS NOT NULL"))
         .groupBy(F.window("received_at", "1 day"))
@@ -110,7 +110,8 @@ def approx_arrival_delay_stream(
 ) -> DataFrame:
     """Track how late each producer's records arrive, to choose the lateness bound."""
     rows = _traffic(spark, data_dir, "event_time", "producer")
-    return _monitor(rows, arrival_delays, ["producer", "arrival_day"], Target(spark, target), settings)
+    key = ["producer", "arrival_day"]
+    return _monitor(rows, arrival_delays, key, Target(spark, target), settings)
 
 
 @job
@@ -132,7 +133,7 @@ def approx_heavy_ids_stream(
 
 
 def status_table(spark: SparkSession, path: str) -> Table:
-    """Each process's status. A micro-batch adds its own summary, and summaries combine in any order."""
+    """Each process's status. A micro-batch adds a summary; summaries combine in any order."""
     return Table(spark, path, merge=_combine_statuses)
 
 
@@ -143,12 +144,13 @@ def start_status_updates(
     state = F.when(F.col("is_start"), "running")
     for name, ending in ENDINGS.items():
         state = state.when(F.col("event_name") == name, ending)
+    change = F.struct(*EVENT_ORDER, state.alias("state"))
     singles = first_deliveries(keyed(envelopes, "event_name")).select(
         "bpi_id",
         F.lit(1).cast("long").alias("event_count"),
         F.expr("if(is_start, event_ms, NULL) AS first_start_ms"),
         F.struct(*EVENT_ORDER, "event_name").alias("last_event"),
-        F.when(state.isNotNull(), F.struct(*EVENT_ORDER, state.alias("state"))).alias("last_change"),
+        F.when(state.isNotNull(), change).alias("last_change"),
     )
     statuses.declare(singles.schema)
 

@@ -13,6 +13,7 @@ from eventloom.operators.envelopes import (
     EVENT_ORDER,
     RECORD,
     arrived_on_time,
+    branch_name,
     branches,
     flat_envelopes,
     keyed,
@@ -29,8 +30,6 @@ from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.runtime import carried_state, read_folder, to_folder, with_carried_state
 
-_WAITING = "bpi_id STRING, event_ms BIGINT, partition_no BIGINT, msg_offset BIGINT, is_start BOOLEAN"
-
 
 def pair_stream(
     envelopes: DataFrame,
@@ -123,9 +122,9 @@ def stream_cutover_from_archive(
 
     columns = (*EVENT_ORDER, "archived")
     is_new = F.expr("NOT (other.archived AND start.archived)")
-    member = "CASE WHEN start.archived THEN 'start' WHEN other.archived THEN 'other' ELSE 'none' END"
+    member = branch_name("none", start=F.col("start.archived"), other=F.col("other.archived"))
     pairs = pair_stream(events, settings, lanes, columns, columns, only=is_new).select(
-        *pair_key(), F.expr(member).alias("archived_member")
+        *pair_key(), member.alias("archived_member")
     )
     to_folder(pairs, output.path("pairs"), checkpoint).awaitTermination()
     return read_folder(pairs, output.path("pairs"))
@@ -168,7 +167,7 @@ def start_timeout_alerts(
 
     slim = envelopes.select("bpi_id", "event_ms", "event_time", "is_start", *ARRIVAL_ORDER)
     alerts.declare(_alerts(slim, settings).schema)
-    return with_carried_state(slim, step, _WAITING, alerts, checkpoint, trigger)
+    return with_carried_state(slim, step, keyed(slim).schema, alerts, checkpoint, trigger)
 
 
 def expire_waiting_starts(
@@ -189,8 +188,9 @@ def start_timeouts_stream(
     """Raise an alert for every process start that nothing follows within the window."""
     output = Target(spark, target)
     alerts, checkpoint = output.table("alerts"), output.checkpoint(settings)
-    rows = replay(read_dataset(spark, data_dir, "flat_events"), ARRIVAL_ORDER, output.path("replay"))
-    start_timeout_alerts(flat_envelopes(rows, settings), alerts, checkpoint, settings).awaitTermination()
+    rows = read_dataset(spark, data_dir, "flat_events")
+    events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
+    start_timeout_alerts(events, alerts, checkpoint, settings).awaitTermination()
     expire_waiting_starts(spark, alerts, checkpoint, settings)
     return alerts.read()
 

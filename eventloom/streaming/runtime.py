@@ -57,7 +57,7 @@ def for_each_batch(
     trigger: timedelta | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with every micro-batch that has rows. It may read them as often as it likes."""
+    """Call ``handle`` with every micro-batch that has rows. It may read them more than once."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -75,7 +75,7 @@ def for_each_batch(
 
 
 def add_batch(table: Table, rows: DataFrame, batch: BatchId) -> None:
-    """Append a micro-batch once, and keep the table tidy. For a table with keys, it is an upsert."""
+    """Append a micro-batch once, and keep the table tidy. With keys, this is an upsert."""
     table.append(rows, batch).compact_recent(_FAN_IN).prune(keep=_READER_GRACE)
 
 
@@ -160,7 +160,7 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
-        # State lives on disk instead of the heap, in one store per join, and only changes are saved.
+        # State lives on disk instead of the heap, in one store per join. Only changes are saved.
         defaults[_STATE_STORE] = _ROCKSDB
         defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
         defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"

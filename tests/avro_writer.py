@@ -7,7 +7,7 @@ from tests.model import Opaque, Struct
 
 # Made-up texts and deliberately invalid UTF-8.
 TEXTS = ["", "A", "a", "B", "process_started", "PROCESS_STARTED", "step", 'é"\\\n 😀', "NaN"]
-BYTES = [b"", b"A", b"process_started", b"a\xffb", b"\xed\xa0\x80", "�".encode(), b"\xe2\x82"]
+BYTES = [b"", b"A", b"process_started", b"a\xffb", b"\xed\xa0\x80", "\ufffd".encode(), b"\xe2\x82"]
 
 
 def varint(number):
@@ -81,7 +81,9 @@ def random_value(schema, random, named=None, depth=0):
 
 def _blocks(items, random):
     """Each item as a block of its own, some of them with their size in bytes."""
-    blocks = [varint(1) + item if random.random() < 0.5 else varint(-1) + sized(item) for item in items]
+    blocks = [
+        varint(1) + item if random.random() < 0.5 else varint(-1) + sized(item) for item in items
+    ]
     return b"".join(blocks) + varint(0)
 
 

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from tests.avro_writer import BYTES, frame, random_value
 from tests.support import table_rows
 
-IDS = ["HOT"] * 7 + ["A", "A", "a", " A", "A\t", "B", "C", "D", "", "é", "😀", "￿", None]
+IDS = ["HOT"] * 7 + ["A", "A", "a", " A", "A\t", "B", "C", "D", "", "é", "😀", "\uffff", None]
 NAMES = ["process_started"] * 4 + [
     "PROCESS_STARTED",
     "proceſs_started",
@@ -68,7 +68,10 @@ EXTRA_SCHEMAS = {
         "fields": [
             {"name": "name", "type": {"type": "enum", "name": "N", "symbols": ["process_started"]}},
             {"name": "bpiId", "type": ["string", {"type": "fixed", "name": "F", "size": 2}]},
-            {"name": "timestamp", "type": ["null", "bytes", "double", {"type": "array", "items": "F"}]},
+            {
+                "name": "timestamp",
+                "type": ["null", "bytes", "double", {"type": "array", "items": "F"}],
+            },
         ],
     },
     "7": {"type": "record", "name": "Broken", "fields": [{"name": "x", "type": "Nowhere"}]},
@@ -209,7 +212,9 @@ class _Maker:
         return {
             "application_id": self.pick(["correlator-main", "correlator-idle", "gone"]),
             "partition_no": partition,
-            "next_offset": self.pick([None, self.offsets.get(partition, 0) - self.pick([-5, 9, 300])]),
+            "next_offset": self.pick(
+                [None, self.offsets.get(partition, 0) - self.pick([-5, 9, 300])]
+            ),
             "committed_at": self.pick([self.instant(), ANCHORS[-1] + timedelta(hours=4)]),
         }
 

@@ -46,7 +46,8 @@ def _reader(jvm, schema_json):
     output = jvm.java.io.ByteArrayOutputStream()
     encoder = avro.io.EncoderFactory.get().jsonEncoder(schema, output)
     decoders = avro.io.DecoderFactory.get()
-    reader, writer = avro.generic.GenericDatumReader(schema), avro.generic.GenericDatumWriter(schema)
+    reader = avro.generic.GenericDatumReader(schema)
+    writer = avro.generic.GenericDatumWriter(schema)
     parsed = json.loads(schema_json)
     named = dict(named_types(parsed))
 
@@ -76,7 +77,9 @@ def _from_avro_json(value, schema, named):
     match schema["type"]:
         case "record":
             fields = ((field["name"], field["type"]) for field in schema["fields"])
-            return Struct((name, _from_avro_json(value[name], kind, named)) for name, kind in fields)
+            return Struct(
+                (name, _from_avro_json(value[name], kind, named)) for name, kind in fields
+            )
         case "array":
             return [_from_avro_json(item, schema["items"], named) for item in value]
         case "map":

@@ -103,7 +103,9 @@ def archive(data_dir, name):
         return [envelope(r, Struct(zip(FIELDS, map(r.get, columns))), source=name) for r in rows]
     kind = pq.read_schema(f"{data_dir}/{name}.parquet").field("payload").type
     return [
-        envelope(r, _typed(r["payload"], kind), "null_payload" if r["payload"] is None else None, name)
+        envelope(
+            r, _typed(r["payload"], kind), "null_payload" if r["payload"] is None else None, name
+        )
         for r in rows
     ]
 
@@ -152,8 +154,12 @@ def indexes(envelopes, clock="event_time"):
     return documents
 
 
+def only(row, columns):
+    return {column: row[column] for column in columns}
+
+
 def pick(rows, columns):
-    return [{column: row[column] for column in columns} for row in rows]
+    return [only(row, columns) for row in rows]
 
 
 def _typed(value, kind):

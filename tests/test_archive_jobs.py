@@ -12,7 +12,7 @@ from eventloom.sources.avro_files import write_avro
 from eventloom.sources.datasets import read_dataset
 from eventloom.streaming.correlation import start_documents_stream
 from tests import model
-from tests.model import pick
+from tests.model import only, pick
 from tests.support import assert_same_rows
 
 RECORD = ["partition_no", "msg_offset"]
@@ -54,7 +54,7 @@ def test_lookup_keeps_the_type_of_the_winner(spark, data_dir, gateway):
     kinds = {type(None): "none", int: "integer", str: "text", bytes: "text"}
     expected = [
         {
-            **pick([event], RECORD)[0],
+            **only(event, RECORD),
             "field_name": name,
             "value_kind": kinds[type(value := model.lookup(event["event"], name)[1])],
             "text_value": model.as_text(value),
@@ -69,7 +69,7 @@ def test_lookup_keeps_the_type_of_the_winner(spark, data_dir, gateway):
 def test_normalize_nested_values(spark, data_dir, nested, gateway, tmp_path):
     expected = [
         {
-            **pick([event], SOURCED)[0],
+            **only(event, SOURCED),
             "field_path": path,
             "text_value": model.as_text(value),
             "lossy": model.as_text(value).encode() != value,
@@ -86,7 +86,10 @@ def test_normalize_nested_values(spark, data_dir, nested, gateway, tmp_path):
 
 def test_records_to_json_documents(spark, data_dir, nested, gateway, tmp_path):
     expected = [
-        {**event, "null_count": sum(value is None for _, value in model.leaves(event["event"] or {}))}
+        {
+            **event,
+            "null_count": sum(value is None for _, value in model.leaves(event["event"] or {})),
+        }
         for event in nested + gateway
     ]
     result = payloads.records_to_json_documents(spark, data_dir, str(tmp_path))
@@ -97,7 +100,9 @@ def test_records_to_json_documents(spark, data_dir, nested, gateway, tmp_path):
 
 
 def test_split_branches(spark, data_dir, gateway, tmp_path):
-    expected = [{**e, "branch": "start" if e["is_start"] else "other"} for e in with_payload(gateway)]
+    expected = [
+        {**e, "branch": "start" if e["is_start"] else "other"} for e in with_payload(gateway)
+    ]
     result = payloads.split_branches(spark, data_dir, str(tmp_path))
     assert_same_rows(result, pick(expected, [*RECORD, "branch", "event_name", "bpi_id"]))
     starts = Target(spark, str(tmp_path)).table("branches", ["branch"]).read({"start"})
@@ -116,7 +121,7 @@ def test_avro_files_give_the_same_events_as_tables(spark, data_dir, nested, gate
 def test_followup_documents(spark, data_dir, nested):
     expected = [
         {
-            **pick([other], [*RECORD, "event_json"])[0],
+            **only(other, [*RECORD, "event_json"]),
             "start_partition": start["partition_no"],
             "start_offset": start["msg_offset"],
             "doc_id": other["bpi_id"],
@@ -132,7 +137,7 @@ def test_followup_documents(spark, data_dir, nested):
 def test_start_documents_stream(spark, data_dir, nested):
     fixed = {"latest_update_timestamp": None, "start_event_added": False, "event_count": 1}
     expected = [
-        {**pick([event], [*RECORD, "event_json"])[0], "doc_id": event["bpi_id"], **fixed}
+        {**only(event, [*RECORD, "event_json"]), "doc_id": event["bpi_id"], **fixed}
         for event in nested
         if event["is_start"]
     ]
@@ -141,7 +146,9 @@ def test_start_documents_stream(spark, data_dir, nested):
 
 def test_collect_process_events(spark, data_dir, nested):
     lists = defaultdict(list)
-    for event in sorted(nested, key=lambda e: (e["received_at"], e["partition_no"], e["msg_offset"])):
+    for event in sorted(
+        nested, key=lambda e: (e["received_at"], e["partition_no"], e["msg_offset"])
+    ):
         lists[event["bpi_id"]].append(event)
     expected = [
         {**entry, "doc_id": doc_id, "entry_no": number, "event_count": len(events)}

@@ -78,7 +78,13 @@ def test_invalid_values(kind, body):
 
 @pytest.mark.parametrize(
     "schema_json",
-    ['"string"', "{", '["null"]', '{"type":"record","name":"R"}', json.dumps(record("R", a="Lost"))],
+    [
+        '"string"',
+        "{",
+        '["null"]',
+        '{"type":"record","name":"R"}',
+        json.dumps(record("R", a="Lost")),
+    ],
 )
 def test_invalid_schemas(schema_json):
     with pytest.raises(InvalidSchema):
@@ -86,7 +92,9 @@ def test_invalid_schemas(schema_json):
 
 
 def test_names_resolve_within_their_namespace():
-    schema = record("a.Outer", own=record("T", n="int"), other=record("b.T", s="string"), x="T", y="b.T")
+    schema = record(
+        "a.Outer", own=record("T", n="int"), other=record("b.T", s="string"), x="T", y="b.T"
+    )
     body = varint(1) + sized(b"p") + varint(2) + sized(b"q")
     expected = {"own": {"n": 1}, "other": {"s": "p"}, "x": {"n": 2}, "y": {"s": "q"}}
     assert record_reader(json.dumps(schema))(body) == expected
@@ -99,7 +107,9 @@ def test_each_frame_is_read_with_its_own_schema(spark, monkeypatch, shipped):
     depth = 2000
     expected = {
         frame(1, sized(b"go")): (None, '{"name":"go"}'),
-        frame(3, varint(1) * depth + varint(0)): (None, '{"to":' * (depth + 1) + "null}" + "}" * depth),
+        frame(3, varint(1) * depth + varint(0)): (
+            None, '{"to":' * (depth + 1) + "null}" + "}" * depth
+        ),
         frame(1, sized(b"go"))[:-1]: ("bad_body", None),
         frame(2, sized(b"go")): ("not_a_record", None),
         frame(2**32 - 1, b""): ("unknown_schema", None),

@@ -18,7 +18,7 @@ def test_every_job_is_listed_and_explains_itself(capsys):
 
 
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
-    options = ["--index-prefix", "x-", "--target", f"{tmp_path}/out", "--result", f"{tmp_path}/rows"]
+    options = ["--index-prefix=x-", f"--target={tmp_path}/out", f"--result={tmp_path}/rows"]
     cli.main(["daily_index_routing", awkward_dir, *options])
     names = {row.index_name for row in spark.read.parquet(f"{tmp_path}/rows").collect()}
     assert "x-2025-03-31" in names
@@ -26,6 +26,7 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
 
 
 def test_durations():
-    assert [cli.duration(text) for text in ("500ms", "40m")] == [timedelta(0, 0.5), timedelta(0, 2400)]
+    assert cli.duration("500ms") == timedelta(seconds=0.5)
+    assert cli.duration("40m") == timedelta(minutes=40)
     with pytest.raises(ValueError):
         cli.duration("40")

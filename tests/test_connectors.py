@@ -88,7 +88,12 @@ def test_documents_are_sent_from_the_executors(spark):
     (refusal,) = save_documents(documents, BulkWriter(RefusingCluster())).collect()
     assert list(map(json.loads, refusal.operation.splitlines())) == [
         {"index": {"_index": "day", "_id": "A"}},
-        {"id": "A", "latestUpdateTimestamp": None, "startEventAdded": False, "relatedEvents": [{"n": 1}]},
+        {
+            "id": "A",
+            "latestUpdateTimestamp": None,
+            "startEventAdded": False,
+            "relatedEvents": [{"n": 1}],
+        },
     ]
 
 

@@ -54,12 +54,16 @@ def test_process_overlap(spark, data_dir):
 
 def test_followup_delay_quantiles(spark, data_dir):
     delays = grouped(
-        (other["event_name"], (other["event_time"] - start["event_time"]) // timedelta(milliseconds=1))
+        (
+            other["event_name"],
+            (other["event_time"] - start["event_time"]) // timedelta(milliseconds=1),
+        )
         for other, start in model.pairs(model.archive(data_dir, "flat_events"))
     )
     result = rows_of(capacity.approx_followup_delay_quantiles(spark, data_dir))
-    assert {r["event_name"]: r["pair_count"] for r in result} == {k: len(v) for k, v in delays.items()}
+    assert len(result) == len(delays)
     for row in result:
+        assert row["pair_count"] == len(delays[row["event_name"]])
         assert_quantiles(row, delays[row["event_name"]], (0.5, 0.9, 0.99), error=0.001)
 
 
@@ -89,10 +93,15 @@ def test_heavy_ids_among_more_ids_than_the_summary_holds(spark, tmp_path):
     )
     traffic.write.parquet(f"{tmp_path}/flat_events.parquet")
     rows = (row for row in rows_of(traffic) if row["bpi_id"] is not None)
-    days = {day: Counter(ids) for day, ids in grouped((r["received_at"].date(), r["bpi_id"]) for r in rows).items()}
+    days = {
+        day: Counter(ids)
+        for day, ids in grouped((r["received_at"].date(), r["bpi_id"]) for r in rows).items()
+    }
 
     result = monitoring.approx_heavy_ids_stream(spark, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in result) == [(day, i) for day in sorted(days) for i in ("", "hot")]
+    assert sorted(row[:2] for row in result) == [
+        (day, i) for day in sorted(days) for i in ("", "hot")
+    ]
     for day, process_id, day_rows, estimated_rows in result:
         assert day_rows == days[day].total()
         assert estimated_rows == pytest.approx(days[day][process_id], abs=0.002 * day_rows)
@@ -107,20 +116,25 @@ def test_a_sample_holds_whole_processes_whatever_else_is_there(spark, sample_dir
 
     thinned = spark.read.parquet(f"{sample_dir}/flat_events.parquet").dropDuplicates(["bpi_id"])
     thinned.write.parquet(f"{tmp_path}/flat_events.parquet")
-    assert {r.bpi_id for r in capacity.sample_whole_processes(spark, str(tmp_path)).collect()} == drawn
+    drawn_again = capacity.sample_whole_processes(spark, str(tmp_path)).collect()
+    assert {row.bpi_id for row in drawn_again} == drawn
 
 
 def labelled_first_starts(data_dir):
     events = model.archive(data_dir, "flat_events")
     events.sort(key=lambda e: (e["event_time"], e["partition_no"], e["msg_offset"]), reverse=True)
-    ends = grouped((e["bpi_id"], e["event_time"]) for e in events if e["event_name"] == "process_completed")
+    ends = grouped(
+        (e["bpi_id"], e["event_time"]) for e in events if e["event_name"] == "process_completed"
+    )
     for start in {event["bpi_id"]: event for event in events if event["is_start"]}.values():
         waits = (end - start["event_time"] for end in ends[start["bpi_id"]])
         yield {**start, "unfinished": not any(timedelta(0) <= w <= model.WINDOW for w in waits)}
 
 
 def test_unfinished_processes_are_predicted_better_than_by_channel(spark, sample_dir, tmp_path):
-    starts = grouped((s["event_time"] < learning.TRAIN_UNTIL, s) for s in labelled_first_starts(sample_dir))
+    starts = grouped(
+        (s["event_time"] < learning.TRAIN_UNTIL, s) for s in labelled_first_starts(sample_dir)
+    )
     training, later = starts[True], starts[False]
     result = rows_of(learning.predict_unfinished_processes(spark, sample_dir, str(tmp_path)))
     assert_same_rows(*(model.pick(rows, ["bpi_id", "unfinished"]) for rows in (result, later)))
@@ -134,7 +148,9 @@ def test_unfinished_processes_are_predicted_better_than_by_channel(spark, sample
 
 
 def test_odd_features_cost_no_process_its_prediction(spark, awkward_dir):
-    later = [s for s in labelled_first_starts(awkward_dir) if s["event_time"] >= learning.TRAIN_UNTIL]
+    later = [
+        s for s in labelled_first_starts(awkward_dir) if s["event_time"] >= learning.TRAIN_UNTIL
+    ]
     result = rows_of(learning.predict_unfinished_processes(spark, awkward_dir))
     assert_same_rows(*(model.pick(rows, ["bpi_id", "unfinished"]) for rows in (result, later)))
     assert later and all(0 <= row["probability"] <= 1 for row in result)
@@ -147,9 +163,15 @@ def test_hidden_ids_are_suggested_again(spark, sample_dir, tmp_path):
     masked.write.parquet(f"{tmp_path}/flat_events.parquet")
     hidden = {(e.partition_no, e.msg_offset): e.bpi_id for e in events.where(is_hidden).collect()}
 
-    result = learning.suggest_ids_for_unkeyed_events(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    result = learning.suggest_ids_for_unkeyed_events(
+        spark, str(tmp_path), f"{tmp_path}/out"
+    ).collect()
     assert len(result) == masked.where("bpi_id IS NULL").distinct().count()
-    verdicts = [(row.confidence or 0, row.suggested_id == hidden[row[:2]]) for row in result if row[:2] in hidden]
+    verdicts = [
+        (row.confidence or 0, row.suggested_id == hidden[row[:2]])
+        for row in result
+        if row[:2] in hidden
+    ]
     accuracy = fmean(right for _, right in verdicts)
     assert accuracy > 0.9
     assert fmean(confidence for confidence, _ in verdicts) == pytest.approx(accuracy, abs=0.05)

@@ -49,7 +49,7 @@ LOOKUPS = {
     "wrong case": ("'x' AS Name", None),
     "both cases side by side": ("'x' AS Name, 'y' AS name", "y"),
     "dot in a field name": ("struct('in' AS name) AS `a.b`", "in"),
-    "bytes": ("X'61FF' AS name", "a�"),
+    "bytes": ("X'61FF' AS name", "a\ufffd"),
     "record inside a union": (
         "struct(int(NULL) AS member0, struct('in' AS name) AS member1) AS u",
         "in",
@@ -79,7 +79,7 @@ def test_an_earlier_match_wins_whatever_its_type(spark, value, expected):
 @pytest.mark.parametrize(
     ("fields", "expected", "nulls"),
     [
-        ("X'6869' AS b, X'61FF62' AS B", {"b": "hi", "B": "a�b"}, 0),
+        ("X'6869' AS b, X'61FF62' AS B", {"b": "hi", "B": "a\ufffdb"}, 0),
         ("array(X'61', NULL) AS a", {"a": ["a", None]}, 1),
         ("map('k', struct(X'76' AS b), 'n', NULL) AS m", {"m": {"k": {"b": "v"}, "n": None}}, 1),
         ("map(1, 2) AS m", {"m": {"1": 2}}, 0),
@@ -115,7 +115,9 @@ def test_bytes_are_found_with_their_paths(spark):
 )
 def test_routing(spark, name, process_id, stamp, is_start, reason):
     payload = f"struct({name} AS name, {process_id} AS bpiId, {stamp} AS timestamp)"
-    rows = spark.sql(f"SELECT * FROM VALUES (TIMESTAMP '2025', {payload}) AS t(event_time, payload)")
+    rows = spark.sql(
+        f"SELECT * FROM VALUES (TIMESTAMP '2025', {payload}) AS t(event_time, payload)"
+    )
     starts, others = branches(payload_envelopes(rows, Settings(start_name="start")))
     chosen, empty = (starts, others) if is_start else (others, starts)
     assert [row.reject_reason for row in chosen.collect()] == [reason]
@@ -123,7 +125,13 @@ def test_routing(spark, name, process_id, stamp, is_start, reason):
 
 
 def test_case_is_ignored_character_by_character(spark):
-    expected = {"ß.\\e😀": True, "ẞ.\\E😀": True, "ss.\\E😀": False, "ßx\\E😀": False, "ß.\\E😀\n": False}
+    expected = {
+        "ß.\\e😀": True,
+        "ẞ.\\E😀": True,
+        "ss.\\E😀": False,
+        "ßx\\E😀": False,
+        "ß.\\E😀\n": False,
+    }
     assert on_values(spark, expected, lambda text: equals_ignoring_case(text, "ß.\\E😀")) == expected
 
 
@@ -134,7 +142,18 @@ def test_invalid_utf8_is_replaced_sequence_by_sequence(spark):
 
 def test_only_one_whole_object_is_a_json_object(spark):
     sound = ["{}", ' {"a": [1, {}]}\n', '{"a":1,"a":2}']
-    broken = ['{"a":1} x', "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', '{"a":"\n"}', "[]", "", None]
+    broken = [
+        '{"a":1} x',
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":"\n"}',
+        "[]",
+        "",
+        None,
+    ]
     verdicts = on_values(spark, sound + broken, is_json_object)
     assert verdicts == {**dict.fromkeys(sound, True), **dict.fromkeys(broken, False)}
 

@@ -94,7 +94,9 @@ def results(request, spark, sample_dir, awkward_dir):
             return rows_of(jobs[name](session, data_dir)), sql_rows(data_dir, STATEMENTS[name])
 
     jobs = all_jobs()
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

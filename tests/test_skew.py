@@ -54,7 +54,9 @@ def test_running_values_equal_a_walk_through_each_group(spark, request, is_cut):
         members = list(group)
         for place, row in enumerate(members):
             parts = {"before": members[:place], "after": members[place + 1 :], "overall": members}
-            values = {k: [m["value"] for m in v if m["value"] is not None] for k, v in parts.items()}
+            values = {
+                k: [m["value"] for m in v if m["value"] is not None] for k, v in parts.items()
+            }
             expected.append(
                 {
                     **row,
@@ -68,7 +70,11 @@ def test_running_values_equal_a_walk_through_each_group(spark, request, is_cut):
     sequences = Sequences.of(frame_of(spark, rows + rows[::3]), ["key"], ["n"], distinct=True)
     assert sequences.is_cut == is_cut
     result = sequences.running(
-        **{f"{f}_{reach.__name__}": reach(f, "value") for f in FOLDS for reach in (before, after, overall)},
+        **{
+            f"{f}_{reach.__name__}": reach(f, "value")
+            for f in FOLDS
+            for reach in (before, after, overall)
+        },
         earlier=previous("value"),
         later=following("value"),
     ).running(chained=previous("sum_before"))
@@ -77,7 +83,8 @@ def test_running_values_equal_a_walk_through_each_group(spark, request, is_cut):
 
 def test_a_burst_within_one_instant_is_cut_too(spark, uncoalesced):
     burst = spark.range(6000).selectExpr("'hot' AS key", "0 AS instant", "id")
-    numbered = Sequences.of(burst, ["key"], ["instant", "id"]).running(n=before("sum", F.lit(1))).rows
+    ordered = Sequences.of(burst, ["key"], ["instant", "id"])
+    numbered = ordered.running(n=before("sum", F.lit(1))).rows
     assert largest_share(numbered) < 0.25
     assert numbered.where("n = id").count() == 6000
 
@@ -113,7 +120,9 @@ def test_many_to_many_join_equals_the_plain_join(spark, strained):
 
 @pytest.mark.parametrize(("events", "starts"), [(4000, 2), (2, 4000), (90, 90)])
 def test_the_pairs_of_one_crowded_window_are_spread(spark, uncoalesced, events, starts):
-    sides = (spark.range(n).selectExpr("'hot' AS bpi_id", "id AS event_ms") for n in (events, starts))
+    sides = (
+        spark.range(n).selectExpr("'hot' AS bpi_id", "id AS event_ms") for n in (events, starts)
+    )
     pairs = pair_events(*sides, window_ms=10_000)
     assert pairs.count() == events * starts
     assert largest_share(pairs) < 0.25

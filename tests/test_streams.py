@@ -199,7 +199,9 @@ def test_the_wall_clock_flushes_while_no_input_arrives(spark, queue):
     finally:
         query.stop()
     assert {key: d.related_events for key, d in first.items()} == {"A": ["e1", "e2"]}
-    assert first["A"].index_name in {f"aggregated-info{at.date()}" for at in (began, datetime.now(UTC))}
+    assert first["A"].index_name in {
+        f"aggregated-info{at.date()}" for at in (began, datetime.now(UTC))
+    }
 
 
 def test_a_replay_keeps_the_order_across_batches(spark, tmp_path, strained):

@@ -12,7 +12,7 @@ from eventloom.sinks.target import Target
 from eventloom.streaming.correlation import correlate_and_index_stream
 from eventloom.streaming.hygiene import topic_audit_stream
 from tests import java_avro, model
-from tests.model import pick
+from tests.model import only, pick
 from tests.support import assert_same_rows, table_rows
 
 RECORD = ["partition_no", "msg_offset"]
@@ -45,7 +45,9 @@ def test_replay_builds_indexes_audit_and_quarantine(spark, data_dir, frames, tmp
 def test_stream_builds_indexes_audit_and_quarantine(spark, data_dir, frames, tmp_path):
     result = correlate_and_index_stream(spark, data_dir, str(tmp_path))
     assert_same_rows(result, pick(model.indexes(frames, "received_at").values(), CONTENT))
-    audit, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("audit", "quarantine"))
+    audit, quarantine = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("audit", "quarantine")
+    )
     assert_same_rows(audit.select(RECORD), pick(frames, RECORD))
     assert_same_rows(quarantine.select(RAW), pick(rejected(frames), RAW))
 
@@ -56,7 +58,7 @@ def test_quarantined_frames_repair_the_indexes(spark, data_dir, frames, tmp_path
     final = model.indexes(frames)
     changes = [
         {
-            **pick([document], DOCUMENT)[0],
+            **only(document, DOCUMENT),
             "change_kind": "replaced" if old else "added",
             "old_partition": old.get("partition_no"),
             "old_offset": old.get("msg_offset"),
@@ -82,7 +84,7 @@ def test_decode_frames(spark, data_dir, frames, tmp_path):
 def test_all_versions_of_a_subject_share_one_table(spark, data_dir, frames):
     expected = [
         {
-            **pick([frame], [*RECORD, "version_no", "event_name", "bpi_id", "payload_timestamp"])[0],
+            **only(frame, [*RECORD, "version_no", "event_name", "bpi_id", "payload_timestamp"]),
             **{name: frame["event"].get(name) for name in ("attempt", "amount", "channel", "note")},
             "event_id": frame["event"].get("eventId"),
         }
@@ -132,7 +134,7 @@ def test_audit_stream_passes_every_record_on(spark, data_dir, tmp_path):
     records = table_rows(data_dir, "topic_frames")
     expected = [
         {
-            **pick([record], [*RECORD, "event_time"])[0],
+            **only(record, [*RECORD, "event_time"]),
             "key_text": model.as_text(record["msg_key"]),
             "value_bytes": None if record["msg_value"] is None else len(record["msg_value"]),
         }
@@ -146,7 +148,7 @@ def test_flatten_event_fields(spark, data_dir, frames):
     kinds = {type(None): "null", bool: "boolean", int: "integer", float: "float"}
     expected = [
         {
-            **pick([frame], RECORD)[0],
+            **only(frame, RECORD),
             "field_path": path,
             "value_kind": (kind := kinds.get(type(value), "text")),
             "text_value": model.plain(value) if kind == "text" else None,
@@ -166,7 +168,9 @@ def test_lookup_path_usage(spark, data_dir, frames):
         for name in model.FIELDS:
             path, value = model.lookup(frame["event"], name)
             non_text = value is not None and model.as_text(value) is None
-            usage[frame["schema_id"], name, path].update(record_count=1, non_text_count=int(non_text))
+            usage[frame["schema_id"], name, path].update(
+                record_count=1, non_text_count=int(non_text)
+            )
     key = ("schema_id", "field_name", "found_path")
     expected = [{**dict(zip(key, values)), **counts} for values, counts in usage.items()]
     assert_same_rows(fields.lookup_path_usage(spark, data_dir), expected)

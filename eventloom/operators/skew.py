@@ -167,9 +167,10 @@ def _join_in_lanes(
     grid = hot_key_table(left.sparkSession, hot, _left_lanes=left_lanes, _right_lanes=right_lanes)
 
     def in_lanes(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        # The lane follows from the row's content, so a repeated task deals its rows the same way.
-        content = F.xxhash64(*_hashable_columns(rows.schema))
-        lane = F.coalesce(F.pmod(content, F.col(f"_{own}_lanes")), F.lit(0))
+        # Nothing is random, so a repeated task deals its rows the same way. Each task begins one
+        # lane further on, which spreads even a mass of identical rows.
+        ticket = F.hash(*_hashable_columns(rows.schema)).cast("long") + F.spark_partition_id()
+        lane = F.coalesce(F.pmod(ticket, F.col(f"_{own}_lanes")), F.lit(0))
         every_lane = F.expr(f"explode(sequence(0L, nvl(_{opposite}_lanes, 1) - 1))")
         return with_hot_columns(rows, keys, grid).select(
             *rows.columns, lane.alias(f"_{own}_lane"), every_lane.alias(f"_{opposite}_lane")

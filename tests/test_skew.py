@@ -111,6 +111,11 @@ def test_lookup_join_equals_the_plain_join(spark, strained, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_lookup_join_spreads_identical_rows(spark, uncoalesced):
+    copies = spark.range(4000, numPartitions=40).selectExpr("if(id < 0, '', 'hot') AS key")
+    assert largest_share(lookup_join(copies, frame_of(spark, [{"key": "hot"}]), ["key"])) < 0.25
+
+
 def test_many_to_many_join_equals_the_plain_join(spark, strained):
     left = frame_of(spark, skewed_rows(150, seed=3))
     right = frame_of(spark, skewed_rows(100, seed=4)).toDF("key", "m", "other")

@@ -134,8 +134,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
         form = {"type": type(default[0]), "nargs": "+"}
     else:
         form = {"type": readers.get(type(default), type(default))}
-    flag = f"--{name.replace('_', '-')}"
-    command.add_argument(flag, default=default, help="default: %(default)s", **form)
+    # No one date suits every deployment, so a command has to name its own.
+    form |= {"required": True} if isinstance(default, date) else {"help": "default: %(default)s"}
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, **form)
 
 
 def _value(name: str, default: Any, options: argparse.Namespace) -> Any:

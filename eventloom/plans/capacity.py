@@ -1,6 +1,6 @@
 """Figures for sizing the job: window lengths, hot ids, open windows and numbers of processes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +34,18 @@ def join_window_sweep(
     settings: Settings = Settings(),
     window_minutes: Sequence[int] = (1, 5, 10, 20, 40, 80, 160),
 ) -> DataFrame:
-    """Compare window lengths by how many events they correlate and how many pairs they cause.
+    """Show what a shorter or a longer window would gain in matches and cost in writes.
 
-    All lengths are measured in one pass, and no pair is formed.
+    Run it before changing the window of a deployment.
+    """
+    return compare_windows(read_events(spark, data_dir, settings), window_minutes)
+
+
+def compare_windows(envelopes: DataFrame, window_minutes: Sequence[int]) -> DataFrame:
+    """Per window length: the pairs, the events with no, any or several starts, and the lone starts.
+
+    Events without an id are not counted. All lengths are measured in one pass, and no pair is
+    formed.
     """
     marks = {
         **{f"opens_{m}": Mark(START, -m * MINUTE_MS) for m in window_minutes},
@@ -56,7 +65,7 @@ def join_window_sweep(
         for m in window_minutes
     ]
     return (
-        timeline(keyed(read_events(spark, data_dir, settings)), marks)
+        timeline(keyed(envelopes), marks)
         .running(
             previous_ms=previous(other_ms),
             next_ms=following(other_ms),
@@ -73,11 +82,19 @@ def join_window_sweep(
 def hot_process_ids(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), top: int = 100
 ) -> DataFrame:
-    """Rank the process ids that cause the most document writes."""
+    """Name the ids that load the indexes most, to trace them or to give them more lanes."""
+    return busiest_ids(read_events(spark, data_dir, settings), settings.window_ms, top)
+
+
+def busiest_ids(envelopes: DataFrame, window_ms: int, top: int) -> DataFrame:
+    """The ``top`` ids by their writes, which are their starts plus their pairs.
+
+    Ties go to the id with more records, and then to the lesser id.
+    """
     counts = ["record_count", "start_count", "pair_count", "write_count"]
     ranking = "write_count DESC, record_count DESC, bpi_id"
     return (
-        with_pair_counts(keyed(read_events(spark, data_dir, settings)), settings.window_ms)
+        with_pair_counts(keyed(envelopes), window_ms)
         .groupBy("bpi_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -95,14 +112,18 @@ def hot_process_ids(
 def open_windows_per_minute(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Chart how many starts and processes have a window open at each full minute.
+    """Count the windows that are open minute by minute; the peak is what a live job must hold."""
+    return open_windows(read_events(spark, data_dir, settings), settings.window_ms)
+
+
+def open_windows(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """For each full minute that lies in a start's window, the number of such starts and of ids.
 
     Each span adds one at its first minute and takes one away after its last. Spans are cut at
     midnight, so each day's running total needs no more than the minutes of that day.
     """
-    window_ms = settings.window_ms
     minutes_per_day = DAY_MS // MINUTE_MS
-    starts = keyed(read_events(spark, data_dir, settings)).where("is_start").distinct()
+    starts = keyed(envelopes).where("is_start").distinct()
     of_starts = starts.selectExpr(
         f"event_ms - {window_ms} AS from_ms", f"event_ms + {window_ms} AS to_ms", "true AS of_start"
     )
@@ -145,23 +166,27 @@ def open_windows_per_minute(
 def approx_distinct_processes(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct processes per day and per trailing week, to size the daily indexes.
+    """Gauge how many ids a day's index, or a week of them, will have to hold.
 
-    The table ``daily_sketches`` keeps one HyperLogLog sketch per day. ``hll_union_agg`` over any
-    range of them estimates that range, without reading the events again.
+    The table ``daily_sketches`` keeps a small sketch per day. ``hll_union_agg`` over any range of
+    them estimates that range, without reading the events again.
     """
+    sketches = daily_sketches(read_dataset(spark, data_dir, "flat_events"))
+    return weekly_estimates(Target(spark, target).publish("daily_sketches", sketches))
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """One HyperLogLog ``sketch`` of the process ids per UTC ``day`` of event time."""
     # The sketch would skip an empty id, but not its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("bpi_id"), _SKETCH_BITS)
-    daily = (
-        read_dataset(spark, data_dir, "flat_events")
-        .where("bpi_id IS NOT NULL")
-        .groupBy(calendar_day("event_time").alias("day"))
-        .agg(sketch.alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("bpi_id"), _SKETCH_BITS).alias("sketch")
+    day = calendar_day("event_time").alias("day")
+    return events.where("bpi_id IS NOT NULL").groupBy(day).agg(sketch)
+
+
+def weekly_estimates(sketches: DataFrame) -> DataFrame:
+    """For each day that has a sketch, the ids of that day and of the seven days that it ends."""
     return (
-        Target(spark, target)
-        .publish("daily_sketches", daily)
-        .selectExpr("*", "explode(sequence(0, 6)) AS age")
+        sketches.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy(F.date_add("day", "age").alias("event_day"))
         .agg(
             F.expr("max(if(age = 0, hll_sketch_estimate(sketch), NULL)) AS day_ids"),
@@ -175,16 +200,21 @@ def approx_distinct_processes(
 def approx_process_overlap(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Estimate how many processes each two archives share, from one theta sketch per archive."""
+    """Gauge how many process ids the archives have in common.
+
+    Pooling two archives in ``correlate_mixed_archives`` pays only if they share many.
+    """
+    return estimate_overlaps({a: read_events(spark, data_dir, settings, a) for a in ARCHIVES})
 
-    def ids_in(archive: str) -> DataFrame:
-        return read_events(spark, data_dir, settings, archive).select("bpi_id").dropna()
 
+def estimate_overlaps(archives: Mapping[str, DataFrame]) -> DataFrame:
+    """For each two archives, the ids in either and in both, from one theta sketch per archive."""
+    ids = pooled(archives, lambda name: archives[name].select("bpi_id").dropna())
     sketches = [
         F.theta_sketch_agg(
             F.when(F.col("source_table") == name, F.xxhash64("bpi_id")), _SKETCH_BITS
         ).alias(name)
-        for name in ARCHIVES
+        for name in archives
     ]
     overlaps = [
         F.struct(
@@ -193,22 +223,27 @@ def approx_process_overlap(
             F.theta_sketch_estimate(F.theta_union(left, right, _SKETCH_BITS)).alias("union_ids"),
             F.theta_sketch_estimate(F.theta_intersection(left, right)).alias("shared_ids"),
         )
-        for left, right in combinations(sorted(ARCHIVES), 2)
+        for left, right in combinations(sorted(archives), 2)
     ]
-    return pooled(ARCHIVES, ids_in).agg(*sketches).select(F.inline(F.array(*overlaps)))
+    return ids.agg(*sketches).select(F.inline(F.array(*overlaps)))
 
 
 @job
 def approx_followup_delay_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Estimate how long after its start each kind of event typically comes.
+    """Show where in the window around its start each event name tends to fall."""
+    return delay_quantiles(read_events(spark, data_dir, settings), settings.window_ms)
+
+
+def delay_quantiles(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """Per event name, the exact number of pairs and three estimated quantiles of their delay.
 
     The pairs go straight from the join into a sketch per task; they are never stored or shuffled.
     """
-    starts, others = branches(keyed(read_events(spark, data_dir, settings), "event_name"))
+    starts, others = branches(keyed(envelopes, "event_name"))
     return (
-        pair_events(others, starts.drop("event_name"), settings.window_ms)
+        pair_events(others, starts.drop("event_name"), window_ms)
         .groupBy("other.event_name")
         .agg(
             F.count("*").alias("pair_count"),
@@ -226,9 +261,11 @@ def sample_whole_processes(
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw a repeatable share of the processes with all their events, so that they still pair.
+    """Cut a smaller archive for trials, in which no process has lost any of its events.
 
-    Whether a process is drawn depends only on its id and the seed.
+    Sampling rows would tear pairs apart. Here it depends only on the id and the seed whether a
+    process is drawn, so it stays in or out as the archive grows. The table ``sample`` gets the
+    whole records.
     """
     draw = F.xxhash64(F.lit(seed).cast("long"), "bpi_id") / 2.0**64 + 0.5
     sample = (

@@ -71,7 +71,11 @@ def replay_topic(
 def correlate_and_index_replay(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Rebuild all daily indexes from the retained topic by event time, late records included."""
+    """Backfill: build the daily indexes anew from the raw frames that the topic has retained.
+
+    Only event time counts, so records that once came too late are paired like all others. The
+    result is the indexes' content.
+    """
     frames = read_dataset(spark, data_dir, "topic_frames")
     registry = read_dataset(spark, data_dir, "schema_registry")
     return index_content(replay_topic(frames, registry, Target(spark, target), settings))
@@ -81,7 +85,10 @@ def correlate_and_index_replay(
 def correlate_nested_archive(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build the daily indexes from an archive of nested events, whatever its schema."""
+    """Backfill from decoded events, whose schema decides where name, id and timestamp are found.
+
+    Null payloads go to quarantine. The result is the indexes' content.
+    """
     envelopes = read_events(spark, data_dir, settings, "nested_events")
     return index_content(correlate_archive(envelopes, Target(spark, target), settings))
 
@@ -90,7 +97,11 @@ def correlate_nested_archive(
 def correlate_mixed_archives(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build one set of daily indexes for processes whose events lie in unrelated archives."""
+    """Backfill from all archives at once, so that an event can pair with a start in another.
+
+    Records of equal time are ordered by the name of their archive, and ``source_table`` tells which
+    one a document came from.
+    """
     shared = ["event_time", "event_ms", "bpi_id", "payload_timestamp", "event_json", "is_start"]
 
     def envelopes_of(archive: str) -> DataFrame:
@@ -112,9 +123,10 @@ def correlate_archive(envelopes: DataFrame, target: Target, settings: Settings)
 def correlate_into_existing_index(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Backfill archived events into indexes that hold documents, without replacing newer ones.
+    """Backfill into indexes that are in use, leaving each document that is newer in place.
 
-    ``outcome`` says whether each document was ``inserted``, ``replaced`` or ``kept``.
+    A target without indexes begins with the stored ones. ``outcome`` says whether each document was
+    ``inserted``, ``replaced`` or ``kept``.
     """
     stored = read_dataset(spark, data_dir, "index_documents")
     index = Target(spark, target).index().create_if_missing(stored)
@@ -136,10 +148,11 @@ def correlate_into_existing_index(
 def correlate_sessions_to_index(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Merge each id's writes into sessions, and index the last session of each day.
+    """Backfill with whole sessions of writes as documents, in the place of single events.
 
-    The table ``sessions`` holds every session's events in write order. An indexed document holds
-    the first page of them; if its ``page_count`` is above 1, the rest is in that table.
+    A session goes to the index of the day on which it ends. The table ``sessions`` holds every
+    session's events in write order. An indexed document holds the first page of them; if its
+    ``page_count`` is above 1, the rest is in that table.
     """
     output = Target(spark, target)
     events = read_events(spark, data_dir, settings)
@@ -175,7 +188,10 @@ def correlate_sessions_to_index(
 def correlate_per_application(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Serve every deployment, each with its own start name, window and index prefix."""
+    """Backfill for every deployment in ``app_settings`` in one pass over the events.
+
+    Each has its own start name, window and index prefix, and its own folder of indexes.
+    """
     events = read_events(spark, data_dir, settings)
     deployments = (
         replace(

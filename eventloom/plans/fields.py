@@ -14,9 +14,17 @@ from eventloom.sources.frames import AS_NODES, as_matches, decode
 
 @job
 def flatten_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn frames of any schema into one long table of paths and typed values."""
+    """Make every field of every schema queryable with plain SQL, as one row per value."""
+    return field_values(*stored_topic(spark, data_dir))
+
+
+def field_values(frames: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each scalar or null of each decodable frame, under a path such as ``refs[1].bpiId``.
+
+    ``value_kind`` says which of the four value columns is filled.
+    """
     return (
-        decode(*stored_topic(spark, data_dir), nodes=AS_NODES)
+        decode(frames, registry, nodes=AS_NODES)
         .selectExpr(*RECORD, "inline(nodes)")
         .where("kind != 'object'")
         .selectExpr(
@@ -35,9 +43,18 @@ def flatten_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_path_usage(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Show per schema where name, id and timestamp are found, to expose fields that shadow them."""
+    """Check that name, id and timestamp come from the fields that producers mean them to.
+
+    A lookup takes the first match at any depth, so a customer's ``holder.name`` can hide the
+    event's own ``name`` unnoticed.
+    """
+    return path_usage(*stored_topic(spark, data_dir), settings)
+
+
+def path_usage(frames: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+    """How many frames of each schema give each field from each path; a null path is no match."""
     return (
-        accepted(decode(*stored_topic(spark, data_dir), matches=as_matches(settings.fields)))
+        accepted(decode(frames, registry, matches=as_matches(settings.fields)))
         .select("schema_id", F.posexplode("matches").alias("place", "found"))
         .groupBy(
             "schema_id",
@@ -55,7 +72,18 @@ def lookup_path_usage(
 def index_mapping_conflicts(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Find fields with different JSON types on one day, which a search index could not map."""
+    """Warn of documents that a search cluster will refuse because schemas disagree on a type.
+
+    A search index gives each field one type, which the day's first document decides.
+    """
+    return mapping_conflicts(*stored_topic(spark, data_dir), settings)
+
+
+def mapping_conflicts(frames: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+    """The paths that have several JSON types on one day of arrival, with each type's frames.
+
+    As in a search index, the elements of a list count under the path of the list.
+    """
     json_kind = """
         CASE WHEN node.kind = 'label' OR node.value IN ('NaN', 'Infinity', '-Infinity') THEN 'text'
              WHEN node.kind IN ('integer', 'float') THEN 'number'
@@ -67,7 +95,7 @@ def index_mapping_conflicts(
             node -> struct(node.plain_path AS field_path, {json_kind} AS value_kind)))
     """
     return (
-        decode(*stored_topic(spark, data_dir), nodes=AS_NODES)
+        decode(frames, registry, nodes=AS_NODES)
         .select(
             index_name("received_at", settings).alias("index_name"),
             "schema_id",

@@ -35,7 +35,10 @@ def daily_index_routing(
     target: str | None = None,
     settings: Settings = Settings(time_zone="Europe/Berlin"),
 ) -> DataFrame:
-    """Sort queued documents into one folder per daily index, by the writer's own calendar day."""
+    """File the queue by index, for a writer whose day does not begin at midnight UTC.
+
+    The table ``routed`` has one folder of whole documents per index. Nothing is merged or left out.
+    """
     queue = routed(read_dataset(spark, data_dir, "pending_documents").distinct(), settings)
     written = Target(spark, target).publish(
         "routed", queue.hint("rebalance", "index_name"), partition_by=["index_name"]
@@ -47,7 +50,12 @@ def daily_index_routing(
 def index_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Save a queue of documents in order; each save replaces the whole document of its id."""
+    """Apply the queue to the indexes, as if its documents were saved one after the other.
+
+    The last in the queue wins, even if it is older or emptier than what it replaces. Documents
+    without an id go to quarantine. The result is the indexes' content, with a null ``write_id``
+    where nothing was saved.
+    """
     queue, index = _open_queue(spark, data_dir, Target(spark, target), settings)
     index.save(last_per_key(queue, DOCUMENT_KEY, ["write_id"]))
     return index.read().select(*SAVED_COLUMNS)
@@ -57,7 +65,7 @@ def index_upsert(
 def accumulate_into_index(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Merge queued documents into the stored ones instead of replacing them, so no event is lost.
+    """Apply the queue to the indexes by merging, so that documents grow and lose nothing.
 
     An indexed document is one row, so it must fit into one. ``merge_pending_documents`` and
     ``session_documents`` merge lists of any length.
@@ -106,9 +114,10 @@ def accumulate(queue: DataFrame, index: DailyIndex) -> None:
 def bulk_index_requests(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Turn queued documents into request files for a search cluster's bulk API.
+    """Export the queue as files that can be posted to a search cluster's bulk API as they are.
 
-    Only the last document of each index and id is sent, since it would replace the others anyway.
+    Only the last document of each index and id is exported, since it would replace the others
+    anyway. Documents that the cluster would refuse go to quarantine.
     """
     output = Target(spark, target)
     queue = read_dataset(spark, data_dir, "pending_documents")
@@ -130,10 +139,14 @@ def bulk_index_requests(
 
 @job
 def latest_document_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all daily indexes as one, and give each process's document from its last day."""
+    """Answer "where does this process stand now?" for processes that span several days."""
+    return current_documents(read_dataset(spark, data_dir, "index_documents"))
+
+
+def current_documents(documents: DataFrame) -> DataFrame:
+    """Each id's document from its last index, with the number of its indexes and the first."""
     return (
-        read_dataset(spark, data_dir, "index_documents")
-        .groupBy("doc_id")
+        documents.groupBy("doc_id")
         .agg(
             F.max_by(F.struct("index_name", *DOCUMENT_FIELDS), "index_name").alias("current"),
             F.count("*").alias("index_count"),
@@ -145,15 +158,19 @@ def latest_document_across_days(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def indexed_events_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the events inside the stored documents, per daily index and event name.
+    """Take stock of which kinds of event each day's index holds."""
+    return events_by_name(read_dataset(spark, data_dir, "index_documents"))
+
+
+def events_by_name(documents: DataFrame) -> DataFrame:
+    """Events and documents per index and event name. Entries that are no JSON object are skipped.
 
     An event's name is its ``name``, or else its ``header.name``, whichever is a string.
     """
     layouts = "name VARIANT, header STRUCT<name: VARIANT>"
     name = F.coalesce(variant_string("event.name"), variant_string("event.header.name"))
     return (
-        read_dataset(spark, data_dir, "index_documents")
-        .select(*DOCUMENT_KEY, F.explode("related_events").alias("entry"))
+        documents.select(*DOCUMENT_KEY, F.explode("related_events").alias("entry"))
         .where(is_json_object(F.col("entry")))
         .withColumn("event", F.from_json("entry", layouts, STRICT))
         .groupBy("index_name", name.alias("event_name"))

@@ -43,7 +43,7 @@ def learn_join_windows(
     train_until: datetime = TRAIN_UNTIL,
     min_train_count: int = 5,
 ) -> DataFrame:
-    """Learn how long a window each kind of event needs, and test it on later events.
+    """Propose a window per event name, and tell what share of later events it would cover.
 
     The distance to the nearest start is taken as log-normal, and the window as two standard
     deviations above its mean. The windows are saved in the table ``join_windows``.
@@ -85,10 +85,11 @@ def score_unusual_traces(
     settings: Settings = Settings(),
     train_until: datetime = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Learn which event usually follows which, and score how surprising later processes are.
+    """Rank recent processes for review by how unlikely their steps are, judging by older ones.
 
-    The model is a Markov chain with add-one smoothing, saved in the table ``transition_counts``.
-    Rows without a ``from_name`` count the first events of processes.
+    A step's surprise is the negative logarithm of its probability. The model is a Markov chain with
+    add-one smoothing, saved in the table ``transition_counts``. Its rows without a ``from_name``
+    count the first events of processes.
     """
     transitions = materialize(
         steps(read_events(spark, data_dir, settings))
@@ -129,7 +130,7 @@ def predict_unfinished_processes(
     settings: Settings = Settings(),
     train_until: datetime = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Predict from its first start alone whether a process will fail to complete in the window.
+    """Give each new process, as it starts, the probability that it will not complete in time.
 
     A logistic regression on channel, producer and amount is saved under ``model`` and loaded again
     to score the later processes. The table ``model_error`` sets its mean squared error beside that
@@ -159,7 +160,7 @@ def suggest_ids_for_unkeyed_events(
     settings: Settings = Settings(),
     train_until: datetime = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Propose the process that each event without an id most likely belongs to.
+    """Guess the process of each event whose producer left out the id, with a confidence.
 
     The candidates are the processes of the nearest events that share a clue with it. Events that do
     have an id show how often each kind of candidate is right; that share is saved in the table

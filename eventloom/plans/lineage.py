@@ -13,14 +13,18 @@ from eventloom.workspace import materialize
 
 @job
 def ambiguous_process_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List events that name several processes, of which the lookup uses only the first.
+    """Catch events that may be filed under the wrong process because they name more than one."""
+    return ambiguous_events(read_dataset(spark, data_dir, "nested_events"))
 
-    An event is ``misrouted`` if that first id is not the one that it calls its own.
+
+def ambiguous_events(records: DataFrame) -> DataFrame:
+    """The records with several distinct ids, of which a lookup takes the first.
+
+    A record is ``misrouted`` if that is not the id that it calls its own.
     """
     candidates = F.array_compact(F.array_append(_named_ids(), F.col("payload.bpiId")))
     return (
-        read_dataset(spark, data_dir, "nested_events")
-        .select(
+        records.select(
             *RECORD,
             F.get(candidates, 0).alias("chosen_id"),
             F.size(F.array_distinct(candidates)).cast("long").alias("id_count"),
@@ -34,13 +38,18 @@ def ambiguous_process_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def linked_process_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the process ids that events tie together, directly or through others.
+    """Gather processes into cases: all ids that events connect, over any number of links."""
+    return process_groups(read_dataset(spark, data_dir, "nested_events"))
+
 
-    Each id of an event is linked to the least one, which connects them all without pairing them up.
+def process_groups(records: DataFrame) -> DataFrame:
+    """Each id in ``refs``, with the least id of its group and the size of the group.
+
+    Each id of an event is linked to the event's least one, which connects them all without pairing
+    them up.
     """
     links = materialize(
-        read_dataset(spark, data_dir, "nested_events")
-        .select(F.array_min(_named_ids()).alias("neighbour"), _named_ids().alias("ids"))
+        records.select(F.array_min(_named_ids()).alias("neighbour"), _named_ids().alias("ids"))
         .select(F.explode("ids").alias("node"), "neighbour")
         .distinct()
     )
@@ -56,14 +65,18 @@ def linked_process_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def process_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each sub-process's parents up to the process that began it all.
+    """Place each sub-process in its family tree: its parent, its root and its depth."""
+    return ancestry(read_dataset(spark, data_dir, "nested_events"))
+
+
+def ancestry(records: DataFrame) -> DataFrame:
+    """One row per id that a record calls its own, or that is the parent of such an id.
 
-    A process's parent is the one that its earliest event names. Where the parents run in a circle,
-    root and depth are null.
+    A process's parent is the one that it names first, in event order. Where parents run in a
+    circle, root and depth are null.
     """
     named = materialize(
-        read_dataset(spark, data_dir, "nested_events")
-        .select(
+        records.select(
             _first_id_of_kind("self").alias("node"),
             _first_id_of_kind("parent").alias("parent"),
             F.struct("event_time", *RECORD).alias("position"),

@@ -19,11 +19,14 @@ def collect_process_events(
     settings: Settings = Settings(),
     archive: str = "nested_events",
 ) -> DataFrame:
-    """Collect all events of each process in the order of their arrival, one row per list entry."""
-    events = (
-        read_events(spark, data_dir, settings, archive)
-        .where("bpi_id IS NOT NULL")
-        .selectExpr("bpi_id AS doc_id", *ARRIVAL_ORDER, "event_name", "event_json")
+    """Write out the full history of each process as the consumer saw it, started or not."""
+    return arrival_lists(read_events(spark, data_dir, settings, archive))
+
+
+def arrival_lists(envelopes: DataFrame) -> DataFrame:
+    """Each id's events in order of arrival, one row per entry, with the length of the list."""
+    events = envelopes.where("bpi_id IS NOT NULL").selectExpr(
+        "bpi_id AS doc_id", *ARRIVAL_ORDER, "event_name", "event_json"
     )
     return (
         Sequences.of(events, ["doc_id"], ARRIVAL_ORDER, distinct=True)
@@ -36,7 +39,11 @@ def collect_process_events(
 
 @job
 def merge_pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all partial documents of each id in queue order, one row per list entry."""
+    """Fold the whole queue into one document per id, given as one row per list entry.
+
+    Lists are joined in queue order. Each row repeats the merged flag and the first document's
+    timestamp.
+    """
     queue = read_dataset(spark, data_dir, "pending_documents").where("doc_id IS NOT NULL")
     return merged_entries(Sequences.of(queue, ["doc_id"], ["write_id"], distinct=True))
 
@@ -45,10 +52,10 @@ def merge_pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def accumulated_process_documents(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Give each started process one document with all its starts and correlated events.
+    """Keep everything that the indexes overwrite: all starts and paired events of each process.
 
-    The table ``documents`` holds the events in order, as pages. The result summarises them, with
-    the last timestamp that any follow-up carried.
+    The table ``documents`` holds each record once, in event order, as pages. The result summarises
+    them, with the last timestamp that any follow-up carried.
     """
     events = keyed(read_events(spark, data_dir, settings), "payload_timestamp", "event_json")
     documents = events.selectExpr(

@@ -15,28 +15,31 @@ from eventloom.workspace import materialize
 
 @job
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the records that each application must read after a restart.
+    """Work out the backlog that each deployment would face if it were restarted now."""
+    tables = ("topic_frames", "app_settings", "consumer_commits")
+    return unread_records(*(read_dataset(spark, data_dir, name) for name in tables))
 
-    An application resumes from its most recent commit, even if that is a rewind. Where it has none,
-    it reads only what arrived since it was first launched.
+
+def unread_records(records: DataFrame, applications: DataFrame, commits: DataFrame) -> DataFrame:
+    """One row per application and record that it has yet to read.
+
+    In each partition, an application resumes from its most recent ``commit``, even if that is a
+    rewind. Where it has none, it takes the ``latest``: what has arrived since it was first
+    launched. There is one application per deployment, so their list is small enough to hand to each
+    partition.
     """
-    frames = read_dataset(spark, data_dir, "topic_frames").select(*RECORD, "received_at")
-    applications = read_dataset(spark, data_dir, "app_settings")
-    commits = last_per_key(
-        read_dataset(spark, data_dir, "consumer_commits"),
-        ["application_id", "partition_no"],
-        ["committed_at", "next_offset"],
-    )
+    consumer = ["application_id", "partition_no"]
+    last_commits = last_per_key(commits, consumer, ["committed_at", "next_offset"])
     subscribers = applications.agg(F.collect_list(F.struct("application_id", "started_at")))
     resume_points = (
-        frames.select("partition_no")
+        records.select("partition_no")
         .distinct()
         .select("partition_no", subscribers.scalar().alias("subscribers"))
         .select("partition_no", F.inline("subscribers"))
-        .join(commits, ["application_id", "partition_no"], "left")
+        .join(last_commits, consumer, "left")
     )
     return (
-        lookup_join(frames, resume_points, ["partition_no"])
+        lookup_join(records.select(*RECORD, "received_at"), resume_points, ["partition_no"])
         .where("coalesce(msg_offset >= next_offset, received_at >= started_at)")
         .selectExpr(
             "application_id", *RECORD, "if(next_offset IS NULL, 'latest', 'commit') AS resumed_from"
@@ -46,13 +49,21 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each application's saved progress trailed the topic, per partition and day."""
-    arrivals = read_dataset(spark, data_dir, "topic_frames").selectExpr(
+    """Tell on which days a deployment fell behind the topic, and by how many offsets."""
+    frames = read_dataset(spark, data_dir, "topic_frames")
+    return daily_lag(frames, read_dataset(spark, data_dir, "consumer_commits"))
+
+
+def daily_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per application, partition and UTC day: its commits, their greatest lag and their last.
+
+    A commit's lag is how far the partition had grown beyond it at that moment, and never below 0.
+    """
+    arrivals = records.selectExpr(
         "partition_no", "received_at AS instant", "false AS is_commit", "msg_offset"
     )
-    commits = (
-        read_dataset(spark, data_dir, "consumer_commits")
-        .where("next_offset IS NOT NULL")
+    progress = (
+        commits.where("next_offset IS NOT NULL")
         .distinct()
         .selectExpr(
             "partition_no",
@@ -62,7 +73,7 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
             "application_id",
         )
     )
-    history = arrivals.unionByName(commits, allowMissingColumns=True)
+    history = arrivals.unionByName(progress, allowMissingColumns=True)
     return (
         Sequences.of(history, ["partition_no"], ["instant", "is_commit", "msg_offset"])
         .running(last_arrived=before("max", F.expr("if(is_commit, NULL, msg_offset)")))
@@ -81,8 +92,12 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_offset_audit(
     spark: SparkSession, data_dir: str, archive: str = "flat_events"
 ) -> DataFrame:
-    """List the offset ranges that an at-least-once archive is missing or holds more than once."""
-    rows = read_dataset(spark, data_dir, archive)
+    """Prove an archive complete, or find the offsets that it has lost or stored twice."""
+    return offset_findings(read_dataset(spark, data_dir, archive))
+
+
+def offset_findings(rows: DataFrame) -> DataFrame:
+    """Each partition's longest runs of offsets that are all ``missing`` or all ``repeated``."""
     offsets = materialize(rows.groupBy(*RECORD).agg(F.count("*").alias("copies")))
     repeated_offset = F.expr("if(copies > 1, msg_offset, NULL)")
     begins_run = "copies > 1 AND NOT last_repeated <=> msg_offset - 1"

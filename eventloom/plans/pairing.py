@@ -28,7 +28,11 @@ from eventloom.workspace import materialize
 def interval_join_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Pair every event with each start of its process within the window, before or after."""
+    """List the pairs themselves: each event beside each start whose window it lies in.
+
+    The window reaches both ways and includes its ends, so ``delay_ms`` can be negative. Ids compare
+    exactly, and arrival times play no part.
+    """
     starts, others = branches(keyed(read_events(spark, data_dir, settings)))
     pairs = pair_events(others, starts, settings.window_ms)
     return pairs.select(*pair_key(), delay_ms().alias("delay_ms"))
@@ -41,7 +45,11 @@ def followup_documents(
     settings: Settings = Settings(),
     archive: str = "nested_events",
 ) -> DataFrame:
-    """Build one document per pair, holding the follow-up event and its own timestamp text."""
+    """Show the documents that pairs write, before any of them replaces another.
+
+    Such a document holds the other event and that event's own timestamp text, unparsed. The start
+    gives it only the id, so an event near two starts yields two equal documents.
+    """
     starts, others = branches(positioned(accepted(read_events(spark, data_dir, settings, archive))))
     pairs = pair_events(others.select(*OTHER_SIDE), starts.select(*START_SIDE), settings.window_ms)
     return pair_writes(pairs).selectExpr(
@@ -59,12 +67,20 @@ def followup_documents(
 def nearest_start_per_event(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Attribute each paired event to its nearest start; of equally near ones, to the first."""
+    """Assign each paired event to one start only, so that a restarted process counts it once."""
+    return nearest_starts(read_events(spark, data_dir, settings), settings.window_ms)
+
+
+def nearest_starts(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """Each paired event with its nearest start, and with the number of starts that it pairs with.
+
+    Of equally near starts, the first in event order wins.
+    """
     marks = {
-        "opens": Mark(START, -settings.window_ms),
+        "opens": Mark(START, -window_ms),
         "start": Mark(START),
         "other": Mark(OTHER),
-        "closes": Mark(START, settings.window_ms),
+        "closes": Mark(START, window_ms),
     }
     # With the time negated, the least earlier start is the first record of the latest instant.
     looking_back = F.struct((-F.col("event_ms")).alias("negated_ms"), *RECORD)
@@ -74,7 +90,7 @@ def nearest_start_per_event(
            ahead) AS nearest
     """
     return (
-        timeline(keyed(read_events(spark, data_dir, settings)), marks)
+        timeline(keyed(envelopes), marks)
         .running(
             candidate_count=open_count("opens", "closes"),
             behind=before("min", at("start", looking_back)),
@@ -95,8 +111,16 @@ def nearest_start_per_event(
 
 @job
 def orphan_events(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """List the events that never reach a document, and say why."""
-    events = read_events(spark, data_dir, settings)
+    """Explain every event that the indexes never saw because it found no start in reach."""
+    return orphans(read_events(spark, data_dir, settings), settings.window_ms)
+
+
+def orphans(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """The events without a pair, with a ``reason`` and the distance to their id's nearest start.
+
+    The reason is ``no_id``, ``no_start``, or where the event lies among its id's starts:
+    ``too_early``, ``too_late`` or ``between_starts``.
+    """
     reason = """
         CASE WHEN distance_ms IS NULL THEN 'no_start'
              WHEN previous_start_ms IS NULL THEN 'too_early'
@@ -104,25 +128,30 @@ def orphan_events(spark: SparkSession, data_dir: str, settings: Settings = Setti
              ELSE 'between_starts' END AS reason
     """
     unpaired = (
-        with_start_distance(keyed(events))
-        .where(f"distance_ms IS NULL OR distance_ms > {settings.window_ms}")
+        with_start_distance(keyed(envelopes))
+        .where(f"distance_ms IS NULL OR distance_ms > {window_ms}")
         .selectExpr(*RECORD, "bpi_id", reason, "distance_ms")
     )
-    without_id = events.where("bpi_id IS NULL").selectExpr(*RECORD, "'no_id' AS reason").distinct()
-    return unpaired.unionByName(without_id, allowMissingColumns=True)
+    without_id = envelopes.where("bpi_id IS NULL").selectExpr(*RECORD, "'no_id' AS reason")
+    return unpaired.unionByName(without_id.distinct(), allowMissingColumns=True)
 
 
 @job
 def start_window_summary(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Summarise what happened around every start, including starts that nothing followed.
+    """Give one line per start about its window, to spot quiet and runaway processes."""
+    return window_summaries(read_events(spark, data_dir, settings), settings.window_ms)
+
+
+def window_summaries(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """For each start: its events before it and after it, their distinct names, and the last one.
 
     Counts are differences of a running count, read where the window opens, at the start, and where
-    it closes. A name occurs around a start if the start lies in one of the spans that it covers.
+    it closes. A name occurs around a start if the start lies in one of the spans that the name
+    covers.
     """
-    window_ms = settings.window_ms
-    events = keyed(read_events(spark, data_dir, settings), "event_name")
+    events = keyed(envelopes, "event_name")
     named = events.where("NOT is_start AND event_name IS NOT NULL")
     span_ends = covered_spans(named, ["bpi_id", "event_name"], window_ms).selectExpr(
         "bpi_id", "event_name", "stack(2, true, from_ms, false, to_ms) AS (span_opens, event_ms)"
@@ -169,10 +198,18 @@ def start_window_summary(
 def near_miss_correlations(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Count, per producer, the events that fail to correlate only for case or stray white space."""
+    """Point to the producers whose sloppy spelling of names or ids loses correlations."""
+    return near_misses(read_events(spark, data_dir, settings), settings)
+
+
+def near_misses(envelopes: DataFrame, settings: Settings) -> DataFrame:
+    """Per producer, the records that would be starts, or would pair, only under looser rules.
+
+    The loose rules strip blanks from both ends of names and ids, and lower A to Z in ids.
+    """
     loose_id = lower_ascii(strip_blanks("bpi_id"))
     loose_start = starts_process(strip_blanks("event_name"), F.col("bpi_id"), settings.start_name)
-    events = read_events(spark, data_dir, settings).withColumn("loose_start", loose_start)
+    events = envelopes.withColumn("loose_start", loose_start)
     totals = (
         events.select(*RECORD, "producer", F.expr("loose_start AND NOT is_start AS missed"))
         .distinct()

@@ -30,7 +30,10 @@ def nested_field_lookup(
     settings: Settings = Settings(),
     archive: str = "nested_events",
 ) -> DataFrame:
-    """Find name, process id and timestamp at any depth, without being told their paths."""
+    """Pull name, id and timestamp out of nested payloads, wherever the schema has put them.
+
+    See ``find_field`` for which of several fields of one name wins.
+    """
     return read_events(spark, data_dir, settings, archive).select(*RECORD, *_LOOKED_UP).distinct()
 
 
@@ -41,7 +44,11 @@ def union_field_lookup(
     settings: Settings = Settings(),
     archive: str = "gateway_events",
 ) -> DataFrame:
-    """Find fields whose candidates differ in type, and keep the type of the one that wins."""
+    """Show what each lookup yields where a field may hold text or a number.
+
+    A record gets one row per field. An earlier number beats later text, which is why such records
+    fail to correlate.
+    """
     rows = read_dataset(spark, data_dir, archive)
     payload, schema = F.col("payload"), rows.schema["payload"].dataType
     lookups = [
@@ -66,9 +73,10 @@ def union_field_lookup(
 def normalize_nested_values(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the archives with all bytes turned into text, and list each value that was converted.
+    """Store the archives without binary columns, and report each value that had to be decoded.
 
-    A conversion is ``lossy`` if the bytes were not valid UTF-8.
+    The stored tables keep their nesting. A conversion is ``lossy`` if the bytes were not valid
+    UTF-8.
     """
     output = Target(spark, target)
 
@@ -95,7 +103,10 @@ def normalize_nested_values(
 def records_to_json_documents(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Convert typed records of any schema into JSON events, and export those as JSON lines."""
+    """Export the archives as JSON lines, in the very form in which documents hold events.
+
+    ``null_count`` is the number of nulls in an event, all of which are written out.
+    """
 
     def events_in(archive: str) -> DataFrame:
         rows = read_dataset(spark, data_dir, archive)
@@ -123,7 +134,11 @@ def split_branches(
     settings: Settings = Settings(),
     archive: str = "gateway_events",
 ) -> DataFrame:
-    """Send each event, unchanged, to exactly one folder: ``start``, or ``other`` for the rest."""
+    """Sort an archive into a folder of ``start`` events and one of all ``other`` events.
+
+    Events are stored unchanged, and each goes to exactly one folder. Null payloads go to
+    quarantine.
+    """
     output = Target(spark, target)
     rows = read_dataset(spark, data_dir, archive)
     envelopes = payload_envelopes(rows, settings)
@@ -144,9 +159,10 @@ def split_branches(
 def ingest_avro_archive(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Read folders of Avro files with differing embedded schemas into one table of events.
+    """Take in events that were archived as Avro files, using only the schemas that those carry.
 
-    ``data_dir`` holds one folder per schema, and the folder's name becomes ``source_table``.
+    ``data_dir`` holds one folder per schema, and the folder's name becomes ``source_table``. Null
+    payloads go to quarantine.
     """
     envelopes = read_avro_archive(spark, data_dir, settings)
     record = ["source_table", *RECORD, "event_time"]

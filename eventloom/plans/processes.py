@@ -52,15 +52,23 @@ def steps(envelopes: DataFrame) -> DataFrame:
 def process_outcomes_by_day(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Report per day and channel how processes ended, and how long the completed ones took."""
-    events = read_events(spark, data_dir, settings)
-    started = first_starts(events, "channel").select(
+    """Track completion, failure and cancellation by start day and channel."""
+    return outcomes(read_events(spark, data_dir, settings), settings)
+
+
+def outcomes(envelopes: DataFrame, settings: Settings) -> DataFrame:
+    """How the processes of each UTC day and channel ended, and how long completion took.
+
+    A process is dated by its first start, and ends with the first ending after that.
+    ``beyond_window_count`` tells how many endings came too late to be correlated with that start.
+    """
+    started = first_starts(envelopes, "channel").select(
         "bpi_id",
         F.struct(*EVENT_ORDER).alias("start"),
         calendar_day(F.timestamp_millis("event_ms")).alias("start_day"),
         "channel",
     )
-    ending_events = keyed(events, "event_name").where(F.col("event_name").isin(*ENDINGS))
+    ending_events = keyed(envelopes, "event_name").where(F.col("event_name").isin(*ENDINGS))
     endings = (
         lookup_join(ending_events, started.select("bpi_id", "start"), ["bpi_id"])
         .where(F.struct(*EVENT_ORDER) > F.col("start"))
@@ -88,9 +96,17 @@ def process_outcomes_by_day(
 def step_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Show which event follows which within a process, how often and how fast."""
+    """Draw the map of the process as it really runs: each step from one event to the next."""
+    return transition_figures(read_events(spark, data_dir, settings))
+
+
+def transition_figures(envelopes: DataFrame) -> DataFrame:
+    """For each two names that follow each other: how often, in how many processes, and how fast.
+
+    ``share`` is the step's part of all steps from its first name.
+    """
     transitions = materialize(
-        steps(read_events(spark, data_dir, settings))
+        steps(envelopes)
         .where("from_name IS NOT NULL")
         .groupBy("from_name", "to_name")
         .agg(
@@ -110,13 +126,17 @@ def step_transitions(
 def process_variants(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Count the distinct routes that follow a start: its window's names by first occurrence.
+    """Group starts by the route that their process took, to tell the norm from the exceptions."""
+    return route_counts(read_events(spark, data_dir, settings), settings.window_ms)
+
+
+def route_counts(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """Starts and processes per route: the names in the window after a start, by first occurrence.
 
     A start is not paired with every event after it. It asks once for each name that occurs nearby,
     and that name's timeline answers with its next occurrence.
     """
-    window_ms = settings.window_ms
-    events = keyed(read_events(spark, data_dir, settings), lower_ascii("event_name").alias("step"))
+    events = keyed(envelopes, lower_ascii("event_name").alias("step"))
     starts = events.where("is_start").drop("step")
     others = events.where("NOT is_start AND step IS NOT NULL")
 
@@ -125,9 +145,10 @@ def process_variants(
     names_nearby = materialize(
         others.select("bpi_id", "step", F.explode(F.array(slot, slot - 1)).alias("slot")).distinct()
     )
+    slotted = starts.withColumn("slot", slot)
     questions = materialize(
-        many_to_many_join(starts.withColumn("slot", slot), names_nearby, ["bpi_id", "slot"], True)
-    ).drop("slot")
+        many_to_many_join(slotted, names_nearby, ["bpi_id", "slot"], distinct=True).drop("slot")
+    )
     answers = (
         timeline(
             questions.unionByName(others),
@@ -151,13 +172,19 @@ def process_variants(
 def debounce_repeated_starts(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Tell real restarts from repeats: a start counts once the last counted one's window closed.
+    """Number the runs of each process, ignoring start events that merely echo an earlier one."""
+    return debounced_starts(read_events(spark, data_dir, settings), settings.window_ms)
+
 
-    A start that follows a whole window of silence always counts. Each counted start leads on to the
-    first start beyond its window, and those chains are followed in parallel.
+def debounced_starts(envelopes: DataFrame, window_ms: int) -> DataFrame:
+    """Each start with its run. It is ``kept``, and opens one, if the last kept window has closed.
+
+    That rule is sequential, but a start that follows a whole window of silence is always kept. Each
+    kept start leads on to the first start beyond its window, and those chains are followed in
+    parallel.
     """
-    starts = keyed(read_events(spark, data_dir, settings)).where("is_start")
-    chains = materialize(_start_chains(starts, settings.window_ms))
+    starts = keyed(envelopes).where("is_start")
+    chains = materialize(_start_chains(starts, window_ms))
     kept = reachable(chains).withColumn("kept", F.lit(True))
     judged = chains.join(kept, "node", "left").selectExpr("node.*", "kept IS TRUE AS kept")
     kept_ms = F.expr("if(kept, event_ms, NULL)")
@@ -179,15 +206,20 @@ def debounce_repeated_starts(
 def payload_clock_skew(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Check how far each producer's own timestamps, which documents copy unchecked, can be trusted.
+    """Rate each producer's clock, since its timestamp text goes into the documents unchecked."""
+    return clock_skew(read_events(spark, data_dir, settings))
+
+
+def clock_skew(envelopes: DataFrame) -> DataFrame:
+    """Per producer and UTC day: how many timestamps are readable, and how far off they are.
 
-    The median is exact. It is read off a histogram, so a group is never sorted row by row.
+    The median is exact, and the lower of two. It is read off a histogram, so a group is never
+    sorted row by row.
     """
     group = ["producer", "event_day"]
     skew_ms = parse_instant_ms(F.col("payload_timestamp")) - F.col("event_ms")
     histogram = materialize(
-        read_events(spark, data_dir, settings)
-        .select(
+        envelopes.select(
             *RECORD,
             "producer",
             calendar_day("event_time").alias("event_day"),

@@ -20,7 +20,7 @@ from eventloom.operators.writes import (
 )
 from eventloom.plans.correlation import replay_topic
 from eventloom.settings import Settings
-from eventloom.sinks.daily_index import index_names
+from eventloom.sinks.daily_index import DailyIndex, index_names
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, read_events
 from eventloom.sources.frames import intake, quarantined
@@ -35,10 +35,11 @@ def replay_quarantined_frames(
     settings: Settings = Settings(),
     first_run_at: datetime = datetime(2025, 3, 24, tzinfo=UTC),
 ) -> DataFrame:
-    """Take up the frames whose schema was registered too late, and repair the indexes.
+    """Catch up on frames that were quarantined only because their schema was not yet known.
 
     If the target holds no indexes yet, they are first built with the schemas known at
-    ``first_run_at``. The result lists the documents that the repair added or replaced.
+    ``first_run_at``. Afterwards they equal a full replay. The result lists the documents that the
+    repair added or replaced.
     """
     output = Target(spark, target)
     registry = read_dataset(spark, data_dir, "schema_registry")
@@ -88,30 +89,37 @@ def rebuild_index_day(
     settings: Settings = Settings(),
     day: date = date(2025, 3, 31),
 ) -> DataFrame:
-    """Rebuild one day's index from the archive and swap it in, leaving the other days alone.
+    """Replace a single day's index with a fresh one, at the cost of one day's events.
 
-    Only that day's events and one window before it are read.
+    A target without indexes begins with the stored ones. Their documents name no record, so only
+    the rebuilt day has offsets in the result.
     """
     stored = read_dataset(spark, data_dir, "index_documents")
     index = Target(spark, target).index().create_if_missing(stored)
+    rebuild_day(read_events(spark, data_dir, settings), index, day, settings)
+    return index.read().select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
+
+
+def rebuild_day(envelopes: DataFrame, index: DailyIndex, day: date, settings: Settings) -> None:
+    """Swap in one day's documents. Only that day's events and one window before it are read."""
     midnight = datetime.combine(day, time(), ZoneInfo(settings.time_zone))
     begin, end = midnight.astimezone(UTC), (midnight + timedelta(days=1)).astimezone(UTC)
-    events = read_events(spark, data_dir, settings).where(
+    events = envelopes.where(
         (F.col("event_time") >= begin - settings.window) & (F.col("event_time") < end)
     )
     name = f"{settings.index_prefix}{day.isoformat()}"
     index.overwrite(final_documents(events, settings).where(F.col("index_name") == name), {name})
-    return index.read().select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
 
 
 @job
 def repair_live_index(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Turn indexes written in arrival order into event-time indexes with late records included.
+    """Bring the indexes of a live run into line with a replay, changing only what differs.
 
-    If the target holds no indexes yet, those of a live run are built first. The result lists the
-    corrections that were applied: ``insert``, ``replace`` or ``delete``.
+    A live run dates writes by their arrival and lets late records go unpaired. If the target holds
+    no indexes yet, those of such a run are built first. The result lists the corrections that were
+    applied: ``insert``, ``replace`` or ``delete``.
     """
     events = read_events(spark, data_dir, settings)
     index = Target(spark, target).index()
@@ -134,10 +142,20 @@ def repair_live_index(
 def index_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Check the stored indexes against the archive for missing, stale and unexplained documents."""
-    stored = read_dataset(spark, data_dir, "index_documents").select(*DOCUMENT_KEY, "written_at")
+    """Audit the indexes against the events, to learn whether a repair is needed."""
+    stored = read_dataset(spark, data_dir, "index_documents")
+    return reconcile(read_events(spark, data_dir, settings), stored, settings)
+
+
+def reconcile(envelopes: DataFrame, documents: DataFrame, settings: Settings) -> DataFrame:
+    """A ``finding`` for each id that is stored in one of the documents' indexes, or due there.
+
+    It is ``missing`` if only due, ``unexplained`` if only stored, ``stale`` if saved before its
+    last write was due, and else ``current``.
+    """
+    stored = documents.select(*DOCUMENT_KEY, "written_at")
     due = (
-        final_documents(without_content(read_events(spark, data_dir, settings)), settings)
+        final_documents(without_content(envelopes), settings)
         .where(F.col("index_name").isin(sorted(index_names(stored))))
         .selectExpr(*DOCUMENT_KEY, "written_at AS due_at")
     )
@@ -158,13 +176,17 @@ def pairs_lost_to_expired_state(
     settings: Settings = Settings(),
     memory: timedelta = timedelta(minutes=80),
 ) -> DataFrame:
-    """Find the pairs that a live run misses because it has forgotten their first record.
+    """List the pairs that a consumer with a bounded ``memory`` of stream time would miss."""
+    return forgotten_pairs(read_events(spark, data_dir, settings), settings, memory)
+
+
+def forgotten_pairs(events: DataFrame, settings: Settings, memory: timedelta) -> DataFrame:
+    """The pairs whose first record to arrive is forgotten by the time that the second does.
 
     Stream time is the greatest event time seen so far. A record is forgotten once it lies more than
     ``memory`` before that. Its partner then lies at least ``memory`` less one window behind too, so
     only the few records that far behind are joined.
     """
-    events = read_events(spark, data_dir, settings)
     far_behind = F.expr("stream_ms - event_ms") > millis(memory) - settings.window_ms
     arrivals = events.select(*ARRIVAL_ORDER, "bpi_id", "event_ms", "is_start")
     behind = materialize(_with_stream_time(arrivals).where(far_behind))

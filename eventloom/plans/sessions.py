@@ -30,9 +30,10 @@ _SESSION_CONTENT = ("window_start", "window_end", *DOCUMENT_FIELDS)
 def session_documents(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Group each id's documents into sessions of activity, and merge every session into one.
+    """Merge the queue into one document per burst of activity of an id.
 
-    The table ``sessions`` holds each session's whole list, as pages. The result summarises them.
+    A silence longer than the session gap ends a session; midnight does not. The table ``sessions``
+    holds each session's whole list, as pages, and the result summarises them.
     """
     queue = read_dataset(spark, data_dir, "pending_documents").where("doc_id IS NOT NULL")
     pieces = Sequences.of(as_pieces(queue), ["doc_id"], ["window_start", "write_id"], distinct=True)
@@ -59,9 +60,11 @@ def session_documents(
 def extend_stored_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Fold new documents into the session store, fusing sessions that overlap or get bridged.
+    """Bring the session store up to date with the queue, without rebuilding it from the events.
 
-    The table ``sessions`` is the new store, as pages. The result summarises it.
+    Sessions that overlap, or that a new document brings within the gap of each other, become one. A
+    stored session that ends before it begins is dropped. The table ``sessions`` is the new store,
+    as pages, and the result summarises it.
     """
     output = Target(spark, target)
     queue = read_dataset(spark, data_dir, "pending_documents")
@@ -89,7 +92,10 @@ def extend_stored_sessions(
 
 @job
 def skip_processed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the stored sessions that still need writing: those of ids not marked as processed."""
+    """Preview a flush: the stored sessions that it would write.
+
+    A single true mark holds back all sessions of its id, whatever its other marks say.
+    """
     sessions = read_dataset(spark, data_dir, "stored_sessions")
     marked = with_processed_marks(sessions, read_dataset(spark, data_dir, "processed_keys"))
     return marked.where("NOT processed").select("doc_id", *_SESSION_CONTENT)
@@ -103,9 +109,10 @@ def flush_stored_sessions(
     settings: Settings = Settings(),
     clock: datetime = datetime(2025, 4, 7, tzinfo=UTC),
 ) -> DataFrame:
-    """Write every unprocessed session to the index of the day of ``clock``, then remove it.
+    """Empty the session store into the index of the day of ``clock``, but for marked ids.
 
-    The job works on the target's own copy of the session store and of the marks.
+    The job works on the target's own copy of the store and of the marks. An id's sessions replace
+    each other in the index, and ``sessions_written`` counts them.
     """
     output = Target(spark, target)
     store, marks = (

@@ -47,7 +47,11 @@ def stored_topic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 @job
 def decode_frames(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Decode frames of any mix of schemas into JSON events, stored by subject."""
+    """Make the topic readable without the registry: each record as JSON, stored by subject.
+
+    Each frame is read with the schema that it names. Frames that cannot be decoded go to
+    quarantine.
+    """
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
     decoded = (
@@ -64,7 +68,7 @@ def decode_frames(spark: SparkSession, data_dir: str, target: str | None = None)
 def decode_subject_to_typed_table(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load all versions of the evolving subject ``step`` into one typed table."""
+    """Give analysts the subject ``step`` as ordinary columns, across all its schema versions."""
     typed = typed_records(*stored_topic(spark, data_dir), "step", STEP_COLUMNS)
     return Target(spark, target).publish("step", typed)
 
@@ -96,7 +100,11 @@ def typed_records(
 def quarantine_bad_frames(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Set aside, with a reason and their original bytes, the frames that cannot be processed."""
+    """Screen the topic for frames that the correlation cannot use, and keep them for a retry.
+
+    Besides the reasons of ``decode``, a frame can fail with ``id_not_text`` or
+    ``timestamp_not_text``.
+    """
     frames, registry = stored_topic(spark, data_dir)
     rejects = quarantined(decode_envelopes(frames, registry, settings, with_json=False), frames)
     held = Target(spark, target).quarantine(rejects)
@@ -107,7 +115,10 @@ def quarantine_bad_frames(
 def frame_envelopes(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Project the frames of all schemas onto name, process id and timestamp, stored by day."""
+    """Store the usable frames as envelopes by event day, so that later jobs need not decode.
+
+    Together with ``quarantine_bad_frames``, this accounts for every frame exactly once.
+    """
     columns = [*RECORD, "event_time", "event_name", "bpi_id", "payload_timestamp", "is_start"]
     envelopes = accepted(decode_envelopes(*stored_topic(spark, data_dir), settings)).select(
         *columns, "event_json", calendar_day("event_time").alias("event_day")
@@ -119,7 +130,11 @@ def frame_envelopes(
 def rekey_by_process_id(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Republish the topic keyed by the process id inside each value, with the values untouched."""
+    """Copy the topic with the process id as its key, for consumers that partition by process.
+
+    Values stay as they are, byte for byte. A frame without an id keeps a null key; one that cannot
+    be decoded, or whose id is not text, goes to quarantine.
+    """
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
     process_id = F.col("matches")[0]
@@ -137,7 +152,11 @@ def rekey_by_process_id(
 
 @job
 def stage_counts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Account for every frame at each stage of the job, hour by hour."""
+    """Show where records drop out between the topic and the indexes, per hour of event time.
+
+    Frames that were read are rejected, starts or others. A pair counts in the hour of its other
+    event.
+    """
     envelopes = materialize(
         decode_envelopes(*stored_topic(spark, data_dir), settings, with_json=False).select(
             *RECORD,

@@ -19,7 +19,14 @@ from eventloom.workspace import materialize
 def write_log(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """List every document write, start and follow-up alike, in the order each id receives them."""
+    """Keep a log of all writes by index, to retrace how a document came to be what it is."""
+    log = numbered_writes(read_events(spark, data_dir, settings), settings)
+    by_index = log.hint("rebalance", "index_name")
+    return Target(spark, target).publish("write_log", by_index, partition_by=["index_name"])
+
+
+def numbered_writes(envelopes: DataFrame, settings: Settings) -> DataFrame:
+    """Every write with its record and its start. ``write_no`` counts an id's writes from 1."""
     details = [
         "write_kind",
         "index_name",
@@ -29,33 +36,34 @@ def write_log(
         "start_offset",
         "latest_update_timestamp",
     ]
-    events = without_content(read_events(spark, data_dir, settings))
     writes = materialize(
-        all_writes(events, settings)
+        all_writes(without_content(envelopes), settings)
         .withColumnRenamed("written_at", "trigger_time")
         .select("doc_id", "write_order", *details)
     )
-    log = (
+    return (
         Sequences.of(writes, ["doc_id"], ["write_order"])
         .running(earlier_writes=before("sum", F.lit(1)))
         .rows.selectExpr("doc_id", "earlier_writes + 1 AS write_no", *details)
-        .hint("rebalance", "index_name")
     )
-    return Target(spark, target).publish("write_log", log, partition_by=["index_name"])
 
 
 @job
 def overwritten_events(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """List the events that were written but that no reader can see, and when they were replaced.
+    """Measure what replacing whole documents costs: the written events that no index shows."""
+    return replaced_records(read_events(spark, data_dir, settings), settings)
+
+
+def replaced_records(envelopes: DataFrame, settings: Settings) -> DataFrame:
+    """The records that were written but end no day, with the time of the write after their last.
 
     No write is formed. A record is written by its own trigger, if it has one, and once more by each
     later start within the window. Such a start writes the events before it in order, so only the
     one directly before it can be the last write of that trigger.
     """
-    events = keyed(read_events(spark, data_dir, settings))
-    written = materialize(_written_records(events, settings))
+    written = materialize(_written_records(keyed(envelopes), settings))
     record = F.struct(*EVENT_ORDER)
     as_trigger = F.struct(record.alias("record"), "leaves", "next_trigger_ms")
     last_trigger = F.greatest("last_start", as_trigger)

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site for every column makes building wide expressions slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Isolated, each streaming query would compile its code and start its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

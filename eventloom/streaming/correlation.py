@@ -130,7 +130,11 @@ def start_correlation(
 def correlate_and_index_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Run the live job over the stored topic in arrival order, and return the daily indexes."""
+    """Put the stored topic through the live job, in the order in which its frames arrived.
+
+    Writes are ordered and dated by arrival. A late start still gets its document, but late records
+    never pair. The result is the indexes' content.
+    """
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
     lanes = Lanes.measure(frames, partial(decode_envelopes, registry=registry, settings=settings))
@@ -147,10 +151,10 @@ def correlate_resume_after_stop(
     settings: Settings = Settings(),
     stop_at: datetime = datetime(2025, 3, 31, tzinfo=UTC),
 ) -> DataFrame:
-    """Stream the archive into event-time indexes, stop at ``stop_at``, and resume from there.
+    """Stream the archive with a stop at ``stop_at``, and end with what an unbroken run gives.
 
-    The second query knows nothing but the checkpoint. It reads only the new files, and finds the
-    pairs that span the stop in the saved state.
+    Writes are ordered and dated by event time. The second query knows nothing but the checkpoint.
+    It reads only the new files, and finds the pairs that span the stop in the saved state.
     """
     output = Target(spark, target)
     rows = read_dataset(spark, data_dir, "flat_events")
@@ -184,7 +188,7 @@ def start_documents_stream(
     settings: Settings = Settings(),
     archive: str = "nested_events",
 ) -> DataFrame:
-    """Publish a document for each process start at once, without waiting for any other event."""
+    """Announce each process the moment that its start arrives, however late that is."""
     output = Target(spark, target)
     events = payload_envelopes(stream_dataset(spark, data_dir, archive), settings)
     documents = start_documents(events, settings)

@@ -23,7 +23,10 @@ from eventloom.streaming.runtime import read_folder, to_folder, with_carried_sta
 def topic_audit_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Land every record of the topic unchanged, and log its key, offset and size."""
+    """Keep proof of what was consumed: a copy of each record, and a line with its key and size.
+
+    Nothing is decoded, so damaged frames are included. The folders are ``records`` and ``audit``.
+    """
     output = Target(spark, target)
     frames = stream_dataset(spark, data_dir, "topic_frames")
     audit = audit_trail(frames, F.length("msg_value").cast("long").alias("value_bytes"))
@@ -77,7 +80,7 @@ def start_late_record_report(
 def late_records_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Set aside the records that arrive too far behind their partition to be paired safely."""
+    """Collect stragglers in the table ``late_records``, whole, so that they can be replayed."""
     output = Target(spark, target)
     late = output.table("late_records")
     rows = read_dataset(spark, data_dir, "flat_events")
@@ -132,7 +135,10 @@ def drop_producer_retries_stream(
     settings: Settings = Settings(),
     memory: timedelta = timedelta(minutes=80),
 ) -> DataFrame:
-    """Remove redeliveries and producer retries from the stream before they multiply documents."""
+    """Pass each event on once, though it was sent again, since every repeat would write again.
+
+    The table ``kept_records`` gets the whole records.
+    """
     output = Target(spark, target)
     kept = output.table("kept_records")
     rows = read_dataset(spark, data_dir, "flat_events")

@@ -69,7 +69,11 @@ def start_index_upserts(
 def index_upsert_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Keep the daily indexes current from a stream of documents, in whatever order they come."""
+    """Save the queue as it streams in, letting the newest ``written_at`` win in any order.
+
+    Ties go to the greatest ``write_id``. Documents without an id go to quarantine, and the result
+    is the indexes' content.
+    """
     output = Target(spark, target)
     index = output.index().create_if_missing(read_dataset(spark, data_dir, "index_documents"))
     queue = stream_dataset(spark, data_dir, "pending_documents")
@@ -100,7 +104,10 @@ def closed_sessions(envelopes: DataFrame, settings: Settings) -> DataFrame:
 def session_documents_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build one document per process session from the event stream, when the session has closed."""
+    """Summarise each burst of a process's events once it is over, and then forget it.
+
+    Late records and those without an id are left out. The end of the input closes all sessions.
+    """
     output = Target(spark, target)
     rows = with_end_mark(read_dataset(spark, data_dir, "flat_events"))
     events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
@@ -149,7 +156,11 @@ def periodic_flush_stream(
     settings: Settings = Settings(),
     period: timedelta = FLUSH_PERIOD,
 ) -> DataFrame:
-    """Buffer documents per id, and flush all buffers at every ``period`` of recorded time."""
+    """Spare the indexes a write per document by merging what each ``period`` brings for an id.
+
+    The documents' own ``written_at`` is the clock, so a run can be repeated. The result lists every
+    flushed document.
+    """
     output = Target(spark, target)
     queue = with_end_mark(read_dataset(spark, data_dir, "pending_documents"))
     arriving = replay(queue, ["written_at", "write_id"], output.path("replay"))
@@ -222,10 +233,10 @@ def wall_clock_flush_stream(
     period: timedelta = FLUSH_PERIOD,
     flushes: int = 1,
 ) -> DataFrame:
-    """Flush all buffered sessions to today's index by the wall clock, and list what was flushed.
+    """Flush by the real clock, so that no document waits longer than ``period`` to be visible.
 
-    The job stops after the given number of ``flushes``. The first comes at once, and takes the
-    whole queue as it is then.
+    The job stops after the given number of ``flushes``, and lists the flushed sessions. The first
+    flush comes at once, and takes the whole queue as it is then.
     """
     output = Target(spark, target)
     query = start_wall_clock_flush(

@@ -93,7 +93,7 @@ def branch_rates_stream(
     length: timedelta = timedelta(minutes=40),
     slide: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
-    """Monitor start and follow-up traffic per producer over sliding windows."""
+    """Feed a load dashboard: each producer's starts, other, id-less and late rows per window."""
     rows = _traffic(spark, data_dir, "event_time", "producer", "event_name", "bpi_id")
     return _monitor(
         rows,
@@ -108,7 +108,7 @@ def branch_rates_stream(
 def approx_arrival_delay_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Track how late each producer's records arrive, to choose the lateness bound."""
+    """Watch each producer's daily delivery delay, which the ``lateness`` setting has to cover."""
     rows = _traffic(spark, data_dir, "event_time", "producer")
     key = ["producer", "arrival_day"]
     return _monitor(rows, arrival_delays, key, Target(spark, target), settings)
@@ -122,7 +122,10 @@ def approx_heavy_ids_stream(
     settings: Settings = Settings(),
     share: float = 0.015,
 ) -> DataFrame:
-    """Spot the process ids that make up at least ``share`` of a day's rows, from 1% upwards."""
+    """Flag the ids that make up at least ``share`` of a day's rows, as candidates for more lanes.
+
+    The summary keeps a hundred ids, so it finds all of them for any share from 1% upwards.
+    """
     rows = _traffic(spark, data_dir, "bpi_id")
     return (
         _monitor(rows, frequent_ids, ["arrival_day"], Target(spark, target), settings)
@@ -164,7 +167,10 @@ def start_status_updates(
 def process_status_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Maintain a table with every process's current status, as its events arrive in any order."""
+    """Keep a live register of processes: running, completed, failed, cancelled or unknown.
+
+    The last start or ending by event time decides, so a late event cannot turn the state back.
+    """
     output = Target(spark, target)
     statuses = status_table(spark, output.path("statuses"))
     events = flat_envelopes(stream_dataset(spark, data_dir, "flat_events"), settings)

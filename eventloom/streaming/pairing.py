@@ -76,7 +76,10 @@ def pair_stream(
 def interval_join_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Pair events with starts as they arrive, in either order, remembering no more than needed."""
+    """Append pairs to the folder ``pairs`` as they form, leaving out records that came late.
+
+    ``paired_at`` is the arrival of a pair's second record.
+    """
     output = Target(spark, target)
     checkpoint = output.checkpoint(settings)
     rows = read_dataset(spark, data_dir, "flat_events")
@@ -101,10 +104,11 @@ def stream_cutover_from_archive(
     settings: Settings = Settings(),
     cutover: datetime = datetime(2025, 3, 31, 23, 50, tzinfo=UTC),
 ) -> DataFrame:
-    """Start a consumer mid-topic, and still pair its events with records from before ``cutover``.
+    """Hand over from an archive to a stream at ``cutover``, and lose no pair that spans it.
 
-    The few archived records that a streamed one could reach enter the join's state with the first
-    micro-batch. The archive is not read again, and they expire like any other record.
+    Pairs that lie wholly in the archive are not repeated. The few archived records that a streamed
+    one could reach enter the join's state with the first micro-batch. The archive is not read
+    again, and they expire like any other record.
     """
     output = Target(spark, target)
     checkpoint = output.checkpoint(settings)
@@ -185,7 +189,10 @@ def expire_waiting_starts(
 def start_timeouts_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Raise an alert for every process start that nothing follows within the window."""
+    """Alert on stalled processes: starts after which no event comes before the ``deadline``.
+
+    Late records are ignored, and the end of the input expires the starts that are still waiting.
+    """
     output = Target(spark, target)
     alerts, checkpoint = output.table("alerts"), output.checkpoint(settings)
     rows = read_dataset(spark, data_dir, "flat_events")

@@ -3,6 +3,7 @@
 import pytest
 
 from eventloom.catalog import all_jobs
+from eventloom.filesystem import SharedPath
 from eventloom.plans import sessions_sql
 from eventloom.plans.correlation import correlate_into_existing_index
 from eventloom.plans.indexing import accumulate, savable
@@ -10,7 +11,6 @@ from eventloom.plans.indexing_sql import ACCUMULATED_INDEXES
 from eventloom.plans.repairs import repair_live_index
 from eventloom.plans.sessions import flush_stored_sessions, session_documents
 from eventloom.settings import Settings
-from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset
 from tests import model
@@ -66,17 +66,17 @@ def test_repaired_live_indexes_equal_the_replay(spark, awkward_dir, tmp_path):
 def test_a_flush_that_fails_midway_can_be_rerun(
     spark, awkward_dir, tmp_path, monkeypatch, finished_steps
 ):
-    overwrite = Table.overwrite
+    publish = SharedPath.publish_text
     # Copying the store and the marks takes two changes before the pass begins.
     allowed = iter(range(2 + finished_steps))
 
-    def overwrite_for_a_while(table, *args, **options):
+    def publish_for_a_while(manifest, text):
         if next(allowed, None) is None:
             raise OSError("a crash made up for the test")
-        return overwrite(table, *args, **options)
+        publish(manifest, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
-        patch.setattr(Table, "overwrite", overwrite_for_a_while)
+        patch.setattr(SharedPath, "publish_text", publish_for_a_while)
         flush_stored_sessions(spark, awkward_dir, str(tmp_path))
 
     flushed = flush_stored_sessions(spark, awkward_dir, str(tmp_path))

@@ -6,12 +6,13 @@ the opening and the closing of a start's window, and one ordered pass reads off
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.times import floor_div
+from eventloom.functions.times import DAY_MS, MINUTE_MS, floor_div
 from eventloom.operators.envelopes import RECORD
 from eventloom.operators.pairs import slot_of_event
 from eventloom.operators.sequences import Running, Sequences, after, before, following, previous
@@ -60,9 +61,13 @@ def at(mark: str, value: Column | str) -> Column:
     return F.when(F.col("mark") == mark, F.col(value) if isinstance(value, str) else value)
 
 
-def open_count(opening: str, closing: str) -> Running:
-    """How many spans have passed their opening mark but not yet their closing mark."""
-    return before("sum", F.expr(f"CASE mark WHEN '{opening}' THEN 1 WHEN '{closing}' THEN -1 END"))
+def open_count(opening: str, closing: str, condition: str = "true") -> Running:
+    """How many spans have passed their opening mark but not yet their closing mark.
+
+    Only the spans of events that meet the SQL ``condition`` count.
+    """
+    change = f"CASE mark WHEN '{opening}' THEN 1 WHEN '{closing}' THEN -1 END"
+    return before("sum", F.expr(f"if({condition}, {change}, NULL)"))
 
 
 def with_open_starts(events: DataFrame, window_ms: int, **running: Running) -> Sequences:
@@ -139,3 +144,37 @@ def covered_spans(events: DataFrame, keys: Sequence[str], window_ms: int) -> Dat
     )
     still_free = F.lag("to_ms").over(Window.partitionBy(*keys).orderBy("slot")) + 1
     return slots.select(*keys, F.greatest("from_ms", still_free).alias("from_ms"), "to_ms")
+
+
+def spans_per_minute(**spans: DataFrame) -> DataFrame:
+    """For each full minute ``at_time`` that lies in any span, how many of each kind it lies in.
+
+    Each argument has ``from_ms`` and ``to_ms``, both inclusive, and gives its name to a count. A
+    span adds one at its first minute and takes one away after its last. Spans are cut at midnight,
+    so each day's running total needs no more than the minutes of that day.
+    """
+    per_day = DAY_MS // MINUTE_MS
+    first = floor_div(F.col("from_ms") + (MINUTE_MS - 1), MINUTE_MS).alias("first")
+    last = floor_div(F.col("to_ms"), MINUTE_MS).alias("last")
+    parts = (rows.select(F.lit(kind).alias("kind"), first, last) for kind, rows in spans.items())
+    days = F.sequence(floor_div(F.col("first"), per_day), floor_div(F.col("last"), per_day))
+    changes = f"""
+        stack(2, greatest(first, day * {per_day}), 1,
+                 least(last + 1, (day + 1) * {per_day}), -1) AS (minute, change)
+    """
+    in_day = "OVER (PARTITION BY day ORDER BY minute)"
+    return (
+        reduce(DataFrame.union, parts)
+        .where("first <= last")
+        .withColumn("day", F.explode(days))
+        .selectExpr("day", "kind", changes)
+        .groupBy("day", "minute")
+        .agg(*(F.expr(f"sum(if(kind = '{kind}', change, 0)) AS {kind}") for kind in spans))
+        .selectExpr(
+            f"sequence(minute, lead(minute) {in_day} - 1) AS steady_minutes",
+            *(f"sum({kind}) {in_day} AS {kind}" for kind in spans),
+        )
+        .where(" OR ".join(f"{kind} > 0" for kind in spans))
+        .selectExpr("explode(steady_minutes) AS minute", *spans)
+        .selectExpr(f"timestamp_millis(minute * {MINUTE_MS}) AS at_time", *spans)
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.catalog import job
-from eventloom.functions.times import DAY_MS, MINUTE_MS, calendar_day, floor_div
-from eventloom.operators.envelopes import RECORD, branches, keyed
+from eventloom.functions.times import MINUTE_MS, calendar_day, ms_between
+from eventloom.operators.envelopes import RECORD, arrived_on_time, branches, keyed
 from eventloom.operators.pairs import delay_ms, pair_events
 from eventloom.operators.sequences import following, previous
 from eventloom.operators.timelines import (
@@ -16,7 +16,9 @@ from eventloom.operators.timelines import (
     Mark,
     covered_spans,
     open_count,
+    spans_per_minute,
     timeline,
+    with_open_starts,
     with_pair_counts,
 )
 from eventloom.settings import Settings
@@ -78,6 +80,40 @@ def compare_windows(envelopes: DataFrame, window_minutes: Sequence[int]) -> Data
     )
 
 
+@job
+def lateness_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    lateness_minutes: Sequence[int] = (1, 10, 40, 160, 1440),
+) -> DataFrame:
+    """Show how many pairs a live run would lose under a stricter or a more patient ``lateness``."""
+    events = read_events(spark, data_dir, settings)
+    return compare_lateness(events, settings.window_ms, lateness_minutes)
+
+
+def compare_lateness(envelopes: DataFrame, window_ms: int, minutes: Sequence[int]) -> DataFrame:
+    """Per bound: the late records that have an id, and the pairs that are kept and that are lost.
+
+    All bounds are measured in one pass, and no pair is formed.
+    """
+    events = keyed(envelopes, ms_between("event_time", "received_at").alias("delay_ms"))
+    on_time = {m: f"delay_ms <= {m * MINUTE_MS}" for m in minutes}
+    kept = {m: f"if(NOT is_start AND {on_time[m]}, starts_{m}, 0)" for m in minutes}
+    figures = [
+        F.expr(f"""struct(
+            {m} AS lateness_minutes,
+            count_if(NOT {on_time[m]}) AS late_records,
+            coalesce(sum({kept[m]}), 0) AS kept_pairs,
+            coalesce(sum(if(is_start, 0, open_starts) - {kept[m]}), 0) AS lost_pairs)
+        """)
+        for m in minutes
+    ]
+    timely_starts = {f"starts_{m}": open_count("opens", "closes", on_time[m]) for m in minutes}
+    swept = with_open_starts(events, window_ms, **timely_starts).rows
+    return swept.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 @job
 def hot_process_ids(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), top: int = 100
@@ -112,54 +148,44 @@ def busiest_ids(envelopes: DataFrame, window_ms: int, top: int) -> DataFrame:
 def open_windows_per_minute(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Count the windows that are open minute by minute; the peak is what a live job must hold."""
+    """Count the processes that are in flight minute by minute, to find the busy hours."""
     return open_windows(read_events(spark, data_dir, settings), settings.window_ms)
 
 
 def open_windows(envelopes: DataFrame, window_ms: int) -> DataFrame:
-    """For each full minute that lies in a start's window, the number of such starts and of ids.
-
-    Each span adds one at its first minute and takes one away after its last. Spans are cut at
-    midnight, so each day's running total needs no more than the minutes of that day.
-    """
-    minutes_per_day = DAY_MS // MINUTE_MS
+    """For each full minute that lies in a start's window, the number of such starts and of ids."""
     starts = keyed(envelopes).where("is_start").distinct()
-    of_starts = starts.selectExpr(
-        f"event_ms - {window_ms} AS from_ms", f"event_ms + {window_ms} AS to_ms", "true AS of_start"
-    )
-    of_processes = covered_spans(starts, ["bpi_id"], window_ms).selectExpr(
-        "from_ms", "to_ms", "false AS of_start"
+    ends = [f"event_ms - {window_ms} AS from_ms", f"event_ms + {window_ms} AS to_ms"]
+    return spans_per_minute(
+        open_starts=starts.selectExpr(*ends),
+        open_processes=covered_spans(starts, ["bpi_id"], window_ms),
     )
-    days = F.sequence(*(floor_div(F.col(end), minutes_per_day) for end in ("first", "last")))
-    changes = f"""
-        stack(2, greatest(first, day * {minutes_per_day}), 1,
-                 least(last + 1, (day + 1) * {minutes_per_day}), -1) AS (minute, change)
+
+
+@job
+def join_state_per_minute(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Forecast how many records the live join holds under the settings, to size its disks."""
+    return held_records(read_events(spark, data_dir, settings), settings)
+
+
+def held_records(envelopes: DataFrame, settings: Settings) -> DataFrame:
+    """For each full minute, the starts and other events that have arrived and can still pair.
+
+    A record can pair until a partner at the far end of its window would be too late.
     """
-    in_day = "OVER (PARTITION BY day ORDER BY minute)"
-    return (
-        of_starts.unionByName(of_processes)
-        .select(
-            "of_start",
-            floor_div(F.col("from_ms") + (MINUTE_MS - 1), MINUTE_MS).alias("first"),
-            floor_div(F.col("to_ms"), MINUTE_MS).alias("last"),
-        )
-        .where("first <= last")
-        .withColumn("day", F.explode(days))
-        .selectExpr("day", "of_start", changes)
-        .groupBy("day", "minute")
-        .agg(
-            F.expr("sum(if(of_start, change, 0)) AS starts"),
-            F.expr("sum(if(of_start, 0, change)) AS processes"),
-        )
+    spans = (
+        keyed(envelopes.where(arrived_on_time(settings)), "received_at")
+        .distinct()
         .selectExpr(
-            f"sequence(minute, lead(minute) {in_day} - 1) AS steady_minutes",
-            f"sum(starts) {in_day} AS open_starts",
-            f"sum(processes) {in_day} AS open_processes",
+            "is_start",
+            "unix_millis(received_at) AS from_ms",
+            f"event_ms + {settings.window_ms + settings.lateness_ms} AS to_ms",
         )
-        .where("open_starts > 0")
-        .selectExpr("explode(steady_minutes) AS minute", "open_starts", "open_processes")
-        .selectExpr(f"timestamp_millis(minute * {MINUTE_MS}) AS at_time", "* EXCEPT (minute)")
     )
+    starts, others = branches(spans)
+    return spans_per_minute(held_starts=starts, held_others=others)
 
 
 @job

@@ -39,3 +39,22 @@ minutes AS (
 SELECT epoch_ms(ms) AS at_time, count(*) AS open_starts, count(DISTINCT bpi_id) AS open_processes
 FROM minutes WHERE abs(ms - t) <= {WINDOW_MS} GROUP BY ms
 """
+
+LATENESS_COMPARISON = f"""{WITH_PAIRS},
+bounds AS (SELECT unnest([1, 10, 40, 160, 1440]) AS lateness_minutes),
+delays AS (SELECT greatest(o.r - o.t, s.r - s.t) AS ms FROM pairs)
+SELECT lateness_minutes,
+       (SELECT count(bpi_id) FROM records WHERE r - t > lateness_minutes * 60000) AS late_records,
+       (SELECT count(*) FROM delays WHERE ms <= lateness_minutes * 60000) AS kept_pairs,
+       (SELECT count(*) FROM delays WHERE ms > lateness_minutes * 60000) AS lost_pairs
+FROM bounds
+"""
+
+HELD_RECORDS = f"""{WITH_RECORDS},
+minutes AS (
+    SELECT is_start, r, unnest(generate_series(r - r % 60000, t + {2 * WINDOW_MS}, 60000)) AS ms
+    FROM records WHERE on_time AND bpi_id IS NOT NULL)
+SELECT epoch_ms(ms) AS at_time, count(*) FILTER (is_start) AS held_starts,
+       count(*) FILTER (NOT is_start) AS held_others
+FROM minutes WHERE ms >= r GROUP BY ms
+"""

@@ -6,10 +6,44 @@ from pyspark.sql import functions as F
 from eventloom.catalog import job
 from eventloom.functions.nested import is_non_text
 from eventloom.operators.envelopes import RECORD, accepted
+from eventloom.operators.skew import lookup_join
 from eventloom.operators.writes import index_name
 from eventloom.plans.topic import stored_topic
 from eventloom.settings import Settings
-from eventloom.sources.frames import AS_NODES, as_matches, decode
+from eventloom.sources.frames import AS_NODES, as_matches, decode, with_schema_id
+
+
+@job
+def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the schemas that can be retired, and those that were registered late or never."""
+    return schema_census(*stored_topic(spark, data_dir))
+
+
+def schema_census(frames: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per schema id that is registered or that a frame names. Only headers are read.
+
+    ``status`` is ``used``, ``unused`` or ``unregistered``. ``early_count`` counts the frames that
+    arrived before their schema was registered, which a live run could not have decoded.
+    """
+    status = """
+        CASE WHEN subject IS NULL THEN 'unregistered'
+             WHEN frame_count = 0 THEN 'unused'
+             ELSE 'used' END
+    """
+    headers = with_schema_id(frames).select("schema_id", "received_at").dropna()
+    used = (
+        lookup_join(headers, registry.select("schema_id", "registered_at"), ["schema_id"], "left")
+        .groupBy("schema_id")
+        .agg(
+            F.count("*").alias("frame_count"),
+            F.expr("count_if(received_at < registered_at) AS early_count"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+    known = registry.select("schema_id", "subject", "version_no")
+    both = known.join(used, "schema_id", "full").fillna(0, ["frame_count", "early_count"])
+    return both.withColumn("status", F.expr(status))
 
 
 @job

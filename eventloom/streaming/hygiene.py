@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventloom.catalog import job
 from eventloom.functions.times import millis, ms_between
 from eventloom.operators.envelopes import ARRIVAL_ORDER, RECORD, audit_trail
-from eventloom.operators.sequences import Sequences, before, previous
-from eventloom.operators.skew import lookup_join
+from eventloom.operators.sequences import Sequences, before, overall, previous
 from eventloom.settings import Settings
 from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
@@ -53,26 +52,24 @@ def start_late_record_report(
     """
 
     def step(batch: DataFrame, progress: DataFrame) -> tuple[DataFrame, DataFrame]:
-        unread = lookup_join(batch, progress, ["partition_no"], "left").where(
-            "last_offset IS NULL OR msg_offset > last_offset"
-        )
+        # A partition's progress takes part as one more row, at the last offset that was read.
+        carried = progress.withColumn("last_offset", F.col("msg_offset"))
+        both = batch.unionByName(carried, allowMissingColumns=True)
         behind = (
-            Sequences.of(unread, ["partition_no"], ["msg_offset"], distinct=True)
-            .running(in_batch=before("max", "event_time"))
-            .rows.withColumn("stream_time", F.greatest("stream_time", "in_batch"))
+            Sequences.of(both, ["partition_no"], ["msg_offset", "last_offset"], distinct=True)
+            .running(stream_time=before("max", "event_time"), read=overall("max", "last_offset"))
+            .rows.where("read IS NULL OR msg_offset > read")
             .select(*batch.columns, "stream_time")
             .withColumn("behind_ms", ms_between("event_time", "stream_time"))
             .where(F.col("behind_ms") > millis(lateness))
         )
-        advanced = (
-            progress.union(batch.select(*RECORD, "event_time"))
-            .groupBy("partition_no")
-            .agg(*(F.max(name).alias(name) for name in ("last_offset", "stream_time")))
+        advanced = both.groupBy("partition_no").agg(
+            F.max("msg_offset").alias("msg_offset"), F.max("event_time").alias("event_time")
         )
         return behind, advanced
 
     late.declare(records.schema).declare("stream_time TIMESTAMP, behind_ms BIGINT")
-    state_schema = "partition_no BIGINT, last_offset BIGINT, stream_time TIMESTAMP"
+    state_schema = "partition_no BIGINT, msg_offset BIGINT, event_time TIMESTAMP"
     return with_carried_state(records, step, state_schema, late, checkpoint, trigger)
 
 

@@ -29,6 +29,7 @@ from eventloom.sources.replay import as_first_batch, replay
 from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.runtime import carried_state, read_folder, to_folder, with_carried_state
+from eventloom.workspace import materialize
 
 
 def pair_stream(
@@ -158,16 +159,15 @@ def start_timeout_alerts(
             .selectExpr("bpi_id", "explode(ends) AS event_ms", "false AS is_start")
         )
         both = starts.unionByName(answers, allowMissingColumns=True)
-        unanswered = (
+        is_unanswered = f"(answer_ms - event_ms <= {window_ms}) IS NOT TRUE"
+        unsettled = materialize(
             timeline(both, {"start": Mark(START), "answer": Mark(OTHER)})
             .running(answer_ms=following(at("answer", "event_ms")))
-            .rows.where(f"is_start AND (answer_ms - event_ms <= {window_ms}) IS NOT TRUE")
+            .rows.where(f"if(is_start, {is_unanswered}, event_ms >= {clock_ms - lateness_ms})")
             .select(*state.columns)
         )
         expired = F.col("event_ms") < clock_ms - lateness_ms - window_ms
-        still_useful = answers.where(F.col("event_ms") >= clock_ms - lateness_ms)
-        kept = unanswered.where(~expired).unionByName(still_useful, allowMissingColumns=True)
-        return _alerts(unanswered.where(expired), settings), kept
+        return _alerts(unsettled.where(expired), settings), unsettled.where(~expired)
 
     slim = envelopes.select("bpi_id", "event_ms", "event_time", "is_start", *ARRIVAL_ORDER)
     alerts.declare(_alerts(slim, settings).schema)

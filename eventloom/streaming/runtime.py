@@ -135,6 +135,7 @@ def drain(*queries: StreamingQuery) -> None:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: timedelta | None
 ) -> StreamingQuery:
+    writer = writer.queryName(checkpoint).option("checkpointLocation", f"{checkpoint}/progress")
     if trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -145,7 +146,7 @@ def _start(
             for key, value in defaults.items():
                 spark.conf.set(key, value)
             # A query copies the session's settings as it starts.
-            return writer.option("checkpointLocation", f"{checkpoint}/progress").start()
+            return writer.start()
         finally:
             for key in defaults:
                 spark.conf.unset(key)

@@ -1,12 +1,18 @@
 """The command line."""
 
+import json
 from datetime import timedelta
 
 import pytest
 
 from eventloom import cli
 from eventloom.catalog import all_jobs
+from eventloom.endpoint import Reply
 from eventloom.sinks.target import Target
+from eventloom.sources.datasets import stream_dataset
+from eventloom.streaming.runtime import drain
+from tests import java_avro, model
+from tests.support import assert_same_rows, table_rows
 
 
 def test_every_job_is_listed_and_explains_itself(capsys):
@@ -25,6 +31,35 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     assert Target(spark, f"{tmp_path}/out").table("routed", ["index_name"]).partitions() == names
 
 
+def test_the_live_command_runs_from_topic_to_indexes(spark, awkward_dir, tmp_path, monkeypatch):
+    schemas = {row["schema_id"]: row for row in table_rows(awkward_dir, "schema_registry")}
+
+    class Registry:
+        """Lists nothing at first, as if every schema were registered after the job began."""
+
+        def __init__(self, *address_and_login):
+            pass
+
+        def call(self, path, lines=None):
+            row = schemas.get(path.removeprefix("/schemas/ids/"))
+            return Reply(200 if row else 404, json.dumps({"schema": row and row["schema_json"]}))
+
+    def drain_all(streams):
+        drain(*sorted(streams.active, key=lambda query: not query.name.endswith("intake")))
+
+    topic = stream_dataset(spark, awkward_dir, "topic_frames")
+    monkeypatch.setattr(cli, "read_topic", lambda *_: topic)
+    monkeypatch.setattr(cli, "Endpoint", Registry)
+    monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", drain_all)
+    # The addresses are made up for the test.
+    addresses = ["--bootstrap-servers=broker.invalid", "--registry-url=https://registry.invalid"]
+    cli.main(["live", *addresses, "--topic=events", "--trigger=0s", f"--target={tmp_path}"])
+
+    expected = model.indexes(java_avro.topic(spark, awkward_dir), "received_at").values()
+    documents = Target(spark, str(tmp_path)).index().read().select("index_name", "msg_offset")
+    assert_same_rows(documents, model.pick(expected, documents.columns))
+
+
 def test_durations():
     assert cli.duration("500ms") == timedelta(seconds=0.5)
     assert cli.duration("40m") == timedelta(minutes=40)

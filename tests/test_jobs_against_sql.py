@@ -8,6 +8,7 @@ from eventloom.catalog import all_jobs
 from eventloom.plans import (
     capacity_sql,
     correlation_sql,
+    fields_sql,
     indexing_sql,
     learning_sql,
     lineage_sql,
@@ -48,6 +49,9 @@ STATEMENTS = {
     "join_window_sweep": capacity_sql.WINDOW_COMPARISON,
     "hot_process_ids": capacity_sql.HOTTEST_IDS,
     "open_windows_per_minute": capacity_sql.OPEN_WINDOWS,
+    "lateness_sweep": capacity_sql.LATENESS_COMPARISON,
+    "join_state_per_minute": capacity_sql.HELD_RECORDS,
+    "schema_usage": fields_sql.SCHEMA_CENSUS,
     "daily_index_routing": indexing_sql.ROUTED_DOCUMENTS,
     "index_upsert": indexing_sql.UPSERTED_INDEXES,
     "accumulate_into_index": indexing_sql.ACCUMULATED_INDEXES,

@@ -16,7 +16,7 @@ from eventloom.sinks.target import Target
 from eventloom.sources.datasets import SCHEMAS
 from eventloom.sources.replay import replay
 from eventloom.streaming.correlation import start_indexing
-from eventloom.streaming.hygiene import start_retry_filter
+from eventloom.streaming.hygiene import start_late_record_report, start_retry_filter
 from eventloom.streaming.indexing import start_periodic_flush, start_wall_clock_flush
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.monitoring import start_status_updates, status_table
@@ -128,6 +128,20 @@ def test_an_alert_waits_until_no_answer_can_come(spark, events):
     assert not carried_state(spark, events.checkpoint).read().collect()
 
 
+def test_stream_time_outlives_a_restart_and_redeliveries_are_reported_once(events):
+    late = events.target.table("late")
+
+    def start():
+        return start_late_record_report(events.stream, late, events.checkpoint, SETTINGS.lateness)
+
+    clocks = ["10:00", "9:00", "9:20", "9:19:59.999"]
+    records = [flat_event(offset, clock, None, "view") for offset, clock in enumerate(clocks)]
+    events.deliver(start, *records[:2])
+    events.deliver(start, *records[1:])
+    found = late.read().select("msg_offset", "behind_ms", "event_name").collect()
+    assert sorted(found) == [(1, 3_600_000, "view"), (3, 2_400_001, "view")]
+
+
 def test_a_retry_renews_the_memory_and_old_ids_are_forgotten(spark, events, crash_after_next_write):
     kept = events.target.table("kept")
 

@@ -127,9 +127,12 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
         for field, value in asdict(default).items():
             _add_option(command, field, value)
         return
-    readers = {timedelta: duration, datetime: instant, date: date.fromisoformat, type(None): str}
+    readers = {datetime: instant, date: date.fromisoformat, type(None): str}
     if isinstance(default, bool):
         form = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, timedelta):
+        seconds = int(default.total_seconds())
+        form, default = {"type": duration}, f"{seconds}s" if seconds % 60 else f"{seconds // 60}m"
     elif isinstance(default, tuple):
         form = {"type": type(default[0]), "nargs": "+"}
     else:

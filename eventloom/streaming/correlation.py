@@ -1,13 +1,17 @@
 """The whole job as a stream: from a topic to daily indexes."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.catalog import job
+from eventloom.functions.times import calendar_day
 from eventloom.operators.envelopes import (
     ARRIVAL_ORDER,
     RECORD,
@@ -16,8 +20,10 @@ from eventloom.operators.envelopes import (
     flat_envelopes,
     payload_envelopes,
 )
+from eventloom.operators.pairs import slot_of_event
 from eventloom.operators.writes import (
     DOCUMENT_KEY,
+    START_SIDE,
     as_documents,
     pair_writes,
     positioned,
@@ -71,6 +77,7 @@ def start_indexing(
         other_columns=("position", "payload_timestamp", "content"),
         start_columns=("position",),
         distinct=False,
+        thin_starts=partial(deciding_starts, settings=settings),
     )
     writes = start_writes(events.where("is_start")).union(pair_writes(pairs))
     documents = as_documents(writes, settings)
@@ -86,6 +93,36 @@ def start_indexing(
     return for_each_batch(documents, save, checkpoint, trigger)
 
 
+def deciding_starts(starts: DataFrame, settings: Settings) -> DataFrame:
+    """Leave out positioned starts whose pairs cannot be the last write of a day.
+
+    That write is triggered by the day's last start, or by a later event that has some start in its
+    window. A window covers the beginning or the end of a slot, so if it holds any of a slot's
+    starts it holds the earliest or the latest. Three starts per id, slot and day are enough.
+
+    Each task thins its own rows, without state or a shuffle. An id that restarts all the time then
+    no longer multiplies its events by its starts.
+    """
+    group = ["bpi_id", "slot", "day"]
+    order = ["clock_ms", *RECORD]
+    rows = starts.select(
+        *START_SIDE,
+        *RECORD,
+        "event_time",
+        slot_of_event(settings.window_ms).alias("slot"),
+        F.unix_date(calendar_day("position.time", settings.time_zone)).alias("day"),
+        F.unix_millis("position.time").alias("clock_ms"),
+    )
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = batch.select([*group, *order, "event_ms"]).to_pandas().sort_values(order)
+            times = in_order.groupby(group, sort=False)["event_ms"]
+            yield batch.take(np.unique([times.idxmin(), times.idxmax(), times.tail(1).index]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def start_correlation(
     frames: DataFrame,
     registry: DataFrame,

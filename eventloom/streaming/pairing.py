@@ -1,5 +1,6 @@
 """Pairing events with starts as they arrive, and noticing the starts that nothing follows."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,16 +41,20 @@ def pair_stream(
     start_columns: tuple[str, ...] = EVENT_ORDER,
     distinct: bool = True,
     only: Column | None = None,
+    thin_starts: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each pair of on-time records, as soon as the second of them arrives.
 
     The result has ``bpi_id`` and the structs ``other`` and ``start`` with the named columns. A
     record is forgotten once no on-time partner can arrive any more. With ``distinct``, repeated
-    rows count once; ``only`` is a further condition on the pair.
+    rows count once. ``only`` is a further condition on the pair, and ``thin_starts`` may leave out
+    the starts whose pairs the caller has no use for.
     """
     # One watermark serves both branches, so it keeps moving while no starts arrive.
     pairable = envelopes.where(arrived_on_time(settings) & F.col("bpi_id").isNotNull())
     starts, others = branches(with_event_watermark(pairable, settings))
+    if thin_starts:
+        starts = thin_starts(starts)
 
     def side(
         events: DataFrame, role: str, columns: tuple[str, ...], slot: Column, lane: Column

@@ -6,6 +6,7 @@ Each delivery starts a new query on the same checkpoint, so every step is also a
 import time
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from random import Random
 
 import pytest
 
@@ -22,7 +23,8 @@ from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.monitoring import start_status_updates, status_table
 from eventloom.streaming.pairing import start_timeout_alerts
 from eventloom.streaming.runtime import carried_state, for_each_batch
-from tests.support import flat_event, session_conf, write_rows
+from tests import model
+from tests.support import assert_same_rows, flat_event, session_conf, table_rows, write_rows
 
 SETTINGS = Settings(start_name="start")
 
@@ -110,6 +112,33 @@ def test_indexing_is_prompt_bounded_and_immune_to_fast_clocks(events):
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 1
 
 
+def test_ids_that_restart_all_the_time_lose_starts_but_no_document(events):
+    random = Random(1)
+
+    def record(offset, process_id, name):
+        minute = random.randrange(22 * 60, 26 * 60) + random.choice([0, 0, 0, -100, 100])
+        received = f"0:{minute + random.randrange(-30, 45)}"
+        return flat_event(offset, f"0:{minute}", process_id, name, received)
+
+    kinds = [(str(n), "view") for n in range(60) for _ in range(10)]
+    kinds += [(str(n), "process_started") for n in range(60) for _ in range(n * n // 10)]
+    settings = Settings()
+    envelopes = flat_envelopes(events.stream, settings)
+    query = events.deliver(
+        lambda: start_indexing(envelopes, events.target, settings, Lanes(1)),
+        *(record(offset, *kind) for offset, kind in enumerate(kinds)),
+    )
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated < len(kinds) / 2
+
+    received = [
+        model.envelope(row, model.Struct(name=row["event_name"], bpiId=row["bpi_id"]))
+        for row in table_rows(events.folder, "0")
+    ]
+    documents = events.target.index().read().select("index_name", "doc_id", "msg_offset")
+    expected = model.indexes(received, "received_at").values()
+    assert_same_rows(documents, model.pick(expected, documents.columns))
+
+
 def test_an_alert_waits_until_no_answer_can_come(spark, events):
     alerts = events.target.table("alerts")
 

@@ -22,6 +22,8 @@ _BYTES_AT_PATHS = "array<struct<path: string, bytes: binary>>"
 _CONTAINERS = (T.StructType, T.ArrayType, T.MapType)
 _SCALAR_KINDS = {T.IntegralType: "integer", T.FractionalType: "float", T.BooleanType: "boolean"}
 
+_Builder = Callable[[Column, T.DataType], Column]
+
 
 def find_field(record: Column, schema: T.StructType, name: str) -> Column:
     """The first value of a field called ``name``, at any depth, as ``struct<kind, value>``.
@@ -33,7 +35,19 @@ def find_field(record: Column, schema: T.StructType, name: str) -> Column:
     ``kind`` is ``text`` for strings and bytes, or else ``integer``, ``float``, ``boolean`` or
     ``other``. ``value`` is the winner as text, and null for a container.
     """
-    return _search(record, schema, name, in_list=False)
+    return _search(record, schema, name, _as_match).cast(_MATCH)
+
+
+def find_text_field(record: Column, schema: T.StructType, name: str) -> Column:
+    """:func:`find_field` for callers that ask only :func:`text_of` and :func:`is_non_text`.
+
+    Where the schema lets nothing but text match, the kind is a constant, even if nothing is found.
+    Spark then drops all tests of it, which would each repeat the search.
+    """
+    if not all(map(_is_text, _candidate_types(schema, name))):
+        return find_field(record, schema, name)
+    text = _search(record, schema, name, normalize).cast("string")
+    return F.struct(F.lit("text").alias("kind"), text.alias("value"))
 
 
 def text_of(match: Column) -> Column:
@@ -139,43 +153,43 @@ def bytes_values(value: Column, data_type: T.DataType, path: Column | None = Non
     return F.coalesce(found, nothing)
 
 
-def _search(value: Column, data_type: T.DataType, name: str, in_list: bool) -> Column:
-    if not _can_match(data_type, name, in_list):
-        return F.lit(None).cast(_MATCH)
+def _search(
+    value: Column, data_type: T.DataType, name: str, report: _Builder, in_list: bool = False
+) -> Column:
+    """``report`` of the first field that matches; it must be null for a null value."""
+    search = partial(_search, name=name, report=report)
+    if not _candidate_types(data_type, name, in_list):
+        return F.lit(None)
     if _is_union(data_type):
-        return _on_member(value, data_type, partial(_search, name=name, in_list=in_list))
+        return _on_member(value, data_type, partial(search, in_list=in_list))
     if isinstance(data_type, T.ArrayType):
-        matches = F.transform(value, lambda item: _search(item, data_type.elementType, name, True))
+        matches = F.transform(value, lambda item: search(item, data_type.elementType, in_list=True))
         return F.get(F.filter(matches, lambda match: match.isNotNull()), 0)
     fields = _fields(value, data_type)
     names = data_type.fieldNames()
     own = names.index(name) if name in names else len(names)
-    deeper = [
-        _search(child, kind, name, False)
-        for _, child, kind in fields[:own]
-        if _can_match(kind, name, False)
-    ]
-    direct = [_as_match(child, kind) for _, child, kind in fields[own : own + 1]]
+    deeper = [search(child, kind) for _, child, kind in fields[:own]]
+    direct = [report(child, kind) for _, child, kind in fields[own : own + 1]]
     return F.coalesce(*deeper, *direct)
 
 
-def _can_match(data_type: T.DataType, name: str, in_list: bool) -> bool:
+def _candidate_types(data_type: T.DataType, name: str, in_list: bool = False) -> list[T.DataType]:
+    """The types of the fields called ``name`` in the parts of a value that a search looks into."""
     if _is_union(data_type):
-        return any(_can_match(member.dataType, name, in_list) for member in data_type)
+        return [t for member in data_type for t in _candidate_types(member.dataType, name, in_list)]
     if isinstance(data_type, T.StructType):
-        return any(f.name == name or _can_match(f.dataType, name, False) for f in data_type)
+        deeper = [t for field in data_type for t in _candidate_types(field.dataType, name)]
+        return deeper + [field.dataType for field in data_type if field.name == name]
     if isinstance(data_type, T.ArrayType) and not in_list:
-        return _can_match(data_type.elementType, name, True)
-    return False
+        return _candidate_types(data_type.elementType, name, in_list=True)
+    return []
 
 
 def _as_match(value: Column, data_type: T.DataType) -> Column:
     if _is_union(data_type):
         return _on_member(value, data_type, _as_match)
-    if isinstance(data_type, T.StringType):
-        kind, text = "text", value
-    elif _is_bytes(data_type):
-        kind, text = "text", utf8_text(value)
+    if _is_text(data_type):
+        kind, text = "text", normalize(value, data_type)
     elif isinstance(data_type, _CONTAINERS):
         kind, text = "other", F.lit(None).cast("string")
     else:
@@ -184,9 +198,7 @@ def _as_match(value: Column, data_type: T.DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(F.lit(kind).alias("kind"), text.alias("value")))
 
 
-def _on_member(
-    union: Column, data_type: T.StructType, build: Callable[[Column, T.DataType], Column]
-) -> Column:
+def _on_member(union: Column, data_type: T.StructType, build: _Builder) -> Column:
     """``build`` applied to the first non-null member of a union; null if there is none."""
     cases = [(m.isNotNull(), build(m, kind)) for _, m, kind in _fields(union, data_type)]
     return reduce(lambda chosen, case: chosen.when(*case), cases[1:], F.when(*cases[0]))
@@ -216,6 +228,10 @@ def _has_part(data_type: T.DataType, test: Callable[[T.DataType], bool]) -> bool
     return isinstance(data_type, T.MapType) and _has_part(data_type.valueType, test)
 
 
+def _is_text(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.StringType, T.BinaryType))
+
+
 def _is_bytes(data_type: T.DataType) -> bool:
     return isinstance(data_type, T.BinaryType)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.json_text import KEEP_NULLS
-from eventloom.functions.nested import find_field, is_non_text, json_form, text_of
+from eventloom.functions.nested import find_text_field, is_non_text, json_form, text_of
 from eventloom.functions.text import equals_ignoring_case, utf8_text
 from eventloom.functions.times import ms_between
 from eventloom.settings import Settings
@@ -62,9 +62,10 @@ def classify(rows: DataFrame, settings: Settings) -> DataFrame:
 def payload_envelopes(rows: DataFrame, settings: Settings) -> DataFrame:
     """Envelopes of records that hold their event in a ``payload`` struct of any schema."""
     payload, schema = F.col("payload"), rows.schema["payload"].dataType
+    matches = [find_text_field(payload, schema, field) for field in settings.fields]
     looked_up = rows.withColumns(
         {
-            **{c: find_field(payload, schema, field) for c, field in zip(MATCHES, settings.fields)},
+            **dict(zip(MATCHES, matches, strict=True)),
             "event_json": json_form(payload, schema),
             "reject_reason": F.when(payload.isNull(), "null_payload"),
         }

@@ -5,6 +5,7 @@ which shuffles only pre-aggregated hashes. If no key is hot, it leaves Spark's p
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -146,10 +147,10 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _hashable_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
-    """The columns and struct fields that hold no map, which Spark refuses to hash."""
+    """The columns and struct fields that hold no map or variant, which Spark refuses to hash."""
     for field in schema:
         path = f"{prefix}`{field.name.replace('`', '``')}`"
-        if "map<" not in field.dataType.simpleString():
+        if not re.search(r"map<|variant\b(?!:)", field.dataType.simpleString()):
             yield path
         elif isinstance(field.dataType, StructType) and not prefix:
             yield from _hashable_columns(field.dataType, f"{path}.")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.filesystem import SharedPath
+from eventloom.operators.envelopes import RECORD
 
 _SAMPLES_PER_LANE = 100
 
@@ -55,9 +56,10 @@ class Lanes:
             file.publish_text(json.dumps(asdict(self)))
         return Lanes(**json.loads(file.read_text()))
 
-    def of_event(self) -> Column:
-        """The one lane of an event. Its copies get the same."""
-        return F.pmod(F.hash("partition_no", "msg_offset"), self._count())
+    def of_event(self, has_copies: bool) -> Column:
+        """The one lane of an event. Copies are told apart by their file, which a retry keeps."""
+        origin = [F.input_file_name()] if has_copies else []
+        return F.pmod(F.hash(*RECORD, *origin), self._count())
 
     def of_start(self) -> Column:
         """One row for each lane of a start's id."""

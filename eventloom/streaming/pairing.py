@@ -66,7 +66,8 @@ def pair_stream(
         return placed.drop(*EVENT_ORDER).alias(f"{role}s")
 
     window_ms = settings.window_ms
-    others = side(others, "other", other_columns, slot_of_event(window_ms), lanes.of_event())
+    own_lane = lanes.of_event(has_copies=not distinct)
+    others = side(others, "other", other_columns, slot_of_event(window_ms), own_lane)
     start_slots = F.explode(slots_of_start(window_ms))
     starts = side(starts, "start", start_columns, start_slots, lanes.of_start())
     meet = F.expr(f"""

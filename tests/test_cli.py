@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +24,11 @@ def test_every_job_is_listed_and_explains_itself(capsys):
         assert all(name in text for name in command or all_jobs())
 
 
+def test_the_list_of_jobs_in_the_docs_is_complete():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in text] == []
+
+
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     options = ["--index-prefix=x-", f"--target={tmp_path}/out", f"--result={tmp_path}/rows"]
     cli.main(["daily_index_routing", awkward_dir, *options])

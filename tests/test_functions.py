@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.functions.json_text import is_json_object, on_one_line
-from eventloom.functions.nested import bytes_values, count_nulls, find_field, json_form
+from eventloom.functions.nested import (
+    bytes_values,
+    count_nulls,
+    find_field,
+    find_text_field,
+    json_form,
+    text_of,
+)
 from eventloom.functions.text import equals_ignoring_case, utf8_text
 from eventloom.functions.times import calendar_day, floor_div, parse_instant_ms
 from eventloom.operators.envelopes import branches, payload_envelopes
@@ -65,6 +72,8 @@ LOOKUPS = {
 def test_lookup_order(spark, fields, expected):
     match = on_record(spark, fields, lambda record, schema: find_field(record, schema, "name"))
     assert match == (None if expected is None else ("text", expected))
+    text = on_record(spark, fields, lambda r, schema: text_of(find_text_field(r, schema, "name")))
+    assert text == expected
 
 
 @pytest.mark.parametrize(

@@ -101,7 +101,7 @@ def results(request, spark, sample_dir, awkward_dir):
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -38,6 +38,7 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
 
 
 def test_the_live_command_runs_from_topic_to_indexes(spark, awkward_dir, tmp_path, monkeypatch):
+    frames = java_avro.topic(spark, awkward_dir)
     schemas = {row["schema_id"]: row for row in table_rows(awkward_dir, "schema_registry")}
 
     class Registry:
@@ -51,7 +52,11 @@ def test_the_live_command_runs_from_topic_to_indexes(spark, awkward_dir, tmp_pat
             return Reply(200 if row else 404, json.dumps({"schema": row and row["schema_json"]}))
 
     def drain_all(streams):
-        drain(*sorted(streams.active, key=lambda query: not query.name.endswith("intake")))
+        queries = sorted(streams.active, key=lambda query: not query.name.endswith("intake"))
+        drain(*queries)
+        stages = queries[0].recentProgress[0].observedMetrics["stages"]
+        assert stages["read_count"] == len(frames)
+        assert stages["rejected_count"] == len(frames) - len(model.accepted(frames))
 
     topic = stream_dataset(spark, awkward_dir, "topic_frames")
     monkeypatch.setattr(cli, "read_topic", lambda *_: topic)
@@ -61,7 +66,7 @@ def test_the_live_command_runs_from_topic_to_indexes(spark, awkward_dir, tmp_pat
     addresses = ["--bootstrap-servers=broker.invalid", "--registry-url=https://registry.invalid"]
     cli.main(["live", *addresses, "--topic=events", "--trigger=0s", f"--target={tmp_path}"])
 
-    expected = model.indexes(java_avro.topic(spark, awkward_dir), "received_at").values()
+    expected = model.indexes(frames, "received_at").values()
     documents = Target(spark, str(tmp_path)).index().read().select("index_name", "msg_offset")
     assert_same_rows(documents, model.pick(expected, documents.columns))
 

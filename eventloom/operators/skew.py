@@ -4,12 +4,12 @@ One process id can hold a third of all rows. Each operator here first counts the
 which shuffles only pre-aggregated hashes. If no key is hot, it leaves Spark's plain plan alone.
 """
 
+import json
 import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +37,10 @@ class HotKey:
     pieces: int
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None
 ) -> list[HotKey]:
@@ -54,7 +58,7 @@ def hot_keys(
     if max(map(_input_bytes, inputs)) <= budget * _BYTES_PER_ROW:
         return []
 
-    most = min(_PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MOST_PIECES)
+    most = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_PIECES)
     hashed = _key_hash(keys).alias("key_hash")
     sides = rows.select(hashed, F.lit(False).alias("is_partner"))
     if partners is not None:
@@ -80,8 +84,15 @@ def hot_keys(
 
 
 def hot_key_table(spark: SparkSession, hot: Sequence[HotKey], **columns: list) -> DataFrame:
-    """One row per hot key, for :func:`with_hot_columns`."""
-    return spark.createDataFrame(pa.table({"_key_hash": [key.key_hash for key in hot], **columns}))
+    """One row of numbers per hot key, for :func:`with_hot_columns`."""
+    table = {"_key_hash": [key.key_hash for key in hot], **columns}
+    rows = json.dumps([dict(zip(table, row)) for row in zip(*table.values(), strict=True)])
+    fields = ", ".join(
+        f"{name} {'DOUBLE' if isinstance(values[0], float) else 'BIGINT'}"
+        for name, values in table.items()
+    )
+    listed = F.from_json(F.lit(rows), f"ARRAY<STRUCT<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def with_hot_columns(rows: DataFrame, keys: Sequence[str], per_hot_key: DataFrame) -> DataFrame:

@@ -40,23 +40,27 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
-
-    This cuts the lineage, and later passes read only the columns they need. The table lasts until
-    the application ends, or the :func:`scratch_scope` around the call.
-    """
-    spark = rows.sparkSession
+def scratch_path(spark: SparkSession) -> str:
+    """A new shared path that lasts until the application ends, or the :func:`scratch_scope`."""
     root = shared_folder(spark)
     if root not in _scratch_folders:
         scratch = SharedPath(spark, f"{root}/scratch-{uuid4().hex}")
         scratch.create_until_exit()
         _scratch_folders[root] = scratch.location
     path = f"{_scratch_folders[root]}/{uuid4().hex}"
-    rows.write.parquet(path)
     if (made := _made_in_scope.get()) is not None:
         made.append(SharedPath(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table at a :func:`scratch_path` and return a scan of it.
+
+    This cuts the lineage, and later passes read only the columns they need.
+    """
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_and_count(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.operators.skew import HotKey, hot_key_table, hot_keys, with_hot_columns
-from eventloom.workspace import materialize_and_count
+from eventloom.workspace import materialize, materialize_and_count
 
 _SAMPLES_PER_RANGE = 20
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -97,7 +97,7 @@ def following(value: Column | str) -> Running:
 class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, with hot groups cut into ranges.
 
-    Calls to :meth:`running` can be chained, and share one shuffle::
+    Calls to :meth:`running` can be chained. Without a hot group, they share one shuffle::
 
         Sequences.of(events, ["bpi_id"], ["event_ms"]).running(last=previous("event_ms")).rows
     """
@@ -145,7 +145,8 @@ class Sequences:
         names = rows.columns
         window_keys = self.keys
         if self.is_cut:
-            rows = self._with_carried(rows, columns)
+            # The rows are needed twice, for the summaries and for the windows.
+            rows = self._with_carried(materialize(rows), columns)
             window_keys = (*self.keys, "_is_hot", "_range")
         results = {
             name: spec.combine(

@@ -26,6 +26,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _PIECES_PER_PARTITION = 4
 _MOST_PIECES = 16_384
 
+_LANES = ("_left_lane", "_right_lane")
+
 
 @dataclass(frozen=True)
 class HotKey:
@@ -37,6 +39,10 @@ class HotKey:
     pieces: int
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -52,10 +58,9 @@ def hot_keys(
     with at most ``2 * n`` pieces between them, whatever the size of the data. A key that misses the
     list has ``n`` keys ahead of it, so it holds less than one ``n``-th of the work.
     """
-    conf = rows.sparkSession.conf
-    budget = int(conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    inputs = [rows] if partners is None else [rows, partners]
-    if max(map(_input_bytes, inputs)) <= budget * _BYTES_PER_ROW:
+    budget = rows_per_task(rows.sparkSession)
+    # Small inputs can still have many pairs, so a join with partners is always measured.
+    if partners is None and _input_bytes(rows) <= budget * _BYTES_PER_ROW:
         return []
 
     most = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_PIECES)
@@ -116,7 +121,8 @@ def lookup_join(
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    return _join_in_lanes(rows, lookup, keys, how, hot, [key.pieces for key in hot])
+    rows, lookup = _in_lanes(rows, lookup, keys, hot, [key.pieces for key in hot])
+    return rows.join(lookup, [*keys, *_LANES], how).drop(*_LANES)
 
 
 def many_to_many_join(
@@ -136,7 +142,14 @@ def many_to_many_join(
     left_lanes = [
         min(key.pieces, math.ceil(math.sqrt(key.pieces * key.rows / key.partners))) for key in hot
     ]
-    return _join_in_lanes(left, right, keys, "inner", hot, left_lanes)
+    # A tile is small going in and large coming out. Left to itself, Spark would merge them again.
+    tasks = max(shuffle_partitions(left.sparkSession), sum(key.pieces for key in hot))
+    tile = F.struct(*keys, *_LANES)
+    left, right = (
+        side.dropna(subset=keys).withColumn("_tile", tile).repartition(tasks, "_tile")
+        for side in _in_lanes(left, right, keys, hot, left_lanes)
+    )
+    return left.join(right.drop(*keys), "_tile").drop("_tile", *_LANES)
 
 
 def on_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,14 +180,14 @@ def _hashable_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
             yield from _hashable_columns(field.dataType, f"{path}.")
 
 
-def _join_in_lanes(
+def _in_lanes(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: str,
     hot: Sequence[HotKey],
     left_lanes: list[int],
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their lanes, such that each pair of rows meets in exactly one tile."""
     right_lanes = [max(1, key.pieces // lanes) for key, lanes in zip(hot, left_lanes)]
     grid = hot_key_table(left.sparkSession, hot, _left_lanes=left_lanes, _right_lanes=right_lanes)
 
@@ -188,6 +201,4 @@ def _join_in_lanes(
             *rows.columns, lane.alias(f"_{own}_lane"), every_lane.alias(f"_{opposite}_lane")
         )
 
-    lanes = ["_left_lane", "_right_lane"]
-    dealt_left, dealt_right = in_lanes(left, "left", "right"), in_lanes(right, "right", "left")
-    return dealt_left.join(dealt_right, [*keys, *lanes], how).drop(*lanes)
+    return in_lanes(left, "left", "right"), in_lanes(right, "right", "left")

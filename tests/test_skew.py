@@ -17,8 +17,13 @@ FOLDS = {"sum": sum, "min": lambda v: min(v, default=None), "max": lambda v: max
 
 
 @pytest.fixture
-def uncoalesced(spark, strained):
-    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+def scaled_down(spark, strained):
+    """Adaptive execution with partitions that are as small as the tests' tables."""
+    conf = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
     with session_conf(spark, conf):
         yield
 
@@ -40,7 +45,9 @@ def frame_of(spark, rows):
 
 
 def largest_share(rows):
-    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    # The sum keeps every column in use, so that no step of the plan is optimised away.
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.hash(*rows.columns)))
+    tasks = Counter({task: count for task, count, _ in per_task.collect()})
     return max(tasks.values()) / tasks.total()
 
 
@@ -81,7 +88,7 @@ def test_running_values_equal_a_walk_through_each_group(spark, request, is_cut):
     assert_same_rows(result.rows, expected)
 
 
-def test_a_burst_within_one_instant_is_cut_too(spark, uncoalesced):
+def test_a_burst_within_one_instant_is_cut_too(spark, scaled_down):
     burst = spark.range(6000).selectExpr("'hot' AS key", "0 AS instant", "id")
     ordered = Sequences.of(burst, ["key"], ["instant", "id"])
     numbered = ordered.running(n=before("sum", F.lit(1))).rows
@@ -89,7 +96,7 @@ def test_a_burst_within_one_instant_is_cut_too(spark, uncoalesced):
     assert numbered.where("n = id").count() == 6000
 
 
-def test_a_mass_of_copies_is_merged_before_the_shuffle(spark, uncoalesced, capsys):
+def test_a_mass_of_copies_is_merged_before_the_shuffle(spark, scaled_down, capsys):
     rows = spark.range(3000).selectExpr("'hot' AS key", "if(id % 3 = 0, 0, id) AS n")
     distinct = Sequences.of(rows, ["key"], ["n"], distinct=True).rows
     distinct.explain()
@@ -97,7 +104,7 @@ def test_a_mass_of_copies_is_merged_before_the_shuffle(spark, uncoalesced, capsy
     assert distinct.count() == 2001
 
 
-def test_the_list_of_hot_keys_is_bounded(spark, uncoalesced):
+def test_the_list_of_hot_keys_is_bounded(spark, scaled_down):
     many_warm_keys = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
     hot = hot_keys(many_warm_keys, ["key"])
     assert hot[0].rows == 20_000
@@ -111,7 +118,7 @@ def test_lookup_join_equals_the_plain_join(spark, strained, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_lookup_join_spreads_identical_rows(spark, uncoalesced):
+def test_lookup_join_spreads_identical_rows(spark, scaled_down):
     copies = spark.range(4000, numPartitions=40).selectExpr("if(id < 0, '', 'hot') AS key")
     assert largest_share(lookup_join(copies, frame_of(spark, [{"key": "hot"}]), ["key"])) < 0.25
 
@@ -124,10 +131,16 @@ def test_many_to_many_join_equals_the_plain_join(spark, strained):
 
 
 @pytest.mark.parametrize(("events", "starts"), [(4000, 2), (2, 4000), (90, 90)])
-def test_the_pairs_of_one_crowded_window_are_spread(spark, uncoalesced, events, starts):
+def test_the_pairs_of_one_crowded_window_are_spread(spark, strained, events, starts):
     sides = (
         spark.range(n).selectExpr("'hot' AS bpi_id", "id AS event_ms") for n in (events, starts)
     )
     pairs = pair_events(*sides, window_ms=10_000)
     assert pairs.count() == events * starts
     assert largest_share(pairs) < 0.25
+
+
+def test_a_small_input_with_many_pairs_is_spread_under_the_default_settings(spark):
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    side = spark.range(3000).selectExpr("if(id < 0, '', 'hot') AS bpi_id", "id AS event_ms")
+    assert largest_share(pair_events(side, side, window_ms=10_000)) < 0.25

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from eventloom.operators.envelopes import MATCHES, RECORD, classify
-from eventloom.operators.skew import lookup_join, on_all_cores
+from eventloom.operators.skew import on_all_cores
 from eventloom.settings import Settings
 from eventloom.sources import avro_binary, record_views
 from eventloom.sources.avro_binary import InvalidBody, InvalidSchema, Record, record_reader
@@ -26,11 +26,8 @@ from eventloom.sources.avro_binary import InvalidBody, InvalidSchema, Record, re
 cloudpickle.register_pickle_by_value(avro_binary)
 cloudpickle.register_pickle_by_value(record_views)
 
-# A registry within these bounds travels with the tasks too. A larger one is joined.
-MAX_SHIPPED_SCHEMAS = 1_000
-MAX_SHIPPED_SCHEMA_BYTES = 64 * 1024
-
-_RECURSION_LIMIT = 20_000
+# Calls between Python functions take only heap memory, so a record may be as deep as it likes.
+_NO_RECURSION_LIMIT = 2**31 - 1
 
 # Gives the schema under an id, or None. It is called on executors, once per task and id.
 SchemaLookup = Callable[[str], str | None]
@@ -73,22 +70,16 @@ def decode(
     ``registry`` lacks is asked of ``new_schemas`` before it counts as unknown.
     """
     identified = with_schema_id(on_all_cores(frames, RECORD))
-    shipped = _shippable(registry)
-    if shipped is None:
-        join = DataFrame.join if frames.isStreaming else lookup_join
-        schemas = registry.select("schema_id", "schema_json")
-        described = join(identified, schemas, ["schema_id"], "left")
-    else:
-        described = identified.withColumn("schema_json", F.lit(None).cast("string"))
-
-    decoder = _body_decoder(shipped or {}, new_schemas, views)
+    # The registry does not grow with the topic, so all of it travels with the tasks.
+    shipped = dict(registry.select("schema_id", "schema_json").collect())
+    decoder = _body_decoder(shipped, new_schemas, views)
     reason = """
         CASE WHEN msg_value IS NULL THEN 'null_value'
              WHEN schema_id IS NULL THEN 'bad_header'
              ELSE decoded.reject_reason END AS reject_reason
     """
-    return described.withColumn(
-        "decoded", decoder("schema_id", "schema_json", F.expr("substring(msg_value, 6)"))
+    return identified.withColumn(
+        "decoded", decoder("schema_id", F.expr("substring(msg_value, 6)"))
     ).select(*identified.columns, F.expr(reason), *(f"decoded.{name}" for name in views))
 
 
@@ -127,13 +118,6 @@ def quarantined(decoded: DataFrame, frames: DataFrame) -> DataFrame:
     return rejects.select(*frames.columns, "schema_id", "reject_reason")
 
 
-def _shippable(registry: DataFrame) -> dict[str, str] | None:
-    bounded = f"if(octet_length(schema_json) <= {MAX_SHIPPED_SCHEMA_BYTES}, schema_json, NULL)"
-    rows = registry.selectExpr("schema_id", bounded).take(MAX_SHIPPED_SCHEMAS + 1)
-    fits = len(rows) <= MAX_SHIPPED_SCHEMAS and all(text is not None for _, text in rows)
-    return {schema_id: text for schema_id, text in rows} if fits else None
-
-
 def _body_decoder(
     shipped: dict[str, str], new_schemas: SchemaLookup | None, views: dict[str, View]
 ) -> Callable[..., Column]:
@@ -143,8 +127,8 @@ def _body_decoder(
     derivations = [view.of_record for view in views.values()]
     no_views = (None,) * len(views)
 
-    def decoder_for(schema_id: str | None, joined_schema: str | None) -> Callable[[bytes], tuple]:
-        schema_json = shipped.get(schema_id, joined_schema)
+    def decoder_for(schema_id: str | None) -> Callable[[bytes], tuple]:
+        schema_json = shipped.get(schema_id)
         if schema_json is None and schema_id and new_schemas:
             schema_json = new_schemas(schema_id)
         if schema_json is None:
@@ -157,21 +141,21 @@ def _body_decoder(
         def decode_body(body: bytes) -> tuple:
             try:
                 record = read(body)
-                return (None, *[derive(record) for derive in derivations])
-            except (InvalidBody, RecursionError):
+            except InvalidBody:
                 return ("bad_body", *no_views)
+            return (None, *[derive(record) for derive in derivations])
 
         return decode_body
 
-    def decode_bodies(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
+    def decode_bodies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        sys.setrecursionlimit(_NO_RECURSION_LIMIT)
         decoders: dict[str | None, Callable[[bytes], tuple]] = {}
         for batch in batches:
             results = []
             columns = (column.to_numpy(zero_copy_only=False) for column in batch)
-            for schema_id, joined_schema, body in zip(*columns, strict=True):
+            for schema_id, body in zip(*columns, strict=True):
                 if schema_id not in decoders:
-                    decoders[schema_id] = decoder_for(schema_id, joined_schema)
+                    decoders[schema_id] = decoder_for(schema_id)
                 results.append(decoders[schema_id](body))
             yield pa.array(results, result_type)
 

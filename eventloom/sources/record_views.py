@@ -1,6 +1,7 @@
 """What executors report about a decoded record, in shapes that do not depend on its schema."""
 
 import json
+from collections import deque
 from collections.abc import Iterator, Sequence
 from typing import Any
 
@@ -24,46 +25,68 @@ _ENCODER = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators
 
 
 def as_json(record: Record) -> str:
-    return _ENCODER.encode(record)
+    try:
+        return _ENCODER.encode(record)
+    except RecursionError:
+        return "".join(_json_parts(record))
 
 
 def matches(names: Sequence[str], record: Record) -> list[tuple | None]:
     """Kind, value and path of the first match of each name, by the rules of ``find_field``."""
     found = dict.fromkeys(names)
-    _visit(record, set(names), "", found)
+    _visit(record, set(names), [], found)
     return [found[name] for name in names]
 
 
 def nodes(record: Record) -> list[tuple]:
     """Kind, value, path and path without list positions of everything inside a record."""
-    return [node for key, value in record.items() for node in _walk(value, key, key)]
+    found, waiting = [], deque((value, key, key) for key, value in record.items())
+    while waiting:
+        value, path, plain = waiting.popleft()
+        if isinstance(value, list):
+            waiting += ((item, f"{path}[{place}]", plain) for place, item in enumerate(value))
+            continue
+        found.append((*_describe(value, path), plain))
+        if isinstance(value, dict):
+            waiting += ((item, f"{path}.{key}", f"{plain}.{key}") for key, item in value.items())
+    return found
 
 
-def _visit(record: Record, wanted: set[str], prefix: str, found: dict[str, tuple | None]) -> None:
+def _visit(record: Record, wanted: set[str], path: list[str], found: dict[str, Any]) -> None:
     """Look for all names in one pass. A name is no longer wanted once its own field has passed."""
     for key, value in record.items():
         if key in wanted:
             wanted.remove(key)
             if value is not None and found[key] is None:
-                found[key] = _describe(value, prefix + key)
+                found[key] = _describe(value, "".join(path) + key)
             if not wanted:
                 return
         if type(value) in _SEARCHED:
-            step = _SEARCHED[type(value)]
+            path.append(key + _SEARCHED[type(value)])
             for child in value if type(value) is list else [value]:
                 if type(child) is Record:
-                    _visit(child, wanted.copy(), prefix + key + step, found)
+                    _visit(child, wanted.copy(), path, found)
+            path.pop()
 
 
-def _walk(value: Any, path: str, plain_path: str) -> Iterator[tuple]:
-    if isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from _walk(item, f"{path}[{place}]", plain_path)
-        return
-    yield (*_describe(value, path), plain_path)
-    if isinstance(value, dict):
-        for key, item in value.items():
-            yield from _walk(item, f"{path}.{key}", f"{plain_path}.{key}")
+def _json_parts(record: Record) -> Iterator[str]:
+    """The JSON of a record that is too deep for the built-in encoder, whose stack is fixed."""
+    open_values = [(iter([("", record)]), "")]
+    while open_values:
+        for lead, value in open_values[-1][0]:
+            if not value or not isinstance(value, (dict, list)):
+                yield lead + _ENCODER.encode(value)
+                continue
+            if isinstance(value, dict):
+                brackets, items = "{}", [(f"{_ENCODER.encode(k)}:", v) for k, v in value.items()]
+            else:
+                brackets, items = "[]", [("", item) for item in value]
+            yield lead + brackets[0]
+            members = [items[0], *((f",{label}", item) for label, item in items[1:])]
+            open_values.append((iter(members), brackets[1]))
+            break
+        else:
+            yield open_values.pop()[1]
 
 
 def _describe(value: Any, path: str) -> tuple[str, str | None, str]:

@@ -100,11 +100,27 @@ def test_names_resolve_within_their_namespace():
     assert record_reader(json.dumps(schema))(body) == expected
 
 
-@pytest.mark.parametrize("shipped", [1000, 1], ids=["small registry", "registry too large to ship"])
-def test_each_frame_is_read_with_its_own_schema(spark, monkeypatch, shipped):
-    monkeypatch.setattr(frames, "MAX_SHIPPED_SCHEMAS", shipped)
+@pytest.mark.parametrize(
+    "schema",
+    [record("A", a="A"), record("A", x=["null", record("B", a="A")], b="B")],
+    ids=["directly", "through another"],
+)
+def test_a_record_that_contains_itself_has_no_valid_body(schema):
+    with pytest.raises(InvalidBody):
+        record_reader(json.dumps(schema))(bytes(5000))
+
+
+@examples
+@given(st.randoms(use_true_random=True))
+def test_deep_records_are_written_like_shallow_ones(random):
+    decoded = read_every_type(random_value(EVERY_TYPE, random)[1])
+    assert "".join(record_views._json_parts(decoded)) == record_views.as_json(decoded)
+
+
+@pytest.mark.parametrize("depth", [7_000, 12_000, 200_000])
+def test_each_frame_is_read_with_its_own_schema_at_any_depth(spark, depth):
     schemas = {"1": record("R", name="string"), "2": "string", "3": record("L", to=["null", "L"])}
-    depth = 2000
+    schemas |= {str(number): record("Unused") for number in range(10, 1_500)}
     expected = {
         frame(1, sized(b"go")): (None, '{"name":"go"}'),
         frame(3, varint(1) * depth + varint(0)): (
@@ -123,5 +139,6 @@ def test_each_frame_is_read_with_its_own_schema(spark, monkeypatch, shipped):
         topic.selectExpr("*", "0 AS partition_no", "0 AS msg_offset"),
         spark.createDataFrame(pa.table(registry)),
         event_json=frames.AS_JSON,
+        matches=frames.as_matches(model.FIELDS),
     )
     assert {r.msg_value: (r.reject_reason, r.event_json) for r in decoded.collect()} == expected

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,16 @@ from eventloom.sources.kafka import Topic, read_topic
 from eventloom.sources.registry import LiveRegistry
 from eventloom.streaming.correlation import start_correlation
 from eventloom.streaming.lanes import Lanes
+from eventloom.streaming.live import start_live_correlation
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 _LIVE = """Correlate a live Kafka topic into daily indexes, until stopped.
 
+At the pace "topic", a record is late only behind its own partition, so a backlog pairs in full. At
+the pace "arrival", it is late by the consumer's clock, and --lanes and --busy-id spread the join.
+Without --search-url, the indexes are kept in the target.
+
 Logins are read from the environment: EVENTLOOM_REGISTRY_USER, EVENTLOOM_REGISTRY_PASSWORD,
 EVENTLOOM_SEARCH_USER and EVENTLOOM_SEARCH_PASSWORD.
 """
@@ -62,26 +68,30 @@ def instant(text: str) -> datetime:
 
 
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
-    def endpoint(service: str, url: str) -> Endpoint:
-        user = os.environ.get(f"EVENTLOOM_{service}_USER")
-        password = os.environ.get(f"EVENTLOOM_{service}_PASSWORD", "")
-        return Endpoint(url, user, password, options.ca_file)
-
-    registry = LiveRegistry(endpoint("REGISTRY", options.registry_url))
+    registry = LiveRegistry(_endpoint("REGISTRY", options.registry_url, options))
     kafka_options = dict(pair.split("=", 1) for pair in options.kafka_option)
-    start_correlation(
+    start = start_live_correlation
+    if options.pace == "arrival":
+        busy = dict.fromkeys(options.busy_id, spark.sparkContext.defaultParallelism)
+        start = partial(start_correlation, lanes=Lanes(options.lanes, busy))
+    start(
         read_topic(spark, Topic(options.bootstrap_servers, options.topic, options=kafka_options)),
         registry.table(spark),
         Target(spark, options.target),
         _value("settings", Settings(), options),
-        Lanes(options.lanes, dict.fromkeys(options.busy_id, spark.sparkContext.defaultParallelism)),
-        BulkWriter(endpoint("SEARCH", options.search_url)) if options.search_url else None,
-        options.trigger,
-        registry.schema_of,
+        search=_value("search", None, options),
+        trigger=options.trigger,
+        new_schemas=registry.schema_of,
     )
     spark.streams.awaitAnyTermination()
 
 
+def _endpoint(service: str, url: str, options: argparse.Namespace) -> Endpoint:
+    user = os.environ.get(f"EVENTLOOM_{service}_USER")
+    password = os.environ.get(f"EVENTLOOM_{service}_PASSWORD", "")
+    return Endpoint(url, user, password, options.ca_file)
+
+
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("eventloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -99,8 +109,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     live.add_argument("--topic", required=True)
     live.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
     live.add_argument("--registry-url", required=True)
-    live.add_argument("--search-url", help="without it, the indexes are kept in the target")
-    live.add_argument("--ca-file", help="certificates to trust instead of the system's")
+    _add_option(live, "search", None)
+    live.add_argument("--pace", choices=("topic", "arrival"), default="topic")
     live.add_argument("--target", required=True, help="the folder for tables and checkpoints")
     live.add_argument("--busy-id", action="append", default=[], help="gets one lane per core")
     _add_option(live, "lanes", Lanes().usual)
@@ -127,6 +137,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
         for field, value in asdict(default).items():
             _add_option(command, field, value)
         return
+    if name == "search":
+        command.add_argument("--search-url", help="a search cluster to save the documents in")
+        command.add_argument("--ca-file", help="certificates to trust instead of the system's")
+        return
     readers = {datetime: instant, date: date.fromisoformat, type(None): str}
     if isinstance(default, bool):
         form = {"action": argparse.BooleanOptionalAction}
@@ -145,4 +159,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
 def _value(name: str, default: Any, options: argparse.Namespace) -> Any:
     if isinstance(default, Settings):
         return replace(default, **{field: getattr(options, field) for field in asdict(default)})
+    if name == "search":
+        url = options.search_url
+        return BulkWriter(_endpoint("SEARCH", url, options)) if url else None
     return getattr(options, name)

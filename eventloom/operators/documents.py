@@ -108,12 +108,9 @@ def session_summaries(pages: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def opening_page() -> list[Column]:
-    """Aggregates for a document that must be one row: its first page, and how many pages it has."""
-    return [
-        F.min_by("related_events", "page_no").alias("related_events"),
-        F.count("*").alias("page_count"),
-    ]
+def whole_documents(pages: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each document as a single row, for a reader that cannot take pages."""
+    return pages.groupBy(*keys).agg(*aggregates, *merged_document(["page_no"]))
 
 
 def as_pieces(documents: DataFrame) -> DataFrame:

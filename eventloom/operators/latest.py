@@ -20,6 +20,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.min_by)
 
 
+def last_version_per_key(
+    rows: DataFrame, keys: Sequence[str], version: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """All rows that share the ``version`` of their key's greatest row by ``order`` and version."""
+    last = rows.groupBy(*keys).agg(F.max_by(version, F.struct(*order, version)).alias(version))
+    return rows.join(last, [*keys, version], "left_semi").select(*rows.columns)
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[..., Column]
 ) -> DataFrame:

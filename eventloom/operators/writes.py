@@ -43,12 +43,13 @@ def routed(documents: DataFrame, settings: Settings) -> DataFrame:
 def positioned(envelopes: DataFrame, clock: str = "event_time", typed: bool = False) -> DataFrame:
     """Add ``position``, which names each record and orders all by ``clock``, and ``content``.
 
-    The content is the event's JSON. With ``typed`` it is the payload instead, where there is one,
-    and :func:`surviving` converts it. That spares the JSON of all the events that get replaced.
+    The content is the event's JSON, or else its raw frame. With ``typed`` it is the payload where
+    there is one, and :func:`surviving` converts it. That spares the JSON of replaced events.
     """
     source = F.col("source_table") if "source_table" in envelopes.columns else F.lit("")
     position = F.struct(F.col(clock).alias("time"), source.alias("source_table"), *RECORD)
-    content = "payload" if typed and "payload" in envelopes.columns else "event_json"
+    forms = ["payload"] * typed + ["event_json", "msg_value"]
+    content = next(name for name in forms if name in envelopes.columns)
     return envelopes.withColumns({"position": position, "content": F.col(content)})
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from eventloom.catalog import job
 from eventloom.operators.documents import (
     DOCUMENT_FIELDS,
+    SESSION_KEY,
     as_pieces,
-    opening_page,
     session_pages,
     session_summaries,
 )
@@ -35,7 +35,7 @@ from eventloom.operators.writes import (
 from eventloom.settings import Settings
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import ARCHIVES, pooled, read_dataset, read_events
-from eventloom.sources.frames import intake, quarantined
+from eventloom.sources.frames import AS_JSON, decode, decode_envelopes, quarantined
 from eventloom.workspace import materialize
 
 # How many deployments share one pass over the events.
@@ -61,10 +61,19 @@ def replay_topic(
     Frames are decoded once, into the table ``intake``. The tables ``audit`` and ``quarantine`` and
     the indexes are all derived from that, and each reads only the columns it needs.
     """
-    envelopes = target.publish("intake", intake(frames, registry, settings))
+    decoded = decode_envelopes(frames, registry, settings, with_json=False)
+    envelopes = target.publish("intake", decoded)
     target.publish("audit", audit_trail(envelopes))
     target.quarantine(quarantined(envelopes, frames))
-    return target.index().overwrite(final_documents(accepted(envelopes), settings)).read()
+    return target.index().overwrite(frame_documents(accepted(envelopes), registry, settings)).read()
+
+
+def frame_documents(envelopes: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+    """The final documents of envelopes that hold raw frames. Only the survivors become JSON."""
+    raw = final_documents(envelopes, settings)
+    frames = raw.withColumn("msg_value", F.col("related_events")[0])
+    rendered = decode(frames, registry, event_json=AS_JSON)
+    return rendered.withColumn("related_events", F.array("event_json")).select(*raw.columns)
 
 
 @job
@@ -150,9 +159,8 @@ def correlate_sessions_to_index(
 ) -> DataFrame:
     """Backfill with whole sessions of writes as documents, in the place of single events.
 
-    A session goes to the index of the day on which it ends. The table ``sessions`` holds every
-    session's events in write order. An indexed document holds the first page of them; if its
-    ``page_count`` is above 1, the rest is in that table.
+    A session goes to the index of the day on which it ends, with all its events in write order, as
+    pages. The table ``sessions`` also keeps the sessions that later ones have replaced.
     """
     output = Target(spark, target)
     events = read_events(spark, data_dir, settings)
@@ -164,23 +172,20 @@ def correlate_sessions_to_index(
     last_record = F.max_by(F.struct(*RECORD), "write_order").alias("last_record")
     pages = output.publish("sessions", session_pages(pieces, settings.session_gap, last_record))
 
-    sessions = session_summaries(
-        pages, *opening_page(), F.max_by("last_record", "page_no").alias("last_record")
-    ).withColumn("written_at", F.col("window_end"))
-    return (
-        output.index()
-        .save_if_newer(routed(sessions, settings))
-        .compact()
-        .read()
-        .selectExpr(
-            *DOCUMENT_KEY,
-            "window_start",
-            "window_end",
-            "event_count",
-            "start_event_added",
-            "last_record.partition_no AS last_partition",
-            "last_record.msg_offset AS last_offset",
-        )
+    ends = pages.groupBy(*SESSION_KEY).agg(F.max("window_end").alias("written_at"))
+    index = output.index().save_if_newer(routed(pages.join(ends, list(SESSION_KEY)), settings))
+    return session_summaries(
+        index.compact().read(),
+        F.max("index_name").alias("index_name"),
+        F.max_by("last_record", "page_no").alias("last_record"),
+    ).selectExpr(
+        *DOCUMENT_KEY,
+        "window_start",
+        "window_end",
+        "event_count",
+        "start_event_added",
+        "last_record.partition_no AS last_partition",
+        "last_record.msg_offset AS last_offset",
     )
 
 

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from eventloom.catalog import job
 from eventloom.functions.json_text import STRICT, is_json_object, variant_string
-from eventloom.operators.documents import DOCUMENT_FIELDS, events_or_empty, merged_document
+from eventloom.operators.documents import (
+    DOCUMENT_FIELDS,
+    events_or_empty,
+    merged_pages,
+    whole_documents,
+)
 from eventloom.operators.latest import last_per_key
+from eventloom.operators.sequences import Sequences
 from eventloom.operators.skew import lookup_join
 from eventloom.operators.writes import DOCUMENT_KEY, routed
 from eventloom.settings import Settings
@@ -57,7 +63,7 @@ def index_upsert(
     where nothing was saved.
     """
     queue, index = _open_queue(spark, data_dir, Target(spark, target), settings)
-    index.save(last_per_key(queue, DOCUMENT_KEY, ["write_id"]))
+    index.save(last_per_key(queue, DOCUMENT_KEY, ["write_id"]), index_names(queue))
     return index.read().select(*SAVED_COLUMNS)
 
 
@@ -67,45 +73,35 @@ def accumulate_into_index(
 ) -> DataFrame:
     """Apply the queue to the indexes by merging, so that documents grow and lose nothing.
 
-    An indexed document is one row, so it must fit into one. ``merge_pending_documents`` and
-    ``session_documents`` merge lists of any length.
+    The indexes hold pages, so a document can grow to any length. Only the result has each as a row.
     """
     queue, index = _open_queue(spark, data_dir, Target(spark, target), settings)
     accumulate(queue, index)
-    return index.read().select(
-        *DOCUMENT_KEY,
-        "latest_update_timestamp",
-        "start_event_added",
-        events_or_empty().alias("related_events"),
-        F.expr("coalesce(merged_count, 0) AS merged_count"),
-    )
+    merged_count = F.expr("coalesce(sum(merged_count), 0) AS merged_count")
+    documents = whole_documents(index.read(), DOCUMENT_KEY, merged_count)
+    return documents.select(*DOCUMENT_KEY, *DOCUMENT_FIELDS, "merged_count")
 
 
 def accumulate(queue: DataFrame, index: DailyIndex) -> None:
     """Append routed documents to the stored ones, in order of ``write_id``.
 
-    Each document remembers the last ``write_id`` that went into it, so a queue can be applied again
+    Each page remembers the last ``write_id`` that went into it, so a queue can be applied again
     as it grows, and only its new part is appended.
     """
     touched = index_names(queue)
     stored = index.declare(queue.schema).declare("merged_count BIGINT").read(touched)
-    applied = stored.where("write_id IS NOT NULL").selectExpr(*DOCUMENT_KEY, "write_id AS applied")
+    applied = stored.groupBy(*DOCUMENT_KEY).agg(F.max("write_id").alias("applied"))
     fresh = (
         lookup_join(queue, applied, DOCUMENT_KEY, "left")
         .where("applied IS NULL OR write_id > applied")
         .selectExpr(*SAVED_COLUMNS, "1L AS merged_count")
         .distinct()
     )
-    merged = (
-        stored.select(*fresh.columns)
-        .union(fresh)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(
-            *merged_document(["write_id"]),
-            F.max("written_at").alias("written_at"),
-            F.max("write_id").alias("write_id"),
-            F.sum("merged_count").alias("merged_count"),
-        )
+    merged = merged_pages(
+        Sequences.of(stored.select(*fresh.columns).union(fresh), DOCUMENT_KEY, ["write_id"]),
+        F.max("written_at").alias("written_at"),
+        F.max("write_id").alias("write_id"),
+        F.sum("merged_count").alias("merged_count"),
     )
     index.overwrite(merged, touched)
 

@@ -18,12 +18,14 @@ from eventloom.operators.writes import (
     live_documents,
     without_content,
 )
-from eventloom.plans.correlation import replay_topic
+from eventloom.plans.correlation import frame_documents, replay_topic
+from eventloom.plans.topic import stored_topic
 from eventloom.settings import Settings
 from eventloom.sinks.daily_index import DailyIndex, index_names
+from eventloom.sinks.search import BulkWriter, with_bulk_lines, write_request_files
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, read_events
-from eventloom.sources.frames import intake, quarantined
+from eventloom.sources.frames import decode_envelopes, quarantined
 from eventloom.workspace import materialize
 
 
@@ -65,14 +67,14 @@ def retry_quarantine(registry: DataFrame, target: Target, settings: Settings) ->
     quarantine, history, index = target.table("quarantine"), target.table("intake"), target.index()
     held = quarantine.read()
     frames = held.where("reject_reason = 'unknown_schema'").drop("schema_id", "reject_reason")
-    retried = materialize(intake(frames, registry, settings))
+    retried = materialize(decode_envelopes(frames, registry, settings, with_json=False))
     recovered = retried.where("reject_reason IS NULL")
 
     history.append(recovered)
     affected = lookup_join(
         accepted(history.read()), recovered.select("bpi_id").distinct(), ["bpi_id"], "left_semi"
     )
-    due = final_documents(materialize(affected), settings)
+    due = frame_documents(materialize(affected), registry, settings)
     changes = materialize(_differences(due, index.read(), "left"))
     index.save(changes.select(*due.columns))
 
@@ -111,23 +113,62 @@ def rebuild_day(envelopes: DataFrame, index: DailyIndex, day: date, settings: Se
     index.overwrite(final_documents(events, settings).where(F.col("index_name") == name), {name})
 
 
+@job
+def backfill_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = Settings(),
+    search: BulkWriter | None = None,
+) -> DataFrame:
+    """Make a search cluster's indexes equal to a replay of the topic, on the days that it covers.
+
+    ``index_documents`` says what the cluster holds. Each rebuilt document is saved, and every other
+    one in its index is deleted. Without a ``search`` cluster, the actions are written as request
+    files. They can be applied in any order and more than once, and the result lists them.
+    """
+    output = Target(spark, target)
+    rebuilt = replay_topic(*stored_topic(spark, data_dir), output, settings)
+    stored = (
+        read_dataset(spark, data_dir, "index_documents")
+        .where(F.col("index_name").isin(sorted(output.index().partitions())))
+        .selectExpr(*DOCUMENT_KEY, "true AS is_stored")
+    )
+    both = rebuilt.join(stored, list(DOCUMENT_KEY), "full")
+    changes = output.publish("actions", both.withColumn("deleted", F.isnull("msg_offset")))
+    output.send(changes, search)
+    if search is None:
+        write_request_files(with_bulk_lines(changes), output.export_path("request_files"))
+    repair = "CASE WHEN deleted THEN 'delete' WHEN is_stored THEN 'replace' ELSE 'insert' END"
+    return with_bulk_lines(changes.withColumn("repair", F.expr(repair))).select(
+        *DOCUMENT_KEY, "repair", "latest_update_timestamp", *RECORD, "action_line", "source_line"
+    )
+
+
 @job
 def repair_live_index(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = Settings(),
+    search: BulkWriter | None = None,
 ) -> DataFrame:
     """Bring the indexes of a live run into line with a replay, changing only what differs.
 
     A live run dates writes by their arrival and lets late records go unpaired. If the target holds
     no indexes yet, those of such a run are built first. The result lists the corrections that were
-    applied: ``insert``, ``replace`` or ``delete``.
+    applied: ``insert``, ``replace`` or ``delete``. A ``search`` cluster gets them too.
     """
     events = read_events(spark, data_dir, settings)
-    index = Target(spark, target).index()
+    output = Target(spark, target)
+    index = output.index()
     if not index.exists():
         index.overwrite(live_documents(events, settings))
     due = final_documents(events, settings)
     corrections = materialize(_differences(due, index.read(), "full"))
-    index.amend(corrections.selectExpr(*due.columns, "msg_offset IS NULL AS deleted"))
+    changes = corrections.selectExpr(*due.columns, "msg_offset IS NULL AS deleted")
+    output.send(changes, search)
+    index.amend(changes)
 
     repair = """
         CASE WHEN old_offset IS NULL THEN 'insert'

@@ -1,6 +1,8 @@
 """Sessions of documents: building them, extending stored ones, and flushing them to the index."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from eventloom.operators.writes import DOCUMENT_KEY, routed
 from eventloom.plans.indexing import without_id
 from eventloom.settings import Settings
 from eventloom.sinks.daily_index import DailyIndex
+from eventloom.sinks.search import BulkWriter
 from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset
@@ -108,11 +111,13 @@ def flush_stored_sessions(
     target: str | None = None,
     settings: Settings = Settings(),
     clock: datetime = datetime(2025, 4, 7, tzinfo=UTC),
+    search: BulkWriter | None = None,
 ) -> DataFrame:
     """Empty the session store into the index of the day of ``clock``, but for marked ids.
 
     The job works on the target's own copy of the store and of the marks. An id's sessions replace
-    each other in the index, and ``sessions_written`` counts them.
+    each other in the index, and ``sessions_written`` counts them. A ``search`` cluster gets the
+    same documents.
     """
     output = Target(spark, target)
     store, marks = (
@@ -120,12 +125,17 @@ def flush_stored_sessions(
         for name in ("stored_sessions", "processed_keys")
     )
     index = output.index()
-    flush(store, marks, index, clock, settings)
+    flush(store, marks, index, clock, settings, partial(output.send, search=search))
     return index.read().select(*DOCUMENT_KEY, *_SESSION_CONTENT, "sessions_written")
 
 
 def flush(
-    store: Table, marks: Table, index: DailyIndex, clock: datetime, settings: Settings
+    store: Table,
+    marks: Table,
+    index: DailyIndex,
+    clock: datetime,
+    settings: Settings,
+    send: Callable[[DataFrame], None],
 ) -> None:
     """One flush pass. Sessions are written by their end, so each id's last one stays in the index.
 
@@ -140,6 +150,7 @@ def flush(
         .agg(last_written.alias("session"), F.count("*").alias("sessions_written"))
         .select("doc_id", F.lit(clock).alias("written_at"), "session.*", "sessions_written")
     )
+    send(routed(documents, settings))
     index.append(routed(documents, settings)).compact()
     written_ids = due.select("doc_id").distinct()
     marks.overwrite(marks.read().distinct().join(written_ids, "doc_id", "left_anti"))

@@ -36,7 +36,11 @@ SELECT doc_id, window_start, window_end, pending_count AS document_count,
 FROM sessions
 """
 
-EXTENDED_SESSIONS = f"""{_sessions(f"{_PENDING} UNION ALL BY NAME {_STORED}")}
+_WITH_EXTENDED = _sessions(f"{_PENDING} UNION ALL BY NAME {_STORED}")
+
+EXTENDED_SESSION_LISTS = f"{_WITH_EXTENDED} SELECT doc_id, window_start, entries FROM sessions"
+
+EXTENDED_SESSIONS = f"""{_WITH_EXTENDED}
 SELECT * EXCLUDE (entries), len(entries) AS event_count FROM sessions
 """
 

@@ -1,21 +1,31 @@
 """Daily indexes: one folder of documents per day, with one document per id."""
 
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.operators.latest import last_per_key
+from eventloom.operators.latest import last_per_key, last_version_per_key
 from eventloom.operators.writes import DOCUMENT_KEY
 from eventloom.sinks.table import Table
 
 # What makes one document newer than another, as far as the documents have these columns.
-_RECENCY = ("written_at", "write_id", "write_order", "commit")
+_RECENCY = ("written_at", "write_id", "write_order")
 
 
 def newest(documents: DataFrame) -> DataFrame:
-    """The newest document of each index and id."""
-    return last_per_key(documents, DOCUMENT_KEY, [c for c in _RECENCY if c in documents.columns])
+    """The newest document of each index and id; all its pages if it has a ``page_no``.
+
+    Pages belong together if they were saved together or, before that, written at the same time.
+    """
+    recency = [name for name in _RECENCY if name in documents.columns]
+    saved = ["commit"] if "commit" in documents.columns else []
+    if "page_no" not in documents.columns:
+        return last_per_key(documents, DOCUMENT_KEY, [*recency, *saved])
+    if saved:
+        return last_version_per_key(documents, DOCUMENT_KEY, "commit", recency)
+    return last_version_per_key(documents, DOCUMENT_KEY, "written_at")
 
 
 def index_names(documents: DataFrame) -> set[str]:
@@ -26,29 +36,41 @@ def index_names(documents: DataFrame) -> set[str]:
 class DailyIndex(Table):
     """Documents keyed by ``index_name`` and ``doc_id``. A save replaces the whole document.
 
-    Only the indexes that receive documents are read or written.
+    A long document is one row per ``page_no``, and a save replaces all its pages together. Only
+    the indexes that receive documents are read or written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, partition_by=["index_name"], merge=newest)
 
-    def save(self, documents: DataFrame) -> Self:
+    def save(self, documents: DataFrame, touched: Collection[str] | None = None) -> Self:
         """Save one document per index and id, whatever the age of the one that it replaces."""
-        return self.amend(documents.withColumn("deleted", F.lit(False)))
+        return self.amend(documents.withColumn("deleted", F.lit(False)), touched)
 
     def save_if_newer(self, documents: DataFrame) -> Self:
         """Save documents, but never over a newer one. Order and repetition make no difference."""
         return self.append(newest(documents))
 
-    def amend(self, changes: DataFrame) -> Self:
-        """Apply one change per index and id: a removal where ``deleted`` is true, else a save."""
-        touched = index_names(changes)
+    def amend(self, changes: DataFrame, touched: Collection[str] | None = None) -> Self:
+        """Apply one change per index and id: a removal where ``deleted`` is true, else a save.
+
+        A caller who knows the ``touched`` indexes spares a pass over the changes.
+        """
+        touched = index_names(changes) if touched is None else touched
         if self.exists():
             # A stored document has a null in that column, so it gives way to any change.
             both = self.read(touched).unionByName(changes, allowMissingColumns=True)
-            changes = last_per_key(both, DOCUMENT_KEY, ["deleted"])
+            if "page_no" in both.columns:
+                marked = both.withColumn("is_change", F.isnotnull("deleted"))
+                changes = last_version_per_key(marked, DOCUMENT_KEY, "is_change").drop("is_change")
+            else:
+                changes = last_per_key(both, DOCUMENT_KEY, ["deleted"])
         return self.overwrite(changes.where("deleted IS NOT TRUE").drop("deleted"), touched)
 
+    def export(self, folder: str) -> None:
+        """Write the current documents to a new plain Parquet folder, with a folder per index."""
+        self._arrange(self.read()).write.partitionBy("index_name").parquet(folder)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each index few files of even size, and splits a busy day over tasks.
         return rows.hint("rebalance", "index_name")

@@ -33,8 +33,13 @@ def unindexable_reason() -> Column:
 
 
 def with_bulk_lines(documents: DataFrame) -> DataFrame:
-    """Add ``action_line`` and ``source_line``, with the events embedded as objects, verbatim."""
-    address = F.expr("named_struct('index', named_struct('_index', index_name, '_id', doc_id))")
+    """Add ``action_line`` and ``source_line``, with the events embedded as objects, verbatim.
+
+    A row in which a column ``deleted`` is true is a deletion, and has no source.
+    """
+    deleted = F.expr("deleted IS TRUE" if "deleted" in documents.columns else "false")
+    action = F.when(deleted, "delete").otherwise("index")
+    address = F.create_map(action, F.expr("named_struct('_index', index_name, '_id', doc_id)"))
     # The field names under which the index stores a document.
     header = F.struct(
         F.col("doc_id").alias("id"),
@@ -47,7 +52,10 @@ def with_bulk_lines(documents: DataFrame) -> DataFrame:
         F.lit("]}"),
     )
     return documents.withColumns(
-        {"action_line": on_one_line(F.to_json(address)), "source_line": on_one_line(source)}
+        {
+            "action_line": on_one_line(F.to_json(address)),
+            "source_line": F.when(~deleted, on_one_line(source)),
+        }
     )
 
 
@@ -60,7 +68,7 @@ def write_request_files(requests: DataFrame, folder: str) -> None:
 class BulkWriter:
     """Sends documents to a search cluster, many per request.
 
-    Saving a document twice leaves the same state, so a repeated task or batch does no harm.
+    Saving or deleting twice leaves the same state, so a repeated task or batch does no harm.
 
     Attributes:
         cluster: The search cluster.
@@ -75,7 +83,7 @@ class BulkWriter:
     backoff_seconds: float = 1.0
 
     def send(self, operations: Iterable[str]) -> Iterator[dict[str, str]]:
-        """Send operations of two lines each, and yield those that the cluster refuses for good."""
+        """Send saves and deletions, and yield those that the cluster refuses for good."""
         for request in self._requests(operations):
             yield from self._send_request(request)
 
@@ -114,7 +122,7 @@ class BulkWriter:
             return self._post(operations[:half]) + self._post(operations[half:])
         if reply.status != 200:
             raise ConnectionError(f"the search cluster answered with status {reply.status}")
-        return [item["index"] for item in json.loads(reply.body)["items"]]
+        return [_outcome(item) for item in json.loads(reply.body)["items"]]
 
     def _requests(self, operations: Iterable[str]) -> Iterator[list[str]]:
         request, size = [], 0
@@ -129,7 +137,7 @@ class BulkWriter:
 
 
 def save_documents(documents: DataFrame, writer: BulkWriter) -> DataFrame:
-    """Send one document per index and id from the executors, as the result is computed.
+    """Send one save or deletion per index and id from the executors, as the result is computed.
 
     The result holds the ``operation`` and the ``error``, as JSON, of each document that the cluster
     refuses for good, such as one that contradicts the index's mapping. Any other failure fails the
@@ -145,5 +153,11 @@ def save_documents(documents: DataFrame, writer: BulkWriter) -> DataFrame:
     return operations.mapInArrow(send, "operation string, error string")
 
 
+def _outcome(item: dict) -> dict:
+    """The cluster's answer to one action. A deletion that finds nothing has what it wanted."""
+    ((action, outcome),) = item.items()
+    return {"status": 200} if (action, outcome["status"]) == ("delete", 404) else outcome
+
+
 def _operations(requests: DataFrame) -> DataFrame:
     return requests.select(F.concat_ws("\n", "action_line", "source_line").alias("operation"))

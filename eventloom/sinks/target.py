@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventloom.filesystem import SharedPath
 from eventloom.settings import Settings
 from eventloom.sinks.daily_index import DailyIndex
+from eventloom.sinks.search import BulkWriter, save_documents
 from eventloom.sinks.table import Table
 from eventloom.workspace import output_folder
 
@@ -57,3 +58,8 @@ class Target:
     def quarantine(self, rejects: DataFrame) -> DataFrame:
         """Keep the rows that the job could not use, with their ``reject_reason``."""
         return self.publish("quarantine", rejects)
+
+    def send(self, changes: DataFrame, search: BulkWriter | None) -> None:
+        """Apply changes to a ``search`` cluster, if any. The table ``refused`` lists refusals."""
+        if search is not None:
+            self.table("refused").append(save_documents(changes, search))

@@ -1,4 +1,9 @@
-"""Replaying stored rows as a stream, in the order in which they once arrived."""
+"""Replaying stored rows as a stream, in the order in which they once arrived.
+
+Rows reach a stream's folder in *deliveries*. Each run delivers the rows that no earlier run has, so
+a job that is started again on a table that has grown takes up where it stopped. The new rows must
+have arrived after the old ones, as they would have in a topic.
+"""
 
 from collections.abc import Sequence
 from uuid import uuid4
@@ -8,68 +13,106 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from eventloom.filesystem import SharedPath
+from eventloom.workspace import materialize
 
 MIN_REPLAY_BATCHES = "spark.eventloom.minReplayBatches"
 DEFAULT_MIN_REPLAY_BATCHES = 2
 
 _FILE_SPACING_MS = 1000
+# Tells which file a delivered row came from. A file that is written anew counts as another.
+_ORIGIN = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
+class InputClosed(RuntimeError):
+    """New rows have reached a stream that was told that its input had ended."""
 
-def replay(rows: DataFrame, order: Sequence[str], folder: str, delivery: str = "all") -> DataFrame:
-    """Deliver ``rows`` to ``folder`` and return the stream of everything delivered there.
 
-    No row comes in an earlier micro-batch than a row that precedes it in ``order``. The rows are
-    range-partitioned into files, and Spark's file source takes files by age, one per core and
-    batch. So a larger table gives more batches and not larger ones, and state expires on the way.
+def replay(
+    rows: DataFrame, order: Sequence[str], folder: str, part: str = "all", ends: bool = False
+) -> DataFrame:
+    """Deliver the new ``rows`` to ``folder`` and return the stream of everything delivered there.
 
-    Further deliveries to the same folder follow the earlier ones. A ``delivery`` whose name was
-    used before is skipped, so a restarted job sees the same stream again.
+    No row comes in an earlier micro-batch than a row that precedes it in ``order``, which must also
+    tell records apart. The rows are range-partitioned into files, and Spark's file source takes
+    files by age, one per core and batch. So a larger table gives more batches and not larger ones,
+    and state expires on the way. Each selection from one table needs a ``part`` name of its own.
+
+    If the input ``ends``, a blank row from the end of time follows. It moves the watermark past
+    every open window, and its own window never closes. Rows that are added later are an error.
     """
     spark = rows.sparkSession
     root = SharedPath(spark, folder)
     files_per_batch = spark.sparkContext.defaultParallelism
-    if not (root / f"delivery-{delivery}").exists():
+    latest = root.last("delivery-*") or "delivery-0"
+    new, is_closed = _undelivered(rows, order, root, part), latest.endswith("-end")
+    if is_closed and new is not None:
+        raise InputClosed(f"the input of {folder} has ended; new rows need a new target")
+    if ends and not is_closed:
+        new = _with_end_mark(_with_origin(rows).limit(0) if new is None else new)
+    if new is not None:
         batches = int(spark.conf.get(MIN_REPLAY_BATCHES, str(DEFAULT_MIN_REPLAY_BATCHES)))
-        files = max(batches * files_per_batch, rows.rdd.getNumPartitions())
+        files = max(batches * files_per_batch, new.rdd.getNumPartitions())
         draft = root / f"draft-{uuid4().hex}"
         # The partition id splits rows that are equal in the whole order, however many they are.
-        rows.repartitionByRange(files, *order, F.spark_partition_id()).write.parquet(draft.location)
-        _age_in_order(draft, [root / name for name in root.glob("delivery-*/part-*")])
-        draft.publish_as(root / f"delivery-{delivery}")
+        new.repartitionByRange(files, *order, F.spark_partition_id()).write.parquet(draft.location)
+        youngest = _age_in_order(draft, int(latest.split("-")[1]))
+        draft.publish_as(root / f"delivery-{youngest:015d}-{part}-{'end' if ends else 'more'}")
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{folder}/delivery-*")
 
 
-def as_first_batch(rows: DataFrame, folder: str) -> DataFrame:
-    """A stream that brings all of ``rows`` in a query's first micro-batch, and then nothing."""
+def as_first_batch(rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
+    """A stream that brings all the new ``rows`` in a run's first micro-batch, and then nothing."""
     spark = rows.sparkSession
     root = SharedPath(spark, folder)
-    if not (root / "delivery").exists():
-        draft = root / f"draft-{uuid4().hex}"
-        rows.write.parquet(draft.location)
-        draft.publish_as(root / "delivery")
-    return spark.readStream.schema(rows.schema).parquet(f"{folder}/delivery")
+    if (new := _undelivered(rows, key, root, "all")) is not None:
+        name = uuid4().hex
+        new.write.parquet(f"{folder}/draft-{name}")
+        (root / f"draft-{name}").publish_as(root / f"delivery-{name}-all-more")
+    return spark.readStream.schema(rows.schema).parquet(f"{folder}/delivery-*")
 
 
-def with_end_mark(rows: DataFrame) -> DataFrame:
-    """``rows``, followed by the signal that no more will come.
+def _undelivered(
+    rows: DataFrame, key: Sequence[str], root: SharedPath, part: str
+) -> DataFrame | None:
+    """The rows that no delivery holds, or None if there are deliveries and they hold them all.
 
-    The signal is a blank row from the end of time. It moves the watermark past every open window.
-    Its own window never closes, so it never shows in the output of an appending aggregation.
+    Only files that are new or have changed are read in full.
     """
+    rows, earlier = _with_origin(rows), f"delivery-*-{part}-*"
+    if not root.last(earlier):
+        return rows
+    delivered = rows.sparkSession.read.schema(rows.schema).parquet(f"{root.location}/{earlier}")
+    known = delivered.select("_origin").where("_origin != 0").distinct()
+    origins = rows.select("_origin").distinct().subtract(known).collect()
+    if not origins:
+        return None
+    changed = rows.where(f"_origin IN ({', '.join(str(origin) for (origin,) in origins)})")
+    in_reach = delivered.where(F.col(key[0]) >= changed.agg(F.min(key[0])).scalar())
+    new = materialize(changed.join(in_reach, list(key), "left_anti"))
+    return None if new.isEmpty() else new
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_origin", F.expr(_ORIGIN if rows.inputFiles() else "0L"))
+
+
+def _with_end_mark(rows: DataFrame) -> DataFrame:
     blanks = {TimestampType(): F.expr("TIMESTAMP '9999-01-01 00:00:00Z'"), StringType(): F.lit("")}
     mark = [blanks.get(c.dataType, F.lit(None).cast(c.dataType)).alias(c.name) for c in rows.schema]
     return rows.union(rows.sparkSession.range(0, 1, numPartitions=1).select(*mark))
 
 
-def _age_in_order(draft: SharedPath, earlier_files: Sequence[SharedPath]) -> None:
-    newest = max(path.modified_ms() for path in [draft, *earlier_files])
-    for number, name in enumerate(sorted(draft.glob("part-*"), key=_part_number), start=1):
+def _age_in_order(draft: SharedPath, after_ms: int) -> int:
+    """Make each file younger than the one before it, and return the time of the youngest."""
+    instant = max(after_ms, draft.modified_ms()) // _FILE_SPACING_MS * _FILE_SPACING_MS
+    for name in sorted(draft.glob("part-*"), key=_part_number):
+        instant += _FILE_SPACING_MS
         file = draft / name
-        instant = (newest // _FILE_SPACING_MS + number) * _FILE_SPACING_MS
         file.set_modified_ms(instant)
-        if file.modified_ms() != instant:
-            raise OSError("a replay needs a file system on which modification times can be set")
+    if file.modified_ms() != instant:
+        raise OSError("a replay needs a file system on which modification times can be set")
+    return instant
 
 
 def _part_number(file_name: str) -> int:

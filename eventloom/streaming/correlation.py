@@ -39,7 +39,6 @@ from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.frames import SchemaLookup, decode_envelopes, intake, quarantined
 from eventloom.sources.replay import replay
-from eventloom.streaming.arrival import first_deliveries
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.pairing import pair_stream
 from eventloom.streaming.runtime import (
@@ -133,7 +132,7 @@ def start_correlation(
     trigger: timedelta = timedelta(seconds=10),
     new_schemas: SchemaLookup | None = None,
 ) -> list[StreamingQuery]:
-    """Run the whole job on a stream of frames, and return its queries from source to sink.
+    """Run the whole job by the clock ``received_at``, and return its queries from source to sink.
 
     The first query reads and decodes each frame once, into the folder ``intake``. Three more follow
     that folder, and write ``audit``, ``quarantine`` and the documents. The first query's progress
@@ -174,7 +173,8 @@ def correlate_and_index_stream(
     """
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
-    lanes = Lanes.measure(frames, partial(decode_envelopes, registry=registry, settings=settings))
+    with_ids = partial(decode_envelopes, registry=registry, settings=settings, with_json=False)
+    lanes = Lanes.measure(frames, settings, with_ids)
     arriving = replay(frames, ARRIVAL_ORDER, output.path("replay"))
     drain(*start_correlation(arriving, registry, output, settings, lanes, trigger=timedelta(0)))
     return index_content(output.index().read())
@@ -195,10 +195,10 @@ def correlate_resume_after_stop(
     """
     output = Target(spark, target)
     rows = read_dataset(spark, data_dir, "flat_events")
-    lanes = Lanes.measure(rows)
+    lanes = Lanes.measure(rows, settings)
     before_stop = F.col("received_at") < stop_at
-    for delivery, part in (("before-stop", before_stop), ("after-stop", ~before_stop)):
-        arriving = replay(rows.where(part), ARRIVAL_ORDER, output.path("replay"), delivery)
+    for part, belongs in (("before-stop", before_stop), ("after-stop", ~before_stop)):
+        arriving = replay(rows.where(belongs), ARRIVAL_ORDER, output.path("replay"), part)
         events = flat_envelopes(arriving, settings)
         start_indexing(events, output, settings, lanes, clock="event_time").awaitTermination()
     return output.index().read().select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
@@ -207,7 +207,7 @@ def correlate_resume_after_stop(
 def start_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
     """One document per start of a stream, in the micro-batch that first brings the start."""
     starts = envelopes.where("is_start").selectExpr(*RECORD, "bpi_id AS doc_id", "event_json")
-    return first_deliveries(starts).selectExpr(
+    return starts.dropDuplicates(list(RECORD)).selectExpr(
         *RECORD,
         "doc_id",
         "string(NULL) AS latest_update_timestamp",

@@ -9,13 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from eventloom.catalog import job
 from eventloom.functions.times import millis, ms_between
 from eventloom.operators.envelopes import ARRIVAL_ORDER, RECORD, audit_trail
-from eventloom.operators.sequences import Sequences, before, overall, previous
+from eventloom.operators.sequences import Sequences, previous
 from eventloom.settings import Settings
 from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.replay import replay
-from eventloom.streaming.runtime import read_folder, to_folder, with_carried_state
+from eventloom.streaming.progress import OFFSET_ORDER, PROGRESS, advanced, unread
+from eventloom.streaming.runtime import (
+    read_folder,
+    to_folder,
+    with_carried_state,
+    with_expiring_state,
+)
 
 
 @job
@@ -52,25 +58,11 @@ def start_late_record_report(
     """
 
     def step(batch: DataFrame, progress: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # A partition's progress takes part as one more row, at the last offset that was read.
-        carried = progress.withColumn("last_offset", F.col("msg_offset"))
-        both = batch.unionByName(carried, allowMissingColumns=True)
-        behind = (
-            Sequences.of(both, ["partition_no"], ["msg_offset", "last_offset"], distinct=True)
-            .running(stream_time=before("max", "event_time"), read=overall("max", "last_offset"))
-            .rows.where("read IS NULL OR msg_offset > read")
-            .select(*batch.columns, "stream_time")
-            .withColumn("behind_ms", ms_between("event_time", "stream_time"))
-            .where(F.col("behind_ms") > millis(lateness))
-        )
-        advanced = both.groupBy("partition_no").agg(
-            F.max("msg_offset").alias("msg_offset"), F.max("event_time").alias("event_time")
-        )
-        return behind, advanced
+        behind = unread(batch, progress).where(F.col("behind_ms") > millis(lateness))
+        return behind, advanced(batch, progress)
 
     late.declare(records.schema).declare("stream_time TIMESTAMP, behind_ms BIGINT")
-    state_schema = "partition_no BIGINT, msg_offset BIGINT, event_time TIMESTAMP"
-    return with_carried_state(records, step, state_schema, late, checkpoint, trigger)
+    return with_carried_state(records, step, PROGRESS, late, checkpoint, trigger)
 
 
 @job
@@ -81,7 +73,7 @@ def late_records_stream(
     output = Target(spark, target)
     late = output.table("late_records")
     rows = read_dataset(spark, data_dir, "flat_events")
-    records = replay(rows, ["msg_offset"], output.path("replay"))
+    records = replay(rows, OFFSET_ORDER, output.path("replay"))
     query = start_late_record_report(records, late, output.checkpoint(settings), settings.lateness)
     query.awaitTermination()
     return late.read().select(*RECORD, "bpi_id", "stream_time", "behind_ms")
@@ -101,8 +93,11 @@ def start_retry_filter(
     """
     identity = F.expr("if(event_id IS NULL, array(partition_no, msg_offset), array(event_id))")
 
-    def step(batch: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-        clock = batch.agg(F.max("received_at")).scalar()
+    def last_seen(rows: DataFrame) -> DataFrame:
+        seen = rows.groupBy(identity.alias("identity")).agg(F.expr("max(received_at) received_at"))
+        return seen.withColumn("expires_ms", F.unix_millis("received_at") + millis(memory))
+
+    def step(batch: DataFrame, recent: DataFrame, clock_ms: int) -> tuple[DataFrame, DataFrame]:
         # Remembered rows have no offset, which puts them ahead of the records that they tie with.
         both = batch.withColumn("identity", identity).unionByName(recent, allowMissingColumns=True)
         is_retry = ms_between("last_seen", "received_at") <= millis(memory)
@@ -112,16 +107,11 @@ def start_retry_filter(
             .rows.where(F.col("msg_offset").isNotNull() & ~is_retry.eqNullSafe(True))
             .select(*batch.columns)
         )
-        remembered = (
-            both.where(ms_between("received_at", clock) <= millis(memory))
-            .groupBy("identity")
-            .agg(F.max("received_at").alias("received_at"))
-        )
-        return originals, remembered
+        still_fresh = F.unix_millis("received_at") >= clock_ms - millis(memory)
+        return originals, last_seen(batch.where(still_fresh))
 
     kept.declare(records.schema)
-    state_schema = "identity ARRAY<BIGINT>, received_at TIMESTAMP"
-    return with_carried_state(records, step, state_schema, kept, checkpoint, trigger)
+    return with_expiring_state(records, step, last_seen(records), kept, checkpoint, trigger)
 
 
 @job

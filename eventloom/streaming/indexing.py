@@ -13,11 +13,10 @@ from eventloom.operators.documents import (
     DOCUMENT_FIELDS,
     SESSION_KEY,
     as_pieces,
-    merged_document,
     merged_header,
-    opening_page,
+    merged_pages,
     session_pages,
-    session_summaries,
+    whole_documents,
     with_processed_marks,
 )
 from eventloom.operators.envelopes import (
@@ -28,16 +27,17 @@ from eventloom.operators.envelopes import (
     flat_envelopes,
     keyed,
 )
-from eventloom.operators.latest import last_per_key
+from eventloom.operators.latest import last_version_per_key
 from eventloom.operators.sequences import Sequences
 from eventloom.operators.writes import DOCUMENT_KEY, index_name, routed
 from eventloom.plans.indexing import SAVED_COLUMNS, savable, without_id
 from eventloom.settings import Settings
 from eventloom.sinks.daily_index import newest
-from eventloom.sinks.table import BatchId
+from eventloom.sinks.search import BulkWriter, save_documents
+from eventloom.sinks.table import BatchId, empty_rows
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
-from eventloom.sources.replay import replay, with_end_mark
+from eventloom.sources.replay import replay
 from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.runtime import (
     WATERMARK_MARGIN,
@@ -47,6 +47,7 @@ from eventloom.streaming.runtime import (
     read_folder,
     to_folder,
 )
+from eventloom.workspace import materialize
 
 FLUSH_PERIOD = timedelta(seconds=30)
 
@@ -102,15 +103,21 @@ def closed_sessions(envelopes: DataFrame, settings: Settings) -> DataFrame:
 
 @job
 def session_documents_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = Settings(),
+    input_ended: bool = True,
 ) -> DataFrame:
     """Summarise each burst of a process's events once it is over, and then forget it.
 
-    Late records and those without an id are left out. The end of the input closes all sessions.
+    Late records and those without an id are left out. If the input has ended, all sessions close
+    and the target takes no more rows. Otherwise the open ones wait for the next run.
     """
     output = Target(spark, target)
-    rows = with_end_mark(read_dataset(spark, data_dir, "flat_events"))
-    events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
+    rows = read_dataset(spark, data_dir, "flat_events")
+    arriving = replay(rows, ARRIVAL_ORDER, output.path("replay"), ends=input_ended)
+    events = flat_envelopes(arriving, settings)
     sessions = closed_sessions(events, settings)
     to_folder(sessions, output.path("sessions"), output.checkpoint(settings)).awaitTermination()
     return read_folder(sessions, output.path("sessions"))
@@ -123,29 +130,38 @@ def start_periodic_flush(
     period: timedelta = FLUSH_PERIOD,
     disorder: timedelta = timedelta(0),
     trigger: timedelta | None = None,
+    search: BulkWriter | None = None,
 ) -> StreamingQuery:
     """Merge each id's documents per ``period`` of ``written_at``, and index them when it ends.
 
     ``disorder`` is how far ``written_at`` may run backwards in the stream; a flush waits that long.
-    Every flush is also logged in the table ``flushes``. Documents without an id are left out.
+    Until then each document is a row of state of its own. The indexes and the table ``flushes`` get
+    pages, and a ``search`` cluster whole documents. Documents without an id are left out.
     """
-    flushed = (
+    released = (
         documents.where("doc_id IS NOT NULL")
         .withWatermark("written_at", duration_text(disorder + WATERMARK_MARGIN))
-        .dropDuplicates(["write_id", "written_at"])
-        .groupBy(F.window("written_at", duration_text(period)), "doc_id")
-        .agg(F.count("*").alias("document_count"), *merged_document(["written_at", "write_id"]))
-        .selectExpr("window.end AS written_at", "* EXCEPT (window)")
-        .transform(routed, settings)
+        .groupBy(F.window("written_at", duration_text(period)), "write_id")
+        .agg(F.first(F.struct("doc_id", "written_at", *DOCUMENT_FIELDS)).alias("document"))
+        .selectExpr("window.end AS flush_time", "write_id", "document.*")
     )
-    index = target.index().declare(flushed.schema)
-    log = target.table("flushes").declare(flushed.schema)
+
+    def pages_of(rows: DataFrame) -> DataFrame:
+        buffers = Sequences.of(rows, ["flush_time", "doc_id"], ["written_at", "write_id"])
+        pages = merged_pages(buffers, F.count("*").alias("document_count"))
+        return routed(pages.withColumnRenamed("flush_time", "written_at"), settings)
+
+    layout = pages_of(empty_rows(target.spark, released.schema)).schema
+    index, log = target.index().declare(layout), target.table("flushes").declare(layout)
+    send = _page_sender(target, search)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        add_batch(index, newest(rows), batch)
-        add_batch(log, rows, batch)
+        pages = materialize(pages_of(rows))
+        send(newest(pages), batch)
+        add_batch(index, newest(pages), batch)
+        add_batch(log, pages, batch)
 
-    return for_each_batch(flushed, handle, target.checkpoint(settings), trigger)
+    return for_each_batch(released, handle, target.checkpoint(settings), trigger)
 
 
 @job
@@ -155,19 +171,23 @@ def periodic_flush_stream(
     target: str | None = None,
     settings: Settings = Settings(),
     period: timedelta = FLUSH_PERIOD,
+    input_ended: bool = True,
+    search: BulkWriter | None = None,
 ) -> DataFrame:
     """Spare the indexes a write per document by merging what each ``period`` brings for an id.
 
-    The documents' own ``written_at`` is the clock, so a run can be repeated. The result lists every
+    The documents' own ``written_at`` is the clock, so a run can be repeated. If the input has
+    ended, the last buffer is flushed too and the target takes no more rows. The result lists every
     flushed document.
     """
     output = Target(spark, target)
-    queue = with_end_mark(read_dataset(spark, data_dir, "pending_documents"))
-    arriving = replay(queue, ["written_at", "write_id"], output.path("replay"))
-    start_periodic_flush(arriving, output, settings, period).awaitTermination()
-    log = output.table("flushes").read()
-    return log.selectExpr(
-        "written_at AS flush_time", "doc_id", "index_name", "document_count", *DOCUMENT_FIELDS
+    queue = read_dataset(spark, data_dir, "pending_documents")
+    arriving = replay(queue, ["written_at", "write_id"], output.path("replay"), ends=input_ended)
+    start_periodic_flush(arriving, output, settings, period, search=search).awaitTermination()
+    return whole_documents(
+        output.table("flushes").read().withColumnRenamed("written_at", "flush_time"),
+        ["flush_time", "doc_id", "index_name"],
+        F.sum("document_count").alias("document_count"),
     )
 
 
@@ -177,6 +197,7 @@ def start_wall_clock_flush(
     target: Target,
     settings: Settings,
     period: timedelta = FLUSH_PERIOD,
+    search: BulkWriter | None = None,
 ) -> StreamingQuery:
     """Every ``period`` of real time, merge the buffered documents into sessions and index them.
 
@@ -184,15 +205,15 @@ def start_wall_clock_flush(
     marked as processed stay in the buffer. The marks are read anew for each flush, and a ticking
     source makes flushes happen while no input arrives, so lifting a mark is enough to release them.
 
-    The table ``sessions`` holds every flushed session, as pages. An indexed document holds the
-    first page of its id's last session.
+    The table ``sessions`` holds every flushed session, as pages. The index gets all pages of each
+    id's last session, and a ``search`` cluster gets it as one document.
     """
     spark, checkpoint = target.spark, target.checkpoint(settings)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     ticking = documents.unionByName(ticks.load().select(), allowMissingColumns=True)
     buffer = carried_state(spark, checkpoint).declare(documents.schema)
     sessions, quarantine = target.table("sessions"), target.table("quarantine")
-    index = target.index()
+    index, send = target.index(), _page_sender(target, search)
 
     def flush(rows: DataFrame, batch: BatchId) -> None:
         if buffer.has_applied(batch):
@@ -205,19 +226,21 @@ def start_wall_clock_flush(
         }
         arrived = rows.where("write_id IS NOT NULL").drop("flush_ms")
         add_batch(quarantine, without_id(arrived).distinct(), batch)
-        buffered = with_processed_marks(
-            arrived.where("doc_id IS NOT NULL").unionByName(buffer.read()), read_marks()
-        )
-        due = as_pieces(buffered.where("NOT processed"))
-        pieces = Sequences.of(due, ["doc_id"], ["window_start", "write_id"], distinct=True)
-        pages = session_pages(pieces, settings.session_gap).persist()
-        try:
-            add_batch(sessions, pages.withColumns(this_flush), batch)
-            merged = session_summaries(pages, *opening_page()).withColumns(this_flush)
-            add_batch(index, last_per_key(merged, DOCUMENT_KEY, ["window_end"]), batch)
-        finally:
-            pages.unpersist()
-        buffer.overwrite(buffered.where("processed").drop("processed"), batch=batch).prune(keep=1)
+        both = arrived.where("doc_id IS NOT NULL").selectExpr("*", "true AS is_new")
+        both = both.unionByName(buffer.read().selectExpr("*", "false AS is_new"))
+        buffered = materialize(with_processed_marks(both, read_marks()))
+        due, held = buffered.where("NOT processed"), buffered.where("processed")
+        order = ["window_start", "write_id"]
+        pieces = Sequences.of(as_pieces(due), ["doc_id"], order, distinct=True)
+        pages = materialize(session_pages(pieces, settings.session_gap)).withColumns(this_flush)
+        add_batch(sessions, pages, batch)
+        last_sessions = last_version_per_key(pages, DOCUMENT_KEY, "window_start")
+        send(last_sessions, batch)
+        add_batch(index, last_sessions, batch)
+        if due.where("NOT is_new").isEmpty():
+            add_batch(buffer, held.where("is_new").select(*documents.columns), batch)
+        else:
+            buffer.overwrite(held.select(*documents.columns), batch=batch).prune(keep=1)
 
     # Spark saves a micro-batch's time, so a repeated flush lands in the same index.
     timed = ticking.withColumn("flush_ms", F.unix_millis(F.current_timestamp()))
@@ -232,6 +255,7 @@ def wall_clock_flush_stream(
     settings: Settings = Settings(),
     period: timedelta = FLUSH_PERIOD,
     flushes: int = 1,
+    search: BulkWriter | None = None,
 ) -> DataFrame:
     """Flush by the real clock, so that no document waits longer than ``period`` to be visible.
 
@@ -245,6 +269,7 @@ def wall_clock_flush_stream(
         output,
         settings,
         period,
+        search,
     )
     try:
         finished: set[int] = set()
@@ -263,3 +288,14 @@ def wall_clock_flush_stream(
             *merged_header(["page_no"]),
         )
     )
+
+
+def _page_sender(target: Target, search: BulkWriter | None) -> Callable[[DataFrame, BatchId], None]:
+    """Sends a micro-batch's paged documents to the ``search`` cluster, if there is one."""
+    refused = target.table("refused")
+
+    def send(pages: DataFrame, batch: BatchId) -> None:
+        if search is not None:
+            add_batch(refused, save_documents(whole_documents(pages, DOCUMENT_KEY), search), batch)
+
+    return send

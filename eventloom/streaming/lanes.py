@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -12,8 +11,14 @@ from pyspark.sql import functions as F
 
 from eventloom.filesystem import SharedPath
 from eventloom.operators.envelopes import RECORD
+from eventloom.operators.pairs import slot_of_event
+from eventloom.operators.skew import rows_per_task, shuffle_partitions
+from eventloom.settings import Settings
 
-_SAMPLES_PER_LANE = 100
+_SAMPLES_PER_LANE = 10
+# Each row of a window meets all its starts, so a lane should have far fewer rows than a task.
+_LANES_PER_TASK = 200
+_MOST_BUSY_IDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,21 +38,36 @@ class Lanes:
     def measure(
         cls,
         traffic: DataFrame,
+        settings: Settings,
         with_ids: Callable[[DataFrame], DataFrame] | None = None,
         usual: int = 1,
     ) -> Lanes:
-        """Lanes in proportion to each id's share of ``traffic``, two per shuffle partition in all.
+        """Lanes by the greatest share that each id has of any one window of ``traffic``.
 
-        The shares come from a sample of bounded size, which ``with_ids`` gives its ``bpi_id``. They
-        decide only where rows go, never what pairs.
+        A whole window has two lanes per shuffle partition, but no lane is opened for just a few
+        rows. The shares come from a sample, which ``with_ids`` gives its ``bpi_id``. They decide
+        only where rows go, never what pairs.
         """
-        total = 2 * int(traffic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = max(traffic.count(), 1)
-        size = min(rows, total * _SAMPLES_PER_LANE)
-        sample = traffic.sample(size / rows, seed=0)
-        counts = (with_ids(sample) if with_ids else sample).groupBy("bpi_id").count()
-        busiest = counts.where(f"bpi_id IS NOT NULL AND count * {total} > {usual * size}").collect()
-        return cls(usual, {process: math.ceil(count * total / size) for process, count in busiest})
+        spark = traffic.sparkSession
+        total = 2 * shuffle_partitions(spark)
+        rows_per_lane = max(rows_per_task(spark) // _LANES_PER_TASK, 1)
+        rate = min(_SAMPLES_PER_LANE / rows_per_lane, 1.0)
+        sample = traffic.sample(rate, seed=0).withColumn("event_ms", F.unix_millis("event_time"))
+        counts = (
+            (with_ids(sample) if with_ids else sample)
+            .where("bpi_id IS NOT NULL")
+            .groupBy(slot_of_event(settings.window_ms).alias("slot"), "bpi_id")
+            .count()
+        )
+        lanes = f"int(max(ceil(least(count * {total} / everyone, count / {rate * rows_per_lane}))))"
+        busiest = (
+            counts.join(counts.groupBy("slot").agg(F.sum("count").alias("everyone")), "slot")
+            .groupBy("bpi_id")
+            .agg(F.expr(lanes).alias("lanes"))
+            .where(F.col("lanes") > usual)
+            .orderBy(F.desc("lanes"), "bpi_id")
+        )
+        return cls(usual, dict(busiest.take(_MOST_BUSY_IDS)))
 
     def pinned(self, spark: SparkSession, checkpoint: str) -> Lanes:
         """The lanes that a checkpoint began with. Its state is laid out by them for good."""

@@ -1,7 +1,9 @@
 """Live figures about the traffic and about each process, kept current in keyed tables."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from eventloom.functions.times import calendar_day, duration_text, ms_between
 from eventloom.operators.envelopes import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
+    RECORD,
     arrived_on_time,
     flat_envelopes,
     keyed,
@@ -24,11 +27,11 @@ from eventloom.sinks.table import BatchId, Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.replay import replay
-from eventloom.streaming.arrival import first_deliveries, with_arrival_watermark
+from eventloom.streaming.arrival import with_arrival_watermark
 from eventloom.streaming.runtime import add_batch, for_each_batch, to_keyed_table
 
-# With this many counters, a count is off by at most about 0.1% of the day's rows.
-_TRACKED_IDS = 3072
+# With this many counters per listed id, a count is off by under a tenth of the wanted share.
+_COUNTERS_PER_ID = 31
 
 
 def branch_rates(
@@ -71,14 +74,15 @@ def arrival_delays(records: DataFrame) -> DataFrame:
     )
 
 
-def frequent_ids(records: DataFrame) -> DataFrame:
-    """Each day's hundred most frequent ids, from a summary of bounded size."""
+def frequent_ids(records: DataFrame, share: float) -> DataFrame:
+    """Each day's most frequent ids, half as many again as could each have ``share`` of its rows."""
+    listed = math.ceil(1.5 / share)
     return (
         with_arrival_watermark(records.where("bpi_id IS NOT NULL"))
         .groupBy(F.window("received_at", "1 day"))
         .agg(
             F.count("*").alias("day_rows"),
-            F.expr(f"approx_top_k(bpi_id, 100, {_TRACKED_IDS}) AS frequent"),
+            F.expr(f"approx_top_k(bpi_id, {listed}, {listed * _COUNTERS_PER_ID}) AS frequent"),
         )
         .select(calendar_day("window.start").alias("arrival_day"), "day_rows", "frequent")
     )
@@ -124,11 +128,12 @@ def approx_heavy_ids_stream(
 ) -> DataFrame:
     """Flag the ids that make up at least ``share`` of a day's rows, as candidates for more lanes.
 
-    The summary keeps a hundred ids, so it finds all of them for any share from 1% upwards.
+    The summary's size follows from ``share`` alone, however many ids there are.
     """
     rows = _traffic(spark, data_dir, "bpi_id")
+    summarise = partial(frequent_ids, share=share)
     return (
-        _monitor(rows, frequent_ids, ["arrival_day"], Target(spark, target), settings)
+        _monitor(rows, summarise, ["arrival_day"], Target(spark, target), settings)
         .selectExpr("arrival_day", "day_rows", "inline(frequent) AS (bpi_id, estimated_rows)")
         .where(F.col("estimated_rows") >= share * F.col("day_rows"))
         .select("arrival_day", "bpi_id", "day_rows", "estimated_rows")
@@ -148,7 +153,8 @@ def start_status_updates(
     for name, ending in ENDINGS.items():
         state = state.when(F.col("event_name") == name, ending)
     change = F.struct(*EVENT_ORDER, state.alias("state"))
-    singles = first_deliveries(keyed(envelopes, "event_name")).select(
+    records = keyed(envelopes, "event_name").dropDuplicates(list(RECORD))
+    singles = records.select(
         "bpi_id",
         F.lit(1).cast("long").alias("event_count"),
         F.expr("if(is_start, event_ms, NULL) AS first_start_ms"),

@@ -23,13 +23,13 @@ from eventloom.operators.pairs import delay_ms, pair_key, slot_of_event, slots_o
 from eventloom.operators.sequences import following
 from eventloom.operators.timelines import OTHER, START, Mark, at, timeline
 from eventloom.settings import Settings
-from eventloom.sinks.table import BatchId, Table
+from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset
 from eventloom.sources.replay import as_first_batch, replay
 from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.lanes import Lanes
-from eventloom.streaming.runtime import carried_state, read_folder, to_folder, with_carried_state
+from eventloom.streaming.runtime import read_folder, to_folder, with_expiring_state
 from eventloom.workspace import materialize
 
 
@@ -91,7 +91,7 @@ def interval_join_stream(
     checkpoint = output.checkpoint(settings)
     rows = read_dataset(spark, data_dir, "flat_events")
     events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
-    lanes = Lanes.measure(rows).pinned(spark, checkpoint)
+    lanes = Lanes.measure(rows, settings).pinned(spark, checkpoint)
 
     columns = (*EVENT_ORDER, "received_at")
     pairs = pair_stream(events, settings, lanes, columns, columns).select(
@@ -126,10 +126,10 @@ def stream_cutover_from_archive(
     archive_tail = rows.where(is_archived & in_reach).withColumn(
         "received_at", F.least("received_at", "event_time")
     )
-    seed = as_first_batch(archive_tail, output.path("archive_tail"))
+    seed = as_first_batch(archive_tail, RECORD, output.path("archive_tail"))
     live = replay(rows.where(~is_archived), ARRIVAL_ORDER, output.path("replay"))
     events = flat_envelopes(live.unionByName(seed), settings).withColumn("archived", is_archived)
-    lanes = Lanes.measure(rows).pinned(spark, checkpoint)
+    lanes = Lanes.measure(rows, settings).pinned(spark, checkpoint)
 
     columns = (*EVENT_ORDER, "archived")
     is_new = F.expr("NOT (other.archived AND start.archived)")
@@ -150,61 +150,59 @@ def start_timeout_alerts(
 ) -> StreamingQuery:
     """Append an alert for each start, as soon as no event that follows it can arrive on time.
 
-    The state holds the waiting starts, and the events that could answer a start yet to come. Of
+    The state holds the starts that were unanswered when they came, and the events that answer. Of
     those, only the first and last of each window-long slot matter: a start is answered by the last
-    event of its own slot, by the first of the next, or not at all.
+    event of its own slot, by the first of the next, or not at all. An alert is remembered as an
+    answer too, so that it is raised only once.
     """
-    window_ms, lateness_ms = settings.window_ms, settings.lateness_ms
+    window_ms = settings.window_ms
+    expires_ms = F.col("event_ms") + window_ms + settings.lateness_ms
 
-    def step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        clock_ms = batch.agg(F.max(F.unix_millis("received_at"))).first()[0]
-        starts, others = branches(state.unionByName(keyed(batch.where(arrived_on_time(settings)))))
+    def step(batch: DataFrame, state: DataFrame, clock_ms: int) -> tuple[DataFrame, DataFrame]:
+        starts, others = branches(keyed(batch.where(arrived_on_time(settings))))
         answers = (
             others.groupBy("bpi_id", floor_div(F.col("event_ms"), window_ms + 1))
             .agg(F.array_distinct(F.array(F.min("event_ms"), F.max("event_ms"))).alias("ends"))
             .selectExpr("bpi_id", "explode(ends) AS event_ms", "false AS is_start")
         )
-        both = starts.unionByName(answers, allowMissingColumns=True)
-        is_unanswered = f"(answer_ms - event_ms <= {window_ms}) IS NOT TRUE"
-        unsettled = materialize(
+        new = starts.unionByName(answers, allowMissingColumns=True)
+        both = new.unionByName(state, allowMissingColumns=True)
+        waiting = materialize(
             timeline(both, {"start": Mark(START), "answer": Mark(OTHER)})
             .running(answer_ms=following(at("answer", "event_ms")))
-            .rows.where(f"if(is_start, {is_unanswered}, event_ms >= {clock_ms - lateness_ms})")
-            .select(*state.columns)
+            .rows.where(f"is_start AND (answer_ms - event_ms <= {window_ms}) IS NOT TRUE")
+            .select(*new.columns, F.isnull("expires_ms").alias("is_new"))
         )
-        expired = F.col("event_ms") < clock_ms - lateness_ms - window_ms
-        return _alerts(unsettled.where(expired), settings), unsettled.where(~expired)
+        is_due = expires_ms < clock_ms
+        changed = waiting.where(is_due | F.col("is_new")).withColumn("is_start", ~is_due)
+        added = changed.drop("is_new").unionByName(answers, allowMissingColumns=True)
+        return _alerts(waiting.where(is_due), settings), added.withColumn("expires_ms", expires_ms)
 
     slim = envelopes.select("bpi_id", "event_ms", "event_time", "is_start", *ARRIVAL_ORDER)
     alerts.declare(_alerts(slim, settings).schema)
-    return with_carried_state(slim, step, keyed(slim).schema, alerts, checkpoint, trigger)
-
-
-def expire_waiting_starts(
-    spark: SparkSession, alerts: Table, checkpoint: str, settings: Settings
-) -> None:
-    """At the end of the input, raise the alert of every start that is still waiting."""
-    state = carried_state(spark, checkpoint)
-    if state.exists():
-        waiting = state.read().where("is_start")
-        alerts.append(_alerts(waiting, settings), BatchId("end of input", state.version()))
-        state.overwrite(waiting.limit(0))
+    remembered = keyed(slim, expires_ms.alias("expires_ms"))
+    return with_expiring_state(slim, step, remembered, alerts, checkpoint, trigger)
 
 
 @job
 def start_timeouts_stream(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = Settings(),
+    input_ended: bool = True,
 ) -> DataFrame:
     """Alert on stalled processes: starts after which no event comes before the ``deadline``.
 
-    Late records are ignored, and the end of the input expires the starts that are still waiting.
+    Late records are ignored. If the input has ended, the starts that are still waiting expire and
+    the target takes no more rows. Otherwise they wait for the next run.
     """
     output = Target(spark, target)
-    alerts, checkpoint = output.table("alerts"), output.checkpoint(settings)
+    alerts = output.table("alerts")
     rows = read_dataset(spark, data_dir, "flat_events")
-    events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
-    start_timeout_alerts(events, alerts, checkpoint, settings).awaitTermination()
-    expire_waiting_starts(spark, alerts, checkpoint, settings)
+    arriving = replay(rows, ARRIVAL_ORDER, output.path("replay"), ends=input_ended)
+    events = flat_envelopes(arriving, settings)
+    start_timeout_alerts(events, alerts, output.checkpoint(settings), settings).awaitTermination()
     return alerts.read()
 
 

@@ -8,12 +8,14 @@ one ended.
 from collections.abc import Callable
 from datetime import timedelta
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from eventloom.functions.times import duration_text
+from eventloom.functions.times import duration_text, floor_div, millis
 from eventloom.sinks.table import BatchId, Table, empty_rows
 from eventloom.workspace import scratch_scope
 
@@ -30,6 +32,42 @@ _FAN_IN = 16
 _READER_GRACE = 360
 
 Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+TimedStep = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
+
+
+class ExpiringState(Table):
+    """Rows that a stream remembers until its clock has passed their ``expires_ms``.
+
+    They lie in one partition per ``slot`` of expiry. A micro-batch writes only the rows that it
+    adds, and whole slots are let go, so a row may be remembered for up to a slot too long.
+    """
+
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, slot: timedelta = timedelta(minutes=20)
+    ):
+        super().__init__(spark, f"{checkpoint}/carried", partition_by=["expiry_slot"])
+        self._slot_ms = millis(slot)
+
+    def declare_rows(self, like: DataFrame) -> Self:
+        return self.declare(self._slotted(like).schema)
+
+    def near(self, rows: DataFrame, reach: timedelta) -> DataFrame:
+        """The slots that hold whatever expires within ``reach`` of one of ``rows``."""
+        steps = -(-millis(reach) // self._slot_ms)
+        slots = self._slotted(rows).select("expiry_slot").distinct().collect()
+        return self.read({str(slot + n) for (slot,) in slots for n in range(-steps, steps + 1)})
+
+    def advance(self, added: DataFrame, clock_ms: int | None, batch: BatchId) -> None:
+        """Remember the ``added`` rows, and forget the slots that have ended. No clock ends none."""
+        rows, ended = self._slotted(added), set()
+        if clock_ms is not None:
+            current = clock_ms // self._slot_ms
+            rows = rows.where(F.col("expiry_slot") >= current)
+            ended = {slot for slot in self.partitions() if int(slot) < current}
+        self.overwrite(rows, ended, batch).compact_recent(_FAN_IN).prune(keep=1)
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("expiry_slot", floor_div(F.col("expires_ms"), self._slot_ms))
 
 
 def to_folder(
@@ -120,6 +158,31 @@ def with_carried_state(
     return for_each_batch(rows, handle, checkpoint, trigger)
 
 
+def with_expiring_state(
+    rows: DataFrame,
+    step: TimedStep,
+    remembered: DataFrame,
+    output: Table,
+    checkpoint: str,
+    trigger: timedelta | None = None,
+) -> StreamingQuery:
+    """Run ``step(batch, state, clock_ms) -> (emitted, added)`` over an :class:`ExpiringState`.
+
+    The state has the columns of ``remembered``, and the clock is a batch's last ``received_at``.
+    """
+    state = ExpiringState(rows.sparkSession, checkpoint).declare_rows(remembered)
+
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
+        if state.has_applied(batch_id):
+            return
+        clock_ms = batch.agg(F.max(F.unix_millis("received_at"))).first()[0]
+        emitted, added = step(batch, state.read().select(*remembered.columns), clock_ms)
+        add_batch(output, emitted, batch_id)
+        state.advance(added, clock_ms, batch_id)
+
+    return for_each_batch(rows, handle, checkpoint, trigger)
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Let running queries work off their input and stop them. Name them from source to sink."""
     try:

@@ -132,14 +132,14 @@ def pairs(envelopes, on_time_only=False):
     ]
 
 
-def indexes(envelopes, clock="event_time"):
+def indexes(envelopes, clock="event_time", on_time_only=False):
     """The documents that are left after making every write in order."""
 
     def position(event):
         return event[clock], event["source_table"], event["partition_no"], event["msg_offset"]
 
     writes = [([position(start)], start) for start in accepted(envelopes) if start["is_start"]]
-    for other, start in pairs(envelopes, on_time_only=clock == "received_at"):
+    for other, start in pairs(envelopes, on_time_only or clock == "received_at"):
         writes.append((sorted([position(other), position(start)], reverse=True), other))
     documents = {}
     for order, event in sorted(writes, key=lambda write: write[0]):
@@ -154,6 +154,18 @@ def indexes(envelopes, clock="event_time"):
     return documents
 
 
+def backlog_index(envelopes):
+    """Each id's last document when all is read at once, and lateness goes by partition."""
+    stream_times, paced = {}, []
+    for event in sorted(accepted(envelopes), key=lambda event: event["msg_offset"]):
+        time, partition = event["event_time"], event["partition_no"]
+        stream_times[partition] = max(time, stream_times.get(partition, time))
+        paced.append({**event, "received_at": stream_times[partition]})
+    today = f"aggregated-info{max(event['received_at'] for event in envelopes):%Y-%m-%d}"
+    last = {doc_id: it for (_, doc_id), it in sorted(indexes(paced, on_time_only=True).items())}
+    return [{**document, "index_name": today} for document in last.values()]
+
+
 def only(row, columns):
     return {column: row[column] for column in columns}
 

@@ -37,7 +37,8 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     assert Target(spark, f"{tmp_path}/out").table("routed", ["index_name"]).partitions() == names
 
 
-def test_the_live_command_runs_from_topic_to_indexes(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("pace", ["arrival", "topic"])
+def test_the_live_command_fills_the_indexes(spark, awkward_dir, tmp_path, monkeypatch, pace):
     frames = java_avro.topic(spark, awkward_dir)
     schemas = {row["schema_id"]: row for row in table_rows(awkward_dir, "schema_registry")}
 
@@ -54,20 +55,25 @@ def test_the_live_command_runs_from_topic_to_indexes(spark, awkward_dir, tmp_pat
     def drain_all(streams):
         queries = sorted(streams.active, key=lambda query: not query.name.endswith("intake"))
         drain(*queries)
-        stages = queries[0].recentProgress[0].observedMetrics["stages"]
-        assert stages["read_count"] == len(frames)
-        assert stages["rejected_count"] == len(frames) - len(model.accepted(frames))
+        if pace == "arrival":
+            read, rejected, _ = queries[0].recentProgress[0].observedMetrics["stages"]
+        else:
+            read, rejected = (target.table(name).read().count() for name in ("audit", "quarantine"))
+        assert (read, rejected) == (len(frames), len(frames) - len(model.accepted(frames)))
 
+    target = Target(spark, str(tmp_path))
     topic = stream_dataset(spark, awkward_dir, "topic_frames")
     monkeypatch.setattr(cli, "read_topic", lambda *_: topic)
     monkeypatch.setattr(cli, "Endpoint", Registry)
     monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", drain_all)
     # The addresses are made up for the test.
     addresses = ["--bootstrap-servers=broker.invalid", "--registry-url=https://registry.invalid"]
-    cli.main(["live", *addresses, "--topic=events", "--trigger=0s", f"--target={tmp_path}"])
+    options = ["--topic=events", "--trigger=0s", f"--pace={pace}", f"--target={tmp_path}"]
+    cli.main(["live", *addresses, *options])
 
-    expected = model.indexes(frames, "received_at").values()
-    documents = Target(spark, str(tmp_path)).index().read().select("index_name", "msg_offset")
+    by_arrival = model.indexes(frames, "received_at").values()
+    expected = by_arrival if pace == "arrival" else model.backlog_index(frames)
+    documents = target.index().read().select("index_name", "msg_offset")
     assert_same_rows(documents, model.pick(expected, documents.columns))
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from eventloom.catalog import all_jobs
 from eventloom.endpoint import Endpoint, Reply
 from eventloom.plans.indexing import bulk_index_requests
 from eventloom.sinks.search import BulkWriter, save_documents
@@ -24,7 +25,7 @@ from eventloom.sources.datasets import SCHEMAS
 from eventloom.sources.frames import AS_JSON, decode
 from eventloom.sources.kafka import Topic, as_frames
 from eventloom.sources.registry import LiveRegistry
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, rows_of, table_rows
 
 
 class Scripted:
@@ -97,6 +98,55 @@ def test_documents_are_sent_from_the_executors(spark):
     ]
 
 
+def test_deleting_what_is_absent_is_no_failure():
+    absent = Reply(200, json.dumps({"items": [{"delete": {"status": 404}}]}).encode())
+    assert send(Scripted(absent), ["a"]) == []
+    with pytest.raises(ConnectionError):
+        send(Scripted(outcomes(404)), ["a"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_search_index",
+        "repair_live_index",
+        "flush_stored_sessions",
+        "periodic_flush_stream",
+        "wall_clock_flush_stream",
+    ],
+)
+def test_jobs_send_their_changes_to_a_search_cluster(spark, sample_dir, tmp_path, name):
+    class RefusingCluster:
+        """Refuses every action, so that the table of refusals shows all that was sent."""
+
+        def call(self, path, lines=None):
+            actions = [json.loads(it) for it in lines.splitlines() if not it.startswith(b'{"id"')]
+            items = [{kind: {"status": 400, "error": "no"}} for (kind,) in actions]
+            return Reply(200, json.dumps({"items": items}).encode())
+
+    target = Target(spark, str(tmp_path))
+    job = all_jobs()[name]
+    result = rows_of(job(spark, sample_dir, target.folder, search=BulkWriter(RefusingCluster())))
+    stored = {(it["index_name"], it["doc_id"]): it for it in rows_of(target.index().read())}
+    sent = {}
+    for (operation,) in target.table("refused").read().select("operation").collect():
+        action, _, source = operation.partition("\n")
+        ((kind, address),) = json.loads(action).items()
+        sent.setdefault((address["_index"], address["_id"]), []).append((kind, source))
+    assert sent.keys() == {(row["index_name"], row["doc_id"]) for row in result}
+    for key, actions in sent.items():
+        if key in stored:
+            events = [it for it in stored[key]["related_events"] or [] if it is not None]
+            ending = squeezed(f"[{','.join(events)}]}}")
+            assert any(squeezed(source).endswith(ending) for _, source in actions)
+        else:
+            assert actions == [("delete", "")]
+
+
+def squeezed(text):
+    return "".join(text.split())
+
+
 def test_calls_are_verified_and_authenticated(monkeypatch):
     calls = []
 

@@ -22,7 +22,7 @@ from eventloom.plans import (
     write_history_sql,
 )
 from eventloom.streaming import correlation_sql as stream_correlation_sql
-from eventloom.streaming import hygiene_sql, monitoring_sql
+from eventloom.streaming import hygiene_sql, live_sql, monitoring_sql
 from eventloom.streaming import indexing_sql as stream_indexing_sql
 from eventloom.streaming import pairing_sql as stream_pairing_sql
 from tests.support import STRAIN, assert_same_rows, rows_of, session_conf, sql_rows
@@ -77,6 +77,7 @@ STATEMENTS = {
     "stream_cutover_from_archive": stream_pairing_sql.PAIRS_AFTER_CUTOVER,
     "start_timeouts_stream": stream_pairing_sql.UNANSWERED_STARTS,
     "correlate_resume_after_stop": stream_correlation_sql.INDEXES_OF_UNBROKEN_RUN,
+    "correlate_backlog_after_outage": live_sql.BACKLOG_INDEX,
     "late_records_stream": hygiene_sql.LATE_RECORDS,
     "drop_producer_retries_stream": hygiene_sql.RECORDS_WITHOUT_RETRIES,
     "branch_rates_stream": monitoring_sql.BRANCH_RATES,

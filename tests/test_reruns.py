@@ -1,5 +1,10 @@
 """What jobs leave in their target, and that running them again or after a failure is harmless."""
 
+import json
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
+from operator import itemgetter
+
 import pytest
 
 from eventloom.catalog import all_jobs
@@ -9,12 +14,13 @@ from eventloom.plans.correlation import correlate_into_existing_index
 from eventloom.plans.indexing import accumulate, savable
 from eventloom.plans.indexing_sql import ACCUMULATED_INDEXES
 from eventloom.plans.repairs import repair_live_index
-from eventloom.plans.sessions import flush_stored_sessions, session_documents
+from eventloom.plans.sessions import flush_stored_sessions
 from eventloom.settings import Settings
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset
+from eventloom.streaming.indexing import wall_clock_flush_stream
 from tests import model
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, flat_event, rows_of, sql_rows, write_rows
 
 DOCUMENT = ["index_name", "doc_id", "latest_update_timestamp", "partition_no", "msg_offset"]
 
@@ -87,12 +93,54 @@ def test_a_flush_that_fails_midway_can_be_rerun(
     assert target.table("processed_keys").read().join(flushed, "doc_id").isEmpty()
 
 
-def test_pages_hold_each_sessions_whole_list_in_order(spark, awkward_dir, tmp_path, strained):
-    session_documents(spark, awkward_dir, str(tmp_path))
-    pages = rows_of(Target(spark, str(tmp_path)).table("sessions").read().orderBy("page_no"))
-    lists = {}
-    for page in pages:
-        lists.setdefault((page["doc_id"], page["window_start"]), []).extend(page["related_events"])
-    expected = sql_rows(awkward_dir, sessions_sql.SESSION_LISTS)
-    assert len(pages) > len(expected)
-    assert lists == {(row["doc_id"], row["window_start"]): row["entries"] for row in expected}
+def whole_lists(pages, *key):
+    """Each document's entries, having checked that some document takes three pages or more."""
+    lists, counts = defaultdict(list), Counter()
+    for page in rows_of(pages.orderBy("page_no")):
+        lists[itemgetter(*key)(page)] += page["related_events"]
+        counts[itemgetter(*key)(page)] += 1
+    assert max(counts.values()) >= 3
+    return lists
+
+
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("session_documents", sessions_sql.SESSION_LISTS),
+        ("extend_stored_sessions", sessions_sql.EXTENDED_SESSION_LISTS),
+    ],
+    ids=["new", "extended"],
+)
+def test_pages_hold_whole_sessions(spark, awkward_dir, tmp_path, strained, name, statement):
+    all_jobs()[name](spark, awkward_dir, str(tmp_path))
+    pages = Target(spark, str(tmp_path)).table("sessions").read()
+    assert whole_lists(pages, "doc_id", "window_start") == {
+        (it["doc_id"], it["window_start"]): it["entries"] for it in sql_rows(awkward_dir, statement)
+    }
+
+
+def test_the_wall_clock_flush_indexes_whole_sessions(spark, tmp_path, strained):
+    queue, target = tmp_path / "pending_documents.parquet", Target(spark, f"{tmp_path}/target")
+    queue.mkdir()
+    write_rows(tmp_path / "processed_keys.parquet", "processed_keys", [])
+    document = {"doc_id": "A", "written_at": datetime(2024, 1, 1, tzinfo=UTC)}
+    for write_ids in (range(40), range(40, 55)):
+        rows = ({**document, "write_id": n, "related_events": [str(n)]} for n in write_ids)
+        write_rows(queue / f"{write_ids[0]}.parquet", "pending_documents", rows)
+        wall_clock_flush_stream(spark, str(tmp_path), target.folder)
+        today = target.index().read({max(target.index().partitions())})
+        assert whole_lists(today, "doc_id") == {"A": list(map(str, write_ids))}
+
+
+@pytest.mark.parametrize("name", ["correlate_sessions_to_index", "accumulated_process_documents"])
+def test_a_long_process_is_stored_whole_and_replaced_whole(spark, tmp_path, strained, name):
+    target = Target(spark, f"{tmp_path}/target")
+    table = target.index() if "index" in name else target.table("documents")
+    for hour, length in ((1, 40), (5, 9)):
+        clocks = [f"{hour}:{minute}" for minute in range(length)]
+        kinds = ["process_started", *["view"] * length]
+        rows = [flat_event(-n, clock, "A", kinds[n]) for n, clock in enumerate(clocks)]
+        write_rows(tmp_path / "flat_events.parquet", "flat_events", reversed(rows))
+        all_jobs()[name](spark, str(tmp_path), target.folder)
+        events = whole_lists(table.read(), "doc_id")["A"]
+        assert [json.loads(event)["timestamp"] for event in events] == clocks

@@ -9,6 +9,7 @@ from itertools import count
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventloom.operators.envelopes import flat_envelopes
 from eventloom.settings import Settings
@@ -20,6 +21,7 @@ from eventloom.streaming.correlation import start_indexing
 from eventloom.streaming.hygiene import start_late_record_report, start_retry_filter
 from eventloom.streaming.indexing import start_periodic_flush, start_wall_clock_flush
 from eventloom.streaming.lanes import Lanes
+from eventloom.streaming.live import BATCH_FIGURES, TopicPacedIndexer
 from eventloom.streaming.monitoring import start_status_updates, status_table
 from eventloom.streaming.pairing import start_timeout_alerts
 from eventloom.streaming.runtime import carried_state, for_each_batch
@@ -258,8 +260,62 @@ def test_a_replay_keeps_the_order_across_batches(spark, tmp_path, strained):
 
 
 def test_lanes_follow_the_traffic_but_never_change_under_a_checkpoint(spark, tmp_path):
-    traffic = spark.range(100_000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS bpi_id")
+    traffic = spark.range(100_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS bpi_id", "timestamp_millis(id) AS event_time"
+    )
     with session_conf(spark, {"spark.sql.shuffle.partitions": "60"}):
-        measured = Lanes.measure(traffic).pinned(spark, str(tmp_path))
+        measured = Lanes.measure(traffic, SETTINGS).pinned(spark, str(tmp_path))
     assert measured.busy == {"hot": pytest.approx(40, abs=4)}
     assert Lanes().pinned(spark, str(tmp_path)) == measured
+
+
+def test_a_short_burst_gets_several_lanes(spark):
+    traffic = spark.range(200_000).selectExpr(
+        "if(id BETWEEN 50000 AND 57999, 'burst', string(id)) AS bpi_id",
+        "timestamp_seconds(id) AS event_time",
+    )
+    assert Lanes.measure(traffic, SETTINGS).busy == {"burst": 4}
+
+
+def test_an_old_backlog_pairs_in_full_and_is_counted(spark, events, crash_after_next_write):
+    indexer = TopicPacedIndexer(events.target, SETTINGS)
+    indexer.expect(spark.range(2).toDF("partition_no"))
+    next_day = F.lit(datetime(2024, 1, 2, tzinfo=UTC))
+
+    def start():
+        envelopes = flat_envelopes(events.stream, SETTINGS)
+        return for_each_batch(
+            envelopes, lambda rows, batch: indexer.index(rows, next_day, batch), indexer.checkpoint
+        )
+
+    def record(partition, offset, clock, name):
+        return flat_event(offset, clock, "A", name, received="24:00", partition_no=partition)
+
+    ahead = [record(0, 0, "10:00", "start"), record(0, 1, "21:00", "view")]
+    events.deliver(start, *ahead, record(0, 2, "10:20", "view"))
+    crash_after_next_write()
+    with pytest.raises(Exception, match="made up"):
+        events.deliver(start, ahead[0], record(1, 7, "10:10", "view"), record(1, 8, "21:00", "x"))
+    start().awaitTermination()
+
+    documents = events.target.index().read().select("index_name", "msg_offset").collect()
+    assert documents == [("aggregated-info2024-01-02", 7)]
+    figures = indexer.figures.read().orderBy("batch_no").select(*BATCH_FIGURES).collect()
+    assert figures == [(3, 1, 1, 0, 1), (2, 0, 0, 1, 1)]
+    remembered = carried_state(spark, indexer.checkpoint).read()
+    assert sorted(row.msg_offset for row in remembered.collect()) == [1, 8]
+
+
+def test_an_alert_is_raised_once_and_old_state_is_not_rewritten(spark, events):
+    alerts, state = events.target.table("alerts"), carried_state(spark, events.checkpoint)
+
+    def start():
+        envelopes = flat_envelopes(events.stream, SETTINGS)
+        return start_timeout_alerts(envelopes, alerts, events.checkpoint, SETTINGS)
+
+    events.deliver(start, flat_event(0, "10:00", "A", "start"))
+    first_files = set(state.read().inputFiles())
+    for offset in (1, 2):
+        events.deliver(start, flat_event(offset, f"11:2{offset}", "B", "view"))
+    assert [alert.bpi_id for alert in alerts.read().collect()] == ["A"]
+    assert set() < first_files < set(state.read().inputFiles())

@@ -46,6 +46,18 @@ def test_a_late_delivery_never_replaces_a_newer_document(spark, tmp_path, index,
     assert len(index.read().inputFiles()) == 2
 
 
+def test_a_shorter_document_leaves_no_stale_page(spark, tmp_path, documents):
+    def pages(doc_id, written_at, count):
+        document = documents(("d", doc_id, written_at))
+        return document.selectExpr("*", f"explode(sequence(1, {count})) AS page_no")
+
+    index = DailyIndex(spark, f"{tmp_path}/index").overwrite(pages("a", 5, 3))
+    index.save_if_newer(pages("a", 5, 2)).save_if_newer(pages("a", 4, 9)).save(pages("b", 1, 1))
+    assert content(index) == [("d", "a", 5, 1), ("d", "a", 5, 2), ("d", "b", 1, 1)]
+    index.export(f"{tmp_path}/plain")
+    assert spark.read.parquet(f"{tmp_path}/plain/index_name=d").count() == 3
+
+
 def test_removing_the_last_document_removes_its_index(index, documents):
     index.amend(documents(("d1", "a", 0)).selectExpr("*", "true AS deleted"))
     assert index.partitions() == {"d2"}

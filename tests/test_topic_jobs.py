@@ -1,5 +1,6 @@
 """The jobs on raw frames, against Java's Avro decoder and the brute-force model."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
@@ -7,10 +8,11 @@ import pytest
 
 from eventloom.plans import fields, repairs
 from eventloom.plans import topic as topic_jobs
-from eventloom.plans.correlation import correlate_and_index_replay
+from eventloom.plans.correlation import correlate_and_index_replay, index_content
 from eventloom.sinks.target import Target
 from eventloom.streaming.correlation import correlate_and_index_stream
 from eventloom.streaming.hygiene import topic_audit_stream
+from eventloom.streaming.live import live_join_figures_stream
 from tests import java_avro, model
 from tests.model import only, pick
 from tests.support import assert_same_rows, table_rows
@@ -52,6 +54,54 @@ def test_stream_builds_indexes_audit_and_quarantine(spark, data_dir, frames, tmp
     assert_same_rows(quarantine.select(RAW), pick(rejected(frames), RAW))
 
 
+def test_figures_come_from_the_run_that_fills_the_indexes(spark, data_dir, frames, tmp_path):
+    names = ("read", "late", "start", "pair", "created", "replaced")
+    minutes = defaultdict(lambda: {f"{name}_count": 0 for name in names})
+
+    def count(name, instant, number=1):
+        minutes[instant.replace(second=0, microsecond=0)][f"{name}_count"] += number
+
+    for frame in frames:
+        is_late = frame["received_at"] - frame["event_time"] > model.WINDOW
+        count("read", frame["received_at"])
+        count("late", frame["received_at"], is_late and not frame["reason"])
+    causes = [(f,) for f in model.accepted(frames) if f["is_start"]] + model.pairs(frames, True)
+    writes = [(max(f["received_at"] for f in it), it[0]["bpi_id"], len(it)) for it in causes]
+    stored = set()
+    for instant, doc_id, records in sorted(writes):
+        count("start" if records == 1 else "pair", instant)
+        count("replaced" if (instant.date(), doc_id) in stored else "created", instant)
+        stored.add((instant.date(), doc_id))
+
+    result = live_join_figures_stream(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, [{"minute_start": at, **counts} for at, counts in minutes.items()])
+    documents = index_content(Target(spark, str(tmp_path)).index().read())
+    assert_same_rows(documents, pick(model.indexes(frames, "received_at").values(), CONTENT))
+
+
+def test_a_backfill_saves_the_rebuilt_and_deletes_the_rest(spark, data_dir, frames, tmp_path):
+    rebuilt, expected = model.indexes(frames), []
+    stored = {(row["index_name"], row["doc_id"]) for row in table_rows(data_dir, "index_documents")}
+    repaired = {index for index, _ in rebuilt}
+    for index, doc_id in {key for key in stored if key[0] in repaired} | rebuilt.keys():
+        row = dict.fromkeys([*DOCUMENT, "source_line"]) | {"index_name": index, "doc_id": doc_id}
+        action = row["repair"] = "delete"
+        if document := rebuilt.get((index, doc_id)):
+            source = {
+                "id": doc_id,
+                "latestUpdateTimestamp": document["latest_update_timestamp"],
+                "startEventAdded": False,
+                "relatedEvents": [model.plain(document["event"])],
+            }
+            action, row["repair"] = "index", "replace" if (index, doc_id) in stored else "insert"
+            row |= only(document, DOCUMENT) | {"source_line": json.dumps(source)}
+        row["action_line"] = json.dumps({action: {"_index": index, "_id": doc_id}})
+        expected.append(row)
+    assert_same_rows(repairs.backfill_search_index(spark, data_dir, str(tmp_path)), expected)
+    lines = spark.read.text(f"{tmp_path}/request_files/*").count()
+    assert lines == len(expected) + len(rebuilt) > 2 * len(rebuilt)
+
+
 def test_quarantined_frames_repair_the_indexes(spark, data_dir, frames, tmp_path):
     cutoff = datetime(2025, 3, 24, tzinfo=UTC)
     first = model.indexes([f for f in decodable(frames) if f["registered_at"] < cutoff])

@@ -36,9 +36,8 @@ def with_mix(
     of all rows. A target stops at ``most_copies`` times its source's size, and the others share the
     excess.
 
-    A source's documents are all taken equally often, give or take one. Its total misses the rounded
-    target only if its documents are too few or too long to add up to it, and then by at most half
-    of the longest.
+    A source's documents are all taken equally often, give or take one. Its total is within half its
+    longest document of the rounded target, and on it if there are enough short ones to choose from.
 
     Null is a source like any other, and a null size is 0. A source without a positive weight or
     without tokens gets nothing. Repeated rows and rows with null ids each count as a document. The

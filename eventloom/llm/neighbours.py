@@ -97,8 +97,9 @@ class PermutationIndex:
         dimensions, count = commonest
         vectors = _usable(rows).where(F.size("vector") == dimensions)
 
-        # Twenty more than are needed make an empty sample all but impossible.
-        drawn = sample(vectors, ["vec_id"], pivots + probes + 20, seed).toArrow()
+        drawn = sample(vectors, ["vec_id"], pivots + probes, seed).toArrow()
+        if not len(drawn):
+            drawn = vectors.orderBy("vec_id", "vector").limit(1).toArrow()
         drawn = drawn.take(np.sort(np.unique(_matrix(drawn), axis=0, return_index=True)[1]))
         points = _matrix(drawn)[-pivots:]
         shared = share(spark, Pivots(points, min(prefix, len(points))))

@@ -10,28 +10,21 @@ overlap, the rest of the text is split again as a whole. The ids never depend on
 from __future__ import annotations
 
 import base64
-import re
-import unicodedata
 from array import array
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property, lru_cache
-from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.pre_tokens import PreTokenizer, plain_encoding
 from eventloom.llm.texts import identity, text_bytes
 from eventloom.llm.workers import batch_function
 
-# The pre-tokens of the public 50k rank files: contractions, letters, digits, symbols, white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 CHUNK_BYTES = 32 * 1024
 OVERLAP_BYTES = 256
 
@@ -41,87 +34,86 @@ _CACHED_PIECES = 131_072
 _LONGEST_CACHED_PIECE = 64
 # Cutting a text short can change its last pre-tokens, as "'ll" becomes "'" and "l".
 _UNSURE_PIECES = 2
-_NO_CHARACTER = "\uffff"
 
 
 class Vocabulary:
-    """The ranks of a byte-level BPE, which are its ids, and the pattern that makes its pre-tokens.
-
-    The pattern must match every character, and must neither capture nor look behind.
-    """
+    """The ranks of a byte-level BPE, which are its ids."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
-        self._too_new = _too_new_characters()
+        self._splitter = PreTokenizer()
 
     def __getstate__(self) -> dict:
         """Each worker builds its own caches."""
-        return {name: vars(self)[name] for name in ("_ranks", "_pattern", "_too_new")}
+        return {"_ranks": self._ranks, "_splitter": self._splitter}
 
     @classmethod
-    def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | Path) -> Vocabulary:
         """Read a rank file, with a token in base 64 and its rank on each line."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
-
-    def split(self, text: str) -> list[str]:
-        """The pre-tokens, which together are the text."""
-        if text.isascii() or not self._too_new.search(text):
-            return self._pattern.findall(text)
-        masked = self._pattern.findall(self._too_new.sub(_NO_CHARACTER, text))
-        return [text[start:end] for start, end in pairwise(accumulate(map(len, masked), initial=0))]
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode_chunks(self, chunks: pa.Array, heads: pa.Array, tails: pa.Array) -> pa.Array:
         """Encode from seam to seam. ``heads`` and ``tails`` count the bytes that overlap."""
-        ids, in_step = [], []
-        for chunk, head, tail in zip(chunks, heads.to_pylist(), tails.to_pylist()):
-            pieces, is_in_step = self._between_seams(chunk.as_py(), head, tail)
-            ids.append(self._encode(pieces))
-            in_step.append(is_in_step)
-        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(in_step)], type=_CHUNK)
+        texts, beyond_seams = [], []
+        for chunk, head, tail in zip(chunks.to_pylist(), heads.to_pylist(), tails.to_pylist()):
+            start = self._seam(chunk[:head]) if head else 0
+            end = len(chunk) - tail + self._seam(chunk[-tail:]) if tail else len(chunk)
+            texts.append(_whole_characters(chunk[start:]) if tail else chunk[start:])
+            beyond_seams.append(start + len(texts[-1]) - end)
+        return self._encode_up_to_seams(texts, np.array(beyond_seams, np.int64))
 
     def encode_again(self, id_lists: pa.Array) -> pa.Array:
         """The ids of the texts that ``id_lists`` spell, each split as a whole."""
-        texts = (text.as_py().decode() for text in self.decode(id_lists))
-        return _id_lists([self._encode(self.split(text)) for text in texts])
+        texts = self.decode(id_lists).to_pylist()
+        return self._encode_up_to_seams(texts, np.zeros(len(texts), np.int64)).field("ids")
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The raw bytes of each list's tokens, joined."""
         tokens = pa.ListArray.from_arrays(id_lists.offsets, self._tokens.take(id_lists.values))
         return pc.binary_join(tokens, b"")
 
-    def _between_seams(self, chunk: bytes, head: int, tail: int) -> tuple[list[str], bool]:
-        """A chunk's own pre-tokens, and whether the last of them truly ends at the seam."""
-        start = self._seam(chunk[:head]) if head else 0
-        pieces = self.split(chunk[start:].decode(errors="ignore"))
-        if not tail:
-            return pieces, True
-        end = len(chunk) - tail + self._seam(chunk[-tail:])
-        beyond, own = len(chunk[end:].decode(errors="ignore")), len(pieces)
-        while beyond > 0:
-            own -= 1
-            beyond -= len(pieces[own])
-        if beyond == 0 and len(pieces) - own >= _UNSURE_PIECES:
-            return pieces[:own], True
-        return self.split(chunk[start:end].decode()), False
-
     def _seam(self, overlap: bytes) -> int:
         """Where in these bytes, which may begin and end within a character, two chunks meet."""
         first = next(place for place, byte in enumerate(overlap) if byte & 0xC0 != 0x80)
-        sure = self.split(overlap.decode(errors="ignore"))[:-_UNSURE_PIECES]
-        return first + len("".join(sure).encode())
-
-    def _encode(self, pieces: list[str]) -> bytes:
-        merge = self._merge_cached
-        if max(map(len, pieces), default=0) > _LONGEST_CACHED_PIECE:
-            merge = merge.__wrapped__
-        return b"".join(map(merge, pieces))
+        sure = self._splitter.boundaries([_whole_characters(overlap)])[:-_UNSURE_PIECES]
+        return first + int(sure.max(initial=0))
+
+    def _encode_up_to_seams(self, texts: list[bytes], beyond_seams: np.ndarray) -> pa.Array:
+        """Each text's ids before its seam, and whether one of its pre-tokens surely ends there."""
+        edges = np.cumsum([0, *map(len, texts)])
+        seams = edges[1:] - beyond_seams
+        bounds = self._splitter.boundaries(texts)
+        at_seams = np.searchsorted(bounds, seams)
+        is_bound = bounds[at_seams] == seams
+        is_sure = np.searchsorted(bounds, edges[1:]) - at_seams >= _UNSURE_PIECES
+        in_step = pa.array(is_bound & (is_sure | (beyond_seams == 0)))
+
+        # Out of step, a pre-token is cut at the seam, so that the ids still spell the text.
+        bounds = np.insert(bounds, at_seams[~is_bound], seams[~is_bound])
+        buffers = pa.py_buffer(bounds), pa.py_buffer(b"".join(texts))
+        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+        is_own = bounds[:-1] < seams.repeat(np.diff(np.searchsorted(bounds, edges)))
+        per_piece = self._encode_pieces(pieces.filter(is_own))
+        firsts = per_piece.offsets.take(np.searchsorted(bounds[:-1][is_own], edges))
+        ids = pa.ListArray.from_arrays(firsts, per_piece.values)
+        return pa.StructArray.from_arrays([ids, in_step], type=_CHUNK)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token. Each distinct one is merged, or found in the cache, once."""
+        distinct, cached = pieces.dictionary_encode(), self._merge_cached
+        packed = [
+            cached(piece) if len(piece) <= _LONGEST_CACHED_PIECE else cached.__wrapped__(piece)
+            for piece in distinct.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        offsets = np.append(0, np.fromiter(map(len, packed), np.int64).cumsum() // 4)
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids).take(distinct.indices)
 
     @cached_property
     def _merge_cached(self) -> Callable[[str], bytes]:
         """Gives the ids of one pre-token, packed. Its bytes merge in order of rank."""
-        merge = _encoding(r"(?s).+", self._ranks).encode_ordinary
+        merge = plain_encoding(r"(?s).+", self._ranks).encode_ordinary
         return lru_cache(_CACHED_PIECES)(lambda piece: array("i", merge(piece)).tobytes())
 
     @cached_property
@@ -204,29 +196,5 @@ def _stitched(chunks: DataFrame, encode_again: Callable[[Column], Column]) -> Da
     )
 
 
-def _id_lists(packed: list[bytes]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
-
-
-def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-
-def _too_new_characters() -> re.Pattern:
-    """Finds letters and digits of a later Unicode than tiktoken's, to which they are symbols."""
-    either = r"[\p{L}\p{N}]"
-    known_here = regex.findall(either, "".join(map(chr, range(0x110000))))
-    recent = "".join(char for char in known_here if unicodedata.category(char) == "Cn")
-    finder = _encoding(either, {bytes([byte]): byte for byte in range(256)})
-    unknown = sorted(set(recent) - set(finder.decode(finder.encode_ordinary(recent))))
-    return re.compile(_any_of(unknown or [_NO_CHARACTER]))
-
-
-def _any_of(characters: Iterable[str]) -> str:
-    """A pattern for sorted characters that passes quickly over all that lie before the first."""
-    codes = np.array([ord(char) for char in characters])
-    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-    return f"[{chr(codes[0])}-{chr(codes[-1])}](?<=[{ranges}])"
+def _whole_characters(data: bytes) -> bytes:
+    return data.decode(errors="ignore").encode()

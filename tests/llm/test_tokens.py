@@ -2,14 +2,16 @@
 
 import base64
 from hashlib import sha256
+from itertools import accumulate, product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-import tiktoken
+import regex
 
-from eventloom.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, encode, with_decoded
+from eventloom.llm.byte_bpe import Vocabulary, encode, with_decoded
+from eventloom.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer, plain_encoding
 from eventloom.llm.queries import (
     RANK_FILE,
     WORD_TOKENIZER_FILE,
@@ -28,7 +30,8 @@ from tests.support import assert_same_rows
 
 # Made-up fragments whose pre-tokens depend on what stands beside them.
 FRAGMENTS = [
-    *"' 's 'll 're l s a Z 7 . , ! ? é e\u0301 \u0301 Σ İ 漢 🙂 \u0558 \U00011de0 \uffff".split(),
+    *"' 's 't 're 've 'm 'll 'd l s a Z 7 . , ! ?".split(),
+    *"é e\u0301 \u0301 Σ İ 漢 🙂 \u0558 \U00011de0 \uffff".split(),
     *[" ", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\u00a0", "\u2003"],
     *["<|endoftext|>", "<|ENDOFTEXT|>", " the", "Word", "1234567", "x" * 40, " " * 40],
 ]
@@ -39,14 +42,14 @@ def tricky_texts(count):
     return ["".join(random.choices(FRAGMENTS, k=random.randrange(70))) for _ in range(count)]
 
 
-def library_encoding(pattern=SPLIT_PATTERN):
+def library_encoding():
     lines = map(bytes.split, tokenizer_file(RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return plain_encoding(SPLIT_PATTERN, ranks)
 
 
-def round_trips(rows, pattern=SPLIT_PATTERN):
-    ids_of = library_encoding(pattern).encode_ordinary
+def round_trips(rows):
+    ids_of = library_encoding().encode_ordinary
     return [
         {"doc_id": doc_id, "token_ids": ids_of(text or ""), "decoded": (text or "").encode()}
         for doc_id, text, *_ in rows
@@ -80,20 +83,18 @@ def test_digests_of_stored_documents(spark, sample_dir, documents):
     assert_same_rows(token_digests(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize(
-    ("chunk_bytes", "overlap_bytes", "pattern"),
-    [
-        (8, 8, SPLIT_PATTERN),
-        (61, 50, SPLIT_PATTERN),
-        (13, 11, SPLIT_PATTERN.replace(r" ?\p{N}+", r"\p{N}{1,3}")),
-    ],
-    ids=["tiny chunks", "wide overlap", "digits in threes"],
-)
-def test_the_ids_do_not_depend_on_the_chunks(spark, chunk_bytes, overlap_bytes, pattern):
+def test_pre_tokens_are_the_matches_of_the_pattern():
+    texts = ["".join(text) for size in range(6) for text in product("'lsé7! \n\u3000", repeat=size)]
+    pieces = [piece.encode() for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    boundaries = PreTokenizer().boundaries([text.encode() for text in texts])
+    assert boundaries.tolist() == list(accumulate(map(len, pieces), initial=0))
+
+
+@pytest.mark.parametrize(("chunk_bytes", "overlap_bytes"), [(8, 8), (13, 11), (61, 50), (9999, 99)])
+def test_the_ids_do_not_depend_on_the_chunks(spark, vocabulary, chunk_bytes, overlap_bytes):
     texts = [*tricky_texts(1_500), "9" * 200]
-    vocabulary = Vocabulary.load(tokenizer_file(RANK_FILE), pattern)
     encoded = encode(numbered(spark, texts), vocabulary, chunk_bytes, overlap_bytes)
-    assert_same_rows(with_decoded(encoded, vocabulary), round_trips(enumerate(texts), pattern))
+    assert_same_rows(with_decoded(encoded, vocabulary), round_trips(enumerate(texts)))
 
 
 def test_prose_comes_back_in_step_and_an_endless_word_does_not(vocabulary):

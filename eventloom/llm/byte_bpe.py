@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -63,10 +63,12 @@ class Vocabulary:
             beyond_seams.append(start + len(texts[-1]) - end)
         return self._encode_up_to_seams(texts, np.array(beyond_seams, np.int64))
 
-    def encode_again(self, id_lists: pa.Array) -> pa.Array:
-        """The ids of the texts that ``id_lists`` spell, each split as a whole."""
-        texts = self.decode(id_lists).to_pylist()
-        return self._encode_up_to_seams(texts, np.zeros(len(texts), np.int64)).field("ids")
+    def stitch(self, in_step: pa.Array, rests: pa.Array) -> pa.Array:
+        """The ids that are ``in_step``, and then those of the text that the rest spell."""
+        texts = self.decode(rests).to_pylist()
+        redone = self._encode_up_to_seams(texts, np.zeros(len(texts), np.int64)).field("ids")
+        both = (np.concatenate([sure.values, rest.values]) for sure, rest in zip(in_step, redone))
+        return pa.array(both, _IDS)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The raw bytes of each list's tokens, joined."""
@@ -127,28 +129,41 @@ def encode(
     vocabulary: Vocabulary,
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the ``token_ids`` of its whole text, without special tokens.
 
     A null or empty text has no ids, and invalid UTF-8 reads as U+FFFD. Every row gives one row,
     also if it is repeated or its id is null or shared, so an empty table stays empty. A text of a
     single chunk is encoded where it lies; only longer ones are shuffled.
+
+    ``round_trip`` adds the column of :func:`with_decoded` while the ids are still in the worker.
     """
     if not 8 <= overlap_bytes <= chunk_bytes:
         raise ValueError("the overlap must be at least 8 bytes, and no longer than a chunk")
-    spark = docs.sparkSession
-    encode_chunk = batch_function(spark, vocabulary.encode_chunks, _CHUNK)
-    encode_again = batch_function(spark, vocabulary.encode_again, _IDS)
+    result = pa.struct({"token_ids": _IDS} | ({"decoded": pa.binary()} if round_trip else {}))
+
+    def finished(ids: pa.Array) -> pa.Array:
+        columns = [ids, vocabulary.decode(ids)] if round_trip else [ids]
+        return pa.StructArray.from_arrays(columns, type=result)
+
+    def encode_only_chunks(texts: pa.Array) -> pa.Array:
+        no_overlap = pa.repeat(0, len(texts))
+        return finished(vocabulary.encode_chunks(texts, no_overlap, no_overlap).field("ids"))
+
+    def stitch(in_step: pa.Array, rests: pa.Array) -> pa.Array:
+        return finished(vocabulary.stitch(in_step, rests))
+
+    in_tasks = partial(batch_function, docs.sparkSession)
     data = F.make_valid_utf8(text_bytes().cast("string")).cast("binary")
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes + overlap_bytes
+    whole = in_tasks(encode_only_chunks, result)(data).alias("result")
+    short = docs.where(~is_long).select("doc_id", whole)
 
-    whole = encode_chunk(data, F.lit(0), F.lit(0))
-    short = docs.where(~is_long).select("doc_id", whole["ids"].alias("token_ids"))
     long = docs.where(is_long).select(identity().alias("key"), data.alias("data"))
-    encoded = _chunks(long, chunk_bytes, overlap_bytes).select(
-        "key", "repeats", "chunk_no", encode_chunk("chunk", "head", "tail").alias("encoded")
-    )
-    return short.unionByName(_stitched(encoded, encode_again))
+    encoded = in_tasks(vocabulary.encode_chunks, _CHUNK)("chunk", "head", "tail").alias("encoded")
+    chunks = _chunks(long, chunk_bytes, overlap_bytes).select("key", "repeats", "chunk_no", encoded)
+    return short.union(_stitched(chunks, in_tasks(stitch, result))).select("doc_id", "result.*")
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -179,7 +194,7 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     )
 
 
-def _stitched(chunks: DataFrame, encode_again: Callable[[Column], Column]) -> DataFrame:
+def _stitched(chunks: DataFrame, stitch: Callable[[Column, Column], Column]) -> DataFrame:
     """Join each text's ids, redoing them from the first chunk that did not come back in step."""
     texts = (
         chunks.groupBy("key", "repeats")
@@ -188,9 +203,8 @@ def _stitched(chunks: DataFrame, encode_again: Callable[[Column], Column]) -> Da
     )
     good = F.expr("flatten(slice(parts.ids, 1, sure))")
     rest = F.expr("flatten(slice(parts.ids, sure + 1, size(parts)))")
-    joined = F.concat(good, encode_again(rest)).alias("token_ids")
     return (
-        texts.select("key.doc_id", "repeats", joined)
+        texts.select("key.doc_id", "repeats", stitch(good, rest).alias("result"))
         .withColumn("repeats", F.expr("explode(sequence(1, repeats))"))
         .drop("repeats")
     )

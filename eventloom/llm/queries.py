@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.byte_bpe import Vocabulary, encode, with_decoded
+from eventloom.llm.byte_bpe import Vocabulary, encode
 from eventloom.llm.exact_dedup import HashIndex
 from eventloom.llm.language import fit_languages, with_language
 from eventloom.llm.mixing import weights_in_turn, with_mix
@@ -74,7 +74,7 @@ def token_digests(
 def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with digests by which a reader can verify the round trip."""
     vocabulary = Vocabulary.load(_tokenizer_file(tokenizer_dir, RANK_FILE))
-    return with_decoded(encode(docs, vocabulary), vocabulary).selectExpr(
+    return encode(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",

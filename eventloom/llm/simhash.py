@@ -73,7 +73,8 @@ def drop_near_duplicates(
         .agg(F.min_by(F.struct("doc_id", "text_hash"), rank).alias("key"))
     )
     records = docs.select(identity().alias("key"), F.struct("*").alias("row"))
-    return records.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    # An inner join shares the shuffle that merges the repeats.
+    return records.dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
 def with_component(rows: DataFrame, max_distance: int, branch_size: int = BRANCH_SIZE) -> DataFrame:

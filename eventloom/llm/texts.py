@@ -24,7 +24,9 @@ def word_count() -> Column:
 
 def identity() -> Column:
     """A join key that is never null, and the same for the repeats of a document."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash"))
+    # Typed as it is when read from a table, or a join with one would shuffle a second time.
+    stored_type = "STRUCT<doc_id BIGINT, text_hash BIGINT>"
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(stored_type)
 
 
 def blocks(text: bytes) -> Iterator[bytes]:

@@ -19,6 +19,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

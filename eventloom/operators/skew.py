@@ -144,10 +144,11 @@ def many_to_many_join(
     ]
     # A tile is small going in and large coming out. Left to itself, Spark would merge them again.
     tasks = max(shuffle_partitions(left.sparkSession), sum(key.pieces for key in hot))
-    tile = F.struct(*keys, *_LANES)
+    sides = _in_lanes(left, right, keys, hot, left_lanes)
+    tile = F.struct(*keys, *_LANES).cast(sides[0].select(*keys, *_LANES).schema.toNullable())
     left, right = (
         side.dropna(subset=keys).withColumn("_tile", tile).repartition(tasks, "_tile")
-        for side in _in_lanes(left, right, keys, hot, left_lanes)
+        for side in sides
     )
     return left.join(right.drop(*keys), "_tile").drop("_tile", *_LANES)
 

@@ -6,12 +6,14 @@ files of its own pivots, ranks the vectors by Spearman's footrule, and computes
 the best. See Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted
 Files" (2008).
 
-The vectors are dealt by id into segments of bounded size, each with inverted files of its own. So
-a popular pivot or a mass of equal vectors crowds no task. Blocks of queries visit every segment.
+The vectors lie in segments of bounded size, each with inverted files of its own, in the order of
+their nearest pivot, their *lead*. A popular lead or a mass of equal vectors fills several segments,
+and so crowds no task. A query visits only the segments of the leads that are near to it.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -19,22 +21,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventloom.filesystem import SharedPath
 from eventloom.llm.sampling import sample
-from eventloom.llm.workers import bound_batches, share
+from eventloom.llm.workers import batch_function
 from eventloom.operators.skew import shuffle_partitions
 from eventloom.workspace import materialize
 
 _QUERIES_PER_BLOCK = 1_024
+_VECTORS_PER_PRODUCT = 512
 _SEGMENT = (
-    "segment BIGINT, ids ARRAY<BIGINT>, vectors ARRAY<DOUBLE>,"
+    "segment BIGINT, ids ARRAY<BIGINT>, leads ARRAY<INT>, vectors ARRAY<DOUBLE>,"
     " postings ARRAY<ARRAY<STRUCT<member INT, position SMALLINT>>>"
 )
-_BLOCK = "query_ids ARRAY<BIGINT>, queries ARRAY<DOUBLE>, orders ARRAY<INT>"
-_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, footrule DOUBLE"
+_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, footrule DOUBLE, lead INT"
+_ORDER = pa.list_(pa.int32())
+_ROUTE = pa.struct({"order": _ORDER, "segments": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -45,17 +50,52 @@ class Pivots:
     prefix: int
 
     def orders(self, vectors: np.ndarray) -> np.ndarray:
-        """The numbers of each vector's nearest pivots, nearest first."""
-        centre = self.points.mean(axis=0)
-        points = self.points - centre
-        halves, orders = (points**2).sum(axis=1) / 2, []
-        for first in range(0, len(vectors), 512):
-            farness = halves - (vectors[first : first + 512] - centre) @ points.T
+        """The numbers of each vector's ``prefix`` nearest pivots, nearest first."""
+        orders = []
+        for farness in self._farness(vectors):
             nearest = np.argpartition(farness, self.prefix - 1)[:, : self.prefix]
             ranks = np.take_along_axis(farness, nearest, axis=1).argsort()
             orders.append(np.take_along_axis(nearest, ranks, axis=1))
         return np.concatenate(orders).astype(np.int32)
 
+    def whole_orders(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each vector, the numbers of all pivots, nearest first."""
+        for farness in self._farness(vectors):
+            yield from farness.argsort()
+
+    def _farness(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        centre = self.points.mean(axis=0)
+        points = self.points - centre
+        halves = (points**2).sum(axis=1) / 2
+        for first in range(0, len(vectors), _VECTORS_PER_PRODUCT):
+            yield halves - (vectors[first : first + _VECTORS_PER_PRODUCT] - centre) @ points.T
+
+
+@dataclass(frozen=True)
+class Layout:
+    """All vectors in a line, by lead, which is cut into segments. It has one count per pivot."""
+
+    counts: np.ndarray
+    segment_rows: int
+
+    def with_segment(self, ordered: DataFrame) -> DataFrame:
+        """Add each vector's ``segment``. Its id picks a place in the stretch of its lead."""
+        starts, counts = (
+            F.from_json(F.lit(json.dumps(numbers.tolist())), "ARRAY<BIGINT>")[F.col("order")[0]]
+            for numbers in (self.counts.cumsum() - self.counts, self.counts)
+        )
+        place = starts + F.pmod(F.xxhash64("vec_id"), counts)
+        return ordered.withColumn("segment", F.floor(place / self.segment_rows))
+
+    def segments_near(self, order: np.ndarray, reach: int, least_rows: int) -> np.ndarray:
+        """The segments of the first ``reach`` leads, and of more if those hold too few vectors."""
+        enough = np.searchsorted(self.counts[order].cumsum(), least_rows) + 1
+        leads = order[: max(reach, enough)]
+        leads = leads[self.counts[leads] > 0]
+        ends = self.counts.cumsum()[leads]
+        firsts = (ends - self.counts[leads]) // self.segment_rows
+        return np.unique(_ranges(firsts, (ends - 1) // self.segment_rows - firsts + 1))
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -63,14 +103,15 @@ class PermutationIndex:
 
     A row takes no part, as a query or as a neighbour, if its id or vector is null, or the vector
     is all zeros, holds a null or a number that is not finite, or is not of the most common length.
-    Rows that share an id count once. Without any usable row, every search finds nothing.
+    Rows that share an id count once, with the least of their vectors. Without any usable row, every
+    search finds nothing.
     """
 
-    segments: DataFrame | None
-    segment_count: int
-    dimensions: int
-    pivots: Broadcast | None
-    radius: float
+    segments: DataFrame
+    pivots: Pivots
+    layout: Layout
+    reach: int = 0
+    radius: float = 0.0
 
     @classmethod
     def build(
@@ -86,70 +127,114 @@ class PermutationIndex:
     ) -> PermutationIndex:
         """Index every usable row. Only the ``pivots`` and the ``probes`` are a sample.
 
-        The probes' true ``neighbours`` are found by brute force, and the index's ``radius`` is
-        the footrule distance within which a share ``recall`` of them lies.
+        The probes' true ``neighbours`` are found by brute force. A share ``recall`` of them lies
+        within the index's ``radius`` by the footrule, and as many have one of the probe's ``reach``
+        nearest pivots as their lead.
         """
         spark = rows.sparkSession
         lengths = _usable(rows).groupBy(F.size("vector").alias("dimensions")).count()
         commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
         if commonest is None:
-            return cls(None, 0, 0, None, math.inf)
-        dimensions, count = commonest
-        vectors = _usable(rows).where(F.size("vector") == dimensions)
+            nothing = spark.createDataFrame([], _SEGMENT)
+            return cls(nothing, Pivots(np.zeros(0), 0), Layout(np.zeros(0, int), segment_rows))
+        vectors = _usable(rows).where(F.size("vector") == commonest.dimensions)
 
         drawn = sample(vectors, ["vec_id"], pivots + probes, seed).toArrow()
         if not len(drawn):
             drawn = vectors.orderBy("vec_id", "vector").limit(1).toArrow()
-        drawn = drawn.take(np.sort(np.unique(_matrix(drawn), axis=0, return_index=True)[1]))
-        points = _matrix(drawn)[-pivots:]
-        shared = share(spark, Pivots(points, min(prefix, len(points))))
+        firsts = np.unique(_matrix(drawn["vector"]), axis=0, return_index=True)[1]
+        drawn = drawn.take(np.sort(firsts))
+        points = _matrix(drawn["vector"])[-pivots:]
+        chosen = Pivots(points, min(prefix, len(points)))
+        segments, layout = _posted(_one_per_id(vectors), chosen, segment_rows)
+        return cls(segments, chosen, layout)._calibrated(drawn[:probes], neighbours, recall)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new ``folder``. Its ``index.json`` is written last."""
+        self.segments.write.parquet(f"{folder}/segments")
+        saved = {
+            "points": self.pivots.points.tolist(),
+            "prefix": self.pivots.prefix,
+            "counts": self.layout.counts.tolist(),
+            "segment_rows": self.layout.segment_rows,
+            "reach": self.reach,
+            "radius": self.radius,
+        }
+        description = SharedPath(self.segments.sparkSession, f"{folder}/index.json")
+        description.publish_text(json.dumps(saved))
 
-        def post(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-            return _segment(key[0].as_py(), *_distinct(members), shared.value)
-
-        segment_count = math.ceil(count / segment_rows)
-        segments = materialize(_dealt(vectors, segment_count).applyInArrow(post, _SEGMENT))
-        index = cls(segments, segment_count, dimensions, shared, math.inf)
-        trial = spark.createDataFrame(drawn[:probes]).selectExpr("vec_id", "vector AS embedding")
-        footrules = [row.footrule for row in index.search(trial, neighbours).collect()]
-        return replace(index, radius=float(np.quantile(footrules or [0], recall, method="higher")))
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> PermutationIndex:
+        """The index that :meth:`save` wrote to ``folder``."""
+        saved = json.loads(SharedPath(spark, f"{folder}/index.json").read_text())
+        return cls(
+            spark.read.schema(_SEGMENT).parquet(f"{folder}/segments"),
+            Pivots(np.array(saved["points"]), saved["prefix"]),
+            Layout(np.array(saved["counts"], int), saved["segment_rows"]),
+            saved["reach"],
+            saved["radius"],
+        )
 
     def search(self, queries: DataFrame, k: int = 10, radius: float | None = None) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the exact distance, ties go to the lesser id, and no query finds its own id.
-        Every vector within the ``radius`` is reranked, however many there are, and so are each
-        segment's ``k`` best beyond it. An infinite radius makes the search exact. The column
-        ``footrule`` has each result's distance in the index.
+        In each visited segment, every vector within the ``radius`` is reranked, however many there
+        are, and so are the ``k`` best beyond it. An infinite radius visits all segments and makes
+        the search exact. The column ``footrule`` has each result's distance in the index.
         """
-        if self.segments is None:
-            found = queries.sparkSession.createDataFrame([], _FOUND)
+        nearest = self._nearest(_usable(queries), k, self.radius if radius is None else radius)
+        return nearest.select("query_id", "rank", "vec_id", "score", "footrule")
+
+    def _calibrated(self, probes: pa.Table, neighbours: int, recall: float) -> PermutationIndex:
+        trial = self.segments.sparkSession.createDataFrame(probes)
+        truth = self._nearest(trial, neighbours, math.inf).collect()
+        orders = self.pivots.whole_orders(_matrix(probes["vector"]))
+        positions = dict(zip(probes["vec_id"].to_pylist(), map(np.argsort, orders)))
+        needs = [(positions[row.query_id][row.lead] + 1, row.footrule) for row in truth]
+        reach, radius = np.quantile(needs or [(0, 0)], recall, axis=0, method="higher")
+        return replace(self, reach=int(reach), radius=float(radius))
+
+    def _nearest(self, vectors: DataFrame, k: int, radius: float) -> DataFrame:
+        if self.layout.counts.any():
+            found = self._best_per_segment(vectors, k, radius)
         else:
-            found = self._best_per_segment(queries, k, self.radius if radius is None else radius)
+            found = vectors.sparkSession.createDataFrame([], _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select(
-            "query_id", "rank", "vec_id", "score", "footrule"
-        )
+        return ranked.where(F.col("rank") <= k)
 
-    def _best_per_segment(self, queries: DataFrame, k: int, radius: float) -> DataFrame:
-        spark, pivots = queries.sparkSession, self.pivots
-        vectors = _usable(queries).where(F.size("vector") == self.dimensions)
-        block_count = max(1, math.ceil(vectors.count() / _QUERIES_PER_BLOCK))
+    def _best_per_segment(self, vectors: DataFrame, k: int, radius: float) -> DataFrame:
+        spark, pivots, layout = vectors.sparkSession, self.pivots, self.layout
+        reach = self.reach if math.isfinite(radius) else len(pivots.points)
 
-        def pack(members: pa.Table) -> pa.Table:
-            ids, points = _distinct(members)
-            orders = pivots.value.orders(points)
-            return _one_row(query_ids=ids, queries=points.ravel(), orders=orders.ravel())
+        def routes(queries: pa.Array) -> pa.Array:
+            planned = [
+                (order[: pivots.prefix].tolist(), layout.segments_near(order, reach, k + 1))
+                for order in pivots.whole_orders(_matrix(queries))
+            ]
+            return pa.array(planned, _ROUTE)
 
-        every_segment = F.expr(f"explode(sequence(0L, {self.segment_count - 1}))")
-        blocks = _dealt(vectors, block_count).applyInArrow(pack, _BLOCK)
         # The tasks read little and compute much, so their number must not follow their bytes.
         tasks = shuffle_partitions(spark)
-        visits = blocks.withColumn("segment", every_segment).repartition(tasks, "segment")
+        arrival = F.row_number().over(Window.partitionBy("segment").orderBy("vec_id"))
+        blocks = (
+            _one_per_id(vectors.where(F.size("vector") == pivots.points.shape[1]))
+            .withColumn("route", batch_function(spark, routes, _ROUTE)("vector"))
+            .selectExpr("vec_id", "vector", "route.order", "explode(route.segments) AS segment")
+            .repartition(tasks, "segment")
+            .withColumn("block", F.floor(arrival / _QUERIES_PER_BLOCK))
+            .groupBy("segment", "block")
+            .agg(F.collect_list(F.struct("vec_id", "vector", "order")).alias("visitors"))
+            .selectExpr(
+                "segment",
+                "visitors.vec_id AS query_ids",
+                "flatten(visitors.vector) AS queries",
+                "flatten(visitors.order) AS orders",
+            )
+        )
         segments = self.segments.repartition(tasks, "segment")
-        bound_batches(spark)
-        return visits.join(segments.hint("merge"), "segment").mapInArrow(
+        return blocks.join(segments.hint("merge"), "segment").mapInArrow(
             partial(_visit, k, radius), _FOUND
         )
 
@@ -166,23 +251,40 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(vectors: DataFrame, groups: int) -> GroupedData:
-    numbered = vectors.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
-    return numbered.repartition(shuffle_partitions(vectors.sparkSession), "group").groupBy("group")
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """Each id with the least of its vectors. A mass of repeats is merged before the shuffle."""
+    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
 
+def _posted(vectors: DataFrame, pivots: Pivots, segment_rows: int) -> tuple[DataFrame, Layout]:
+    """The segments of ``vectors``, and where in them the vectors of each lead are."""
+    spark = vectors.sparkSession
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    def nearest_pivots(batch: pa.Array) -> pa.Array:
+        orders = pivots.orders(_matrix(batch)).ravel()
+        return pa.FixedSizeListArray.from_arrays(orders, pivots.prefix).cast(_ORDER)
 
+    order = batch_function(spark, nearest_pivots, _ORDER)("vector")
+    ordered = materialize(vectors.withColumn("order", order))
+    led = ordered.groupBy(F.col("order")[0].alias("lead")).count().toArrow()
+    pivot_count = len(pivots.points)
+    counts = np.bincount(led["lead"].to_numpy(), led["count"].to_numpy(), pivot_count)
+    layout = Layout(counts.astype(int), segment_rows)
 
-def _distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, each with the least of its vectors."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
-    if len(np.unique(ids)) < len(ids):
-        by_vector = np.lexsort(vectors.T[::-1])
-        ids, vectors = ids[by_vector], vectors[by_vector]
-    ids, firsts = np.unique(ids, return_index=True)
-    return ids, vectors[firsts]
+    def post(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        return _segment(key[0].as_py(), members.sort_by("vec_id"), pivot_count)
+
+    placed = layout.with_segment(ordered).repartition(shuffle_partitions(spark), "segment")
+    return materialize(placed.groupBy("segment").applyInArrow(post, _SEGMENT)), layout
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, joined."""
+    return np.arange(sizes.sum()) + (starts - sizes.cumsum() + sizes).repeat(sizes)
 
 
 def _one_row(**lists: np.ndarray | pa.Array) -> pa.Table:
@@ -191,16 +293,20 @@ def _one_row(**lists: np.ndarray | pa.Array) -> pa.Table:
     )
 
 
-def _segment(number: int, ids: np.ndarray, vectors: np.ndarray, pivots: Pivots) -> pa.Table:
+def _segment(number: int, rows: pa.Table, pivot_count: int) -> pa.Table:
     """A segment as one row: its vectors, and for each pivot who has it in which position."""
-    orders = pivots.orders(vectors).ravel()
-    members, positions = np.divmod(orders.argsort(kind="stable"), pivots.prefix)
+    orders = _matrix(rows["order"])
+    members, positions = np.divmod(orders.ravel().argsort(kind="stable"), orders.shape[1])
     entries = pa.StructArray.from_arrays(
         [members.astype(np.int32), positions.astype(np.int16)], ["member", "position"]
     )
-    bounds = np.append(0, np.bincount(orders, minlength=len(pivots.points)).cumsum())
-    postings = pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
-    row = _one_row(ids=ids, vectors=vectors.ravel(), postings=postings)
+    bounds = np.append(0, np.bincount(orders.ravel(), minlength=pivot_count).cumsum())
+    row = _one_row(
+        ids=rows["vec_id"].to_numpy(),
+        leads=orders[:, 0],
+        vectors=_matrix(rows["vector"]).ravel(),
+        postings=pa.ListArray.from_arrays(bounds.astype(np.int32), entries),
+    )
     return row.add_column(0, "segment", pa.array([number], pa.int64()))
 
 
@@ -218,6 +324,7 @@ def _search_segment(
     radius: float,
     postings: pa.ListArray,
     ids: np.ndarray,
+    leads: np.ndarray,
     vectors: np.ndarray,
     query_ids: np.ndarray,
     queries: np.ndarray,
@@ -233,9 +340,10 @@ def _search_segment(
         distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
         best = distances.argsort(kind="stable")[:k]
         rows = shortlist[best]
-        found.append((query_id.repeat(len(best)), ids[rows], distances[best], footrules[rows]))
+        asker = query_id.repeat(len(best))
+        found.append((asker, ids[rows], distances[best], footrules[rows], leads[rows]))
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score", "footrule"])
+    return pa.record_batch(columns, ["query_id", "vec_id", "score", "footrule", "lead"])
 
 
 def _footrules(postings: pa.ListArray, count: int, orders: np.ndarray) -> Iterator[np.ndarray]:
@@ -249,6 +357,6 @@ def _footrules(postings: pa.ListArray, count: int, orders: np.ndarray) -> Iterat
     prefix = orders.shape[1]
     for order in orders:
         starts, sizes = bounds[order], bounds[order + 1] - bounds[order]
-        entries = np.arange(sizes.sum()) + (starts - sizes.cumsum() + sizes).repeat(sizes)
+        entries = _ranges(starts, sizes)
         savings = prefix - np.maximum(positions[entries], np.arange(prefix).repeat(sizes))
         yield prefix * (prefix + 1.0) - 2 * np.bincount(members[entries], savings, count)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.llm.neighbours import PermutationIndex
+from eventloom.llm.neighbours import Layout, PermutationIndex
 from eventloom.llm.queries import nearest_embeddings
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -49,12 +49,35 @@ def test_many_segments_and_a_mass_of_equal_vectors(spark):
 
     everything = rows_of(index.search(rows.where("vec_id = 1"), k=4_500))
     assert np.mean([r["footrule"] <= index.radius for r in everything if r["vec_id"] % 3]) < 0.2
-    positions = np.full((4_500, len(index.pivots.value.points)), 64)
-    np.put_along_axis(positions, index.pivots.value.orders(points), np.arange(64), axis=1)
+    positions = np.full((4_500, len(index.pivots.points)), 64)
+    np.put_along_axis(positions, index.pivots.orders(points), np.arange(64), axis=1)
     footrules = np.abs(positions - positions[1]).sum(axis=1)
     assert all(row["footrule"] == footrules[row["vec_id"]] for row in everything)
 
 
+def test_a_saved_index_of_clusters_is_searched_in_a_few_of_its_segments(spark, tmp_path):
+    random = np.random.default_rng(1)
+    points = 4 * random.normal(size=(30, 12)).repeat(150, axis=0) + random.normal(size=(4_500, 12))
+    vectors = dict(enumerate(points.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
+    PermutationIndex.build(rows, pivots=200, prefix=16, segment_rows=40).save(f"{tmp_path}/index")
+    index = PermutationIndex.open(spark, f"{tmp_path}/index")
+
+    found = rows_of(index.search(rows.where("vec_id % 20 = 0")))
+    expected = brute_force(vectors, range(0, 4_500, 20))
+    assert len(found) == len(expected) and recall(found, expected) >= 0.9
+    orders = index.pivots.whole_orders(points)
+    visits = [len(index.layout.segments_near(order, index.reach, 11)) for order in orders]
+    assert np.mean(visits) < index.segments.count() / 5
+
+
+def test_a_query_goes_beyond_its_reach_until_it_has_enough_vectors():
+    layout, order = Layout(np.array([2, 0, 25, 3]), segment_rows=10), np.array([1, 3, 0, 2])
+    assert layout.segments_near(order, reach=1, least_rows=3).tolist() == [2]
+    assert layout.segments_near(order, reach=1, least_rows=4).tolist() == [0, 2]
+    assert layout.segments_near(order, reach=1, least_rows=99).tolist() == [0, 1, 2]
+
+
 def test_odd_rows_take_no_part(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [1.0, 0.0], -4: [3e38, -3e38]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, 2.0, 3.0]]
@@ -67,7 +90,8 @@ def test_odd_rows_take_no_part(spark):
 
 
 @pytest.mark.parametrize("given", [[], [(0, [1.0])]])
-def test_nothing_to_find(spark, given):
+def test_nothing_to_find(spark, given, tmp_path):
     rows = spark.createDataFrame(given, EMBEDDINGS)
-    index = PermutationIndex.build(rows)
+    PermutationIndex.build(rows).save(f"{tmp_path}/index")
+    index = PermutationIndex.open(spark, f"{tmp_path}/index")
     assert index.search(rows).isEmpty() and index.search(rows.limit(0)).isEmpty()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.catalog import job
@@ -24,6 +24,7 @@ from eventloom.operators.timelines import (
 from eventloom.settings import Settings
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import ARCHIVES, pooled, read_dataset, read_events
+from eventloom.workspace import materialize
 
 # The size of a sketch, as a power of two. It gives a standard error of about 0.4%.
 _SKETCH_BITS = 16
@@ -263,20 +264,31 @@ def approx_followup_delay_quantiles(
 
 
 def delay_quantiles(envelopes: DataFrame, window_ms: int) -> DataFrame:
-    """Per event name, the exact number of pairs and three estimated quantiles of their delay.
+    """Per event name, the number of pairs and three quantiles of their delay.
 
-    The pairs go straight from the join into a sketch per task; they are never stored or shuffled.
+    Records of one id, name and time are merged into a weight before they pair, so a burst costs a
+    single pair. The pairs go straight into a histogram, whose size per name the window bounds.
     """
-    starts, others = branches(keyed(envelopes, "event_name"))
-    return (
-        pair_events(others, starts.drop("event_name"), window_ms)
-        .groupBy("other.event_name")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.percentile_approx(delay_ms(), [0.5, 0.9, 0.99], accuracy=2_000).alias("ms"),
-        )
-        .selectExpr("* EXCEPT (ms)", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms")
+    name = F.expr("if(is_start, NULL, event_name) AS event_name")
+    records = keyed(envelopes, "event_name").distinct()
+    bursts = materialize(records.groupBy("bpi_id", "event_ms", "is_start", name).count())
+    starts, others = branches(bursts)
+    pairs = pair_events(others, starts.drop("event_name"), window_ms)
+    histogram = pairs.groupBy("other.event_name", delay_ms().alias("ms")).agg(
+        F.expr("sum(other.count * start.count) AS pairs")
+    )
+    of_name = Window.partitionBy("event_name")
+    running = histogram.withColumns(
+        {
+            "so_far": F.sum("pairs").over(of_name.orderBy("ms")),
+            "pair_count": F.sum("pairs").over(of_name),
+        }
+    )
+    quantiles = (
+        F.expr(f"min(ms) FILTER (WHERE so_far / pair_count >= {percent / 100}) AS p{percent}_ms")
+        for percent in (50, 90, 99)
     )
+    return running.groupBy("event_name", "pair_count").agg(*quantiles)
 
 
 @job

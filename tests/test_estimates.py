@@ -67,6 +67,19 @@ def test_followup_delay_quantiles(spark, data_dir):
         assert_quantiles(row, delays[row["event_name"]], (0.5, 0.9, 0.99), error=0.001)
 
 
+def test_a_burst_is_weighed_and_its_ten_billion_pairs_are_not_formed(spark):
+    burst = spark.range(200_000).selectExpr(
+        "'hot' AS bpi_id",
+        "0L AS partition_no",
+        "id AS msg_offset",
+        "id % 2 = 0 AS is_start",
+        "if(id % 2 = 0, 'start', 'step') AS event_name",
+        "CASE WHEN id % 2 = 0 THEN 0L WHEN id % 40 = 1 THEN 900L ELSE -5L END AS event_ms",
+    )
+    (row,) = capacity.delay_quantiles(burst.union(burst), window_ms=1_000).collect()
+    assert tuple(row) == ("step", 10**10, -5, -5, 900)
+
+
 def test_arrival_delays(spark, data_dir):
     delays = grouped(
         (

@@ -17,6 +17,7 @@ from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset
 from eventloom.sources.frames import (
     AS_JSON,
+    as_field,
     as_matches,
     decode,
     decode_envelopes,
@@ -79,21 +80,13 @@ def typed_records(
     """One subject's records as ``columns``, each given by its top-level field and its SQL type.
 
     Fields are matched by name, and one that a version lacks is null. Frames of other subjects are
-    left out by their header, before anything is decoded.
+    left out by their header, before anything is decoded. As a STRING, a nested field gives JSON.
     """
     versions = registry.where(F.col("subject") == subject)
     numbers = versions.select("schema_id", "version_no")
     own_frames = with_schema_id(frames).join(numbers, "schema_id")
-    layout = ", ".join(f"`{field}` {sql_type}" for field, sql_type in columns.values())
-    return (
-        accepted(decode(own_frames, versions, event_json=AS_JSON))
-        .withColumn("event", F.from_json("event_json", layout))
-        .select(
-            *RECORD,
-            "version_no",
-            *(F.col("event")[field].alias(name) for name, (field, _) in columns.items()),
-        )
-    )
+    views = {name: as_field(field, sql_type) for name, (field, sql_type) in columns.items()}
+    return accepted(decode(own_frames, versions, **views)).select(*RECORD, "version_no", *columns)
 
 
 @job

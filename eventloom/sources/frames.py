@@ -34,10 +34,11 @@ SchemaLookup = Callable[[str], str | None]
 
 
 class View(NamedTuple):
-    """One column to derive from each decoded record."""
+    """One column to derive from each decoded record, or from only the names that it looks up."""
 
     arrow_type: pa.DataType
     of_record: Callable[[Record], Any]
+    looks_up: Sequence[str] | None = None
 
 
 def _list_of_texts(*names: str) -> pa.DataType:
@@ -47,10 +48,26 @@ def _list_of_texts(*names: str) -> pa.DataType:
 AS_JSON = View(pa.string(), record_views.as_json)
 AS_NODES = View(_list_of_texts("kind", "value", "path", "plain_path"), record_views.nodes)
 
+_FIELD_TYPES = {
+    "STRING": (pa.string(), record_views.text_field),
+    "BIGINT": (pa.int64(), record_views.integer_field),
+    "DOUBLE": (pa.float64(), record_views.real_field),
+    "BOOLEAN": (pa.bool_(), record_views.boolean_field),
+}
+
+
+def as_field(name: str, sql_type: str) -> View:
+    """A top-level field as a typed column; null where it is absent or the type cannot hold it."""
+    if sql_type not in _FIELD_TYPES:
+        raise ValueError(f"the type of {name} must be one of {', '.join(_FIELD_TYPES)}")
+    arrow_type, read = _FIELD_TYPES[sql_type]
+    return View(arrow_type, partial(read, name))
+
 
 def as_matches(names: Sequence[str]) -> View:
     """One ``struct<kind, value, path>`` per name, or null where the lookup finds nothing."""
-    return View(_list_of_texts("kind", "value", "path"), partial(record_views.matches, names))
+    find = partial(record_views.matches, names)
+    return View(_list_of_texts("kind", "value", "path"), find, looks_up=names)
 
 
 def with_schema_id(frames: DataFrame) -> DataFrame:
@@ -126,6 +143,8 @@ def _body_decoder(
     )
     derivations = [view.of_record for view in views.values()]
     no_views = (None,) * len(views)
+    needs = [view.looks_up for view in views.values()]
+    wanted = None if None in needs else set().union(*needs)
 
     def decoder_for(schema_id: str | None) -> Callable[[bytes], tuple]:
         schema_json = shipped.get(schema_id)
@@ -134,7 +153,7 @@ def _body_decoder(
         if schema_json is None:
             return lambda body: ("unknown_schema", *no_views)
         try:
-            read = record_reader(schema_json)
+            read = record_reader(schema_json, wanted)
         except InvalidSchema:
             return lambda body: ("not_a_record", *no_views)
 

@@ -31,6 +31,24 @@ def as_json(record: Record) -> str:
         return "".join(_json_parts(record))
 
 
+def text_field(name: str, record: Record) -> str | None:
+    """A top-level field as text. A value of another kind gives its JSON."""
+    value = record.get(name)
+    return value if value is None or isinstance(value, str) else as_json(value)
+
+
+def integer_field(name: str, record: Record) -> int | None:
+    return value if type(value := record.get(name)) is int else None
+
+
+def real_field(name: str, record: Record) -> float | None:
+    return float(value) if type(value := record.get(name)) in (int, float, NonFinite) else None
+
+
+def boolean_field(name: str, record: Record) -> bool | None:
+    return value if type(value := record.get(name)) is bool else None
+
+
 def matches(names: Sequence[str], record: Record) -> list[tuple | None]:
     """Kind, value and path of the first match of each name, by the rules of ``find_field``."""
     found = dict.fromkeys(names)

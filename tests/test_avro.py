@@ -1,6 +1,8 @@
 """Reading Avro bodies and frames. The damaged frames are made up for the tests."""
 
 import json
+import math
+import struct
 from contextlib import suppress
 
 import pyarrow as pa
@@ -28,6 +30,10 @@ EVERY_TYPE = record(
     timestamp=["null", "float", "double", "boolean", {"type": "long", "logicalType": "x"}],
 )
 read_every_type = record_reader(json.dumps(EVERY_TYPE))
+# A lookup never searches a map, so its reader steps over values of every type.
+WRAPPED = record("Outer", skipped={"type": "map", "values": EVERY_TYPE}, searched="Tree")
+read_wrapped = record_reader(json.dumps(WRAPPED))
+read_for_lookup = record_reader(json.dumps(WRAPPED), model.FIELDS)
 examples = settings(max_examples=200, deadline=None, database=None)
 
 
@@ -58,6 +64,38 @@ def test_any_bytes_are_read_or_called_invalid(body):
         read_every_type(body)
 
 
+@examples
+@given(st.randoms(use_true_random=True))
+def test_stepping_over_values_changes_neither_lookups_nor_validity(random):
+    def outcome(read, body):
+        with suppress(InvalidBody):
+            return record_views.matches(model.FIELDS, read(body))
+
+    _, body = random_value(WRAPPED, random)
+    place = random.randrange(len(body))
+    for given_body in (body, body[:place], body[:place] + random.randbytes(1) + body[place + 1 :]):
+        assert outcome(read_for_lookup, given_body) == outcome(read_wrapped, given_body)
+    assert list(read_for_lookup(body)) == ["searched"]
+
+
+def test_typed_fields_widen_and_are_null_where_they_do_not_fit():
+    schema = record("R", count="int", ratio="double", ok="boolean", inner=record("I", n="long"))
+    body = varint(7) + struct.pack("<d", -math.inf) + b"\1" + varint(2**62)
+    decoded = record_reader(json.dumps(schema))(body)
+    expected = {
+        "STRING": ["7", "-Infinity", "true", f'{{"n":{2**62}}}', None],
+        "BIGINT": [7, None, None, None, None],
+        "DOUBLE": [7.0, -math.inf, None, None, None],
+        "BOOLEAN": [None, None, True, None, None],
+    }
+    for sql_type, values in expected.items():
+        views = (frames.as_field(name, sql_type) for name in [*decoded, "absent"])
+        assert [view.of_record(decoded) for view in views] == values
+    with pytest.raises(ValueError, match="must be one of"):
+        frames.as_field("count", "DATE")
+
+
+@pytest.mark.parametrize("wanted", [None, ["another"]])
 @pytest.mark.parametrize(
     ("kind", "body"),
     [
@@ -71,9 +109,9 @@ def test_any_bytes_are_read_or_called_invalid(body):
         ({"type": "array", "items": "null"}, varint(2**60)),
     ],
 )
-def test_invalid_values(kind, body):
+def test_invalid_values(kind, body, wanted):
     with pytest.raises(InvalidBody):
-        record_reader(json.dumps(record("R", value=kind)))(body + b"\0")
+        record_reader(json.dumps(record("R", value=kind)), wanted)(body + b"\0")
 
 
 @pytest.mark.parametrize(

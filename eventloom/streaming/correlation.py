@@ -149,11 +149,11 @@ def start_correlation(
     )
     queries = [to_folder(decoded, target.path("intake"), checkpoint("intake"), trigger)]
     try:
-        envelopes = follow_folder(decoded, target.path("intake"))
+        envelopes = follow_folder(decoded, target.path("intake"), in_order=False)
         audit, rejects = audit_trail(envelopes), quarantined(envelopes, frames)
         for name, rows in (("audit", audit), ("quarantine", rejects)):
             queries.append(to_folder(rows, target.path(name), checkpoint(name), trigger))
-        events = accepted(envelopes)
+        events = accepted(follow_folder(decoded, target.path("intake")))
         queries.append(start_indexing(events, target, settings, lanes, search, trigger))
     except Exception:
         for query in queries:

@@ -30,6 +30,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _FAN_IN = 16
 # Superseded files outlive this many changes, for the sake of readers that are still at work.
 _READER_GRACE = 360
+# How much of a backlog a follower of a folder takes into one micro-batch.
+_FILES_PER_CORE = 4
 
 Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 TimedStep = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
@@ -83,9 +85,18 @@ def read_folder(like: DataFrame, folder: str) -> DataFrame:
     return like.sparkSession.read.schema(_plain(like.schema)).parquet(folder)
 
 
-def follow_folder(like: DataFrame, folder: str) -> DataFrame:
-    """What :func:`to_folder` writes for the stream ``like``, as a stream of its own."""
-    return like.sparkSession.readStream.schema(_plain(like.schema)).parquet(folder)
+def follow_folder(like: DataFrame, folder: str, in_order: bool = True) -> DataFrame:
+    """What :func:`to_folder` writes for the stream ``like``, as a stream of its own.
+
+    The files of one written micro-batch have no order, so a follower that needs its rows
+    ``in_order`` takes whole batches, as many as are waiting. Any other takes a few files per core.
+    """
+    spark = like.sparkSession
+    reader = spark.readStream.schema(_plain(like.schema))
+    if not in_order:
+        files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.parquet(folder)
 
 
 def for_each_batch(

@@ -24,7 +24,7 @@ from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.live import BATCH_FIGURES, TopicPacedIndexer
 from eventloom.streaming.monitoring import start_status_updates, status_table
 from eventloom.streaming.pairing import start_timeout_alerts
-from eventloom.streaming.runtime import carried_state, for_each_batch
+from eventloom.streaming.runtime import carried_state, follow_folder, for_each_batch
 from tests import model
 from tests.support import assert_same_rows, flat_event, session_conf, table_rows, write_rows
 
@@ -259,6 +259,17 @@ def test_a_replay_keeps_the_order_across_batches(spark, tmp_path, strained):
     assert [row.n for batch in batches for row in batch] == list(range(1000))
 
 
+def test_a_follower_that_needs_no_order_takes_a_backlog_in_bounded_batches(spark, tmp_path):
+    backlog, batches = spark.range(30, numPartitions=30), []
+    backlog.write.parquet(f"{tmp_path}/in")
+    stream = follow_folder(backlog, f"{tmp_path}/in", in_order=False)
+    for_each_batch(
+        stream, lambda rows, _: batches.append(rows.collect()), f"{tmp_path}/checkpoint"
+    ).awaitTermination()
+    assert [len(batch) for batch in batches] == [12, 12, 6]
+    assert sorted(row.id for batch in batches for row in batch) == list(range(30))
+
+
 def test_lanes_follow_the_traffic_but_never_change_under_a_checkpoint(spark, tmp_path):
     traffic = spark.range(100_000).selectExpr(
         "if(id % 3 = 0, 'hot', string(id)) AS bpi_id", "timestamp_millis(id) AS event_time"

@@ -3,6 +3,9 @@
 A source is taken whole as often as it fits into its target. For the rest, its documents are counted
 by exact size, and a bounded knapsack over these counts says how many of each size to take. A seeded
 draw then picks that many documents of each size.
+
+The draw is settled without the texts, as one cut-off per source and size. Each document is then
+compared with its cut-off where it lies.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.knapsack import fit_budget
+from eventloom.llm.prefix_sums import with_prefix_sums
 from eventloom.llm.sampling import draw
 from eventloom.llm.texts import word_count
-from eventloom.operators.skew import shuffle_partitions
+from eventloom.operators.skew import lookup_join, shuffle_partitions
 from eventloom.workspace import materialize
 
+BROADCAST_BYTES = 128 * 1024 * 1024
+
+_CLASS = ["origin", "size"]
+# What a cut-off takes in a broadcast hash table, beside its source's name in the key and the row.
+_BYTES_PER_CUT_OFF = 192
+
 
 def weights_in_turn(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, these weights over and over."""
@@ -27,7 +37,12 @@ def weights_in_turn(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 
 def with_mix(
-    sized: DataFrame, weights: DataFrame, budget_share: float, most_copies: int, seed: int = 0
+    sized: DataFrame,
+    weights: DataFrame,
+    budget_share: float,
+    most_copies: int,
+    seed: int = 0,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to each row how many ``copies`` the mix takes, its ``source_size`` and its ``target``.
 
@@ -42,33 +57,37 @@ def with_mix(
     Null is a source like any other, and a null size is 0. A source without a positive weight or
     without tokens gets nothing. Repeated rows and rows with null ids each count as a document. The
     same seed gives the same mix for any partitioning, and an empty table stays empty.
+
+    The cut-offs are broadcast if they fit into ``broadcast_bytes``, and joined by a shuffle if not.
+    Rows that share an id draw alike. If a quota ends among them, a third read ranks those alone.
     """
-    slices = shuffle_partitions(sized.sparkSession)
     rows = sized.select(
         F.struct("source").alias("origin"),
         F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"),
         draw(seed, "doc_id").alias("turn"),
         F.struct("*").alias("row"),
-    ).withColumn("slice", F.floor(F.col("turn") * slices))
-
-    # One size of one source may hold any share of the rows, so it is ranked in slices of the draw.
-    cell = ["origin", "size", "slice"]
-    counts = materialize(rows.groupBy(*cell).count())
-    by_size = counts.groupBy("origin", "size").agg(F.sum("count").alias("count"))
-    targets = _targets(by_size, weights, budget_share, most_copies)
-    quotas = _quotas(by_size.join(targets, "origin"), seed)
-    so_far = F.sum("count").over(Window.partitionBy("origin", "size").orderBy("slice"))
-    places = materialize(
-        counts.join(quotas, ["origin", "size"])
-        .withColumn("quota", F.col("quota") - so_far + F.col("count"))
-        .drop("count")
     )
+    draws = materialize(rows.drop("row"))
+    by_size = draws.groupBy(*_CLASS).count()
+    targets = _targets(by_size, weights, budget_share, most_copies)
+    quotas = materialize(_quotas(by_size.join(targets, "origin"), seed))
+    plan = materialize(quotas.drop("quota").join(_cut_offs(draws, quotas), _CLASS, "left"))
+
+    plan_bytes, parted_ties = plan.selectExpr(
+        f"nvl(sum({_BYTES_PER_CUT_OFF} + 2 * nvl(octet_length(string(origin.source)), 0)), 0)",
+        "count(tie_quota)",
+    ).first()
+    if plan_bytes <= broadcast_bytes:
+        planned = rows.join(F.broadcast(plan), _CLASS, "left")
+    else:
+        planned = lookup_join(rows, plan, _CLASS, "left")
+    drawn = planned.withColumn("is_drawn", F.expr("(turn <= last_turn) IS TRUE"))
+    if parted_ties:
+        drawn = _with_ties_broken(drawn)
 
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("turn", "row.doc_id"))
-    copies = F.col("passes") + (rank <= F.col("quota")).cast("long")
     added = ["source_size", "target", "copies"]
     kept = [F.col("row")[name].alias(name) for name in sized.drop(*added).columns]
-    return rows.join(places, cell).withColumn("copies", copies).select(*kept, *added)
+    return drawn.withColumn("copies", F.expr("passes + bigint(is_drawn)")).select(*kept, *added)
 
 
 def mix_sources(
@@ -134,3 +153,33 @@ def _quotas(by_size: DataFrame, seed: int) -> DataFrame:
 
     planned = by_size.drop("count").selectExpr("*", "0L AS passes", "0L AS quota").schema
     return by_size.groupBy("origin").applyInArrow(fit, planned)
+
+
+def _cut_offs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The ``last_turn`` that each quota takes, and a ``tie_quota`` if it takes only some of it.
+
+    One size of one source may hold any share of the rows. So the turns are first counted in slices,
+    and only the slice in which the quota ends is sorted.
+    """
+
+    def where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
+        so_far = F.sum("count").over(Window.partitionBy(*_CLASS).orderBy(order))
+        left = counts.withColumn("quota", F.col("quota") - so_far + F.col("count"))
+        return left.where("quota BETWEEN 1 AND count")
+
+    cell, slices = [*_CLASS, "slice"], shuffle_partitions(draws.sparkSession)
+    sliced = draws.withColumn("slice", F.floor(F.col("turn") * slices))
+    last_slices = where_quota_ends(sliced.groupBy(*cell).count().join(quotas, _CLASS), "slice")
+    turns = sliced.groupBy(*cell, "turn").count().join(last_slices.select(*cell, "quota"), cell)
+    return where_quota_ends(turns, "turn").selectExpr(
+        *_CLASS, "turn AS last_turn", "nullif(quota, count) AS tie_quota"
+    )
+
+
+def _with_ties_broken(drawn: DataFrame) -> DataFrame:
+    """Leave only ``tie_quota`` of the rows on a cut-off drawn. A mass of them crowds no task."""
+    is_tied = F.expr("tie_quota IS NOT NULL AND turn = last_turn")
+    tied = materialize(drawn.where(is_tied).withColumn("task", F.spark_partition_id()))
+    ranked = with_prefix_sums(tied, ["task"], _CLASS, before=F.lit(1))
+    settled = ranked.withColumn("is_drawn", F.expr("before < tie_quota")).select(*drawn.columns)
+    return drawn.where(~is_tied).union(settled)

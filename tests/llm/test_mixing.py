@@ -10,7 +10,7 @@ from eventloom.llm.knapsack import fit_budget, nearest_sum
 from eventloom.llm.mixing import mix_sources, weights_in_turn, with_mix
 from eventloom.llm.queries import source_mix
 from eventloom.llm.texts import word_count
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, executed_plan
 from tests.support import assert_same_rows, rows_of, session_conf
 
 
@@ -91,6 +91,25 @@ def test_a_crowded_length_is_drawn_by_the_seed_alone(spark):
         assert_same_rows(with_mix(sized, weights, 1.5, 2, seed=1), mixed)
 
 
+def test_texts_are_not_shuffled(spark):
+    docs = spark.range(500).selectExpr(
+        "id AS doc_id", "chr(97 + id % 4) AS source", "repeat('word ', int(id % 9)) AS text"
+    )
+    plan = executed_plan(mix_sources(docs, weights_in_turn(docs, (3, 1, 2)), 1.5, 2))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_quota_can_end_within_a_mass_of_repeated_rows(spark, strained, broadcast_bytes):
+    sized = spark.range(3_000).selectExpr(
+        "if(id % 3 = 0, id, NULL) AS doc_id", "'a' AS source", "if(id % 3 = 0, 1, 7) AS size"
+    )
+    weights = weights_in_turn(sized, (3, 1, 2))
+    mixed = rows_of(with_mix(sized, weights, 1.5, 2, broadcast_bytes=broadcast_bytes))
+    assert len(mixed) == 3_000 and misses(mixed) == {"a": 0}
+    assert {row["copies"] for row in mixed if row["doc_id"] is None} == {1, 2}
+
+
 def test_sources_without_weight_or_size_get_nothing_and_the_rest_stop_at_their_cap(spark):
     rows = [(1, "a", 5), (2, "zero", 5), (3, "unlisted", 5), (4, "blank", None)]
     sized = spark.createDataFrame(rows, "doc_id INT, source STRING, size INT")

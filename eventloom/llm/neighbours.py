@@ -8,7 +8,8 @@ Files" (2008).
 
 The vectors lie in segments of bounded size, each with inverted files of its own, in the order of
 their nearest pivot, their *lead*. A popular lead or a mass of equal vectors fills several segments,
-and so crowds no task. A query visits only the segments of the leads that are near to it.
+and so crowds no task. A query visits only the segments of the leads that are near to it. Equal
+queries are searched once, and a segment that very many visit is copied to several tasks.
 """
 
 from __future__ import annotations
@@ -28,16 +29,26 @@ from pyspark.sql import functions as F
 from eventloom.filesystem import SharedPath
 from eventloom.llm.sampling import sample
 from eventloom.llm.workers import batch_function
-from eventloom.operators.skew import shuffle_partitions
+from eventloom.operators.skew import (
+    hot_key_table,
+    hot_keys,
+    lookup_join,
+    shuffle_partitions,
+    with_hot_columns,
+)
 from eventloom.workspace import materialize
 
+LEAST_PIVOTS = 2_048
+MOST_PIVOTS = 32_768
+PIVOT_BYTES = 32 * 1024 * 1024
+
 _QUERIES_PER_BLOCK = 1_024
-_VECTORS_PER_PRODUCT = 512
+_DISTANCES_PER_PRODUCT = 1 << 20
 _SEGMENT = (
     "segment BIGINT, ids ARRAY<BIGINT>, leads ARRAY<INT>, vectors ARRAY<DOUBLE>,"
     " postings ARRAY<ARRAY<STRUCT<member INT, position SMALLINT>>>"
 )
-_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, footrule DOUBLE, lead INT"
+_FOUND = "query BINARY, vec_id BIGINT, score DOUBLE, footrule DOUBLE, lead INT"
 _ORDER = pa.list_(pa.int32())
 _ROUTE = pa.struct({"order": _ORDER, "segments": pa.list_(pa.int64())})
 
@@ -67,8 +78,9 @@ class Pivots:
         centre = self.points.mean(axis=0)
         points = self.points - centre
         halves = (points**2).sum(axis=1) / 2
-        for first in range(0, len(vectors), _VECTORS_PER_PRODUCT):
-            yield halves - (vectors[first : first + _VECTORS_PER_PRODUCT] - centre) @ points.T
+        step = math.ceil(_DISTANCES_PER_PRODUCT / len(points))
+        for first in range(0, len(vectors), step):
+            yield halves - (vectors[first : first + step] - centre) @ points.T
 
 
 @dataclass(frozen=True)
@@ -117,7 +129,7 @@ class PermutationIndex:
     def build(
         cls,
         rows: DataFrame,
-        pivots: int = 2_048,
+        pivots: int | None = None,
         prefix: int = 64,
         segment_rows: int = 4_096,
         probes: int = 128,
@@ -129,7 +141,7 @@ class PermutationIndex:
 
         The probes' true ``neighbours`` are found by brute force. A share ``recall`` of them lies
         within the index's ``radius`` by the footrule, and as many have one of the probe's ``reach``
-        nearest pivots as their lead.
+        nearest pivots as their lead. The number of pivots defaults to :func:`pivots_for`.
         """
         spark = rows.sparkSession
         lengths = _usable(rows).groupBy(F.size("vector").alias("dimensions")).count()
@@ -139,6 +151,7 @@ class PermutationIndex:
             return cls(nothing, Pivots(np.zeros(0), 0), Layout(np.zeros(0, int), segment_rows))
         vectors = _usable(rows).where(F.size("vector") == commonest.dimensions)
 
+        pivots = pivots or pivots_for(commonest["count"], commonest.dimensions)
         drawn = sample(vectors, ["vec_id"], pivots + probes, seed).toArrow()
         if not len(drawn):
             drawn = vectors.orderBy("vec_id", "vector").limit(1).toArrow()
@@ -183,7 +196,8 @@ class PermutationIndex:
         are, and so are the ``k`` best beyond it. An infinite radius visits all segments and makes
         the search exact. The column ``footrule`` has each result's distance in the index.
         """
-        nearest = self._nearest(_usable(queries), k, self.radius if radius is None else radius)
+        vectors = materialize(_one_per_id(_usable(queries)))
+        nearest = self._nearest(vectors, k, self.radius if radius is None else radius)
         return nearest.select("query_id", "rank", "vec_id", "score", "footrule")
 
     def _calibrated(self, probes: pa.Table, neighbours: int, recall: float) -> PermutationIndex:
@@ -196,49 +210,96 @@ class PermutationIndex:
         return replace(self, reach=int(reach), radius=float(radius))
 
     def _nearest(self, vectors: DataFrame, k: int, radius: float) -> DataFrame:
+        """Equal queries share one list of ``k + 1``, from which each then strikes its own id."""
+        askers = vectors.withColumn("query", F.expr("unhex(sha2(string(vector), 256))"))
         if self.layout.counts.any():
-            found = self._best_per_segment(vectors, k, radius)
+            distinct = askers.select("query", "vector").dropDuplicates(["query"])
+            found = self._best_per_segment(distinct, k + 1, radius)
         else:
             found = vectors.sparkSession.createDataFrame([], _FOUND)
-        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query").orderBy("score", "vec_id")
+        shared = (
+            found.withColumn("place", F.row_number().over(nearest_first))
+            .where(F.col("place") <= k + 1)
+            .groupBy("query")
+            .agg(F.expr("sort_array(collect_list(struct(score, vec_id, footrule, lead))) AS best"))
+        )
+        others = f"slice(filter(best, it -> it.vec_id != query_id), 1, {k})"
+        return (
+            lookup_join(askers.selectExpr("vec_id AS query_id", "query"), shared, ["query"])
+            .selectExpr("query_id", f"posexplode({others}) AS (place, neighbour)")
+            .selectExpr("query_id", "place + 1 AS rank", "neighbour.*")
+        )
 
-    def _best_per_segment(self, vectors: DataFrame, k: int, radius: float) -> DataFrame:
-        spark, pivots, layout = vectors.sparkSession, self.pivots, self.layout
+    def _best_per_segment(self, queries: DataFrame, k: int, radius: float) -> DataFrame:
+        spark, pivots, layout = queries.sparkSession, self.pivots, self.layout
         reach = self.reach if math.isfinite(radius) else len(pivots.points)
 
-        def routes(queries: pa.Array) -> pa.Array:
+        def routes(vectors: pa.Array) -> pa.Array:
             planned = [
-                (order[: pivots.prefix].tolist(), layout.segments_near(order, reach, k + 1))
-                for order in pivots.whole_orders(_matrix(queries))
+                (order[: pivots.prefix].tolist(), layout.segments_near(order, reach, k))
+                for order in pivots.whole_orders(_matrix(vectors))
             ]
             return pa.array(planned, _ROUTE)
 
-        # The tasks read little and compute much, so their number must not follow their bytes.
-        tasks = shuffle_partitions(spark)
-        arrival = F.row_number().over(Window.partitionBy("segment").orderBy("vec_id"))
-        blocks = (
-            _one_per_id(vectors.where(F.size("vector") == pivots.points.shape[1]))
+        visits, segments = share_out_visits(
+            queries.where(F.size("vector") == pivots.points.shape[1])
             .withColumn("route", batch_function(spark, routes, _ROUTE)("vector"))
-            .selectExpr("vec_id", "vector", "route.order", "explode(route.segments) AS segment")
-            .repartition(tasks, "segment")
-            .withColumn("block", F.floor(arrival / _QUERIES_PER_BLOCK))
-            .groupBy("segment", "block")
-            .agg(F.collect_list(F.struct("vec_id", "vector", "order")).alias("visitors"))
+            .selectExpr("query", "vector", "route.order", "explode(route.segments) AS segment"),
+            self.segments,
+        )
+        arrival = F.row_number().over(Window.partitionBy("replica").orderBy("query"))
+        blocks = (
+            visits.withColumn("block", F.floor(arrival / _QUERIES_PER_BLOCK))
+            .groupBy("replica", "block")
+            .agg(F.collect_list(F.struct("query", "vector", "order")).alias("visitors"))
             .selectExpr(
-                "segment",
-                "visitors.vec_id AS query_ids",
+                "replica",
+                "visitors.query AS digests",
                 "flatten(visitors.vector) AS queries",
                 "flatten(visitors.order) AS orders",
             )
         )
-        segments = self.segments.repartition(tasks, "segment")
-        return blocks.join(segments.hint("merge"), "segment").mapInArrow(
+        return blocks.join(segments.hint("merge"), "replica").mapInArrow(
             partial(_visit, k, radius), _FOUND
         )
 
 
+def pivots_for(rows: int, dimensions: int) -> int:
+    """Four times the root of the rows, so that a lead's share of a growing table shrinks.
+
+    The pivots are broadcast, so they stop growing at ``MOST_PIVOTS`` or at ``PIVOT_BYTES``.
+    """
+    affordable = min(MOST_PIVOTS, PIVOT_BYTES // (8 * dimensions))
+    return max(LEAST_PIVOTS, min(4 * math.isqrt(rows), affordable))
+
+
+def share_out_visits(visits: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, dealt to tasks by a ``replica`` in place of their ``segment``.
+
+    A segment with more visits than one task should get has several replicas, and each ``query``
+    goes to one of them.
+    """
+    spark = visits.sparkSession
+    hot = hot_keys(visits, ["segment"])
+
+    def dealt(rows: DataFrame, number: str) -> DataFrame:
+        if hot:
+            replicas = hot_key_table(spark, hot, replicas=[key.pieces for key in hot])
+            counted = with_hot_columns(rows, ["segment"], replicas).fillna(1, "replicas")
+        else:
+            counted = rows.withColumn("replicas", F.lit(1))
+        replica = F.expr("CAST(struct(segment, number) AS STRUCT<segment BIGINT, number BIGINT>)")
+        placed = counted.withColumn("number", F.expr(number)).select(
+            replica.alias("replica"), *rows.drop("segment").columns
+        )
+        # The tasks read little and compute much, so their number must not follow their bytes.
+        return placed.repartition(shuffle_partitions(spark), "replica")
+
+    one, every = "pmod(xxhash64(query), replicas)", "explode(sequence(0L, replicas - 1))"
+    return dealt(visits, one), dealt(segments, every)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.selectExpr(
         "CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
@@ -314,36 +375,36 @@ def _visit(k: int, radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator
     for batch in batches:
         for row in range(len(batch)):
             lists = {name: batch[name][row].values for name in batch.schema.names[1:]}
-            postings = lists.pop("postings")
+            postings, digests = lists.pop("postings"), lists.pop("digests")
             arrays = {name: items.to_numpy() for name, items in lists.items()}
-            yield _search_segment(k, radius, postings, **arrays)
+            yield _search_segment(k, radius, postings, digests, **arrays)
 
 
 def _search_segment(
     k: int,
     radius: float,
     postings: pa.ListArray,
+    digests: pa.Array,
     ids: np.ndarray,
     leads: np.ndarray,
     vectors: np.ndarray,
-    query_ids: np.ndarray,
     queries: np.ndarray,
     orders: np.ndarray,
 ) -> pa.RecordBatch:
-    vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(query_ids), -1)
-    all_footrules = _footrules(postings, len(ids), orders.reshape(len(query_ids), -1))
-    enough, found = min(k, len(ids) - 1), []
-    for query_id, query, footrules in zip(query_ids, queries, all_footrules):
+    vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(digests), -1)
+    all_footrules = _footrules(postings, len(ids), orders.reshape(len(digests), -1))
+    enough, found = min(k, len(ids)) - 1, []
+    for asker, (query, footrules) in enumerate(zip(queries, all_footrules)):
         reach = max(radius, np.partition(footrules, enough)[enough])
-        shortlist = np.flatnonzero((footrules <= reach) & (ids != query_id))
+        shortlist = np.flatnonzero(footrules <= reach)
         gaps = vectors[shortlist] - query
         distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
         best = distances.argsort(kind="stable")[:k]
-        rows = shortlist[best]
-        asker = query_id.repeat(len(best))
-        found.append((asker, ids[rows], distances[best], footrules[rows], leads[rows]))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score", "footrule", "lead"])
+        rows, askers = shortlist[best], np.full(len(best), asker)
+        found.append((askers, ids[rows], distances[best], footrules[rows], leads[rows]))
+    askers, *columns = (np.concatenate(column) for column in zip(*found))
+    names = ["query", "vec_id", "score", "footrule", "lead"]
+    return pa.record_batch([digests.take(askers), *columns], names)
 
 
 def _footrules(postings: pa.ListArray, count: int, orders: np.ndarray) -> Iterator[np.ndarray]:

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.llm.neighbours import Layout, PermutationIndex
+from eventloom.llm.neighbours import Layout, PermutationIndex, pivots_for, share_out_visits
 from eventloom.llm.queries import nearest_embeddings
-from tests.support import assert_same_rows, rows_of, table_rows
+from eventloom.operators.skew import ROWS_PER_TASK
+from tests.support import assert_same_rows, rows_of, session_conf, table_rows
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -55,6 +56,39 @@ def test_many_segments_and_a_mass_of_equal_vectors(spark):
     assert all(row["footrule"] == footrules[row["vec_id"]] for row in everything)
 
 
+def test_equal_queries_are_searched_once_and_crowded_segments_lose_nothing(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(300, 6))
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
+    index, searched = PermutationIndex.build(rows, segment_rows=100), []
+    search_segments = PermutationIndex._best_per_segment
+
+    def counting(self, queries, *arguments):
+        searched.append(queries.count())
+        return search_segments(self, queries, *arguments)
+
+    monkeypatch.setattr(PermutationIndex, "_best_per_segment", counting)
+    with session_conf(spark, {ROWS_PER_TASK: "20"}):
+        found = rows_of(index.search(rows, radius=math.inf).drop("footrule"))
+    assert searched == [201]
+    assert_same_rows(found, brute_force(vectors, vectors))
+
+
+def test_the_visitors_of_a_popular_segment_are_spread_over_tasks(spark):
+    visits = spark.range(6_000).selectExpr("id AS query", "if(id < 10, id, 0) AS segment")
+    with session_conf(spark, {ROWS_PER_TASK: "500"}):
+        visits, segments = share_out_visits(visits, spark.range(10).toDF("segment"))
+    loads = visits.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load for _, load in loads) < 2_000
+    assert visits.join(segments, "replica").count() == 6_000
+
+
+def test_the_pivots_grow_with_the_table_within_their_bounds():
+    assert [pivots_for(rows, 64) for rows in (1, 10**6, 10**12)] == [2_048, 4_000, 32_768]
+    assert pivots_for(10**12, 1_024) == 4_096
+
+
 def test_a_saved_index_of_clusters_is_searched_in_a_few_of_its_segments(spark, tmp_path):
     random = np.random.default_rng(1)
     points = 4 * random.normal(size=(30, 12)).repeat(150, axis=0) + random.normal(size=(4_500, 12))

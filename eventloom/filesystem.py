@@ -59,12 +59,6 @@ class SharedPath:
         if destination.exists() or not self._fs.rename(self._path, destination._path):
             raise FileExistsError(f"another writer has created {destination.location}")
 
-    def modified_ms(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
-    def set_modified_ms(self, instant: int) -> None:
-        self._fs.setTimes(self._path, instant, -1)
-
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

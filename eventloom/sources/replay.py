@@ -3,9 +3,12 @@
 Rows reach a stream's folder in *deliveries*. Each run delivers the rows that no earlier run has, so
 a job that is started again on a table that has grown takes up where it stopped. The new rows must
 have arrived after the old ones, as they would have in a topic.
+
+A delivery has one folder per *range* of arrival, which the stream sees once it has been released.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from eventloom.workspace import materialize
 MIN_REPLAY_BATCHES = "spark.eventloom.minReplayBatches"
 DEFAULT_MIN_REPLAY_BATCHES = 2
 
-_FILE_SPACING_MS = 1000
+_RANGE = "arrival_range"
 # Tells which file a delivered row came from. A file that is written anew counts as another.
 _ORIGIN = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
@@ -27,22 +30,38 @@ class InputClosed(RuntimeError):
     """New rows have reached a stream that was told that its input had ended."""
 
 
+@dataclass(frozen=True)
+class Replay:
+    """A ``stream`` of stored rows. :func:`eventloom.streaming.runtime.feed` lets them arrive."""
+
+    stream: DataFrame
+    root: SharedPath
+
+    def releases(self) -> Iterator[str]:
+        """Show the stream one waiting range after the other, each by a single rename."""
+        waiting = (path.split(f"/{_RANGE}=") for path in self.root.glob(f"delivery-*/{_RANGE}=*"))
+        for delivery, number in sorted((delivery, int(number)) for delivery, number in waiting):
+            released = self.root / delivery / f"released-{number}"
+            (self.root / delivery / f"{_RANGE}={number}").publish_as(released)
+            yield released.location
+
+
 def replay(
     rows: DataFrame, order: Sequence[str], folder: str, part: str = "all", ends: bool = False
-) -> DataFrame:
-    """Deliver the new ``rows`` to ``folder`` and return the stream of everything delivered there.
+) -> Replay:
+    """Deliver the new ``rows`` to ``folder`` and return the replay of everything delivered there.
 
     No row comes in an earlier micro-batch than a row that precedes it in ``order``, which must also
-    tell records apart. The rows are range-partitioned into files, and Spark's file source takes
-    files by age, one per core and batch. So a larger table gives more batches and not larger ones,
-    and state expires on the way. Each selection from one table needs a ``part`` name of its own.
+    tell records apart. A range has one file per core. So a larger table gives more batches and not
+    larger ones, and state expires on the way. Each selection from one table needs a ``part`` name
+    of its own.
 
     If the input ``ends``, a blank row from the end of time follows. It moves the watermark past
     every open window, and its own window never closes. Rows that are added later are an error.
     """
     spark = rows.sparkSession
     root = SharedPath(spark, folder)
-    files_per_batch = spark.sparkContext.defaultParallelism
+    files_per_range = spark.sparkContext.defaultParallelism
     latest = root.last("delivery-*") or "delivery-0"
     new, is_closed = _undelivered(rows, order, root, part), latest.endswith("-end")
     if is_closed and new is not None:
@@ -51,14 +70,16 @@ def replay(
         new = _with_end_mark(_with_origin(rows).limit(0) if new is None else new)
     if new is not None:
         batches = int(spark.conf.get(MIN_REPLAY_BATCHES, str(DEFAULT_MIN_REPLAY_BATCHES)))
-        files = max(batches * files_per_batch, new.rdd.getNumPartitions())
-        draft = root / f"draft-{uuid4().hex}"
+        files = max(batches * files_per_range, new.rdd.getNumPartitions())
         # The partition id splits rows that are equal in the whole order, however many they are.
-        new.repartitionByRange(files, *order, F.spark_partition_id()).write.parquet(draft.location)
-        youngest = _age_in_order(draft, int(latest.split("-")[1]))
-        draft.publish_as(root / f"delivery-{youngest:015d}-{part}-{'end' if ends else 'more'}")
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/delivery-*")
+        ranged = new.repartitionByRange(files, *order, F.spark_partition_id()).withColumn(
+            _RANGE, F.floor(F.spark_partition_id() / files_per_range)
+        )
+        draft, number = root / f"draft-{uuid4().hex}", int(latest.split("-")[1]) + 1
+        ranged.write.partitionBy(_RANGE).parquet(draft.location)
+        draft.publish_as(root / f"delivery-{number:015d}-{part}-{'end' if ends else 'more'}")
+    reader = spark.readStream.schema(rows.schema)
+    return Replay(reader.parquet(f"{folder}/delivery-*/released-*"), root)
 
 
 def as_first_batch(rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
@@ -82,7 +103,8 @@ def _undelivered(
     rows, earlier = _with_origin(rows), f"delivery-*-{part}-*"
     if not root.last(earlier):
         return rows
-    delivered = rows.sparkSession.read.schema(rows.schema).parquet(f"{root.location}/{earlier}")
+    reader = rows.sparkSession.read.schema(rows.schema)
+    delivered = reader.parquet(f"{root.location}/{earlier}", recursiveFileLookup=True)
     known = delivered.select("_origin").where("_origin != 0").distinct()
     origins = rows.select("_origin").distinct().subtract(known).collect()
     if not origins:
@@ -101,19 +123,3 @@ def _with_end_mark(rows: DataFrame) -> DataFrame:
     blanks = {TimestampType(): F.expr("TIMESTAMP '9999-01-01 00:00:00Z'"), StringType(): F.lit("")}
     mark = [blanks.get(c.dataType, F.lit(None).cast(c.dataType)).alias(c.name) for c in rows.schema]
     return rows.union(rows.sparkSession.range(0, 1, numPartitions=1).select(*mark))
-
-
-def _age_in_order(draft: SharedPath, after_ms: int) -> int:
-    """Make each file younger than the one before it, and return the time of the youngest."""
-    instant = max(after_ms, draft.modified_ms()) // _FILE_SPACING_MS * _FILE_SPACING_MS
-    for name in sorted(draft.glob("part-*"), key=_part_number):
-        instant += _FILE_SPACING_MS
-        file = draft / name
-        file.set_modified_ms(instant)
-    if file.modified_ms() != instant:
-        raise OSError("a replay needs a file system on which modification times can be set")
-    return instant
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])

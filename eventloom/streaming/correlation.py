@@ -42,14 +42,17 @@ from eventloom.sources.replay import replay
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.pairing import pair_stream
 from eventloom.streaming.runtime import (
+    AT_ONCE,
     add_batch,
-    drain,
+    feed,
     follow_folder,
     for_each_batch,
     read_folder,
     to_folder,
 )
 
+_DIRECTIONS = ("ascending", "descending")
+
 
 def start_indexing(
     envelopes: DataFrame,
@@ -99,11 +102,12 @@ def deciding_starts(starts: DataFrame, settings: Settings) -> DataFrame:
     window. A window covers the beginning or the end of a slot, so if it holds any of a slot's
     starts it holds the earliest or the latest. Three starts per id, slot and day are enough.
 
-    Each task thins its own rows, without state or a shuffle. An id that restarts all the time then
+    Each task thins all its rows, without state or a shuffle. An id that restarts all the time then
     no longer multiplies its events by its starts.
     """
     group = ["bpi_id", "slot", "day"]
-    order = ["clock_ms", *RECORD]
+    first, last = ([(name, way) for name in ("clock_ms", *RECORD)] for way in _DIRECTIONS)
+    orders = [last, *([("event_ms", way), *first] for way in _DIRECTIONS)]
     rows = starts.select(
         *START_SIDE,
         *RECORD,
@@ -113,11 +117,16 @@ def deciding_starts(starts: DataFrame, settings: Settings) -> DataFrame:
         F.unix_millis("position.time").alias("clock_ms"),
     )
 
+    def deciding(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        numbered = table.append_column("row", pa.array(np.arange(len(table))))
+        groups = (numbered.sort_by(order).group_by(group, use_threads=False) for order in orders)
+        chosen = [each.aggregate([("row", "first")])["row_first"].to_numpy() for each in groups]
+        return table.take(np.unique(chosen)).to_batches()
+
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_order = batch.select([*group, *order, "event_ms"]).to_pandas().sort_values(order)
-            times = in_order.groupby(group, sort=False)["event_ms"]
-            yield batch.take(np.unique([times.idxmin(), times.idxmax(), times.tail(1).index]))
+        if candidates := [kept for batch in batches for kept in deciding([batch])]:
+            yield from deciding(candidates)
 
     return rows.mapInArrow(thin, rows.schema)
 
@@ -176,7 +185,8 @@ def correlate_and_index_stream(
     with_ids = partial(decode_envelopes, registry=registry, settings=settings, with_json=False)
     lanes = Lanes.measure(frames, settings, with_ids)
     arriving = replay(frames, ARRIVAL_ORDER, output.path("replay"))
-    drain(*start_correlation(arriving, registry, output, settings, lanes, trigger=timedelta(0)))
+    queries = start_correlation(arriving.stream, registry, output, settings, lanes, trigger=AT_ONCE)
+    feed(arriving, *queries)
     return index_content(output.index().read())
 
 
@@ -199,8 +209,9 @@ def correlate_resume_after_stop(
     before_stop = F.col("received_at") < stop_at
     for part, belongs in (("before-stop", before_stop), ("after-stop", ~before_stop)):
         arriving = replay(rows.where(belongs), ARRIVAL_ORDER, output.path("replay"), part)
-        events = flat_envelopes(arriving, settings)
-        start_indexing(events, output, settings, lanes, clock="event_time").awaitTermination()
+        events = flat_envelopes(arriving.stream, settings)
+        query = start_indexing(events, output, settings, lanes, trigger=AT_ONCE, clock="event_time")
+        feed(arriving, query)
     return output.index().read().select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD)
 
 

@@ -17,6 +17,8 @@ from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.replay import replay
 from eventloom.streaming.progress import OFFSET_ORDER, PROGRESS, advanced, unread
 from eventloom.streaming.runtime import (
+    AT_ONCE,
+    feed,
     read_folder,
     to_folder,
     with_carried_state,
@@ -73,9 +75,10 @@ def late_records_stream(
     output = Target(spark, target)
     late = output.table("late_records")
     rows = read_dataset(spark, data_dir, "flat_events")
-    records = replay(rows, OFFSET_ORDER, output.path("replay"))
-    query = start_late_record_report(records, late, output.checkpoint(settings), settings.lateness)
-    query.awaitTermination()
+    checkpoint = output.checkpoint(settings)
+    arriving = replay(rows, OFFSET_ORDER, output.path("replay"))
+    query = start_late_record_report(arriving.stream, late, checkpoint, settings.lateness, AT_ONCE)
+    feed(arriving, query)
     return late.read().select(*RECORD, "bpi_id", "stream_time", "behind_ms")
 
 
@@ -129,6 +132,7 @@ def drop_producer_retries_stream(
     output = Target(spark, target)
     kept = output.table("kept_records")
     rows = read_dataset(spark, data_dir, "flat_events")
-    records = replay(rows, ARRIVAL_ORDER, output.path("replay"))
-    start_retry_filter(records, kept, output.checkpoint(settings), memory).awaitTermination()
+    arriving = replay(rows, ARRIVAL_ORDER, output.path("replay"))
+    query = start_retry_filter(arriving.stream, kept, output.checkpoint(settings), memory, AT_ONCE)
+    feed(arriving, query)
     return kept.read().select(*RECORD, "event_id", "bpi_id", "event_time")

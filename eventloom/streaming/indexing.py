@@ -40,9 +40,11 @@ from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.replay import replay
 from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.runtime import (
+    AT_ONCE,
     WATERMARK_MARGIN,
     add_batch,
     carried_state,
+    feed,
     for_each_batch,
     read_folder,
     to_folder,
@@ -117,9 +119,10 @@ def session_documents_stream(
     output = Target(spark, target)
     rows = read_dataset(spark, data_dir, "flat_events")
     arriving = replay(rows, ARRIVAL_ORDER, output.path("replay"), ends=input_ended)
-    events = flat_envelopes(arriving, settings)
+    events = flat_envelopes(arriving.stream, settings)
     sessions = closed_sessions(events, settings)
-    to_folder(sessions, output.path("sessions"), output.checkpoint(settings)).awaitTermination()
+    query = to_folder(sessions, output.path("sessions"), output.checkpoint(settings), AT_ONCE)
+    feed(arriving, query)
     return read_folder(sessions, output.path("sessions"))
 
 
@@ -183,7 +186,10 @@ def periodic_flush_stream(
     output = Target(spark, target)
     queue = read_dataset(spark, data_dir, "pending_documents")
     arriving = replay(queue, ["written_at", "write_id"], output.path("replay"), ends=input_ended)
-    start_periodic_flush(arriving, output, settings, period, search=search).awaitTermination()
+    query = start_periodic_flush(
+        arriving.stream, output, settings, period, trigger=AT_ONCE, search=search
+    )
+    feed(arriving, query)
     return whole_documents(
         output.table("flushes").read().withColumnRenamed("written_at", "flush_time"),
         ["flush_time", "doc_id", "index_name"],

@@ -48,7 +48,7 @@ from eventloom.sources.datasets import read_dataset
 from eventloom.sources.frames import SchemaLookup, intake, quarantined
 from eventloom.sources.replay import replay
 from eventloom.streaming.progress import OFFSET_ORDER, PROGRESS, advanced, unread
-from eventloom.streaming.runtime import ExpiringState, add_batch, for_each_batch
+from eventloom.streaming.runtime import AT_ONCE, ExpiringState, add_batch, feed, for_each_batch
 from eventloom.workspace import materialize
 
 BATCH_FIGURES = ("read_count", "late_count", "start_count", "pair_count", "saved_count")
@@ -158,13 +158,16 @@ def correlate_backlog_after_outage(
     """
     output = Target(spark, target)
     rows = read_dataset(spark, data_dir, "flat_events")
-    events = flat_envelopes(replay(rows, OFFSET_ORDER, output.path("replay")), settings)
+    arriving = replay(rows, OFFSET_ORDER, output.path("replay"))
+    events = flat_envelopes(arriving.stream, settings)
     index = output.index().declare(as_documents(start_writes(positioned(events)), settings).schema)
     indexer = TopicPacedIndexer(output, settings)
     indexer.expect(rows)
-    for_each_batch(
-        events, lambda batch, name: indexer.index(batch, F.lit(clock), name), indexer.checkpoint
-    ).awaitTermination()
+
+    def handle(envelopes: DataFrame, batch: BatchId) -> None:
+        indexer.index(envelopes, F.lit(clock), batch)
+
+    feed(arriving, for_each_batch(events, handle, indexer.checkpoint, AT_ONCE))
     documents = index.read().join(indexer.pair_counts.read(), "doc_id")
     return documents.select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD, "pair_count")
 
@@ -224,8 +227,9 @@ def live_join_figures_stream(
     """Index the topic as it arrived, and count per minute what was read, late, paired and saved."""
     output = Target(spark, target)
     frames, registry = stored_topic(spark, data_dir)
-    arriving = intake(replay(frames, ARRIVAL_ORDER, output.path("replay")), registry, settings)
-    start_metered_indexing(arriving, output, settings).awaitTermination()
+    arriving = replay(frames, ARRIVAL_ORDER, output.path("replay"))
+    envelopes = intake(arriving.stream, registry, settings)
+    feed(arriving, start_metered_indexing(envelopes, output, settings, AT_ONCE))
     replaced = F.expr("start_count + pair_count - created_count")
     return minute_figures(output).read().withColumn("replaced_count", replaced)
 

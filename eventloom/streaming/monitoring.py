@@ -28,7 +28,7 @@ from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.replay import replay
 from eventloom.streaming.arrival import with_arrival_watermark
-from eventloom.streaming.runtime import add_batch, for_each_batch, to_keyed_table
+from eventloom.streaming.runtime import AT_ONCE, add_batch, feed, for_each_batch, to_keyed_table
 
 # With this many counters per listed id, a count is off by under a tenth of the wanted share.
 _COUNTERS_PER_ID = 31
@@ -215,6 +215,7 @@ def _monitor(
     metrics = Table(
         target.spark, target.path("metrics"), merge=lambda rows: last_per_key(rows, key, ["commit"])
     )
-    changes = aggregate(replay(rows, ARRIVAL_ORDER, target.path("replay")))
-    to_keyed_table(changes, metrics, target.checkpoint(settings)).awaitTermination()
+    arriving = replay(rows, ARRIVAL_ORDER, target.path("replay"))
+    changes = aggregate(arriving.stream)
+    feed(arriving, to_keyed_table(changes, metrics, target.checkpoint(settings), AT_ONCE))
     return metrics.read()

@@ -29,7 +29,7 @@ from eventloom.sources.datasets import read_dataset
 from eventloom.sources.replay import as_first_batch, replay
 from eventloom.streaming.arrival import paced_by_arrival, with_event_watermark
 from eventloom.streaming.lanes import Lanes
-from eventloom.streaming.runtime import read_folder, to_folder, with_expiring_state
+from eventloom.streaming.runtime import AT_ONCE, feed, read_folder, to_folder, with_expiring_state
 from eventloom.workspace import materialize
 
 
@@ -90,7 +90,8 @@ def interval_join_stream(
     output = Target(spark, target)
     checkpoint = output.checkpoint(settings)
     rows = read_dataset(spark, data_dir, "flat_events")
-    events = flat_envelopes(replay(rows, ARRIVAL_ORDER, output.path("replay")), settings)
+    arriving = replay(rows, ARRIVAL_ORDER, output.path("replay"))
+    events = flat_envelopes(arriving.stream, settings)
     lanes = Lanes.measure(rows, settings).pinned(spark, checkpoint)
 
     columns = (*EVENT_ORDER, "received_at")
@@ -99,7 +100,7 @@ def interval_join_stream(
         delay_ms().alias("delay_ms"),
         F.greatest("other.received_at", "start.received_at").alias("paired_at"),
     )
-    to_folder(pairs, output.path("pairs"), checkpoint).awaitTermination()
+    feed(arriving, to_folder(pairs, output.path("pairs"), checkpoint, AT_ONCE))
     return read_folder(pairs, output.path("pairs"))
 
 
@@ -128,7 +129,8 @@ def stream_cutover_from_archive(
     )
     seed = as_first_batch(archive_tail, RECORD, output.path("archive_tail"))
     live = replay(rows.where(~is_archived), ARRIVAL_ORDER, output.path("replay"))
-    events = flat_envelopes(live.unionByName(seed), settings).withColumn("archived", is_archived)
+    records = live.stream.unionByName(seed)
+    events = flat_envelopes(records, settings).withColumn("archived", is_archived)
     lanes = Lanes.measure(rows, settings).pinned(spark, checkpoint)
 
     columns = (*EVENT_ORDER, "archived")
@@ -137,7 +139,7 @@ def stream_cutover_from_archive(
     pairs = pair_stream(events, settings, lanes, columns, columns, only=is_new).select(
         *pair_key(), member.alias("archived_member")
     )
-    to_folder(pairs, output.path("pairs"), checkpoint).awaitTermination()
+    feed(live, to_folder(pairs, output.path("pairs"), checkpoint, AT_ONCE))
     return read_folder(pairs, output.path("pairs"))
 
 
@@ -201,8 +203,9 @@ def start_timeouts_stream(
     alerts = output.table("alerts")
     rows = read_dataset(spark, data_dir, "flat_events")
     arriving = replay(rows, ARRIVAL_ORDER, output.path("replay"), ends=input_ended)
-    events = flat_envelopes(arriving, settings)
-    start_timeout_alerts(events, alerts, output.checkpoint(settings), settings).awaitTermination()
+    events = flat_envelopes(arriving.stream, settings)
+    query = start_timeout_alerts(events, alerts, output.checkpoint(settings), settings, AT_ONCE)
+    feed(arriving, query)
     return alerts.read()
 
 

@@ -17,10 +17,13 @@ from pyspark.sql.types import StructField, StructType
 
 from eventloom.functions.times import duration_text, floor_div, millis
 from eventloom.sinks.table import BatchId, Table, empty_rows
+from eventloom.sources.replay import Replay
 from eventloom.workspace import scratch_scope
 
 # Spark counts a row that lies exactly on the watermark as late, so watermarks trail by this much.
 WATERMARK_MARGIN = timedelta(seconds=1)
+# The trigger of a query that keeps running, and begins a micro-batch whenever there is input.
+AT_ONCE = timedelta(0)
 
 _STARTING = Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -32,6 +35,8 @@ _FAN_IN = 16
 _READER_GRACE = 360
 # How much of a backlog a follower of a folder takes into one micro-batch.
 _FILES_PER_CORE = 4
+# How far the reader of a replay may run ahead of its followers.
+_RANGES_AHEAD = 2
 
 Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 TimedStep = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
@@ -194,18 +199,41 @@ def with_expiring_state(
     return for_each_batch(rows, handle, checkpoint, trigger)
 
 
+def feed(arriving: Replay, reader: StreamingQuery, *followers: StreamingQuery) -> None:
+    """Put a replay through queries that have a trigger, and stop them.
+
+    The next range is released when the ``reader`` is done with the last one. The ``followers`` of
+    what it writes work alongside, but hold it back, so their micro-batches are bounded too.
+    """
+    try:
+        for number, _ in enumerate(arriving.releases(), start=1):
+            _catch_up(reader)
+            if number % _RANGES_AHEAD == 0:
+                _catch_up(*followers)
+        _catch_up(reader, *followers)
+    finally:
+        for query in (reader, *followers):
+            query.stop()
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Let running queries work off their input and stop them. Name them from source to sink."""
     try:
-        for query in queries:
-            # The first wait can be ended by a look at the input that began before the input grew.
-            query.processAllAvailable()
-            query.processAllAvailable()
+        _catch_up(*queries)
     finally:
         for query in queries:
             query.stop()
 
 
+def _catch_up(*queries: StreamingQuery) -> None:
+    for query in queries:
+        # The first wait can be ended by a look at the input that began before the input grew.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        if not query.isActive:
+            raise query.exception() or RuntimeError(f"{query.name} stopped before its input ended")
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: timedelta | None
 ) -> StreamingQuery:

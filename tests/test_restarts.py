@@ -84,7 +84,7 @@ def test_a_rewritten_file_delivers_only_its_new_rows_until_the_input_has_ended(s
         write_rows(tmp_path / "rows.parquet", "flat_events", rows)
         stored = spark.read.parquet(f"{tmp_path}/rows.parquet")
         replay(stored, ["msg_offset"], f"{tmp_path}/in", ends=ends)
-        return spark.read.parquet(f"{tmp_path}/in/delivery-*").count()
+        return spark.read.parquet(f"{tmp_path}/in/delivery-*", recursiveFileLookup=True).count()
 
     assert (deliver(2, ends=False), deliver(3, ends=False)) == (2, 3)
     assert deliver(3, ends=True) == deliver(3, ends=True) == 4

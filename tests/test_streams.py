@@ -12,19 +12,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators.envelopes import flat_envelopes
+from eventloom.operators.writes import positioned
 from eventloom.settings import Settings
 from eventloom.sinks.table import Table
 from eventloom.sinks.target import Target
 from eventloom.sources.datasets import SCHEMAS
 from eventloom.sources.replay import replay
-from eventloom.streaming.correlation import start_indexing
+from eventloom.streaming.correlation import deciding_starts, start_indexing
 from eventloom.streaming.hygiene import start_late_record_report, start_retry_filter
 from eventloom.streaming.indexing import start_periodic_flush, start_wall_clock_flush
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.live import BATCH_FIGURES, TopicPacedIndexer
 from eventloom.streaming.monitoring import start_status_updates, status_table
 from eventloom.streaming.pairing import start_timeout_alerts
-from eventloom.streaming.runtime import carried_state, follow_folder, for_each_batch
+from eventloom.streaming.runtime import (
+    AT_ONCE,
+    carried_state,
+    feed,
+    follow_folder,
+    for_each_batch,
+    read_folder,
+    to_folder,
+)
 from tests import model
 from tests.support import assert_same_rows, flat_event, session_conf, table_rows, write_rows
 
@@ -249,14 +258,67 @@ def test_the_wall_clock_flushes_while_no_input_arrives(spark, queue):
     }
 
 
+def collecting(stream, batches, folder, trigger=AT_ONCE, pause=0):
+    """Start a query that adds each micro-batch's sorted numbers to ``batches``."""
+
+    def handle(rows, _):
+        time.sleep(pause)
+        batches.append(sorted(number for (number,) in rows.collect()))
+
+    return for_each_batch(stream, handle, f"{folder}/checkpoint", trigger)
+
+
 def test_a_replay_keeps_the_order_across_batches(spark, tmp_path, strained):
     batches = []
-    stream = replay(spark.range(1000).selectExpr("id * 7 % 1000 AS n"), ["n"], f"{tmp_path}/in")
-    for_each_batch(
-        stream, lambda rows, _: batches.append(sorted(rows.collect())), f"{tmp_path}/checkpoint"
-    ).awaitTermination()
+    arriving = replay(spark.range(1000).selectExpr("id * 7 % 1000 AS n"), ["n"], f"{tmp_path}/in")
+    feed(arriving, collecting(arriving.stream, batches, tmp_path))
     assert len(batches) == 5
-    assert [row.n for batch in batches for row in batch] == list(range(1000))
+    assert [number for batch in batches for number in batch] == list(range(1000))
+
+
+def test_a_slow_follower_holds_a_replay_back(spark, tmp_path, strained):
+    arriving, batches = replay(spark.range(1000), ["id"], f"{tmp_path}/in"), []
+    reader = to_folder(arriving.stream, f"{tmp_path}/copy", f"{tmp_path}/copying", AT_ONCE)
+    copied = follow_folder(arriving.stream, f"{tmp_path}/copy")
+    feed(arriving, reader, collecting(copied, batches, tmp_path, pause=2))
+    assert max(map(len, batches)) < 500
+    assert [number for batch in batches for number in batch] == list(range(1000))
+
+
+def test_a_replay_whose_query_has_stopped_fails_and_can_be_resumed(spark, tmp_path, strained):
+    spark.range(1000).write.parquet(f"{tmp_path}/table")
+    rows, batches = spark.read.parquet(f"{tmp_path}/table"), []
+    arriving = replay(rows, ["id"], f"{tmp_path}/in")
+    next(arriving.releases())
+    stopped = collecting(arriving.stream, batches, tmp_path, trigger=None)
+    stopped.awaitTermination()
+    with pytest.raises(RuntimeError, match="before its input ended"):
+        feed(arriving, stopped)
+
+    arriving = replay(rows, ["id"], f"{tmp_path}/in")
+    feed(arriving, collecting(arriving.stream, batches, tmp_path))
+    assert [number for batch in batches for number in batch] == list(range(1000))
+
+
+def test_an_empty_table_replays_as_nothing(spark, tmp_path):
+    arriving = replay(spark.range(0), ["id"], f"{tmp_path}/in")
+    feed(arriving, to_folder(arriving.stream, f"{tmp_path}/copy", f"{tmp_path}/copying", AT_ONCE))
+    assert read_folder(arriving.stream, f"{tmp_path}/copy").isEmpty()
+
+
+def test_starts_are_thinned_over_a_whole_task(spark):
+    starts = spark.range(1000, numPartitions=1).selectExpr(
+        "'A' AS bpi_id",
+        "0L AS partition_no",
+        "id AS msg_offset",
+        "(id + 300) % 1000 AS event_ms",
+        "timestamp_millis((id + 300) % 1000) AS event_time",
+        "timestamp_millis(id) AS received_at",
+        "'{}' AS event_json",
+    )
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        kept = deciding_starts(positioned(starts, "received_at"), SETTINGS).collect()
+    assert sorted(row.msg_offset for row in kept) == [699, 700, 999]
 
 
 def test_a_follower_that_needs_no_order_takes_a_backlog_in_bounded_batches(spark, tmp_path):

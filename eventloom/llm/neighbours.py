@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.filesystem import SharedPath
-from eventloom.llm.sampling import sample
+from eventloom.llm.sampling import draw
 from eventloom.llm.workers import batch_function
 from eventloom.operators.skew import (
     hot_key_table,
@@ -142,6 +142,9 @@ class PermutationIndex:
         The probes' true ``neighbours`` are found by brute force. A share ``recall`` of them lies
         within the index's ``radius`` by the footrule, and as many have one of the probe's ``reach``
         nearest pivots as their lead. The number of pivots defaults to :func:`pivots_for`.
+
+        No probe equals a pivot, whose neighbours are easier to find than those of other queries.
+        If too few vectors differ to set the probes aside, every search is exact.
         """
         spark = rows.sparkSession
         lengths = _usable(rows).groupBy(F.size("vector").alias("dimensions")).count()
@@ -152,15 +155,13 @@ class PermutationIndex:
         vectors = _usable(rows).where(F.size("vector") == commonest.dimensions)
 
         pivots = pivots or pivots_for(commonest["count"], commonest.dimensions)
-        drawn = sample(vectors, ["vec_id"], pivots + probes, seed).toArrow()
-        if not len(drawn):
-            drawn = vectors.orderBy("vec_id", "vector").limit(1).toArrow()
-        firsts = np.unique(_matrix(drawn["vector"]), axis=0, return_index=True)[1]
-        drawn = drawn.take(np.sort(firsts))
-        points = _matrix(drawn["vector"])[-pivots:]
+        drawn = _distinct_sample(vectors, commonest["count"], pivots + probes, seed)
+        aside = probes if len(drawn) >= probes + min(prefix, pivots) else 0
+        points = _matrix(drawn["vector"])[aside : aside + pivots]
         chosen = Pivots(points, min(prefix, len(points)))
         segments, layout = _posted(_one_per_id(vectors), chosen, segment_rows)
-        return cls(segments, chosen, layout)._calibrated(drawn[:probes], neighbours, recall)
+        exact = cls(segments, chosen, layout, len(points), chosen.prefix * (chosen.prefix + 1.0))
+        return exact._calibrated(drawn[:aside], neighbours, recall) if aside else exact
 
     def save(self, folder: str) -> None:
         """Write the index to a new ``folder``. Its ``index.json`` is written last."""
@@ -206,7 +207,9 @@ class PermutationIndex:
         orders = self.pivots.whole_orders(_matrix(probes["vector"]))
         positions = dict(zip(probes["vec_id"].to_pylist(), map(np.argsort, orders)))
         needs = [(positions[row.query_id][row.lead] + 1, row.footrule) for row in truth]
-        reach, radius = np.quantile(needs or [(0, 0)], recall, axis=0, method="higher")
+        if not needs:
+            return self
+        reach, radius = np.quantile(needs, recall, axis=0, method="higher")
         return replace(self, reach=int(reach), radius=float(radius))
 
     def _nearest(self, vectors: DataFrame, k: int, radius: float) -> DataFrame:
@@ -317,6 +320,21 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _distinct_sample(vectors: DataFrame, rows: int, wanted: int, seed: int) -> pa.Table:
+    """``wanted`` different vectors in random order; all of them if there are no more.
+
+    Copies are drawn together and count once, so the share drawn grows until it holds enough.
+    """
+    turn, share = draw(seed, "vector"), 2 * wanted / rows
+    while True:
+        copies = vectors.where(turn < share).groupBy("vector")
+        distinct = copies.agg(F.min("vec_id").alias("vec_id"))
+        drawn = distinct.orderBy(turn, "vector").limit(wanted).toArrow()
+        if len(drawn) == wanted or share >= 1:
+            return drawn
+        share *= 2 * wanted / max(len(drawn), 1)
+
+
 def _posted(vectors: DataFrame, pivots: Pivots, segment_rows: int) -> tuple[DataFrame, Layout]:
     """The segments of ``vectors``, and where in them the vectors of each lead are."""
     spark = vectors.sparkSession

@@ -105,6 +105,33 @@ def test_a_saved_index_of_clusters_is_searched_in_a_few_of_its_segments(spark, t
     assert np.mean(visits) < index.segments.count() / 5
 
 
+def test_a_mass_of_equal_vectors_costs_the_other_queries_no_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(24_000, 12))
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
+    index = PermutationIndex.build(rows, pivots=100, prefix=16, segment_rows=80, probes=32)
+    assert index.segments.count() == 300
+
+    found = rows_of(index.search(rows.where("vec_id % 300 = 1")))
+    expected = brute_force(vectors, range(1, 24_000, 300))
+    assert len(found) == len(expected) and recall(found, expected) >= 0.9
+    assert len(np.unique(index.pivots.points, axis=0)) == 100
+
+
+@pytest.mark.parametrize(("distinct", "pivots"), [(20, 20), (60, 28), (200, 100)])
+def test_rare_vectors_among_copies_are_drawn_and_probes_are_set_aside(spark, distinct, pivots):
+    points = np.random.default_rng(4).normal(size=(3_000, 6))
+    points[distinct:] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
+    index = PermutationIndex.build(rows, pivots=100, prefix=8, segment_rows=100, probes=32)
+    assert len(index.pivots.points) == pivots
+
+    found = rows_of(index.search(rows.where("vec_id < 20")))
+    assert recall(found, brute_force(vectors, range(20))) >= (1 if distinct == pivots else 0.9)
+
+
 def test_a_query_goes_beyond_its_reach_until_it_has_enough_vectors():
     layout, order = Layout(np.array([2, 0, 25, 3]), segment_rows=10), np.array([1, 3, 0, 2])
     assert layout.segments_near(order, reach=1, least_rows=3).tolist() == [2]

@@ -1,4 +1,4 @@
-"""Exact token counts by looking pre-tokens up where they lie, with no shuffle.
+"""Exact token counts by looking pre-tokens up where they lie, with no shuffle of texts.
 
 Texts are cut at white space and between a letter and a punctuation mark. The tokenizer's own
 pre-tokenizer cuts there too, so the parts' token counts add up to the text's. The few parts that it
@@ -11,18 +11,18 @@ worker. The tokenizer encodes what is in neither, so the tiers decide the speed
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventloom.llm.sampling import excerpt, sample
 from eventloom.llm.texts import blocks, text_bytes
 from eventloom.llm.workers import batch_function, bound_batches, share
 
@@ -31,6 +31,7 @@ CACHE_ENTRIES = 250_000
 
 _KEY_BYTES = 15
 _LONGEST_CACHED = 64
+_SUMMARY_ROWS_PER_BATCH = 65_536
 _MARKS = ".,;:!?"
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
 _KIND_OF = {
@@ -138,22 +139,25 @@ def fit_counter(
     tokenizer: Tokenizer,
     table_entries: int = TABLE_ENTRIES,
     cache_entries: int = CACHE_ENTRIES,
-    sample_rows: int = 16_000,
-    sample_bytes: int = 8_192,
 ) -> TokenCounter:
-    """Fill the table with the most frequent pre-tokens of a sample of ``docs``.
+    """Fill the table with the most frequent pre-tokens of all of ``docs``.
 
-    The sample has at most ``sample_rows`` rows, and at most ``sample_bytes`` of each. With the
-    default ``table_entries``, the table takes at most 18 MB.
+    Each partition counts its whole texts into a Misra-Gries summary of twice ``table_entries``
+    counters, and only the summaries are shuffled and added up. A sum falls short by at most the
+    corpus's number of pre-tokens over the number of counters. With the default ``table_entries``,
+    the table takes at most 18 MB.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    excerpts = docs.select("doc_id", excerpt(sample_bytes).alias("text"))
-    most_frequent = partial(_most_frequent, share(spark, tokenizer), table_entries)
+    with_lengths = partial(_with_lengths, share(spark, tokenizer))
     frequent = (
-        sample(excerpts, ["doc_id"], sample_rows, seed=0)
-        .coalesce(1)
-        .mapInArrow(most_frequent, "pre_token BINARY, length BIGINT")
+        docs.select(text_bytes().alias("text"))
+        .mapInArrow(partial(_heavy_hitters, 2 * table_entries), "pre_token BINARY, seen BIGINT")
+        .groupBy("pre_token")
+        .agg(F.sum("seen").alias("seen"))
+        .orderBy(F.desc("seen"), "pre_token")
+        .limit(table_entries)
+        .mapInArrow(with_lengths, "pre_token BINARY, length BIGINT")
         .toArrow()
     )
     table = LengthTable(frequent["pre_token"].to_pylist(), frequent["length"].to_numpy())
@@ -171,19 +175,50 @@ def with_token_count(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return docs.withColumn("n_tokens", count(text_bytes()))
 
 
-def _most_frequent(
-    tokenizer: Broadcast, entries: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    seen: Counter[bytes] = Counter()
+def _heavy_hitters(counters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's summary. The tallies are merged whenever they hold twice the ``counters``."""
+    tallies, held = [], 0
     for batch in batches:
         for block in blocks(b" ".join(batch["text"].to_pylist())):
-            starts, ends = _spans(block)
-            fits = ends - starts <= _KEY_BYTES
-            seen.update(_slices(block, starts[fits], ends[fits]))
-    frequent = sorted(seen, key=seen.get, reverse=True)[:entries]
-    lengths = _encoded_lengths(tokenizer.value, frequent)
-    found = pa.record_batch({"pre_token": pa.array(frequent, pa.binary()), "length": lengths})
-    yield found.filter(lengths <= np.iinfo(np.uint8).max)
+            if len(tally := _tally(block)):
+                tallies.append(tally)
+                held += len(tally)
+            if held > 2 * counters:
+                tallies = [_summary(tallies, counters)]
+                held = len(tallies[0])
+    if held:
+        yield from _summary(tallies, counters).to_batches(_SUMMARY_ROWS_PER_BATCH)
+
+
+def _tally(block: bytes) -> pa.Table:
+    """How often ``block`` holds each pre-token that is short enough for the table."""
+    starts, ends = _spans(block)
+    # Gaps and pre-tokens take turns, beginning with a gap.
+    bounds = np.append(0, np.column_stack([starts, ends])).astype(np.int64)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(block)]
+    parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    counted = pc.value_counts(parts.take(2 * np.flatnonzero(ends - starts <= _KEY_BYTES) + 1))
+    pre_tokens, seen = counted.flatten()
+    return pa.table({"pre_token": pre_tokens.cast(pa.binary()), "seen": seen})
+
+
+def _summary(tallies: Sequence[pa.Table], counters: int) -> pa.Table:
+    """The tallies added up, and all lowered alike until at most ``counters`` remain above zero."""
+    grouped = pa.concat_tables(tallies).group_by("pre_token", use_threads=False)
+    sums = grouped.aggregate([("seen", "sum")])
+    seen = sums["seen_sum"].to_numpy()
+    if len(seen) > counters:
+        seen = seen - np.partition(seen, -counters - 1)[-counters - 1]
+    return pa.table({"pre_token": sums["pre_token"], "seen": seen}).filter(seen > 0)
+
+
+def _with_lengths(
+    tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = _encoded_lengths(tokenizer.value, batch["pre_token"].to_pylist())
+        found = pa.record_batch({"pre_token": batch["pre_token"], "length": lengths})
+        yield found.filter(lengths <= np.iinfo(np.uint8).max)
 
 
 def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: Sequence[bytes]) -> np.ndarray:

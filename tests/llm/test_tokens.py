@@ -145,6 +145,29 @@ def test_the_counts_do_not_depend_on_the_tiers(spark, tokenizer, table_entries,
     assert "Exchange" not in executed_plan(counted)
 
 
+def in_table(counter, pre_token):
+    return counter.table.look_up(pre_token, np.array([0]), np.array([len(pre_token)]))[0] >= 0
+
+
+def test_all_of_a_long_text_has_a_say_in_the_table(spark, tokenizer):
+    docs = numbered(spark, ["long " * 50_000, *["short " * 1_000] * 10])
+    counter = fit_counter(docs, tokenizer, table_entries=1)
+    assert in_table(counter, b"long") and not in_table(counter, b"short")
+
+
+def test_every_row_has_a_say_in_the_table_though_the_summaries_overflow(spark, tokenizer):
+    text = "if(id % 5000 = 0, repeat(concat('often', id, ' '), 1500), concat('once', id)) AS text"
+    docs = spark.range(0, 100_000, numPartitions=4).selectExpr("id AS doc_id", text)
+    counter = fit_counter(docs, tokenizer, table_entries=20)
+    assert all(in_table(counter, b"often%d" % doc_id) for doc_id in range(0, 100_000, 5_000))
+
+
+def test_the_summaries_of_all_partitions_add_up(spark, tokenizer):
+    text = "concat(repeat(concat('own', id, ' '), 3), 'shared shared') AS text"
+    docs = spark.range(0, 4, numPartitions=4).selectExpr("id AS doc_id", text)
+    assert in_table(fit_counter(docs, tokenizer, table_entries=1), b"shared")
+
+
 def test_the_table_answers_only_for_its_own_pre_tokens(tokenizer):
     # Lengths that no tokenizer would give show which tier has answered.
     table = LengthTable([b"a", b"fifteen_letters"], np.array([100, 200]))

@@ -19,6 +19,7 @@ from eventloom.functions.times import calendar_day
 from eventloom.operators.envelopes import RECORD, arrived_on_time, branches, keyed
 from eventloom.operators.latest import last_per_key
 from eventloom.operators.pairs import as_member, pair_events, pair_with_few_starts
+from eventloom.operators.sieve import fetch_few
 from eventloom.operators.timelines import with_least_paired_start
 from eventloom.settings import Settings
 
@@ -58,6 +59,17 @@ def without_content(envelopes: DataFrame) -> DataFrame:
     return envelopes.drop("payload").withColumn("event_json", F.lit(None).cast("string"))
 
 
+def with_content(documents: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Fill in the events and timestamps of documents that were chosen :func:`without_content`."""
+    events = envelopes.selectExpr("bpi_id AS doc_id", *RECORD, "payload_timestamp", "event_json")
+    content = {
+        "latest_update_timestamp": F.expr("if(write_kind = 'start', NULL, payload_timestamp)"),
+        "related_events": F.array("event_json"),
+    }
+    filled = fetch_few(documents, events, ["doc_id", *RECORD]).withColumns(content)
+    return filled.select(*documents.columns)
+
+
 def pair_writes(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The document that each pair writes. Columns in ``scope`` are taken from its start.
 

@@ -25,7 +25,8 @@ from eventloom.operators.envelopes import (
     flat_envelopes,
     keyed,
 )
-from eventloom.operators.pairs import pair_events
+from eventloom.operators.pairs import pair_events, slot_of_event, slots_of_start
+from eventloom.operators.sieve import Sieve, fetch_most
 from eventloom.operators.timelines import open_count, with_open_starts
 from eventloom.operators.writes import (
     DOCUMENT_KEY,
@@ -37,6 +38,8 @@ from eventloom.operators.writes import (
     positioned,
     start_writes,
     surviving,
+    with_content,
+    without_content,
 )
 from eventloom.plans.topic import stored_topic
 from eventloom.settings import Settings
@@ -67,6 +70,8 @@ class TopicPacedIndexer:
     passed them, so an idle partition costs storage, but no time and no pair. Writes are ordered by
     event time, and go to the target's indexes or to a ``search`` cluster.
 
+    Pairing moves only ids, times and offsets. Events are fetched for the documents that are saved.
+
     The table ``figures`` has the ``BATCH_FIGURES`` of each micro-batch, and ``pair_counts`` each
     written id's number of pairs.
     """
@@ -93,17 +98,23 @@ class TopicPacedIndexer:
         if self._progress.has_applied(batch):
             return
         settings, progress = self._settings, self._progress.read()
-        slim = envelopes.select("bpi_id", "event_ms", *RECORD, "is_start", *_CONTENT)
+        slim = envelopes.select("bpi_id", "event_ms", *RECORD, "is_start", "event_time")
         is_late = F.expr(f"(behind_ms > {settings.lateness_ms}) IS TRUE")
         records = materialize(unread(slim, progress).withColumn("is_late", is_late))
-        new = keyed(records.where("NOT is_late"), *_CONTENT)
-        visible = _with_partners(new, self._memory, settings)
+        events = keyed(envelopes, *_CONTENT)
+        new = keyed(records.where("NOT is_late"), "event_time")
+        added = _with_expiry(fetch_most(new, events, RECORD), settings)
+        old = self._memory.declare_rows(added).near(_with_expiry(new, settings), settings.window)
+        partners = _partners(records, old.select(*new.columns), settings.window_ms)
+        visible = _told_apart(new, materialize(partners))
 
         written = materialize(_writes_per_id(records, visible, settings.window_ms))
-        late_starts = start_writes(positioned(records.where("is_late AND is_start")))
-        writes = final_documents(visible, settings).unionByName(as_documents(late_starts, settings))
+        late_starts = start_writes(positioned(_blank(records.where("is_late AND is_start"))))
+        on_time = final_documents(_blank(visible), settings)
+        writes = on_time.unionByName(as_documents(late_starts, settings))
         documents = surviving(writes.withColumn("index_name", index_name(clock, settings)))
-        saves = documents.join(written.select("doc_id"), "doc_id")
+        chosen = materialize(documents.join(written.select("doc_id"), "doc_id"))
+        saves = with_content(chosen, events.union(old.select(*events.columns)))
         outcome = saves if self._search is None else save_documents(saves, self._search)
         add_batch(self._saved, outcome, batch)
         add_batch(self.pair_counts, written, batch)
@@ -113,7 +124,7 @@ class TopicPacedIndexer:
 
         progress = materialize(advanced(records, progress))
         slowest = progress.selectExpr("min(struct(unix_millis(event_time) AS ms)).ms").first()[0]
-        self._memory.advance(_with_expiry(new, settings), slowest, batch)
+        self._memory.advance(added, slowest, batch)
         self._progress.overwrite(progress, batch=batch).prune(keep=1)
 
 
@@ -244,9 +255,33 @@ def _with_partners(new: DataFrame, memory: ExpiringState, settings: Settings) ->
     """The ``new`` records and the remembered ones near them in time, told apart by ``is_new``."""
     expiring = _with_expiry(new, settings)
     old = memory.declare_rows(expiring).near(expiring, settings.window).select(*new.columns)
+    return _told_apart(new, old)
+
+
+def _told_apart(new: DataFrame, old: DataFrame) -> DataFrame:
     return new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false"))
 
 
+def _partners(records: DataFrame, remembered: DataFrame, window_ms: int) -> DataFrame:
+    """The ``remembered`` records that can matter to a batch's ``records``, and a few more.
+
+    These are the starts of the batch's ids, and the other events around two kinds of start: a new
+    one, with which they form new pairs, and an id's last, which decides its document. All else
+    stays out of every shuffle, however many partitions pass through the same hours in turn.
+    """
+    starts, others = branches(remembered)
+    starts = Sieve.of(records, ["bpi_id"]).hits(starts)
+    last = starts.groupBy("bpi_id").agg(F.max("event_ms").alias("event_ms"))
+    centres = last.union(records.where("is_start AND NOT is_late").select(*last.columns))
+    windows = centres.withColumn("slot", F.explode(slots_of_start(window_ms)))
+    slotted = others.withColumn("slot", slot_of_event(window_ms))
+    return starts.union(Sieve.of(windows, ["bpi_id", "slot"]).hits(slotted).drop("slot"))
+
+
+def _blank(records: DataFrame) -> DataFrame:
+    return without_content(records).withColumn("payload_timestamp", F.lit(None).cast("string"))
+
+
 def _writes_per_id(records: DataFrame, visible: DataFrame, window_ms: int) -> DataFrame:
     """The ids that a batch's starts and pairs write, and their new pairs. No pair is formed."""
     swept = with_open_starts(visible, window_ms, new_starts=open_count("opens", "closes", "is_new"))

@@ -3,10 +3,11 @@
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -70,6 +71,30 @@ def flat_event(offset, clock, process_id, name, received=None, **columns):
     }
 
 
+def noise(seed, length):
+    """Made-up text that does not compress, so that every copy of it shows in a count of bytes."""
+    return Random(seed).randbytes(length // 2).hex()
+
+
+def bytes_moved(spark, action):
+    """How many bytes ``action`` puts into shuffle files and tables, scratch tables included."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+    file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+
+    def written():
+        return sum(figures.getBytesWritten() for figures in file_system.getAllStatistics())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier_files, moved = shuffle_files(), -written()
+    action()
+    for file in shuffle_files() - earlier_files:
+        with suppress(FileNotFoundError):
+            moved += file.stat().st_size
+    return moved + written()
+
+
 def write_rows(file, table, rows):
     """Write rows with the schema of a stored table. Needs a running Spark session."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

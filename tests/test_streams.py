@@ -3,6 +3,7 @@
 Each delivery starts a new query on the same checkpoint, so every step is also a restart.
 """
 
+import json
 import time
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -35,7 +36,15 @@ from eventloom.streaming.runtime import (
     to_folder,
 )
 from tests import model
-from tests.support import assert_same_rows, flat_event, session_conf, table_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    bytes_moved,
+    flat_event,
+    noise,
+    session_conf,
+    table_rows,
+    write_rows,
+)
 
 SETTINGS = Settings(start_name="start")
 
@@ -379,6 +388,31 @@ def test_an_old_backlog_pairs_in_full_and_is_counted(spark, events, crash_after_
     assert sorted(row.msg_offset for row in remembered.collect()) == [1, 8]
 
 
+def test_a_backlog_moves_its_events_once_and_leaves_other_ids_alone(spark, events):
+    indexer = TopicPacedIndexer(events.target, SETTINGS)
+    indexer.expect(spark.range(2).toDF("partition_no"))
+    today = F.lit(datetime(2024, 1, 2, tzinfo=UTC))
+
+    def start():
+        envelopes = flat_envelopes(events.stream, SETTINGS)
+        return for_each_batch(
+            envelopes, lambda rows, batch: indexer.index(rows, today, batch), indexer.checkpoint
+        )
+
+    def moved_by(*rows):
+        return bytes_moved(spark, lambda: events.deliver(start, *rows))
+
+    views = [flat_event(n, "10:00", noise(n, 32), "view", note=noise(n, 1000)) for n in range(9000)]
+    assert moved_by(*views) < 1.5 * 1000 * len(views)
+    behind = flat_event(0, "10:40", views[7]["bpi_id"], "start", partition_no=1)
+    assert moved_by(behind) < 32 * len(views)
+
+    (document,) = events.target.index().read().collect()
+    assert document.latest_update_timestamp == "10:00"
+    assert [json.loads(event)["note"] for event in document.related_events] == [views[7]["note"]]
+    assert indexer.pair_counts.read().collect() == [(views[7]["bpi_id"], 1)]
+
+
 def test_an_alert_is_raised_once_and_old_state_is_not_rewritten(spark, events):
     alerts, state = events.target.table("alerts"), carried_state(spark, events.checkpoint)
 

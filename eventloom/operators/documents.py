@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.times import floor_div, millis, ms_between
 from eventloom.operators.sequences import Sequences, before, overall, previous
+from eventloom.operators.sieve import Sieve
 from eventloom.operators.skew import lookup_join
 
 DOCUMENT_FIELDS = ("latest_update_timestamp", "start_event_added", "related_events")
@@ -71,8 +72,10 @@ def merged_entries(documents: Sequences) -> DataFrame:
 
 def merged_pages(documents: Sequences, *aggregates: Column) -> DataFrame:
     """Each group's merged document as pages, each with further ``aggregates`` of its own."""
-    placed = documents.running(bytes_before=before("sum", _document_bytes())).rows
-    return _pages(placed, documents.keys, documents.order, F.col("bytes_before"), aggregates)
+    placed = documents.running(bytes_before=before("sum", _document_bytes()))
+    return placed.within_groups(
+        lambda rows: _pages(rows, placed.keys, placed.order, F.col("bytes_before"), aggregates)
+    )
 
 
 def session_pages(pieces: Sequences, gap: timedelta, *aggregates: Column) -> DataFrame:
@@ -84,17 +87,31 @@ def session_pages(pieces: Sequences, gap: timedelta, *aggregates: Column) -> Dat
     """
     opens = F.coalesce(ms_between("busy_until", "window_start") > millis(gap), F.lit(True))
     opener = F.when(opens, F.struct("window_start", "bytes_before"))
-    placed = (
-        pieces.running(
-            busy_until=before("max", "window_end"), bytes_before=before("sum", _document_bytes())
-        )
-        .running(earlier_opener=previous(opener))
-        .rows.withColumn("opener", F.coalesce(opener, "earlier_opener"))
-        .withColumn("window_start", F.col("opener.window_start"))
-    )
+    placed = pieces.running(
+        busy_until=before("max", "window_end"), bytes_before=before("sum", _document_bytes())
+    ).running(earlier_opener=previous(opener))
     extent = [F.max("window_end").alias("window_end"), F.count("*").alias("document_count")]
     bytes_into_session = F.expr("bytes_before - opener.bytes_before")
-    return _pages(placed, SESSION_KEY, ["bytes_before"], bytes_into_session, [*extent, *aggregates])
+
+    def paged(rows: DataFrame) -> DataFrame:
+        opened = rows.withColumn("opener", F.coalesce(opener, "earlier_opener"))
+        sessions = opened.withColumn("window_start", F.col("opener.window_start"))
+        per_page = [*extent, *aggregates]
+        return _pages(sessions, SESSION_KEY, ["bytes_before"], bytes_into_session, per_page)
+
+    return placed.within_groups(paged)
+
+
+def with_session_end(pages: DataFrame, name: str) -> DataFrame:
+    """The stored ``pages`` that have an id and a start, with their session's end as ``name``.
+
+    A session of one page ends with that page, so only the lists of longer ones are joined.
+    """
+    pages = pages.dropna(subset=SESSION_KEY)
+    sieve = Sieve.of(pages.where("page_no > 0"), SESSION_KEY)
+    single, longer = sieve.misses(pages).withColumn(name, F.col("window_end")), sieve.hits(pages)
+    ends = longer.groupBy(*SESSION_KEY).agg(F.max("window_end").alias(name))
+    return longer.join(ends, list(SESSION_KEY)).unionByName(single)
 
 
 def session_summaries(pages: DataFrame, *aggregates: Column) -> DataFrame:

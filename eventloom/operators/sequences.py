@@ -3,12 +3,12 @@
 A window function sorts a whole group in one task. Here a hot group is first cut into consecutive
 ranges of its order. Each range gets its own window, and a summary of one row per range carries the
 running value across the cuts. The result is exactly that of one window over the whole group,
-wherever the cuts fall.
+wherever the cuts fall. All other groups keep the plain window, so cutting costs only the hot rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -97,15 +97,15 @@ def following(value: Column | str) -> Running:
 class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, with hot groups cut into ranges.
 
-    Calls to :meth:`running` can be chained. Without a hot group, they share one shuffle::
+    Calls to :meth:`running` can be chained. For the groups that are not hot, they share a shuffle::
 
         Sequences.of(events, ["bpi_id"], ["event_ms"]).running(last=previous("event_ms")).rows
     """
 
-    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    _whole: DataFrame
+    _cut: DataFrame | None
 
     @classmethod
     def of(
@@ -116,24 +116,39 @@ class Sequences:
         ``rows`` is read more than once, so materialize it first if it is costly to compute. With
         ``distinct``, rows that are equal in keys and order count once.
         """
-        hot = hot_keys(rows, keys)
-        if hot:
+        whole, cut = rows, None
+        if hot := hot_keys(rows, keys):
             cuts, has_mass_of_copies = _choose_cuts(rows, keys, order, hot)
+            whole, cut = _cut_into_ranges(rows, keys, order, cuts, max(key.pieces for key in hot))
             if distinct and has_mass_of_copies:
                 # No cut can part copies, so these have to be merged before they are shuffled.
-                rows = rows.dropDuplicates([*keys, *order])
-            rows = _number_ranges(rows, keys, order, cuts, max(key.pieces for key in hot))
+                cut = cut.dropDuplicates([*keys, *order])
+            elif distinct:
+                cut = _without_copies(cut, [*keys, "_range"], order)
         if distinct:
-            rows = _without_copies(rows, [*keys, "_is_hot", "_range"] if hot else keys, order)
-        return cls(rows, tuple(keys), tuple(order), bool(hot))
+            whole = _without_copies(whole, keys, order)
+        return cls(tuple(keys), tuple(order), whole, cut)
+
+    @property
+    def is_cut(self) -> bool:
+        return self._cut is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_range", "_is_hot")
+        return self.within_groups(lambda rows: rows)
+
+    def within_groups(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of ``step(rows)``, for a step that never combines rows of different groups.
+
+        A group that is not cut lies in one task already, so aggregating it takes no new shuffle.
+        """
+        whole = step(self._whole)
+        return whole.unionByName(step(self._cut.drop("_range"))) if self.is_cut else whole
 
     def where(self, condition: Column | str) -> Sequences:
         """Keep only some rows. Running values that were added before still count the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        cut = self._cut.where(condition) if self.is_cut else None
+        return replace(self, _whole=self._whole.where(condition), _cut=cut)
 
     def running(self, **columns: Running) -> Sequences:
         """Add one column per running value."""
@@ -141,21 +156,26 @@ class Sequences:
             name: F.col(spec.value) if isinstance(spec.value, str) else spec.value
             for name, spec in columns.items()
         }
-        rows = self._rows.withColumns(inputs)
-        names = rows.columns
-        window_keys = self.keys
-        if self.is_cut:
-            # The rows are needed twice, for the summaries and for the windows.
-            rows = self._with_carried(materialize(rows), columns)
-            window_keys = (*self.keys, "_is_hot", "_range")
-        results = {
-            name: spec.combine(
-                spec.over(name, window_keys, self.order),
-                F.col(f"_carried_{name}") if self.is_cut else None,
-            )
-            for name, spec in columns.items()
-        }
-        return replace(self, _rows=rows.withColumns(results).select(*names))
+
+        def folded(rows: DataFrame, in_ranges: bool) -> DataFrame:
+            rows = rows.withColumns(inputs)
+            names = rows.columns
+            window_keys = self.keys
+            if in_ranges:
+                # The rows are needed twice, for the summaries and for the windows.
+                rows = self._with_carried(materialize(rows), columns)
+                window_keys = (*self.keys, "_range")
+            results = {
+                name: spec.combine(
+                    spec.over(name, window_keys, self.order),
+                    F.col(f"_carried_{name}") if in_ranges else None,
+                )
+                for name, spec in columns.items()
+            }
+            return rows.withColumns(results).select(*names)
+
+        cut = folded(self._cut, in_ranges=True) if self.is_cut else None
+        return replace(self, _whole=folded(self._whole, in_ranges=False), _cut=cut)
 
     def _with_carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """Give each row of a hot group what the group's other ranges add to its running values.
@@ -164,8 +184,7 @@ class Sequences:
         """
         place = F.struct(*self.keys, "_range")
         carried = (
-            rows.where("_is_hot")
-            .groupBy(*self.keys, "_range")
+            rows.groupBy(*self.keys, "_range")
             .agg(*(spec.summary(name, self.order).alias(name) for name, spec in columns.items()))
             .select(
                 place.alias("_place"),
@@ -216,14 +235,19 @@ def _choose_cuts(
     return cuts.drop("_crowded"), crowded_keys > 0
 
 
-def _number_ranges(
+def _cut_into_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_ranges: int
-) -> DataFrame:
-    """Add ``_range``, the number of cuts at or before each row, by a binary search in columns."""
-    searched = with_hot_columns(rows, keys, cuts).withColumn("_range", F.lit(0))
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups without cuts, and those of the others with their ``_range``.
+
+    That is the number of cuts at or before a row, found by a binary search in columns.
+    """
+    joined = with_hot_columns(rows, keys, cuts)
+    searched = joined.where("_cuts IS NOT NULL").withColumn("_range", F.lit(0))
     so_far, position = F.col("_range"), F.struct(*order)
     for power in reversed(range((most_ranges - 1).bit_length())):
         step = 1 << power
         passed = F.get("_cuts", so_far + (step - 1)) <= position
         searched = searched.withColumn("_range", so_far + F.when(passed, step).otherwise(0))
-    return searched.select(*rows.columns, "_range", F.col("_cuts").isNotNull().alias("_is_hot"))
+    whole = joined.where("_cuts IS NULL").select(*rows.columns)
+    return whole, searched.select(*rows.columns, "_range")

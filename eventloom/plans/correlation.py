@@ -15,6 +15,7 @@ from eventloom.operators.documents import (
     as_pieces,
     session_pages,
     session_summaries,
+    with_session_end,
 )
 from eventloom.operators.envelopes import RECORD, accepted, audit_trail, rejected, starts_process
 from eventloom.operators.pairs import pair_with_few_starts
@@ -172,8 +173,7 @@ def correlate_sessions_to_index(
     last_record = F.max_by(F.struct(*RECORD), "write_order").alias("last_record")
     pages = output.publish("sessions", session_pages(pieces, settings.session_gap, last_record))
 
-    ends = pages.groupBy(*SESSION_KEY).agg(F.max("window_end").alias("written_at"))
-    index = output.index().save_if_newer(routed(pages.join(ends, list(SESSION_KEY)), settings))
+    index = output.index().save_if_newer(routed(with_session_end(pages, "written_at"), settings))
     return session_summaries(
         index.compact().read(),
         F.max("index_name").alias("index_name"),

correlate_backlog_after_outage: read each batch fewer times

Symptom: Every micro-batch was scanned anew for its figures, progress, state slots, pair counts and documents, and the remembered starts were selected twice.
Evidence: For 1.0M input rows the job read 20.2M rows in 110 stages with 64 file scans, and shuffled 349 MB; the largest task held 74 MB.
Fix: Share the passes. One small summary feeds figures, progress and slots; the sweep that counts pairs also picks the records that decide each document; remembered starts are selected once; unused columns and records that expire at once are dropped first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1757 -> 1965 s, shuffle 3.38 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 40.83 -> 23.60 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 7649 -> 6249 s, shuffle 21.96 -> 19.97 GB, spill 8.10 -> 3.15 GB, read 228.93 -> 149.52 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 990 -> 671 MB; with hot keys, at 1 GB of input CPU 2220 -> 1865 s, shuffle 3.32 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 40.81 -> 23.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 264 -> 252 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.catalog import job
-from eventloom.functions.times import floor_time
+from eventloom.functions.times import floor_div, floor_time, millis
 from eventloom.operators.envelopes import (
     ARRIVAL_ORDER,
     RECORD,
@@ -57,6 +57,7 @@ from eventloom.workspace import materialize
 BATCH_FIGURES = ("read_count", "late_count", "start_count", "pair_count", "saved_count")
 MINUTE_FIGURES = ("read_count", "late_count", "start_count", "pair_count", "created_count")
 
+_SLIM = ("bpi_id", "event_ms", *RECORD, "is_start")
 _CONTENT = ("event_time", "payload_timestamp", "event_json")
 # A backlog's partitions can be days apart, and each slot of remembered records is a folder.
 _BACKLOG_SLOT = timedelta(hours=6)
@@ -98,35 +99,47 @@ class TopicPacedIndexer:
         if self._progress.has_applied(batch):
             return
         settings, progress = self._settings, self._progress.read()
-        slim = envelopes.select("bpi_id", "event_ms", *RECORD, "is_start", "event_time")
-        is_late = F.expr(f"(behind_ms > {settings.lateness_ms}) IS TRUE")
-        records = materialize(unread(slim, progress).withColumn("is_late", is_late))
+        slim = envelopes.select(*_SLIM, "event_time")
+        is_late = F.expr(f"(behind_ms > {settings.lateness_ms}) IS TRUE AS is_late")
+        records = materialize(unread(slim, progress).select(*slim.columns, is_late))
+        summary = materialize(_partition_summary(records, settings))
+        progress = materialize(advanced(summary, progress))
+        slowest = progress.selectExpr("min(struct(unix_millis(event_time) AS ms)).ms").first()[0]
+
         events = keyed(envelopes, *_CONTENT)
         new = keyed(records.where("NOT is_late"), "event_time")
-        added = _with_expiry(fetch_most(new, events, RECORD), settings)
-        old = self._memory.declare_rows(added).near(_with_expiry(new, settings), settings.window)
-        partners = _partners(records, old.select(*new.columns), settings.window_ms)
-        visible = _told_apart(new, materialize(partners))
-
-        written = materialize(_writes_per_id(records, visible, settings.window_ms))
-        late_starts = start_writes(positioned(_blank(records.where("is_late AND is_start"))))
-        on_time = final_documents(_blank(visible), settings)
+        added = self._to_remember(new, events, slowest)
+        old = self._memory.declare_rows(added).near(summary.where("can_pair"), settings.window)
+        partners = materialize(_partners(records, old.select(*new.columns), settings.window_ms))
+        writing = keyed(records.where("is_start OR NOT is_late"), "event_time", "is_late")
+        visible = _told_apart(writing, partners.withColumn("is_late", F.lit(False)))
+
+        written = materialize(_writes_per_id(visible, settings.window_ms))
+        late_starts = start_writes(positioned(_blank(_records_in(written, "last_late_start"))))
+        deciding = _records_in(written, "last_start", "last_paired")
+        on_time = final_documents(_blank(deciding), settings)
         writes = on_time.unionByName(as_documents(late_starts, settings))
         documents = surviving(writes.withColumn("index_name", index_name(clock, settings)))
-        chosen = materialize(documents.join(written.select("doc_id"), "doc_id"))
-        saves = with_content(chosen, events.union(old.select(*events.columns)))
+        saves = with_content(materialize(documents), events.union(old.select(*events.columns)))
         outcome = saves if self._search is None else save_documents(saves, self._search)
         add_batch(self._saved, outcome, batch)
-        add_batch(self.pair_counts, written, batch)
-        counts = _stacked(_record_counts(records), written.selectExpr("*", "1 AS saved_count"))
+        add_batch(self.pair_counts, written.selectExpr("bpi_id AS doc_id", "pair_count"), batch)
+        counts = _stacked(summary, written.selectExpr("pair_count", "1 AS saved_count"))
         totals = counts.agg(F.lit(batch.number).alias("batch_no"), *_sums(BATCH_FIGURES))
         add_batch(self.figures, totals, batch)
 
-        progress = materialize(advanced(records, progress))
-        slowest = progress.selectExpr("min(struct(unix_millis(event_time) AS ms)).ms").first()[0]
         self._memory.advance(added, slowest, batch)
         self._progress.overwrite(progress, batch=batch).prune(keep=1)
 
+    def _to_remember(self, new: DataFrame, events: DataFrame, clock_ms: int | None) -> DataFrame:
+        """The whole ``events`` of those ``new`` records that the memory would not drop at once."""
+        settings = self._settings
+        if clock_ms is not None:
+            expires_ms = self._memory.kept_from_ms(clock_ms)
+            from_ms = expires_ms - settings.window_ms - settings.lateness_ms
+            new, events = (rows.where(F.col("event_ms") >= from_ms) for rows in (new, events))
+        return _with_expiry(fetch_most(new, events, RECORD), settings)
+
 
 def start_live_correlation(
     frames: DataFrame,
@@ -178,7 +191,8 @@ def correlate_backlog_after_outage(
     def handle(envelopes: DataFrame, batch: BatchId) -> None:
         indexer.index(envelopes, F.lit(clock), batch)
 
-    feed(arriving, for_each_batch(events, handle, indexer.checkpoint, AT_ONCE))
+    needed = events.select(*_SLIM, *_CONTENT)
+    feed(arriving, for_each_batch(needed, handle, indexer.checkpoint, AT_ONCE))
     documents = index.read().join(indexer.pair_counts.read(), "doc_id")
     return documents.select(*DOCUMENT_KEY, "latest_update_timestamp", *RECORD, "pair_count")
 
@@ -251,6 +265,21 @@ def _with_expiry(records: DataFrame, settings: Settings) -> DataFrame:
     return records.withColumn("expires_ms", F.col("event_ms") + reach_ms)
 
 
+def _partition_summary(records: DataFrame, settings: Settings) -> DataFrame:
+    """The counts, and the greatest offset and times, of each partition and slot of the memory.
+
+    Progress, figures and the choice of remembered slots all read this instead of the records.
+    """
+    greatest = ("msg_offset", "event_time", "expires_ms")
+    can_pair = F.expr("bpi_id IS NOT NULL AND NOT is_late AS can_pair")
+    slot = floor_div(F.col("expires_ms"), millis(_BACKLOG_SLOT)).alias("slot")
+    counted = _record_counts(_with_expiry(records, settings), F.col("*"))
+    return counted.groupBy("partition_no", slot, can_pair).agg(
+        *(F.max(name).alias(name) for name in greatest),
+        *_sums(["read_count", "late_count", "start_count"]),
+    )
+
+
 def _with_partners(new: DataFrame, memory: ExpiringState, settings: Settings) -> DataFrame:
     """The ``new`` records and the remembered ones near them in time, told apart by ``is_new``."""
     expiring = _with_expiry(new, settings)
@@ -270,7 +299,7 @@ def _partners(records: DataFrame, remembered: DataFrame, window_ms: int) -> Data
     stays out of every shuffle, however many partitions pass through the same hours in turn.
     """
     starts, others = branches(remembered)
-    starts = Sieve.of(records, ["bpi_id"]).hits(starts)
+    starts = materialize(Sieve.of(records, ["bpi_id"]).hits(starts))
     last = starts.groupBy("bpi_id").agg(F.max("event_ms").alias("event_ms"))
     centres = last.union(records.where("is_start AND NOT is_late").select(*last.columns))
     windows = centres.withColumn("slot", F.explode(slots_of_start(window_ms)))
@@ -282,14 +311,37 @@ def _blank(records: DataFrame) -> DataFrame:
     return without_content(records).withColumn("payload_timestamp", F.lit(None).cast("string"))
 
 
-def _writes_per_id(records: DataFrame, visible: DataFrame, window_ms: int) -> DataFrame:
-    """The ids that a batch's starts and pairs write, and their new pairs. No pair is formed."""
-    swept = with_open_starts(visible, window_ms, new_starts=open_count("opens", "closes", "is_new"))
-    pairs = swept.rows.where("NOT is_start").selectExpr(
-        "bpi_id AS doc_id", "if(is_new, open_starts, new_starts) AS pair_count"
-    )
-    starts = records.where("is_start").selectExpr("bpi_id", "0L")
-    return pairs.where("pair_count > 0").union(starts).groupBy("doc_id").agg(*_sums(["pair_count"]))
+def _writes_per_id(visible: DataFrame, window_ms: int) -> DataFrame:
+    """The ids that a batch's starts and pairs write, and their new pairs. No pair is formed.
+
+    The same pass finds the only records that can be part of an id's last write: its ``last_start``
+    on time, its ``last_paired`` event and its ``last_late_start``. Only starts may be ``is_late``.
+    """
+    # A late start opens no window.
+    marked = visible.withColumn("is_start", F.expr("is_start AND NOT is_late"))
+    swept = with_open_starts(marked, window_ms, new_starts=open_count("opens", "closes", "is_new"))
+    is_other = "NOT (is_start OR is_late)"
+
+    def last(condition: str) -> Column:
+        return F.max(F.when(F.expr(condition), F.struct("event_time", *RECORD, "is_start")))
+
+    def per_id(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bpi_id").agg(
+            F.expr(f"sum(if({is_other}, if(is_new, open_starts, new_starts), 0)) AS pair_count"),
+            F.expr("bool_or(is_new AND (is_start OR is_late)) AS has_new_start"),
+            last("is_start").alias("last_start"),
+            last(f"{is_other} AND open_starts > 0").alias("last_paired"),
+            last("is_late").alias("last_late_start"),
+        )
+
+    return swept.within_groups(per_id).where("has_new_start OR pair_count > 0")
+
+
+def _records_in(written: DataFrame, *columns: str) -> DataFrame:
+    """One row for each record that the given columns of :func:`_writes_per_id` hold."""
+    listed = written.select("bpi_id", F.explode(F.array(*columns)).alias("record"))
+    records = listed.where("record IS NOT NULL").select("bpi_id", "record.*")
+    return records.withColumn("event_ms", F.unix_millis("event_time"))
 
 
 def _triggered_writes(visible: DataFrame, settings: Settings) -> DataFrame:

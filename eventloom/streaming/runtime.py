@@ -64,6 +64,10 @@ class ExpiringState(Table):
         slots = self._slotted(rows).select("expiry_slot").distinct().collect()
         return self.read({str(slot + n) for (slot,) in slots for n in range(-steps, steps + 1)})
 
+    def kept_from_ms(self, clock_ms: int) -> int:
+        """The least ``expires_ms`` that :meth:`advance` keeps at this clock."""
+        return clock_ms // self._slot_ms * self._slot_ms
+
     def advance(self, added: DataFrame, clock_ms: int | None, batch: BatchId) -> None:
         """Remember the ``added`` rows, and forget the slots that have ended. No clock ends none."""
         rows, ended = self._slotted(added), set()

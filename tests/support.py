@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
 from random import Random
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -95,6 +96,46 @@ def bytes_moved(spark, action):
     return moved + written()
 
 
+def logged_events(spark, action):
+    """What Spark writes to an event log while ``action`` runs."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "log").open() as lines:
+            return [json.loads(line) for line in lines]
+
+
+def rows_scanned(spark, action):
+    """How many rows ``action`` reads from files and from cached DataFrames."""
+
+    def counters(node):
+        if node["nodeName"].startswith(("Scan parquet", "InMemoryTableScan")):
+            named = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+            yield named["number of output rows"]
+        for child in node["children"]:
+            yield from counters(child)
+
+    events = logged_events(spark, action)
+    plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
+    scans = {counter for plan in plans for counter in counters(plan)}
+    tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    updates = (update for task in tasks for update in task["Accumulables"])
+    return sum(int(update["Update"]) for update in updates if update["ID"] in scans)
+
+
 def write_rows(file, table, rows):
     """Write rows with the schema of a stored table. Needs a running Spark session."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -41,6 +41,7 @@ from tests.support import (
     bytes_moved,
     flat_event,
     noise,
+    rows_scanned,
     session_conf,
     table_rows,
     write_rows,
@@ -413,6 +414,56 @@ def test_a_backlog_moves_its_events_once_and_leaves_other_ids_alone(spark, event
     assert indexer.pair_counts.read().collect() == [(views[7]["bpi_id"], 1)]
 
 
+def backlog_indexer(spark, events):
+    """An indexer of two partitions, and the function that starts its query."""
+    indexer = TopicPacedIndexer(events.target, SETTINGS)
+    indexer.expect(spark.range(2).toDF("partition_no"))
+    envelopes = flat_envelopes(events.stream, SETTINGS)
+
+    def handle(rows, batch):
+        indexer.index(rows, F.lit(datetime(2024, 1, 2, tzinfo=UTC)), batch)
+
+    return indexer, lambda: for_each_batch(envelopes, handle, indexer.checkpoint)
+
+
+def busy_processes():
+    """Twenty processes of one start and 199 other events each, all at one time."""
+    names = ["start"] * 20 + ["view"] * 3980
+    return [flat_event(n, "10:00", str(n % 20), name) for n, name in enumerate(names)]
+
+
+def test_a_backlog_batch_is_read_only_a_few_times(spark, events):
+    (indexer, start), rows = backlog_indexer(spark, events), busy_processes()
+    assert rows_scanned(spark, lambda: events.deliver(start, *rows)) < 12 * len(rows)
+    assert indexer.figures.read().select(*BATCH_FIGURES).collect() == [(4000, 0, 20, 3980, 20)]
+
+
+def test_a_backlog_of_odd_rows_ends_with_each_last_write(spark, events):
+    indexer, start = backlog_indexer(spark, events)
+    ahead = [
+        flat_event(0, "8:00", "restarted", "start"),
+        flat_event(1, "8:10", "restarted", "view"),
+        flat_event(2, "9:00", "late", "start"),
+        flat_event(3, "9:50", "", None),
+        flat_event(4, "10:00", "", "start"),
+        flat_event(5, "10:00", "restarted", "start"),
+        flat_event(6, "10:41", "", "view"),
+        flat_event(7, "12:00", None, "start"),
+        flat_event(8, "10:00", "late", "start"),
+        flat_event(9, "10:05", "", "view"),
+    ]
+    events.deliver(start, *ahead, *ahead)
+    behind = [("9:10", "late"), ("10:10", "late"), ("10:10", "never started")]
+    rows = [flat_event(n, *event, "view", partition_no=1) for n, event in enumerate(behind)]
+    events.deliver(start, ahead[4], *rows)
+
+    documents = events.target.index().read().join(indexer.pair_counts.read(), "doc_id")
+    found = documents.select("doc_id", "partition_no", "msg_offset", "pair_count").collect()
+    assert sorted(found) == [("", 0, 3, 1), ("late", 0, 8, 1), ("restarted", 0, 5, 1)]
+    figures = indexer.figures.read().orderBy("batch_no").select(*BATCH_FIGURES).collect()
+    assert figures == [(10, 2, 5, 2, 3), (3, 0, 0, 1, 1)]
+
+
 def test_an_alert_is_raised_once_and_old_state_is_not_rewritten(spark, events):
     alerts, state = events.target.table("alerts"), carried_state(spark, events.checkpoint)
 

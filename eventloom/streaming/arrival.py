correlate_resume_after_stop: drop the extra passes over a batch

Symptom: Every micro-batch was scanned four times, once only to move the arrival watermark, and all its writes were cached and counted although they are saved in a single pass.
Evidence: For 1.0M input rows the job read 7.42M rows in 23 file scans and 1.61M more in 8 scans of that cache, over 45 stages.
Fix: The scan that moves the watermark now also yields the start documents, and the writes go from the join to the index without a cache. A repeated batch is still read, so that the join saves its state. correlate_and_index_stream shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2222 -> 2344 s, shuffle 2.47 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.18 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 11499 -> 11695 s, shuffle 15.34 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 30.70 -> 13.45 GB, longest task 249 -> 234 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2269 -> 2350 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 2.16 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -1,5 +1,7 @@
 """Streams whose lateness is judged by the consumer's clock, ``received_at``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,26 @@ def with_arrival_watermark(events: DataFrame) -> DataFrame:
     return events.withWatermark("received_at", duration_text(WATERMARK_MARGIN))
 
 
-def paced_by_arrival(result: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
+def paced_by_arrival(
+    result: DataFrame,
+    events: DataFrame,
+    settings: Settings,
+    from_starts: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Keep the watermark behind the arrival clock, so that no on-time record is ever dropped.
 
     A watermark follows the greatest event time, so one producer whose clock runs ahead would make
     everyone else late. A query with several watermarks obeys the slowest. This adds a branch that
     has a watermark on the arrival clock and lets no row through.
+
+    Each branch scans the input. So with ``from_starts`` this one lets the starts through, with
+    their arrival as ``event_time``, and what that function makes of them is added to the result.
     """
-    clock = with_event_watermark(events.select(F.col("received_at").alias("event_time")), settings)
-    # Never true, but not a constant either, so that the optimizer leaves the branch in place.
-    no_rows = clock.where(F.spark_partition_id() < 0)
+    arrivals = events.withColumn("event_time", F.col("received_at"))
+    # Never true, but not a constant either, so that every row still passes the watermark.
+    never = F.spark_partition_id() < 0
+    if from_starts:
+        starts = with_event_watermark(arrivals, settings).where(F.col("is_start") | never)
+        return result.union(from_starts(starts))
+    no_rows = with_event_watermark(arrivals.select("event_time"), settings).where(never)
     return result.union(no_rows.select(*(F.lit(None).cast(c.dataType) for c in result.schema)))

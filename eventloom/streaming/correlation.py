@@ -39,6 +39,7 @@ from eventloom.sinks.target import Target
 from eventloom.sources.datasets import read_dataset, stream_dataset
 from eventloom.sources.frames import SchemaLookup, decode_envelopes, intake, quarantined
 from eventloom.sources.replay import replay
+from eventloom.streaming.arrival import paced_by_arrival
 from eventloom.streaming.lanes import Lanes
 from eventloom.streaming.pairing import pair_stream
 from eventloom.streaming.runtime import (
@@ -80,8 +81,9 @@ def start_indexing(
         start_columns=("position",),
         distinct=False,
         thin_starts=partial(deciding_starts, settings=settings),
+        paced=False,
     )
-    writes = start_writes(events.where("is_start")).union(pair_writes(pairs))
+    writes = paced_by_arrival(pair_writes(pairs), events, settings, from_starts=start_writes)
     documents = as_documents(writes, settings)
     if search is None:
         table = target.index().declare(surviving(documents).schema)
@@ -89,10 +91,14 @@ def start_indexing(
         table = target.table("refused")
 
     def save(rows: DataFrame, batch: BatchId) -> None:
+        if table.has_applied(batch):
+            # The join saves its state only when its rows are read.
+            rows.count()
+            return
         latest = surviving(rows)
         add_batch(table, latest if search is None else save_documents(latest, search), batch)
 
-    return for_each_batch(documents, save, checkpoint, trigger)
+    return for_each_batch(documents, save, checkpoint, trigger, cached=False)
 
 
 def deciding_starts(starts: DataFrame, settings: Settings) -> DataFrame:

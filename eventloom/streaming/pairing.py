@@ -42,13 +42,15 @@ def pair_stream(
     distinct: bool = True,
     only: Column | None = None,
     thin_starts: Callable[[DataFrame], DataFrame] | None = None,
+    paced: bool = True,
 ) -> DataFrame:
     """Each pair of on-time records, as soon as the second of them arrives.
 
     The result has ``bpi_id`` and the structs ``other`` and ``start`` with the named columns. A
     record is forgotten once no on-time partner can arrive any more. With ``distinct``, repeated
     rows count once. ``only`` is a further condition on the pair, and ``thin_starts`` may leave out
-    the starts whose pairs the caller has no use for.
+    the starts whose pairs the caller has no use for. Unless the pairs are ``paced``, the caller
+    must pass its result to :func:`paced_by_arrival`.
     """
     # One watermark serves both branches, so it keeps moving while no starts arrive.
     pairable = envelopes.where(arrived_on_time(settings) & F.col("bpi_id").isNotNull())
@@ -76,7 +78,8 @@ def pair_stream(
         AND others.event_time <= starts.event_time + INTERVAL {window_ms} MILLISECONDS
     """)
     pairs = others.join(starts, meet if only is None else meet & only)
-    return paced_by_arrival(pairs.select("others.bpi_id", "other", "start"), envelopes, settings)
+    pairs = pairs.select("others.bpi_id", "other", "start")
+    return paced_by_arrival(pairs, envelopes, settings) if paced else pairs
 
 
 @job

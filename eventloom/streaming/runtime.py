@@ -114,21 +114,29 @@ def for_each_batch(
     checkpoint: str,
     trigger: timedelta | None = None,
     mode: str = "append",
+    cached: bool = True,
 ) -> StreamingQuery:
-    """Call ``handle`` with every micro-batch that has rows. It may read them more than once."""
+    """Call ``handle`` with every micro-batch that has rows. It may read them more than once.
 
-    def on_batch(batch: DataFrame, number: int) -> None:
+    If batches are not ``cached``, it gets the empty ones too. It must then read each batch once
+    and in full, even one that it knows, since only that saves the query's state.
+    """
+
+    def run(batch: DataFrame, number: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope():
+            handle(batch, BatchId(query or checkpoint, number))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             # Counting also saves the query's state, even if ``handle`` skips a batch that it knows.
             if batch.count():
-                with scratch_scope():
-                    handle(batch, BatchId(query or checkpoint, number))
+                run(batch, number)
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch if cached else run)
     return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 

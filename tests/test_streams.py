@@ -133,6 +133,40 @@ def test_indexing_is_prompt_bounded_and_immune_to_fast_clocks(events):
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 1
 
 
+def test_indexing_scans_a_batch_three_times_and_its_writes_not_again(spark, events):
+    def start():
+        envelopes = flat_envelopes(events.stream, SETTINGS)
+        return start_indexing(envelopes, events.target, SETTINGS, Lanes(1), clock="event_time")
+
+    rows = busy_processes()
+    assert rows_scanned(spark, lambda: events.deliver(start, *rows)) == 3 * len(rows)
+    documents = events.target.index().read().collect()
+    assert sorted(row.msg_offset for row in documents) == list(range(3980, 4000))
+
+
+def test_indexing_repeats_a_batch_of_odd_rows_without_loss(events, crash_after_next_write):
+    def start():
+        envelopes = flat_envelopes(events.stream, SETTINGS)
+        return start_indexing(envelopes, events.target, SETTINGS, Lanes(1), clock="event_time")
+
+    first = [
+        flat_event(0, "24:10", "", "start"),
+        flat_event(1, "23:00", "late", "start", received="24:10"),
+        flat_event(2, "24:10", None, "start"),
+    ]
+    crash_after_next_write()
+    with pytest.raises(Exception, match="made up"):
+        events.deliver(start, *first, *first)
+    events.deliver(
+        start, flat_event(3, "23:35", "late", "view", "24:11"), flat_event(4, "24:50", "", None)
+    )
+    documents = events.target.index().read().select("index_name", "doc_id", "msg_offset").collect()
+    assert sorted(documents) == [
+        ("aggregated-info2024-01-01", "late", 1),
+        ("aggregated-info2024-01-02", "", 4),
+    ]
+
+
 def test_ids_that_restart_all_the_time_lose_starts_but_no_document(events):
     random = Random(1)
 

live_join_figures_stream: do not pair a whole batch twice

Symptom: Each micro-batch was paired once for the figures and then again in full, with its event texts, for the documents; a table of writes per id and minute was read four times.
Evidence: For 0.5M frames the job read 2.45M rows in 25 file scans and 8.5M cached rows, over 71 stages. It shuffled 239 MB, 167 MB of that for the documents.
Fix: Reuse the first pairing. It is summed up per minute and per start in one pass, and only the records that can decide a document go on to the second, in which each day's last start is now computed once. repair_live_index shares that last step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1442 -> 1120 s, shuffle 2.41 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 23.80 -> 16.06 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 499 -> 268 MB; at 6 GB of input CPU 4840 -> 3414 s, shuffle 15.80 -> 9.80 GB, spill 9.26 -> 0.00 GB, read 159.75 -> 96.98 GB, longest task 68 -> 59 s, peak JVM execution memory of a task 1896 -> 659 MB; with hot keys, at 1 GB of input CPU 931 -> 1031 s, shuffle 2.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 23.80 -> 16.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 499 -> 268 MB.

@@ -160,7 +160,8 @@ def live_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
         "content",
         arrived_on_time(settings).alias("on_time"),
     )
-    closing = closing_starts(events.where("is_start"), settings.time_zone)
+    starts = events.where("is_start")
+    closing = closing_starts(starts.select(*START_SIDE, "on_time"), settings.time_zone)
     on_time = events.where("on_time")
     with_closing = pair_with_few_starts(
         on_time.where("NOT is_start").select(*OTHER_SIDE),
@@ -176,5 +177,5 @@ def live_documents(envelopes: DataFrame, settings: Settings) -> DataFrame:
             F.struct(F.col("least_start").alias("position")).alias("start"),
         )
     )
-    writes = start_writes(closing).union(pair_writes(with_closing)).union(pair_writes(with_first))
+    writes = start_writes(starts).union(pair_writes(with_closing)).union(pair_writes(with_first))
     return surviving(as_documents(writes, settings))

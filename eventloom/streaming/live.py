@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.catalog import job
-from eventloom.functions.times import floor_div, floor_time, millis
+from eventloom.functions.times import calendar_day, floor_div, floor_time, millis
 from eventloom.operators.envelopes import (
     ARRIVAL_ORDER,
     RECORD,
@@ -215,29 +215,33 @@ def start_metered_indexing(
     def handle(rows: DataFrame, batch: BatchId) -> None:
         if memory.has_applied(batch):
             return
-        events = accepted(rows).withColumn("is_late", ~arrived_on_time(settings))
-        new = keyed(events, "received_at", *_CONTENT)
+        new = keyed(accepted(rows), "received_at", *_CONTENT)
         visible = _with_partners(new, memory, settings)
-        writes = materialize(
-            _triggered_writes(visible, settings)
-            .groupBy(index_name("at", settings).alias("index_name"), "doc_id", minute("at"))
-            .agg(F.sum("pair_count").alias("pair_count"))
-        )
-        written = writes.groupBy(*DOCUMENT_KEY).agg(F.min("minute_start").alias("minute_start"))
-        created = written.join(index.read(index_names(writes)), list(DOCUMENT_KEY), "left_anti")
+        writes = _triggered_writes(visible, settings).select("*", minute("at"))
+        per_minute, per_start = _write_summaries(writes, settings)
+
+        written = per_start.groupBy(*DOCUMENT_KEY).agg(F.min("first_at").alias("first_at"))
+        created = written.join(index.read(index_names(per_start)), list(DOCUMENT_KEY), "left_anti")
+        flags = {"is_late": ~arrived_on_time(settings), "is_start": F.col("is_start")}
+        if_accepted = {name: F.isnull("reject_reason") & flag for name, flag in flags.items()}
         counts = _stacked(
-            rows.select(minute("received_at"), F.lit(1).alias("read_count")),
-            _record_counts(events, minute("received_at")).drop("read_count"),
-            writes,
-            created.selectExpr("minute_start", "1 AS created_count"),
+            _record_counts(rows.withColumns(if_accepted), minute("received_at")),
+            per_minute,
+            created.select(minute("first_at"), F.lit(1).alias("created_count")),
         )
         add_batch(figures, counts.groupBy("minute_start").agg(*_sums(MINUTE_FIGURES)), batch)
-        changed = written.select(*DOCUMENT_KEY)
-        add_batch(index, live_documents(visible, settings).join(changed, changed.columns), batch)
+
+        deciding = _deciding_records(visible, per_start).persist()
+        try:
+            # Remembered records may repeat an old write, which never replaces a newer document.
+            add_batch(index, live_documents(deciding, settings), batch)
+        finally:
+            deciding.unpersist()
         on_time = new.where(arrived_on_time(settings))
         memory.advance(_with_expiry(on_time, settings), _clock_ms(rows), batch)
 
-    return for_each_batch(envelopes, handle, checkpoint, trigger)
+    needed = envelopes.select(*_SLIM, *_CONTENT, "received_at", "reject_reason")
+    return for_each_batch(needed, handle, checkpoint, trigger)
 
 
 def minute_figures(target: Target) -> Table:
@@ -345,13 +349,57 @@ def _records_in(written: DataFrame, *columns: str) -> DataFrame:
 
 
 def _triggered_writes(visible: DataFrame, settings: Settings) -> DataFrame:
-    """For each write that a new record triggers: its id, when it was, and if it is a pair's."""
+    """For each write that a new record triggers: its id, when it was, and if it is a pair's.
+
+    Its records arrived at ``start_at`` and ``other_at``; ``start_ms`` is the start's own time.
+    """
     events = positioned(visible, "received_at").where(arrived_on_time(settings))
     starts, others = (side.select(*START_SIDE, "is_new") for side in branches(events))
     pairs = pair_events(others, starts, settings.window_ms).where("other.is_new OR start.is_new")
-    trigger = "greatest(other.position.time, start.position.time) AS at"
-    own = visible.where("is_start AND is_new").selectExpr("bpi_id", "received_at", "0")
-    return pairs.selectExpr("bpi_id AS doc_id", trigger, "1 AS pair_count").union(own)
+    own = visible.where("is_start AND is_new").selectExpr(
+        "bpi_id", "received_at", "0", "event_ms", "received_at", "NULL"
+    )
+    return pairs.selectExpr(
+        "bpi_id AS doc_id",
+        "greatest(other.position.time, start.position.time) AS at",
+        "1 AS pair_count",
+        "start.event_ms AS start_ms",
+        "start.position.time AS start_at",
+        "other.position.time AS other_at",
+    ).union(own)
+
+
+def _write_summaries(writes: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Sum up triggered ``writes`` in one pass: per ``minute_start``, and per start and index.
+
+    A start has the time of its first write there, and the last arrival among the events it pairs.
+    """
+    start = ["day", "doc_id", "start_ms", "start_at"]
+    both = materialize(
+        writes.withColumn("day", calendar_day("at", settings.time_zone))
+        .groupingSets([["minute_start"], start], "minute_start", *start)
+        .agg(
+            F.sum("pair_count").alias("pair_count"),
+            F.min("at").alias("first_at"),
+            F.max("other_at").alias("other_at"),
+        )
+        .drop("day", "start_ms")
+    )
+    return (
+        both.where("doc_id IS NULL").select("minute_start", "pair_count"),
+        both.where("doc_id IS NOT NULL").withColumn("index_name", index_name("first_at", settings)),
+    )
+
+
+def _deciding_records(visible: DataFrame, per_start: DataFrame) -> DataFrame:
+    """The records that can be part of a document's last write, and a few more.
+
+    Of the pairs that one start has in an index, the last is that of the last event to arrive.
+    """
+    arrivals = per_start.selectExpr(
+        "doc_id AS bpi_id", "stack(2, true, start_at, false, other_at) AS (is_start, received_at)"
+    )
+    return Sieve.of(arrivals, arrivals.columns).hits(visible)
 
 
 def _record_counts(records: DataFrame, *columns: Column) -> DataFrame:
